@@ -5,6 +5,7 @@ extraction: entities, tag case, comments, scripts, cut-off pages and omitted end
 """
 
 import re
+from collections.abc import Container
 from html import unescape
 from html.entities import html5
 
@@ -100,7 +101,7 @@ class Outline:
             position = end
             literal_tag, literal_attributes, content, slash, tag, attributes = match.groups()
             if slash:
-                self._end_tag(tag.lower(), end)
+                self._end_tag(tag.lower(), start, end)
             elif tag:
                 self._start_tag(tag.lower(), attributes, start, end)
             elif literal_tag:
@@ -136,22 +137,23 @@ class Outline:
             self.elements.append(self._current)
             self._in_template = tag == "template"
 
-    def _close(self, tags, scope, end: int) -> None:
-        """Close the nearest open element that has one of the tags, and everything inside it."""
+    def _close(self, tags: Container[str], scope: Container[str], start: int, end: int) -> None:
+        """Close the nearest open element with one of the tags at `end`, and those inside it at `start`."""
         target = self._current
         while target.tag not in tags:
             if target.tag in scope or target.parent is None:
                 return
             target = target.parent
         while self._current is not target.parent:
-            self._current.end, self._current.end_node = end, len(self.nodes)
+            self._current.end, self._current.end_node = start, len(self.nodes)
             self._current = self._current.parent
+        target.end = end
 
     def _start_tag(self, tag: str, attributes: str, start: int, end: int) -> None:
         if tag in _BLOCKS:
-            self._close(("p",), _PARAGRAPH_SCOPE, start)
+            self._close(("p",), _PARAGRAPH_SCOPE, start, start)
         if tag in _IMPLIED_ENDS:
-            self._close(*_IMPLIED_ENDS[tag], start)
+            self._close(*_IMPLIED_ENDS[tag], start, start)
         if tag in _TABLE_PARTS:
             if not self._current.within("table"):
                 return
@@ -161,13 +163,13 @@ class Outline:
                 self._open("tr", "", start)
         self._open(tag, attributes, start)
         if tag in _VOID:
-            self._close((tag,), (), end)
+            self._close((tag,), (), start, end)
 
-    def _end_tag(self, tag: str, end: int) -> None:
+    def _end_tag(self, tag: str, start: int, end: int) -> None:
         if tag == "template":
-            self._close((tag,), (), end)
+            self._close((tag,), (), start, end)
             self._in_template = self._current.within(tag)
         elif tag in _TABLE_PARTS or tag == "table":
-            self._close((tag,), _TABLE_SCOPE, end)
+            self._close((tag,), _TABLE_SCOPE, start, end)
         else:
-            self._close(_HEADINGS if tag in _HEADINGS else (tag,), _CELL_SCOPE, end)
+            self._close(_HEADINGS if tag in _HEADINGS else (tag,), _CELL_SCOPE, start, end)

@@ -10,7 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._text = path
+        self.path = path
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,7 +20,7 @@ class Location:
 
     def children(self, holding: str | None = None) -> list[str]:
         """The sorted names in this folder; with `holding`, only of folders that contain that file."""
-        folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._text)
+        folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
         pattern = f"{folder}/*/{holding}" if holding else f"{folder}/*"
         matches = self._system.globStatus(self._to_path(pattern)) or ()
         return sorted(match.getPath().toString().split("/")[-2 if holding else -1] for match in matches)
@@ -36,7 +36,7 @@ class Location:
     def move_to(self, target: str) -> None:
         """Rename this file or folder."""
         if not self._system.rename(self._path, self._to_path(target)):
-            raise OSError(f"cannot move {self._text} to {target}")
+            raise OSError(f"cannot move {self.path} to {target}")
 
     def remove(self) -> None:
         """Remove this folder with its contents. Only scratch folders of the current run are removed."""

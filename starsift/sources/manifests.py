@@ -17,9 +17,8 @@ def write_manifests(entries: DataFrame, list_name: Column, path: str, urls_per_f
 
     A list of more than `urls_per_file` entries continues in further parts, so no task holds it whole.
     """
-    parts = entries.groupBy(
-        _folder_name(list_name).alias("list"), F.floor(F.col("idx") / urls_per_file).alias("part")
-    )
+    part = F.format_string("%06d", F.floor(F.col("idx") / urls_per_file))
+    parts = entries.groupBy(_folder_name(list_name).alias("list"), part.alias("part"))
     urls = F.sort_array(F.collect_list(F.struct("idx", "product_url")))["product_url"]
     parts.agg(F.to_json(urls).alias("body")).write.partitionBy("list", "part").text(path)
 

@@ -18,5 +18,5 @@ def write_report(rows: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a report written by `write_report`."""
-    return spark.read.options(**_DIALECT, multiLine=True).schema(schema).csv(path)
+    """Read a report written by `write_report`. An empty field is null, and a quoted one is empty text."""
+    return spark.read.options(**_DIALECT, multiLine=True, nullValue="\0").schema(schema).csv(path)

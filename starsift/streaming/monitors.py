@@ -9,9 +9,8 @@ from starsift.functions.numbers import LOW_RATING
 from starsift.plans.crawl.discovery import listing_links
 from starsift.plans.crawl.visits import challenge_marker
 from starsift.shop import DEFAULT_SHOP, Shop
-from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming.runner import read_inbox, start_stream
+from starsift.streaming.runner import read_inbox, start_aggregation
 from starsift.tables import PRODUCTS, REVIEWS, SNAPSHOTS, Table
 
 URL_QUEUE = Table("url_queue", "product_url STRING")
@@ -47,7 +46,7 @@ def follow_listings(
 
     def enqueue(batch: Warehouse, updated: DataFrame) -> None:
         stored = batch.read(PRODUCTS, missing_ok=True).selectExpr("url AS product_url")
-        sighted = batch.append(URL_SIGHTINGS, _without(materialize(updated, batch.spark), stored))
+        sighted = batch.append(URL_SIGHTINGS, _without(updated, stored))
         batch.append(URL_QUEUE, _without(sighted.select("product_url"), batch.read(URL_QUEUE, missing_ok=True)))
 
     pages = listing_links(read_inbox(warehouse.spark, SNAPSHOTS, inbox), shop).dropDuplicates(["snapshot_id"])
@@ -57,7 +56,7 @@ def follow_listings(
         F.max("fetched_at").alias("last_seen"),
         F.count("*").alias("sightings"),
     )
-    return start_stream(warehouse, "listings", sightings, enqueue, interval)
+    return start_aggregation(warehouse, "listings", sightings, enqueue, interval)
 
 
 def follow_challenge_rate(
@@ -78,7 +77,7 @@ def follow_challenge_rate(
         F.expr("count_if(is_empty) AS empty_pages"),
         F.expr("count_if(is_challenge) / count(*) AS challenge_share"),
     )
-    return start_stream(
+    return start_aggregation(
         warehouse, "challenge_rate", rates, lambda batch, rows: batch.append(CHALLENGE_RATES, rows), interval
     )
 
@@ -91,9 +90,8 @@ def follow_low_ratings(warehouse: Warehouse, inbox: str, interval: str | None =
     window = ["product_id", "window_start"]
 
     def revise(batch: Warehouse, updated: DataFrame) -> None:
-        changed = materialize(updated, batch.spark)
-        untouched = batch.read(LOW_STAR_ALERTS, missing_ok=True).join(changed, window, "left_anti")
-        raised = changed.filter(F.col("low_share") >= ALERT_MIN_LOW_SHARE)
+        untouched = batch.read(LOW_STAR_ALERTS, missing_ok=True).join(updated, window, "left_anti")
+        raised = updated.filter(F.col("low_share") >= ALERT_MIN_LOW_SHARE)
         batch.replace(LOW_STAR_ALERTS, untouched.unionByName(raised))
 
     reviews = read_inbox(warehouse.spark, REVIEWS, inbox).dropna(subset=["rating", "review_date"])
@@ -105,4 +103,4 @@ def follow_low_ratings(warehouse: Warehouse, inbox: str, interval: str | None =
     )
     # The number of low ratings never falls, so a window with too few cannot have an alert to withdraw.
     suspects = counts.filter(F.col("low") >= ALERT_MIN_LOW_RATINGS).selectExpr("*", "low / rated AS low_share")
-    return start_stream(warehouse, "low_ratings", suspects, revise, interval)
+    return start_aggregation(warehouse, "low_ratings", suspects, revise, interval)

@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.sources.scratch import scratch_scope
+from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import Table
 
+BatchHandler = Callable[[Warehouse, DataFrame], object]
+
 
 def read_inbox(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under `<inbox>/<table name>`, by the declared schema."""
@@ -16,13 +18,9 @@ def read_inbox(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
 
 
 def start_stream(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    handle: Callable[[Warehouse, DataFrame], object],
-    interval: str | None = None,
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, interval: str | None = None
 ) -> StreamingQuery:
-    """Call `handle` on the new or updated rows of each micro-batch, resuming from the stream's checkpoint.
+    """Call `handle` on the rows of each micro-batch, resuming from the stream's checkpoint.
 
     The warehouse that `handle` gets is labelled with the batch, so a batch that is replayed after a
     failure skips the writes that it had finished. The stream looks for files every `interval`, such as
@@ -36,3 +34,18 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     return writer.start(checkpointLocation=f"{warehouse.output_dir}/checkpoints/{name}")
+
+
+def start_aggregation(
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, interval: str | None = None
+) -> StreamingQuery:
+    """Like `start_stream` for a stateful stream: `handle` gets the groups that the micro-batch updated.
+
+    They are written out first. State is committed only if a batch is computed in full, which a replay
+    that skips its writes would not do, and the stream's own session has no adaptive execution.
+    """
+
+    def handle_written(batch: Warehouse, updated: DataFrame) -> None:
+        handle(batch, materialize(updated, batch.spark))
+
+    return start_stream(warehouse, name, stream, handle_written, interval)
