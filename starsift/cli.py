@@ -23,7 +23,7 @@ from starsift.sources.manifests import read_manifests
 from starsift.sources.page_files import read_page_files
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import monitors, pending, scores, store
-from starsift.tables import PRODUCT_FEED, REVIEW_FEED, SNAPSHOTS, URL_MANIFESTS, Table
+from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SNAPSHOTS, URL_MANIFESTS, Table
 
 Job = Callable[[Warehouse, Namespace], None]
 
@@ -158,6 +158,13 @@ def _compact_reviews(warehouse: Warehouse, args: Namespace) -> None:
     reviews.compact_reviews(warehouse)
 
 
+@_job("fold-appends")
+def _fold_appends(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite the product and review tables as one version each, after many small appends."""
+    for table in (PRODUCTS, REVIEWS):
+        warehouse.compact(table)
+
+
 @_job("clean-legacy")
 def _clean_legacy(warehouse: Warehouse, args: Namespace) -> None:
     """Type and clean the old review dumps."""

@@ -21,8 +21,8 @@ MONTHS = (
     "грудня",
 )
 
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
-_DATE_PHRASE = rf"(?=[0-9])(?<!{_WORD_CHARACTER})[0-9]{{1,2}}{SPACE}[^0-9]+{SPACE}[0-9]{{4}}(?!{_WORD_CHARACTER})"
+_IN_WORD = r"[\p{L}\p{N}_]"
+_DATE_PHRASE = rf"[0-9](?<!{_IN_WORD}.)[0-9]?{SPACE}[^0-9]+{SPACE}[0-9]{{4}}(?!{_IN_WORD})"
 _SPELLED_DATE = rf"\A{SPACE}*([0-9]{{1,2}}){SPACE}+(\p{{L}}+){SPACE}+(?!0000)([0-9]{{4}})"
 
 

@@ -9,17 +9,19 @@ from collections.abc import Container
 from html import unescape
 from html.entities import html5
 
+# Splits a page into text, markup, the name of a script-like element, and the name of any other tag.
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+"""
 _MARKUP = re.compile(
-    rf"""<(?:
-        (script|style|title|textarea)(?=[\s/>])({_ATTRIBUTES})>(.*?)(?=</\1[\s/>]|\Z)
-      | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
+    rf"""<(
+        (script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>(?:[^<]+|<(?!/\2[\s/>]))*+
+      | (/?[a-z][^\s/>]*+){_ATTRIBUTES}>
       | /?[a-z].*
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | (?:[!?]|/(?=.))[^>]*>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_START_TAG = re.compile(f"{_ATTRIBUTES}>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#[0-9A-Za-z]+;?|[0-9A-Za-z]++(?:;|(?!=)))")
 
@@ -34,10 +36,10 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 
 # A tag closes nothing beyond the nearest open element of its scope.
-_TABLE_SCOPE = frozenset(("table", "template"))
+_TABLE_SCOPE = frozenset(("table",))
 _CELL_SCOPE = _TABLE_SCOPE | _CELLS | {"caption", "object"}
 _ITEM_SCOPE = (_BLOCKS | _CELL_SCOPE) - {"address", "div", "p"}
-_PARAGRAPH_SCOPE = _CELL_SCOPE | {"button"}
+_PARAGRAPH_SCOPE = _BLOCKS | _CELL_SCOPE | {"button"}
 
 # Start tag -> the open elements whose end it implies, and the scope in which it looks for them.
 _IMPLIED_ENDS = {
@@ -57,58 +59,87 @@ def _decode_whole_entity(match: re.Match) -> str:
     return unescape(match[0]) if match[1] in html5 or match[1][0] == "#" else match[0]
 
 
+def _content(source: str) -> str:
+    return source[_START_TAG.match(source).end() :]
+
+
 class Element:
-    """An element, with its extent in the page's markup and in the page's text nodes."""
+    """An element. `first` and `last` number the tags at which it starts and ends; None is the page's end."""
 
-    __slots__ = ("tag", "attributes", "parent", "start", "end", "first_node", "end_node")
+    __slots__ = ("tag", "source", "parent", "first", "last")
 
-    def __init__(self, tag: str, attributes: str, parent: "Element | None", start: int, first_node: int):
-        self.tag, self.attributes, self.parent = tag, attributes, parent
-        self.start, self.first_node = start, first_node
-        self.end = self.end_node = None
+    def __init__(self, tag: str, source: str, parent: "Element | None", first: int):
+        self.tag, self.source, self.parent, self.first, self.last = tag, source, parent, first, None
 
     def get(self, name: str) -> str | None:
         """The decoded value of an attribute, or None if it is absent."""
-        if name in self.attributes.lower():
-            for key, *spellings in _ATTRIBUTE.findall(self.attributes):
+        if name in self.source.lower():
+            end = _START_TAG.match(self.source, len(self.tag)).end() - 1
+            for key, *spellings in _ATTRIBUTE.findall(self.source, len(self.tag), end):
                 if key.lower() == name:
                     return _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, "".join(spellings))
         return None
 
-    def within(self, tag: str) -> bool:
-        """Whether this element or one of its ancestors has the tag."""
+    def script(self) -> str:
+        """The undecoded content of a script element."""
+        return _content(self.source)
+
+    def nearest(self, tags: Container[str], scope: Container[str] = ()) -> "Element | None":
+        """This element or its closest ancestor with one of the tags, looking no further than `scope`."""
         element = self
-        while element and element.tag != tag:
-            element = element.parent
-        return element is not None
+        while element and element.tag not in tags:
+            element = None if element.tag in scope else element.parent
+        return element
+
+    def close(self, tags: Container[str], scope: Container[str], last: int) -> "Element":
+        """End the `nearest` such element and all inside it; return the element that is then open."""
+        target, element = self.nearest(tags, scope), self
+        while target and element is not target.parent:
+            element.last, element = last, element.parent
+        return element
 
 
-class Outline:
-    """The `elements` and the trimmed, non-empty text `nodes` of a page, both in document order."""
+class PageText:
+    """A page as its tags and the raw text before, between and after them."""
 
     def __init__(self, html: str):
-        self.html = html.replace("\r\n", "\n").replace("\r", "\n")
+        pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
+        self._raw, self._sources = pieces[0::4], pieces[1::4]
+        self._tags = [(tag or literal or "").lower() for literal, tag in zip(pieces[2::4], pieces[3::4])]
+        self._texts = self._raw.copy()
+        templates = 0
+        for number, tag in enumerate(self._tags):
+            if templates or tag == "template":
+                templates += (tag == "template") - (tag == "/template")
+                self._tags[number] = ""
+                if templates:
+                    self._texts[number + 1] = ""
+            elif tag in ("title", "textarea"):
+                self._texts[number + 1] = _content(self._sources[number])
+
+    def nodes(self, start: int = 0, stop: int | None = None) -> list[str]:
+        """The decoded, trimmed, non-empty text nodes in document order."""
+        return [node for text in self._texts[start:stop] if text and (node := unescape(text).strip())]
+
+
+class Outline(PageText):
+    """A page with its `elements` in document order."""
+
+    def __init__(self, html: str):
+        super().__init__(html)
         self.elements: list[Element] = []
-        self.nodes: list[str] = []
-        self._current = Element("", "", None, 0, 0)
-        self._in_template = False
-
-        position = 0
-        for match in _MARKUP.finditer(self.html):
-            start, end = match.span()
-            if start > position:
-                self._add_text(self.html[position:start])
-            position = end
-            literal_tag, literal_attributes, content, slash, tag, attributes = match.groups()
-            if slash:
-                self._end_tag(tag.lower(), start, end)
-            elif tag:
-                self._start_tag(tag.lower(), attributes, start, end)
-            elif literal_tag:
-                self._open(literal_tag.lower(), literal_attributes, start)
-                if self._current.tag in ("title", "textarea"):
-                    self._add_text(content)
-        self._add_text(self.html[position:])
+        current = Element("", "", None, 0)
+        for number, tag in enumerate(self._tags):
+            if not tag:
+                continue
+            if tag[0] != "/":
+                current = self._start(current, tag, number)
+            elif (tag := tag[1:]) == current.tag:
+                current.last, current = number, current.parent
+            elif tag in _TABLE_PARTS or tag == "table":
+                current = current.close((tag,), _TABLE_SCOPE, number)
+            else:
+                current = current.close(_HEADINGS if tag in _HEADINGS else (tag,), _CELL_SCOPE, number)
 
     def tagged(self, *tags: str) -> list[Element]:
         """The elements that have one of the tags."""
@@ -116,60 +147,31 @@ class Outline:
 
     def text(self, element: Element) -> str:
         """An element's text on one line, with single spaces between nodes and words."""
-        return " ".join(" ".join(self.nodes[element.first_node : element.end_node]).split())
+        return " ".join(" ".join(self.nodes(element.first + 1, self._last(element) + 1)).split())
 
     def markup(self, element: Element) -> str:
-        """An element as it was written."""
-        return self.html[element.start : element.end]
+        """An element as it was written, with its end tag supplied."""
+        if element.tag in _VOID:
+            return f"<{element.source}"
+        numbers = range(element.first, self._last(element))
+        return "".join(f"<{self._sources[each]}{self._raw[each + 1]}" for each in numbers) + f"</{element.tag}>"
 
-    def script(self, element: Element) -> str:
-        """The undecoded content of a script element."""
-        return _MARKUP.match(self.html, element.start)[3]
-
-    def _add_text(self, text: str) -> None:
-        node = unescape(text).strip()
-        if node and not self._in_template:
-            self.nodes.append(node)
-
-    def _open(self, tag: str, attributes: str, start: int) -> None:
-        self._current = Element(tag, attributes, self._current, start, len(self.nodes))
-        if not self._in_template:
-            self.elements.append(self._current)
-            self._in_template = tag == "template"
-
-    def _close(self, tags: Container[str], scope: Container[str], start: int, end: int) -> None:
-        """Close the nearest open element with one of the tags at `end`, and those inside it at `start`."""
-        target = self._current
-        while target.tag not in tags:
-            if target.tag in scope or target.parent is None:
-                return
-            target = target.parent
-        while self._current is not target.parent:
-            self._current.end, self._current.end_node = start, len(self.nodes)
-            self._current = self._current.parent
-        target.end = end
-
-    def _start_tag(self, tag: str, attributes: str, start: int, end: int) -> None:
+    def _last(self, element: Element) -> int:
+        return len(self._tags) if element.last is None else element.last
+
+    def _start(self, current: Element, tag: str, number: int) -> Element:
         if tag in _BLOCKS:
-            self._close(("p",), _PARAGRAPH_SCOPE, start, start)
+            current = current.close(("p",), _PARAGRAPH_SCOPE, number)
         if tag in _IMPLIED_ENDS:
-            self._close(*_IMPLIED_ENDS[tag], start, start)
+            current = current.close(*_IMPLIED_ENDS[tag], number)
         if tag in _TABLE_PARTS:
-            if not self._current.within("table"):
-                return
-            if tag not in _SECTIONS and self._current.tag == "table":
-                self._open("tbody", "", start)
-            if tag in _CELLS and self._current.tag in _SECTIONS:
-                self._open("tr", "", start)
-        self._open(tag, attributes, start)
-        if tag in _VOID:
-            self._close((tag,), (), start, end)
-
-    def _end_tag(self, tag: str, start: int, end: int) -> None:
-        if tag == "template":
-            self._close((tag,), (), start, end)
-            self._in_template = self._current.within(tag)
-        elif tag in _TABLE_PARTS or tag == "table":
-            self._close((tag,), _TABLE_SCOPE, start, end)
-        else:
-            self._close(_HEADINGS if tag in _HEADINGS else (tag,), _CELL_SCOPE, start, end)
+            if not current.nearest(_TABLE_SCOPE):
+                return current
+            if tag not in _SECTIONS and current.tag == "table":
+                current = Element("tbody", "", current, number)
+            if tag in _CELLS and current.tag in _SECTIONS:
+                current = Element("tr", "", current, number)
+                self.elements.append(current)
+        element = Element(tag, self._sources[number], current, number)
+        self.elements.append(element)
+        return element.close((tag,), (), number) if tag in _VOID else element

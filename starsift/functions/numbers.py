@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.text import SPACE
+from starsift.functions.binding import bind
+from starsift.functions.text import SPACE, empty_to_null
 
 STARS = (1, 2, 3, 4, 5)
 LOW_RATING = 2
@@ -36,30 +37,30 @@ def comparable(score: Column | str) -> Column:
     return F.round(score, COMPARED_DECIMALS)
 
 
-def _integer_part(text: Column) -> tuple[Column, Column]:
-    """The number truncated toward zero, and whether nothing was cut off.
+def _integer_part(text: Column) -> Column:
+    """A struct of the number's `value`, truncated toward zero, and whether it was `whole`; or null.
 
     Moving the point within the digits is exact where a double is not, as with 64-bit ids.
     """
     sign, before, after, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
     digits = F.ltrim(F.concat(before, after), F.lit("0"))
-    point = F.length(digits) - F.length(after) + F.zeroifnull(exponent.try_cast("double"))
+    point = F.length(digits) - F.length(after) + F.zeroifnull(empty_to_null(exponent).cast("double"))
     width = F.greatest(F.lit(0), F.least(point, F.lit(_MAX_INTEGER_DIGITS))).cast("int")
-    integer = F.concat(sign, F.lit("0"), F.rpad(digits, width, "0")).cast(f"decimal({_MAX_INTEGER_DIGITS})")
-    return F.when(text.rlike(_NUMBER), integer), F.length(F.rtrim(digits, F.lit("0"))) <= width
+    value = F.concat(sign, F.lit("0"), F.rpad(digits, width, "0")).cast(f"decimal({_MAX_INTEGER_DIGITS})")
+    whole = F.length(F.rtrim(digits, F.lit("0"))) <= width
+    return F.when(text.rlike(_NUMBER), F.struct(value.alias("value"), whole.alias("whole")))
 
 
 def parse_stars(text: Column) -> Column:
     """A rating written as text, truncated and clipped to the star scale; null if it is no number."""
-    plain = text.isin([str(star) for star in STARS])
-    return F.when(plain, text.try_cast("int")).otherwise(clip_stars(_integer_part(text)[0]).cast("int"))
+    general = bind(_integer_part(text), lambda number: clip_stars(number["value"]).cast("int"))
+    return F.when(text.isin([str(star) for star in STARS]), text.try_cast("int")).otherwise(general)
 
 
 def parse_id(text: Column) -> Column:
     """An id written as text, such as `5` or `5.0`; null unless it is a whole number that fits 64 bits."""
-    integer, is_whole = _integer_part(text)
-    plain = text.rlike(r"\A[0-9]+\z")
-    return F.when(plain, text.try_cast("bigint")).when(is_whole, integer.try_cast("bigint"))
+    general = bind(_integer_part(text), lambda number: F.when(number["whole"], number["value"]))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint")).otherwise(general.try_cast("bigint"))
 
 
 def bar_width(style: Column | str) -> Column:
@@ -69,4 +70,4 @@ def bar_width(style: Column | str) -> Column:
 
 def bar_stars(width: Column) -> Column:
     """The rating that a star bar shows. Half-filled stars go to the even neighbour."""
-    return F.rint(clip_stars(width / _WIDTH_PER_STAR)).cast("int")
+    return F.rint(bind(width / _WIDTH_PER_STAR, clip_stars)).cast("int")

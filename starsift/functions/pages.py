@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from starsift.functions.arrow import map_values
-from starsift.functions.markup import Element, Outline
+from starsift.functions.markup import Element, Outline, PageText
 from starsift.functions.strict_json import LINKED_DATA_ITEM, linked_data_items
 from starsift.shop import Shop
 
@@ -49,7 +49,7 @@ def next_control(html: Column | str, shop: Shop) -> Column:
 
 
 def _visible_text(html: str) -> dict[str, Any]:
-    nodes = Outline(html).nodes
+    nodes = PageText(html).nodes()
     return {"text": "\n".join(nodes), "nodes": len(nodes)}
 
 
@@ -69,7 +69,7 @@ def _definition_pairs(page: Outline) -> list[list[Element]]:
     for element in reversed(page.tagged("dt", "dd")):
         if element.tag == "dd":
             following[element.parent] = element
-        elif element.parent in following and element.within("dl"):
+        elif element.parent in following and element.nearest({"dl"}):
             pairs.append([element, following[element.parent]])
     return pairs[::-1]
 
@@ -87,7 +87,7 @@ def _product_parts(html: str, shop: Shop) -> dict[str, Any]:
     page = Outline(html)
     description = _description(page, shop)
     pairs = (map(page.text, pair) for pair in _table_pairs(page) + _definition_pairs(page))
-    blocks = (page.script(each) for each in page.tagged("script") if each.get("type") == "application/ld+json")
+    blocks = (each.script() for each in page.tagged("script") if each.get("type") == "application/ld+json")
     return {
         "heading": next(map(page.text, page.tagged("h1")), None),
         "description_html": description and page.markup(description),
@@ -99,10 +99,10 @@ def _product_parts(html: str, shop: Shop) -> dict[str, Any]:
 
 def _review_parts(html: str, shop: Shop) -> dict[str, Any]:
     page = Outline(html)
-    bars = (each for each in page.elements if each.attributes and each.get("data-testid") == shop.star_test_id)
+    bars = (each for each in page.elements if "=" in each.source and each.get("data-testid") == shop.star_test_id)
     return {
-        "text": "\n".join(page.nodes),
-        "bar_styles": [bar.get("style") or "" for bar in bars if bar.parent.within(shop.star_container_tag)],
+        "text": "\n".join(page.nodes()),
+        "bar_styles": [bar.get("style") or "" for bar in bars if bar.parent.nearest({shop.star_container_tag})],
     }
 
 

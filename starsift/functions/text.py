@@ -7,10 +7,12 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.binding import bind
+
 # Unicode white space and U+001C to U+001F. Spark's own `trim` and `\s` know only part of it.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-NOT_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
+_UNUSUAL_SPACE = f"[{SPACE}&&[^ ]]"
 
 LETTERS = r"\p{L}+"
 
@@ -22,7 +24,9 @@ def strip(text: Column | str) -> Column:
 
 def squash(text: Column | str) -> Column:
     """Collapse each run of white space to one space and trim; null becomes the empty string."""
-    return F.coalesce(F.trim(F.regexp_replace(text, f"{SPACE}+", " ")), F.lit(""))
+    # Most text is tidy already, and finding that out takes half the time of replacing every space.
+    untidy = F.contains(text, F.lit("  ")) | F.rlike(text, F.lit(_UNUSUAL_SPACE))
+    return F.trim(F.coalesce(F.when(untidy, F.regexp_replace(text, f"{SPACE}+", " ")), text, F.lit("")))
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -37,7 +41,7 @@ def squash_to_null(text: Column | str) -> Column:
 
 def has_content(text: Column | str) -> Column:
     """Whether the text holds anything but white space; null for null. Cheaper than testing `squash`."""
-    return F.rlike(text, F.lit(NOT_SPACE))
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
 
 
 def words(text: Column | str, pattern: str = LETTERS) -> Column:
@@ -52,12 +56,8 @@ def contains_any(text: Column, parts: Sequence[str]) -> Column:
 
 def first_marker(text: Column | str, markers: Sequence[str]) -> Column:
     """The first of the lower-case `markers`, in their own order, that the text contains in any case."""
-    # The one-element array binds the lower-cased text, which would otherwise be computed per marker.
-    found = F.transform(
-        F.array(F.lower(text)),
-        lambda lowered: F.filter(F.lit(list(markers)), lambda marker: F.contains(lowered, marker)),
-    )
-    return F.get(F.flatten(found), 0)
+    listed = F.lit(list(markers))
+    return bind(F.lower(text), lambda lowered: F.get(F.filter(listed, lambda each: lowered.contains(each)), 0))
 
 
 def text_after(text: Column, label: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.binding import bind
 from starsift.functions.text import contains_any, empty_to_null, strip
 from starsift.shop import Shop
 
@@ -33,7 +34,7 @@ def source_product_id(url: Column | str) -> Column:
 def strict_product_url(url: Column | str) -> Column:
     """The URL without its query and with a final slash, if it holds a whole product segment as written."""
     path = without_query(url)
-    return F.when(path.rlike(PRODUCT_SEGMENT), F.regexp_replace(path, r"(?<!/)\z", "/"))
+    return F.when(path.rlike(PRODUCT_SEGMENT), F.concat(path, F.when(path.endswith("/"), "").otherwise("/")))
 
 
 def absolute_url(href: Column, origin: str) -> Column:
@@ -44,5 +45,4 @@ def absolute_url(href: Column, origin: str) -> Column:
 def product_link(href: Column, shop: Shop) -> Column:
     """The product that a link on a listing points to; null for any other link."""
     path = strip(without_query(absolute_url(href, shop.origin)))
-    kept = F.filter(F.array(path), lambda candidate: ~contains_any(candidate, shop.side_pages))
-    return F.get(F.transform(kept, strict_product_url), 0)
+    return bind(path, lambda each: F.when(~contains_any(each, shop.side_pages), strict_product_url(each)))

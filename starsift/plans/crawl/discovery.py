@@ -15,19 +15,22 @@ from starsift.tables import SNAPSHOTS, Table
 LISTING_MANIFESTS = Table("listing_manifests")
 
 
-def listing_links(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
-    """One row per delivered listing page, with the distinct `product_urls` that it links to."""
+def listing_links(snapshots: DataFrame) -> DataFrame:
+    """One row per delivered listing page, with the `hrefs` of its links."""
     listings = snapshots.filter("kind = 'category' AND html IS NOT NULL")
-    links = F.transform("hrefs", lambda href: product_link(href, shop))
-    return listings.withColumn("hrefs", link_targets("html")).select(
-        "snapshot_id", "page_url", "fetched_at", F.array_distinct(F.array_compact(links)).alias("product_urls")
-    )
+    return listings.select("snapshot_id", "page_url", "fetched_at", link_targets("html").alias("hrefs"))
+
+
+def linked_products(pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+    """One row per row of `listing_links` and distinct `product_url` that it links to."""
+    products = F.array_compact(F.transform("hrefs", lambda href: product_link(href, shop)))
+    return pages.withColumn("product_url", F.explode(F.array_distinct(products))).drop("hrefs")
 
 
 def discover_products(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Publish a sorted manifest of product URLs for each listing, and return the numbered entries."""
-    pages = listing_links(spread(warehouse.read(SNAPSHOTS)), shop)
-    links = pages.selectExpr("page_url AS listing_url", "explode(product_urls) AS product_url").distinct()
+    pages = listing_links(spread(warehouse.read(SNAPSHOTS)))
+    links = linked_products(pages, shop).selectExpr("page_url AS listing_url", "product_url").distinct()
     entries = with_position(links, ["product_url"], ["listing_url"]).selectExpr(
         "listing_url", "position AS idx", "product_url"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import parse_id, parse_stars
 from starsift.functions.text import has_content, squash
+from starsift.operators.parallelism import spread
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import LEGACY_REVIEWS, Table
 
@@ -20,7 +21,7 @@ def clean_legacy_dump(warehouse: Warehouse) -> DataFrame:
         .when(~has_content("sku").eqNullSafe(True), "no_sku")
         .when(~has_content("text").eqNullSafe(True), "no_text")
     )
-    dump = warehouse.read(LEGACY_REVIEWS).withColumn("reason", reason)
+    dump = spread(warehouse.read(LEGACY_REVIEWS)).withColumn("reason", reason)
     warehouse.replace(REJECTED_LEGACY_REVIEWS, dump.filter("reason IS NOT NULL"))
 
     typed = {"rating": stars, "category_id": parse_id(F.col("category_id"))}

@@ -55,7 +55,9 @@ def page_reviews(parts: Column, shop: Shop = DEFAULT_SHOP) -> Column:
 
 def explode_reviews(pages: DataFrame, *kept: str) -> DataFrame:
     """One row per element of the column `reviews`, with its position `pos` and the `kept` page columns."""
-    return pages.selectExpr(*kept, "posexplode(reviews) AS (pos, review)").select(
+    # For an inner explode Spark would add a filter on the array's size, and so compute it twice.
+    exploded = pages.selectExpr(*kept, "posexplode_outer(reviews) AS (pos, review)").filter("pos >= 0")
+    return exploded.select(
         *kept,
         "pos",
         "review.text",

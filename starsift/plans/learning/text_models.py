@@ -18,6 +18,9 @@ from starsift.tables import Table
 # This bounds the size of a model, which every task holds.
 VOCABULARY_SIZE = 2**18
 
+# At 1 all classes would weigh the same, and rounding errors would decide texts without known words.
+_CLASS_BALANCE = 0.9
+
 _RIDGE_PENALTY = 0.2
 _RIDGE_ITERATIONS = 15
 
@@ -43,11 +46,11 @@ def _examples(rows: DataFrame) -> DataFrame:
 def train_classifier(warehouse: Warehouse, output: Table, rows: DataFrame, classes: int) -> PipelineModel:
     """Fit naive Bayes to rows of `text` and a `label` from 0 up to `classes`, in a fixed number of passes.
 
-    Classes are weighted to count equally, so that a rare one is not drowned out.
+    Classes are weighted to count almost equally, so that a rare one is not drowned out.
     """
     examples = _examples(rows).union(_neutral_examples(warehouse, range(classes)))
     sizes = [row["count"] for row in sorted(examples.groupBy("label").count().collect())]
-    weights = F.lit([sum(sizes) / (classes * size) for size in sizes])
+    weights = F.lit([(sum(sizes) / (classes * size)) ** _CLASS_BALANCE for size in sizes])
     weighted = examples.withColumn("weight", F.get(weights, F.col("label").cast("int")))
     return _fit(warehouse, output, weighted, NaiveBayes(featuresCol="counts", weightCol="weight"))
 

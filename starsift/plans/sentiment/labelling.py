@@ -56,13 +56,14 @@ def with_flags(reviews: DataFrame, scorer: Scorer) -> DataFrame:
 
 def with_each_model(reviews: DataFrame, scorer: Scorer) -> DataFrame:
     """One row per review and `model`, with its `label_raw`, its common `label` and its `confidence`."""
-    verdicts = (
-        F.struct(
+    verdicts = {
+        f"verdict_{head.offset}": F.struct(
             F.lit(head.model).alias("model"),
             head.label().alias("label_raw"),
             head.label(common_label).alias("label"),
             head.confidence().alias("confidence"),
         )
         for head in scorer.heads
-    )
-    return scorer.with_logits(reviews).select(*reviews.columns, F.inline(F.array(*verdicts)))
+    }
+    judged = scorer.with_logits(reviews).withColumns(verdicts)
+    return judged.unpivot(reviews.columns, list(verdicts), "head", "verdict").select(*reviews.columns, "verdict.*")

@@ -25,14 +25,17 @@ class Head:
 
     def label(self, rename: Callable[[str], str] = str) -> Column:
         """The renamed label of the class with the greatest logit; the first class wins a tie."""
-        logits = self.logits()
-        winner = F.array_position(logits, F.array_max(logits)).cast("int")
-        return F.element_at(F.lit([rename(label) for label in self.labels]), winner)
+        branches = (f"WHEN {logit} THEN {index}" for index, logit in enumerate(self._own()))
+        winner = F.expr(f"CASE {self._greatest()} {' '.join(branches)} END")
+        return F.get(F.lit([rename(label) for label in self.labels]), winner)
 
     def confidence(self) -> Column:
         """The softmax probability of the winning class."""
-        greatest = f"array_max(array({', '.join(self._own())}))"
-        return F.expr("1 / (" + " + ".join(f"exp({logit} - {greatest})" for logit in self._own()) + ")")
+        odds = " + ".join(f"exp({logit} - {self._greatest()})" for logit in self._own())
+        return F.expr(f"1 / ({odds})")
+
+    def _greatest(self) -> str:
+        return f"greatest(NULL, {', '.join(self._own())})"
 
     def _own(self) -> list[str]:
         return [f"logits[{self.offset + index}]" for index in range(len(self.labels))]

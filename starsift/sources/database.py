@@ -24,12 +24,13 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-    min_rows_per_connection: int = 10_000
+    writers: int = 8
+    readers: int = 8
+    min_rows_per_reader: int = 2_000
 
     def write(self, table: str, rows: DataFrame, mode: str = "errorifexists") -> None:
         """Create a table from the rows or, with mode `append`, add them to it."""
-        options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
+        options = {"numPartitions": str(self.writers), "batchsize": "10000", **self.properties}
         rows.write.jdbc(self.url, table, mode, options)
 
     def read(self, table: str) -> DataFrame:
@@ -44,7 +45,7 @@ class Database:
     def _cuts(self, table: str) -> list[int]:
         """Ids that split the table evenly. Equal strides would not: one far-off id leaves all but one empty."""
         (whole,) = self._id_ranges(table)
-        share = max(self.min_rows_per_connection, ceil(whole.rows / self.connections))
+        share = max(self.min_rows_per_reader, ceil(whole.rows / self.readers))
         cuts, rows_before = [], 0
         for piece in self._subdivide(table, whole, share):
             if rows_before >= share * (len(cuts) + 1):
@@ -57,7 +58,7 @@ class Database:
         if ids.rows <= max_rows or ids.first == ids.last:
             yield ids
             return
-        width = max(1, (ids.last - ids.first) // (8 * self.connections))
+        width = max(1, (ids.last - ids.first) // (8 * self.readers))
         bars = f'SELECT "id", "id" / {width} AS bar FROM {table} WHERE "id" BETWEEN {ids.first} AND {ids.last}'
         for bar in self._id_ranges(f"({bars}) bars GROUP BY bar"):
             yield from self._subdivide(table, bar, max_rows)
@@ -80,7 +81,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
     try:
-        yield Database(spark, f"{url};create=true")
+        # Derby's inserts contend for one page, so more writers only slow each other down.
+        yield Database(spark, f"{url};create=true", writers=2)
     finally:
         # Derby reports a successful drop by raising an exception.
         with suppress(Py4JJavaError):

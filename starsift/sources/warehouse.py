@@ -1,5 +1,6 @@
 """The tables that a job reads and writes."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from itertools import takewhile
@@ -14,6 +15,8 @@ from starsift.sources.files import Location
 from starsift.sources.scratch import scratch_path
 from starsift.tables import Table
 
+log = logging.getLogger(__name__)
+
 _VERSION = "version"
 _FINISHED = "_FINISHED"
 _WHOLE, _ADDED = "whole", "added"
@@ -143,6 +146,7 @@ class Warehouse:
         version = "-".join(filter(None, [f"{_VERSION}={max(taken, default=0) + 1:09d}", mode, self.label]))
         write(f"{folder}/{version}")
         Location(self.spark, f"{folder}/{version}/{_FINISHED}").touch()
+        log.info("Wrote %s/%s", folder, version)
         return version
 
 

@@ -1,12 +1,12 @@
 """Streams that watch the crawl and the reviews. Their running counts live in Spark's state store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.dates import utc_hour
 from starsift.functions.numbers import LOW_RATING
-from starsift.plans.crawl.discovery import listing_links
+from starsift.plans.crawl.discovery import linked_products, listing_links
 from starsift.plans.crawl.visits import challenge_marker
 from starsift.shop import DEFAULT_SHOP, Shop
 from starsift.sources.warehouse import Warehouse
@@ -49,8 +49,8 @@ def follow_listings(
         sighted = batch.append(URL_SIGHTINGS, _without(updated, stored))
         batch.append(URL_QUEUE, _without(sighted.select("product_url"), batch.read(URL_QUEUE, missing_ok=True)))
 
-    pages = listing_links(read_inbox(warehouse.spark, SNAPSHOTS, inbox), shop).dropDuplicates(["snapshot_id"])
-    links = pages.selectExpr("explode(product_urls) AS product_url", "fetched_at")
+    pages = listing_links(read_inbox(warehouse.spark, SNAPSHOTS, inbox)).dropDuplicates(["snapshot_id"])
+    links = linked_products(pages, shop)
     sightings = links.groupBy("product_url").agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -82,6 +82,30 @@ def follow_challenge_rate(
     )
 
 
+def _sliding_counts(reviews: DataFrame, days: int = ALERT_WINDOW_DAYS) -> DataFrame:
+    """Count each product's rated and low-rated reviews in a window of `days` that starts on every day.
+
+    One state row holds a block of `days` consecutive windows, so a review updates at most two rows.
+    """
+    dated = reviews.filter("rating IS NOT NULL AND review_date IS NOT NULL").selectExpr(
+        "product_id", f"rating <= {LOW_RATING} AS is_low", "unix_date(review_date) AS day"
+    )
+    touched = F.expr(f"sequence(floor((day - {days - 1}) / {days}), floor(day / {days}))")
+
+    def window(offset: int) -> Column:
+        inside = f"day - (block * {days} + {offset}) BETWEEN 0 AND {days - 1}"
+        return F.expr(f"struct(count_if({inside}) AS rated, count_if(is_low AND {inside}) AS low)")
+
+    blocks = dated.withColumn("block", F.explode(touched)).groupBy("product_id", "block")
+    counts = blocks.agg(F.array(*map(window, range(days))).alias("windows"))
+    return counts.selectExpr("*", "posexplode_outer(windows) AS (offset, counted)").selectExpr(
+        "product_id",
+        f"date_from_unix_date(int(block * {days} + offset)) AS window_start",
+        "counted.*",
+        "try_divide(counted.low, counted.rated) AS low_share",
+    )
+
+
 def follow_low_ratings(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
     """Keep an alert for every product and week of review dates that is dominated by low ratings.
 
@@ -94,13 +118,7 @@ def follow_low_ratings(warehouse: Warehouse, inbox: str, interval: str | None =
         raised = updated.filter(F.col("low_share") >= ALERT_MIN_LOW_SHARE)
         batch.replace(LOW_STAR_ALERTS, untouched.unionByName(raised))
 
-    reviews = read_inbox(warehouse.spark, REVIEWS, inbox).dropna(subset=["rating", "review_date"])
-    starts = F.array(*(F.date_sub("review_date", days) for days in range(ALERT_WINDOW_DAYS)))
-    counts = (
-        reviews.withColumn("window_start", F.explode(starts))
-        .groupBy(*window)
-        .agg(F.count("*").alias("rated"), F.count_if(F.col("rating") <= LOW_RATING).alias("low"))
-    )
+    windows = _sliding_counts(read_inbox(warehouse.spark, REVIEWS, inbox))
     # The number of low ratings never falls, so a window with too few cannot have an alert to withdraw.
-    suspects = counts.filter(F.col("low") >= ALERT_MIN_LOW_RATINGS).selectExpr("*", "low / rated AS low_share")
+    suspects = windows.filter(F.col("low") >= ALERT_MIN_LOW_RATINGS)
     return start_aggregation(warehouse, "low_ratings", suspects, revise, interval)

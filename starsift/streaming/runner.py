@@ -28,8 +28,10 @@ def start_stream(
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
+        # Batch numbers start again with a new checkpoint, and so does the query id.
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(warehouse.spark):
-            handle(warehouse.labelled(f"{name}.{batch_id}"), rows)
+            handle(warehouse.labelled(f"{name}.{query_id}.{batch_id}"), rows)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

@@ -30,7 +30,7 @@ def texts(html, tag):
     ],
 )
 def test_text_nodes(html, nodes):
-    assert Outline(html).nodes == nodes
+    assert Outline(html).nodes() == nodes
 
 
 @pytest.mark.parametrize(
@@ -65,8 +65,8 @@ def test_markup_of_an_element():
     page = Outline("<main><div class=x><p>a</div><p>b</main>")
     assert [page.markup(element) for element in page.tagged("div", "p")] == [
         "<div class=x><p>a</div>",
-        "<p>a",
-        "<p>b",
+        "<p>a</p>",
+        "<p>b</p>",
     ]
 
 
@@ -81,5 +81,8 @@ _PIECES = "< > </ = \" ' <!-- --> <p> </p> <table> </table> <tr> <td> <dl> <dd>
 @given(st.lists(st.sampled_from([*_PIECES.split(), "</script>", "<a ", "&amp", "&#0;", " ", "слово"])))
 def test_any_input_gives_trimmed_nodes(pieces):
     page = Outline("".join(pieces))
-    assert all(node and node == node.strip() for node in page.nodes)
-    assert all(page.markup(element) in page.html for element in page.elements)
+    assert all(node and node == node.strip() for node in page.nodes())
+    for element in page.elements:
+        assert page.text(element) in " ".join(" ".join(page.nodes()).split())
+        assert page.markup(element).removesuffix(f"</{element.tag}>") in "".join(pieces)
+        assert element.get("a") is None or isinstance(element.get("a"), str)

@@ -127,7 +127,7 @@ def test_database_reads_are_whole_and_even_however_ids_are_spread(spark, rows):
     names = [None, "", " a ", "😀" * 40_000, *map(str, ids)]
     written = rows(*zip(ids, names))
     with embedded_database(spark) as embedded:
-        database = Database(spark, embedded.url, connections=4, min_rows_per_connection=1)
+        database = Database(spark, embedded.url, readers=4, min_rows_per_reader=1)
         database.write("items", written)
         database.write("nothing", rows())
 
