@@ -76,7 +76,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--model": {"default": labelling.DEFAULT_MODEL, "help": "a stored model's name, or onnx:<folder>"},
     "--models": {"nargs": "+", "default": (), "help": "as for --model; by default all stored models"},
     "--sample-size": {"type": _position, "default": comparison.SAMPLE_SIZE},
-    "--strength": {"type": float, "default": smoothing.PRIOR_STRENGTH, "help": "the prior's weight in reviews"},
+    "--strength": {"type": float, "default": smoothing.PRIOR_STRENGTH, "help": "in reviews"},
     "--scenarios": {"nargs": "+", "type": _scenario, "default": SCENARIOS, "metavar": "NAME,LAM,GAMMA,BETA,N"},
     "--run-id": {"required": True, "help": "give the id of a stopped run to resume it"},
     "--inbox": {"required": True, "help": "folder in which <table name>/ receives Parquet files"},
@@ -130,7 +130,10 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
 @_job("ingest-range", "--start", "--end", "--manifests")
 def _ingest_range(warehouse: Warehouse, args: Namespace) -> None:
     """Store the products and reviews for a range of positions in each manifest."""
-    listed = read_manifests(warehouse.spark, args.manifests) if args.manifests else warehouse.read(URL_MANIFESTS)
+    if args.manifests:
+        listed = read_manifests(warehouse.spark, args.manifests)
+    else:
+        listed = warehouse.read(URL_MANIFESTS)
     manifest_runs.ingest_range(warehouse, listed, args.start, args.end)
 
 

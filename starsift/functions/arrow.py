@@ -20,7 +20,9 @@ def ship_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(starsift)
 
 
-def map_batches(column: Column | str, function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
+def map_batches(
+    column: Column | str, function: Callable[[pa.Array], pa.Array], result: pa.DataType
+) -> Column:
     """Apply a vectorised function to a column."""
     ship_with_tasks()
 
@@ -33,11 +35,12 @@ def map_batches(column: Column | str, function: Callable[[pa.Array], pa.Array],
 
 
 def map_values(column: Column | str, function: Callable[..., Any], result: pa.DataType, *args: Any) -> Column:
-    """Apply `function(value, *args)` to every non-null value of a column."""
+    """Apply `function(value, *args)` to every non-null value of a column, once per batch for equal values."""
 
     def apply(values: pa.Array) -> pa.Array:
-        mapped = [None if value is None else function(value, *args) for value in values.to_pylist()]
-        return pa.array(mapped, result)
+        distinct = values.dictionary_encode()
+        mapped = [function(value, *args) for value in distinct.dictionary.to_pylist()]
+        return pa.array(mapped, result).take(distinct.indices)
 
     apply.__name__ = function.__name__
     return map_batches(column, apply, result)

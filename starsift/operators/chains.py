@@ -63,7 +63,8 @@ def _reachable(links: DataFrame, starts: DataFrame, group: Sequence[str], steps:
     for doubling in range(steps.bit_length()):
         if doubling:
             halfway = jumps.selectExpr(*group, "node AS origin", "target AS node")
-            jumps = materialize(lookup(halfway, jumps, key, "inner").selectExpr(*group, "origin AS node", "target"))
+            doubled = lookup(halfway, jumps, key, "inner")
+            jumps = materialize(doubled.selectExpr(*group, "origin AS node", "target"))
         further = jumps.join(reached, key, "left_semi").selectExpr(*group, "target AS node")
         reached = materialize(reached.unionByName(further).distinct())
     return reached

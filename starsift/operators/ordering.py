@@ -54,15 +54,7 @@ def median_by_position(value: str) -> Column:
     return F.expr(f"avg({value}) FILTER (WHERE abs(2 * position + 1 - group_size) <= 1)")
 
 
-def highest_id(*id_columns: DataFrame) -> Column:
-    """The greatest value in the one-column tables, at least 0, as a scalar subquery."""
-    ids = id_columns[0].toDF("id")
-    for more in id_columns[1:]:
-        ids = ids.union(more)
-    return ids.selectExpr("greatest(max(id), 0)").scalar()
-
-
-def with_new_ids(rows: DataFrame, key: Sequence[str], above: Column) -> DataFrame:
+def with_new_ids(rows: DataFrame, key: Sequence[str], above: int) -> DataFrame:
     """Add `new_id`: unique, greater than `above`, and dependent only on the set of distinct keys.
 
     Keys are hashed into lanes that count independently. That takes one even shuffle and no global sort,
@@ -70,5 +62,4 @@ def with_new_ids(rows: DataFrame, key: Sequence[str], above: Column) -> DataFram
     """
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_ID_LANES)))
     step = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
-    serials = laned.withColumn("new_id", step * _ID_LANES + F.expr("_lane + 1")).drop("_lane")
-    return serials.withColumn("new_id", F.col("new_id") + above)
+    return laned.withColumn("new_id", step * _ID_LANES + F.expr("_lane + 1") + above).drop("_lane")

@@ -20,7 +20,8 @@ def exact_sample(rows: DataFrame, id_column: str, size: int, seed: int, group: S
     drawn = rows.withColumn("_draw", F.md5(F.concat_ws(":", F.lit(seed), id_column))).withColumn(
         "_bits", F.expr("length(bin(CAST(conv(left(_draw, 15), 16, 10) AS BIGINT)))")
     )
-    histogram = materialize(drawn.groupBy(*group, "_bits").agg(F.expr("count(*) AS _rows"), F.expr("0 AS _all")))
+    bars = drawn.groupBy(*group, "_bits").agg(F.count("*").alias("_rows"))
+    histogram = materialize(bars.withColumn("_all", F.lit(0)))
     whole_group = Window.partitionBy("_all", *group)
     reached = histogram.withColumns(
         {

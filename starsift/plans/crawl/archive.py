@@ -40,12 +40,14 @@ def archive_snapshots(warehouse: Warehouse) -> DataFrame:
 
     folder = warehouse.folder(SNAPSHOT_ARCHIVE)
     valid = pages.filter("reason IS NULL").drop("reason").dropDuplicates(["snapshot_id"])
+    days = [row.fetch_day for row in report.select("fetch_day").distinct().collect()]
     if Location(warehouse.spark, folder).exists():
-        days = [row.fetch_day for row in report.select("fetch_day").distinct().collect()]
         archived = read_archive(warehouse).filter(F.col("fetch_day").isin(days))
         valid = valid.join(archived, "snapshot_id", "left_anti")
-    # Rebalancing gives each folder files of a good size, and splits a busy day over many tasks.
-    valid.hint("rebalance", *_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).parquet(folder)
+    if len(days) > 1:
+        # Otherwise every task would leave a small file in every folder. A busy day is still split.
+        valid = valid.hint("rebalance", *_FOLDERS)
+    valid.write.mode("append").partitionBy(*_FOLDERS).parquet(folder)
     return report
 
 

@@ -48,6 +48,7 @@ def plan_recrawl(
     )
     products = candidates.filter(source_product_id("product_url").isNotNull())
     due = products.join(history, "product_url", "left").withColumn("reason", reason).dropna(subset="reason")
-    plan = with_position(due, ["product_url"]).selectExpr("product_url", "position AS idx", "reason", "last_ok_at")
+    ordered = with_position(due, ["product_url"])
+    plan = ordered.selectExpr("product_url", "position AS idx", "reason", "last_ok_at")
     warehouse.publish(RECRAWL_MANIFEST, lambda path: write_manifests(plan, F.lit("recrawl"), path))
     return plan

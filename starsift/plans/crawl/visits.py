@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import first_marker
 from starsift.functions.urls import canonical_url
-from starsift.operators.keyed import lookup, top_per_group
+from starsift.operators.keyed import top_per_group
 from starsift.operators.parallelism import spread
 from starsift.shop import DEFAULT_SHOP, Shop
 from starsift.sources.scratch import materialize
@@ -76,11 +76,14 @@ def quarantine_challenges(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> Da
 
     def with_unit(pages: DataFrame) -> DataFrame:
         # A page outside any visit stands alone. Its id cannot equal a URL, which ends in a slash.
-        alone = F.col("snapshot_id").cast("string")
-        return pages.withColumn("unit", F.when(F.expr(_IN_VISIT), canonical_url("product_url")).otherwise(alone))
+        visited = F.when(F.expr(_IN_VISIT), canonical_url("product_url"))
+        return pages.withColumn("unit", F.coalesce(visited, F.expr("string(snapshot_id)")))
 
     snapshots, unit = warehouse.read(SNAPSHOTS), ["unit", "fetched_at"]
-    verdicts = with_faults(with_unit(spread(snapshots)), shop).groupBy(*unit)
-    blocked = materialize(verdicts.agg(F.expr("bool_or(challenged) AS blocked")).filter("blocked"))
-    pages = lookup(with_unit(snapshots), blocked, unit, "left_semi").drop("unit").distinct()
+    units = with_faults(with_unit(spread(snapshots)), shop).groupBy(*unit)
+    blocked = F.col("challenges") > 0
+    verdicts = materialize(units.agg(F.count_if("challenged").alias("challenges")).filter(blocked))
+    # Repeating the filter lets Spark pre-filter the pages by a Bloom filter if it cannot broadcast.
+    spoiled = with_unit(snapshots).join(verdicts.filter(blocked), unit, "left_semi")
+    pages = spoiled.select(snapshots.columns).distinct()
     return warehouse.replace(CHALLENGED_PAGES, pages.withColumn("marker", challenge_marker(shop)))

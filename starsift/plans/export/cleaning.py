@@ -19,10 +19,9 @@ log = logging.getLogger(__name__)
 
 RAW_REVIEWS = Table("raw_reviews")
 
-RAW_COLUMNS = [
-    *["review_id", "product_id", "rating", "text", "pros", "cons", "review_date", "review_url"],
-    *["product_pk", "product_name", "brand", "sku", "product_url", "category_id", "category_name"],
-]
+_REVIEW_COLUMNS = ["review_id", "product_id", "rating", "text", "pros", "cons", "review_date", "review_url"]
+_PRODUCT_COLUMNS = ["product_pk", "product_name", "brand", "sku", "product_url"]
+RAW_COLUMNS = [*_REVIEW_COLUMNS, *_PRODUCT_COLUMNS, "category_id", "category_name"]
 
 # The parts of a review, and the label that each has in the combined text.
 _PART_LABELS = {"text": "", "pros": "Pros: ", "cons": "Cons: "}
@@ -68,7 +67,8 @@ def with_listing(rows: DataFrame, products: DataFrame, categories: DataFrame) ->
 def clean_reviews(warehouse: Warehouse, *extra: str) -> DataFrame:
     """The rows of the raw review table, computed from the stored tables, with `extra` review columns."""
     reviews = usable_reviews(spread(warehouse.read(REVIEWS)))
-    return with_listing(reviews, warehouse.read(PRODUCTS), warehouse.read(CATEGORIES)).select(*RAW_COLUMNS, *extra)
+    listed = with_listing(reviews, warehouse.read(PRODUCTS), warehouse.read(CATEGORIES))
+    return listed.select(*RAW_COLUMNS, *extra)
 
 
 def export_reviews(warehouse: Warehouse) -> DataFrame:
@@ -85,7 +85,8 @@ def save_raw_reviews(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 def audit_rejects(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Count the stored reviews per category by the first cleaning rule that drops them, if any does."""
-    kinds = reviews.groupBy("product_id", F.isnotnull("rating").alias("rated"), has_text().alias("has_text")).agg(
+    described = reviews.withColumns({"rated": F.isnotnull("rating"), "has_text": has_text()})
+    kinds = described.groupBy("product_id", "rated", "has_text").agg(
         F.expr("count(*) AS review_count"),
         F.expr(f"count_if(rating NOT BETWEEN {STARS[0]} AND {STARS[-1]}) AS out_of_range"),
         F.expr("count_if(review_date IS NULL) AS undated"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.urls import canonical_url, source_product_id
 from starsift.operators.keyed import first_per_key, last_per_key, lookup
-from starsift.operators.ordering import highest_id, with_new_ids
-from starsift.plans.ingest.categories import merge_categories
+from starsift.operators.ordering import with_new_ids
+from starsift.plans.ingest.categories import merge_categories, upsert_action
 from starsift.shop import UNKNOWN_CATEGORY_URL
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import CATEGORIES, PRODUCT_FEED, PRODUCTS, REVIEWS
@@ -54,7 +54,7 @@ def upsert_products(warehouse: Warehouse, records: DataFrame, streamed: bool = F
     filed = lookup(matched.fillna({"category_url": UNKNOWN_CATEGORY_URL}), categories.ids, ["category_url"])
 
     # Ids that only reviews mention are in use too: reviews of deleted products must stay orphans.
-    in_use = highest_id(stored.select("id"), warehouse.read(REVIEWS, missing_ok=True).select("product_id"))
+    in_use = warehouse.highest_id({PRODUCTS: "id", REVIEWS: "product_id"})
     rows = with_new_ids(filed, ["url"], in_use).withColumns(
         {
             "id": F.coalesce("id", "new_id"),
@@ -77,16 +77,16 @@ def merge_product_feed(warehouse: Warehouse) -> DataFrame:
 def describe_catalogue(warehouse: Warehouse, before: DataFrame) -> DataFrame:
     """The current product at each URL, with its `category_url` and its `stored_id` in the table `before`."""
     earlier = before.groupBy("url").agg(F.min("id").alias("stored_id"))
-    categories = warehouse.read(CATEGORIES, missing_ok=True).selectExpr("id AS category_id", "url AS category_url")
+    categories = warehouse.read(CATEGORIES, missing_ok=True)
     products = warehouse.read(PRODUCTS).join(earlier, "url", "left").filter("id = coalesce(stored_id, id)")
-    return products.join(categories, "category_id", "left")
+    category_urls = categories.selectExpr("id AS category_id", "url AS category_url")
+    return products.join(category_urls, "category_id", "left")
 
 
 def describe_upsert(warehouse: Warehouse, before: DataFrame, written: DataFrame) -> DataFrame:
     """Every current product, with whether an upsert `inserted`, `updated` or `kept` it."""
     touched = written.selectExpr("url", "true AS touched")
-    action = "CASE WHEN stored_id IS NULL THEN 'inserted' WHEN touched THEN 'updated' ELSE 'kept' END AS action"
     products = describe_catalogue(warehouse, before).join(touched, "url", "left")
-    return products.selectExpr(
-        "url", "id", "stored_id", action, "category_url", "source_product_id", *DETAILS, "updated_at"
+    return products.withColumn("action", upsert_action("touched")).select(
+        "url", "id", "stored_id", "action", "category_url", "source_product_id", *DETAILS, "updated_at"
     )

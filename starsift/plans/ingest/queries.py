@@ -26,7 +26,7 @@ def ingest_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that ingesting all captured visits adds to the store."""
     warehouse = Warehouse.over(spark, data_dir)
-    added = visits.ingest_snapshots(warehouse, warehouse.read(SNAPSHOTS)).reviews.added
+    added = visits.ingest_snapshots(warehouse, warehouse.read(SNAPSHOTS)).reviews.added()
     return added.select("snapshot_id", "pos", "product_url", "source_url", *_REVIEW_CONTENT)
 
 
@@ -66,7 +66,7 @@ def review_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the review feed to the store and tell what became of each of its reviews."""
     warehouse = Warehouse.over(spark, data_dir)
     appended = reviews.append_review_feed(warehouse, warehouse.read(REVIEW_FEED))
-    return appended.attempts.select("feed_id", "product_id", "outcome")
+    return appended.outcomes().select("feed_id", "product_id", "outcome")
 
 
 def compact_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

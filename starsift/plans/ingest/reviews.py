@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import spelled_date
 from starsift.functions.urls import canonical_url, comments_url
 from starsift.operators.keyed import first_per_key, lookup
-from starsift.operators.ordering import highest_id, with_new_ids
+from starsift.operators.ordering import with_new_ids
 from starsift.plans.ingest.products import stored_at
 from starsift.shop import DEFAULT_SHOP, Shop
 from starsift.sources.scratch import materialize
@@ -22,6 +22,7 @@ from starsift.tables import PRODUCTS, REVIEW_FEED, REVIEWS, Table
 TEXT_START_LENGTH = 80
 
 UNKNOWN_PRODUCT_REVIEWS = Table("unknown_product_reviews", REVIEW_FEED.schema, key=("feed_id", "fetched_at"))
+REVIEW_IDENTITIES = Table("review_identities", "id BIGINT, product_id BIGINT, identity BINARY")
 COMPACTED_REVIEWS = Table("compacted_reviews")
 REMOVED_REVIEWS = Table("removed_reviews")
 
@@ -35,10 +36,19 @@ _OUTCOME = """CASE
 
 
 class AppendedReviews(NamedTuple):
-    """The reviews that an append `added`, and all its `attempts` with their `product_id` and `outcome`."""
+    """The `attempts` of an append with their `product_id`, and the winning `claims` to their identities."""
 
-    added: DataFrame
     attempts: DataFrame
+    claims: DataFrame
+
+    def added(self) -> DataFrame:
+        """The attempts that were stored."""
+        return self.claims.filter("delivery IS NOT NULL")
+
+    def outcomes(self) -> DataFrame:
+        """Every attempt with its `outcome`."""
+        winners = self.claims.selectExpr(*_CLAIM, "delivery AS claimed_by")
+        return lookup(self.attempts, winners, _CLAIM).withColumn("outcome", F.expr(_OUTCOME))
 
 
 def text_start() -> Column:
@@ -47,13 +57,28 @@ def text_start() -> Column:
 
 
 def _identity() -> Column:
-    """What makes a review the same as another one of its product.
+    """A 128-bit digest of what makes a review the same as another one of its product.
 
     Without a date or a rating there is too little to go by. Such a review only matches its own delivery,
     so it is kept each time it is seen anew but not when a job is repeated.
     """
     content = F.concat(F.expr("review_date || '|' || rating || '|'"), text_start())
-    return F.coalesce(content, "delivery")
+    return F.unhex(F.md5(F.coalesce(content, "delivery")))
+
+
+def _stored_identities(warehouse: Warehouse, stored: DataFrame, streamed: bool) -> DataFrame:
+    """The identities of the stored reviews.
+
+    A stream needs them for every micro-batch, so it keeps them in a narrow table and reads the text of a
+    review only once. Ids only grow, so the table catches up with whatever any job has appended since.
+    """
+    identities = stored.select("id", "product_id", _identity().alias("identity"))
+    if not streamed:
+        return identities
+    if warehouse.current_folders(REVIEW_IDENTITIES):
+        identities = identities.filter(F.col("id") > warehouse.highest_id({REVIEW_IDENTITIES: "id"}))
+    warehouse.append(REVIEW_IDENTITIES, identities)
+    return warehouse.read(REVIEW_IDENTITIES)
 
 
 def shape_reviews(parsed: DataFrame, channel: str, record: list[str], shop: Shop = DEFAULT_SHOP) -> DataFrame:
@@ -78,7 +103,9 @@ def shape_feed(feed: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     return shape_reviews(parsed, "feed", ["feed_id"], shop)
 
 
-def append_reviews(warehouse: Warehouse, shaped: DataFrame, order: list[str]) -> AppendedReviews:
+def append_reviews(
+    warehouse: Warehouse, shaped: DataFrame, order: list[str], streamed: bool = False
+) -> AppendedReviews:
     """Store each shaped review under its product's id, unless a stored or earlier one is the same.
 
     Only stored reviews that match an incoming one are shuffled: they claim their identity ahead of it.
@@ -89,21 +116,23 @@ def append_reviews(warehouse: Warehouse, shaped: DataFrame, order: list[str]) ->
     attempts = materialize(linked.withColumn("identity", _identity()))
 
     candidates = attempts.filter("product_id IS NOT NULL")
-    stored_claims = stored.select("product_id", _identity().alias("identity"))
+    stored_claims = _stored_identities(warehouse, stored, streamed).select(_CLAIM)
     taken = stored_claims.join(candidates.select(_CLAIM).distinct(), _CLAIM, "left_semi")
-    claims = materialize(first_per_key(candidates.unionByName(taken, allowMissingColumns=True), _CLAIM, order))
+    contenders = candidates.unionByName(taken, allowMissingColumns=True)
+    appended = AppendedReviews(attempts, materialize(first_per_key(contenders, _CLAIM, order)))
 
-    added = claims.filter("delivery IS NOT NULL")
-    numbered = with_new_ids(added, ["delivery"], highest_id(stored.select("id")))
+    numbered = with_new_ids(appended.added(), ["delivery"], warehouse.highest_id({REVIEWS: "id"}))
     warehouse.append(REVIEWS, numbered.withColumnRenamed("new_id", "id").select(stored.columns))
-    judged = lookup(attempts, claims.selectExpr(*_CLAIM, "delivery AS claimed_by"), _CLAIM)
-    return AppendedReviews(added, judged.withColumn("outcome", F.expr(_OUTCOME)))
+    return appended
 
 
-def append_review_feed(warehouse: Warehouse, feed: DataFrame, shop: Shop = DEFAULT_SHOP) -> AppendedReviews:
+def append_review_feed(
+    warehouse: Warehouse, feed: DataFrame, shop: Shop = DEFAULT_SHOP, streamed: bool = False
+) -> AppendedReviews:
     """Append a review feed to the store and quarantine the reviews of products that it does not know."""
-    appended = append_reviews(warehouse, shape_feed(feed, shop), ["fetched_at", "feed_id"])
-    warehouse.append(UNKNOWN_PRODUCT_REVIEWS, appended.attempts.filter("product_id IS NULL").select(feed.columns))
+    appended = append_reviews(warehouse, shape_feed(feed, shop), ["fetched_at", "feed_id"], streamed)
+    unknown = appended.attempts.filter("product_id IS NULL")
+    warehouse.append(UNKNOWN_PRODUCT_REVIEWS, unknown.select(feed.columns))
     return appended
 
 

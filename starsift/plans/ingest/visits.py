@@ -80,9 +80,9 @@ def assess_visits(pages: DataFrame) -> DataFrame:
     )
 
 
-def _store_products(warehouse: Warehouse, pages: DataFrame, visits: DataFrame, streamed: bool) -> DataFrame:
+def _accepted_products(pages: DataFrame, visits: DataFrame) -> DataFrame:
     accepted = lookup(pages.filter("kind = 'product'"), visits.filter("status = 'ok'"), VISIT, "left_semi")
-    records = accepted.selectExpr(
+    return accepted.selectExpr(
         "product_url AS url",
         "fetched_at",
         "snapshot_id AS record_id",
@@ -90,20 +90,18 @@ def _store_products(warehouse: Warehouse, pages: DataFrame, visits: DataFrame, s
         "string(NULL) AS category_name",
         *(f"product.{name}" for name in DETAILS),
     )
-    return upsert_products(warehouse, records, streamed)
 
 
-def _store_reviews(warehouse: Warehouse, pages: DataFrame, visits: DataFrame, shop: Shop) -> AppendedReviews:
+def _accepted_reviews(pages: DataFrame, visits: DataFrame, shop: Shop) -> DataFrame:
     counted = lookup(pages.filter("kind = 'reviews'"), visits.select(*VISIT, "page_ids"), VISIT, "inner")
     parsed = explode_reviews(counted.filter("array_contains(page_ids, snapshot_id)"), *VISIT, *PAGE_ORDER)
-    shaped = shape_reviews(parsed, "page", ["snapshot_id", "pos"], shop)
-    return append_reviews(warehouse, shaped, ["fetched_at", *PAGE_ORDER, "pos"])
+    return shape_reviews(parsed, "page", ["snapshot_id", "pos"], shop)
 
 
-def _quarantine(warehouse: Warehouse, snapshots: DataFrame, visits: DataFrame) -> None:
+def failed_pages(snapshots: DataFrame, visits: DataFrame) -> DataFrame:
+    """All pages of the visits that are not ok, HTML included, with their visit's `status`."""
     failed = visits.filter("status != 'ok'").select(*VISIT, "status")
-    pages = lookup(visit_pages(snapshots), failed, VISIT, "inner")
-    warehouse.append(FAILED_VISIT_PAGES, pages.distinct())
+    return visit_pages(snapshots).join(failed, VISIT).select(*snapshots.columns, "status").distinct()
 
 
 def ingest_snapshots(
@@ -116,13 +114,14 @@ def ingest_snapshots(
     """Store the product and reviews of every ok visit, and quarantine each failed visit whole."""
     pages = materialize(parse_pages(snapshots, shop, only))
     visits = warehouse.append(VISIT_LOG, assess_visits(pages))
-    _quarantine(warehouse, snapshots, visits)
-    products = _store_products(warehouse, pages, visits, streamed)
-    reviews = _store_reviews(warehouse, pages, visits, shop)
+    warehouse.append(FAILED_VISIT_PAGES, failed_pages(snapshots, visits))
+    products = upsert_products(warehouse, _accepted_products(pages, visits), streamed)
+    order = ["fetched_at", *PAGE_ORDER, "pos"]
+    reviews = append_reviews(warehouse, _accepted_reviews(pages, visits, shop), order, streamed)
     return Ingested(visits.drop("page_ids"), products, reviews)
 
 
 def ingest_products(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Store only the products of the ok visits, without parsing review pages; return the written rows."""
     pages = materialize(parse_pages(warehouse.read(SNAPSHOTS), shop).drop("reviews"))
-    return _store_products(warehouse, pages, materialize(visit_status(pages)), streamed=False)
+    return upsert_products(warehouse, _accepted_products(pages, materialize(visit_status(pages))))

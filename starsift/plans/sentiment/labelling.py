@@ -66,4 +66,5 @@ def with_each_model(reviews: DataFrame, scorer: Scorer) -> DataFrame:
         for head in scorer.heads
     }
     judged = scorer.with_logits(reviews).withColumns(verdicts)
-    return judged.unpivot(reviews.columns, list(verdicts), "head", "verdict").select(*reviews.columns, "verdict.*")
+    by_model = judged.unpivot(reviews.columns, list(verdicts), "head", "verdict")
+    return by_model.select(*reviews.columns, "verdict.*")

@@ -4,7 +4,8 @@ WITH tokens AS (
 ), terms AS (
     SELECT review_id, model, class_no, weight FROM tokens JOIN model_weights USING (token)
     UNION ALL
-    SELECT review_id, unnest((SELECT list({'m': model, 'c': class_no, 'w': bias}) FROM model_classes), recursive := true)
+    SELECT review_id,
+        unnest((SELECT list({'m': model, 'c': class_no, 'w': bias}) FROM model_classes), recursive := true)
     FROM export_raw_reviews
 )
 SELECT review_id, model, class_no, label, sum(weight) AS logit

@@ -11,6 +11,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # When the failed visits are too many to broadcast, a Bloom filter of at most 32 MB still keeps the
+    # HTML of the others out of the shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**25),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**25),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**28),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**28),
     # Stream state never expires, so it lives off the heap and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,8 +1,9 @@
 """The tables that a job reads and writes."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from itertools import takewhile
 from typing import Self
 from urllib.parse import quote
@@ -43,6 +44,7 @@ class Warehouse:
     output_dir: str
     label: str = ""
     _written_schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
+    _highest_ids: dict[tuple, tuple[int, set]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def over(cls, spark: SparkSession, input_dir: str) -> Self:
@@ -56,7 +58,7 @@ class Warehouse:
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The table's current rows. With `missing_ok`, a table that does not exist yet has none."""
         whole, added = self._current(table)
-        rows = self._scan(table, [whole]).drop(_VERSION) if whole else self._input(table, missing_ok or bool(added))
+        rows = self._version(table, whole, missing_ok or bool(added))
         if not added:
             return rows
         changes = self._scan(table, added)
@@ -66,6 +68,26 @@ class Warehouse:
             rows = rows.join(changes, list(table.key), "left_anti").select(rows.columns)
         return rows.unionByName(changes.drop(_VERSION))
 
+    def highest_id(self, columns: Mapping[Table, str]) -> int:
+        """The greatest value, at least 0, that the given column of any of the tables holds.
+
+        Versions never change, so each is scanned once: a stream pays only for what its last batch added.
+        """
+        question = tuple(columns.items())
+        highest, scanned = self._highest_ids.get(question, (0, set()))
+        scans, current = [], set()
+        for table, column in question:
+            whole, added = self._current(table)
+            current |= {(table, version) for version in (whole, *added)}
+            if (table, whole) not in scanned:
+                scans.append(self._version(table, whole, missing_ok=True).select(column))
+            if fresh := [version for version in added if (table, version) not in scanned]:
+                scans.append(self._scan(table, fresh).select(column))
+        if scans:
+            highest = max(highest, reduce(DataFrame.union, scans).groupBy().max().first()[0] or 0)
+        self._highest_ids[question] = highest, current
+        return highest
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
         return self._write_rows(table, rows, _WHOLE)
@@ -94,7 +116,7 @@ class Warehouse:
 
     def written_rows(self, table: Table) -> DataFrame:
         """The rows of the first write to the table under this label."""
-        return self._scan(table, self._own(table)[:1]).drop(_VERSION)
+        return self._version(table, self._own(table)[0])
 
     def folder(self, table: Table) -> str:
         """The folder that holds everything written for the table."""
@@ -121,7 +143,10 @@ class Warehouse:
         schema = table.schema or self._written_schemas.get(table.name)
         return self.spark.read.schema(schema) if schema else self.spark.read
 
-    def _input(self, table: Table, missing_ok: bool) -> DataFrame:
+    def _version(self, table: Table, version: str | None, missing_ok: bool = False) -> DataFrame:
+        """The rows of one version; None stands for the input."""
+        if version:
+            return self._scan(table, [version]).drop(_VERSION)
         path = f"{self.input_dir}/{table.name}.parquet"
         if missing_ok and not Location(self.spark, path).exists():
             return self.spark.createDataFrame([], table.schema).limit(0)
@@ -135,15 +160,16 @@ class Warehouse:
     def _write_rows(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         version = self._write(table, mode, rows.write.parquet)
         self._written_schemas[table.name] = rows.schema
-        return self._scan(table, [version]).drop(_VERSION)
+        return self._version(table, version)
 
     def _write(self, table: Table, mode: str, write: Callable[[str], None]) -> str:
         for version in self._own(table):
             if _mode(version) == mode:
                 return version
         folder = self.folder(table)
-        taken = [_number(name) for name in Location(self.spark, folder).children() if name.startswith(_VERSION)]
-        version = "-".join(filter(None, [f"{_VERSION}={max(taken, default=0) + 1:09d}", mode, self.label]))
+        taken = [name for name in Location(self.spark, folder).children() if name.startswith(_VERSION)]
+        number = max(map(_number, taken), default=0) + 1
+        version = "-".join(filter(None, [f"{_VERSION}={number:09d}", mode, self.label]))
         write(f"{folder}/{version}")
         Location(self.spark, f"{folder}/{version}/{_FINISHED}").touch()
         log.info("Wrote %s/%s", folder, version)

@@ -10,7 +10,7 @@ from starsift.plans.crawl.discovery import linked_products, listing_links
 from starsift.plans.crawl.visits import challenge_marker
 from starsift.shop import DEFAULT_SHOP, Shop
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming.runner import read_inbox, start_aggregation
+from starsift.streaming.runner import drop_redeliveries, read_inbox, start_aggregation
 from starsift.tables import PRODUCTS, REVIEWS, SNAPSHOTS, Table
 
 URL_QUEUE = Table("url_queue", "product_url STRING")
@@ -47,10 +47,11 @@ def follow_listings(
     def enqueue(batch: Warehouse, updated: DataFrame) -> None:
         stored = batch.read(PRODUCTS, missing_ok=True).selectExpr("url AS product_url")
         sighted = batch.append(URL_SIGHTINGS, _without(updated, stored))
-        batch.append(URL_QUEUE, _without(sighted.select("product_url"), batch.read(URL_QUEUE, missing_ok=True)))
+        queued = batch.read(URL_QUEUE, missing_ok=True)
+        batch.append(URL_QUEUE, _without(sighted.select("product_url"), queued))
 
-    pages = listing_links(read_inbox(warehouse.spark, SNAPSHOTS, inbox)).dropDuplicates(["snapshot_id"])
-    links = linked_products(pages, shop)
+    pages = listing_links(read_inbox(warehouse.spark, SNAPSHOTS, inbox))
+    links = linked_products(drop_redeliveries(pages, "snapshot_id"), shop)
     sightings = links.groupBy("product_url").agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -70,7 +71,7 @@ def follow_challenge_rate(
         challenge_marker(shop).isNotNull().alias("is_challenge"),
         F.expr("html IS NULL OR html = '' AS is_empty"),
     )
-    hours = pages.dropDuplicates(["snapshot_id"]).groupBy("hour_start", "kind")
+    hours = drop_redeliveries(pages, "snapshot_id").groupBy("hour_start", "kind")
     rates = hours.agg(
         F.expr("count(*) AS pages"),
         F.expr("count_if(is_challenge) AS challenged"),

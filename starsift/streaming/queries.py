@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.urls import canonical_url
-from starsift.operators.ordering import highest_id
 from starsift.plans.ingest.products import describe_catalogue
 from starsift.plans.ingest.reviews import text_start
 from starsift.plans.scores.penalty import SCENARIOS
@@ -18,7 +17,7 @@ from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SNAPSH
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with its review counts, after the captured visits have been ingested as a stream."""
     warehouse = Warehouse.over(spark, data_dir)
-    products_before, last_id = warehouse.read(PRODUCTS), highest_id(warehouse.read(REVIEWS).select("id"))
+    products_before, last_id = warehouse.read(PRODUCTS), warehouse.highest_id({REVIEWS: "id"})
     replay(warehouse, store.follow_visits, {SNAPSHOTS: [canonical_url("product_url"), "fetched_at"]})
 
     reviews = warehouse.read(REVIEWS).withColumn("added", F.col("id") > last_id)
@@ -43,7 +42,7 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that streaming the review feed adds to the store, counted by their duplicate key."""
     warehouse = Warehouse.over(spark, data_dir)
-    last_id = highest_id(warehouse.read(REVIEWS).select("id"))
+    last_id = warehouse.highest_id({REVIEWS: "id"})
     replay(warehouse, store.follow_review_feed, {REVIEW_FEED: ["feed_id"]})
     added = warehouse.read(REVIEWS).filter(F.col("id") > last_id).withColumn("text_start", text_start())
     return added.groupBy("product_id", "review_date", "rating", "text_start").agg(F.count("*").alias("added"))

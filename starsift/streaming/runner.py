@@ -1,7 +1,9 @@
 """Reading inboxes and running a function on each micro-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,20 @@ def read_inbox(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
     return spark.readStream.schema(table.schema).parquet(f"{inbox}/{table.name}", recursiveFileLookup=True)
 
 
+def drop_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Keep the first delivery of each id.
+
+    A stream's `dropDuplicates` does not combine before its shuffle, so each task first thins out its own
+    copies. A row that is delivered a billion times then does not flood one state partition.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 def start_stream(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, interval: str | None = None
 ) -> StreamingQuery:

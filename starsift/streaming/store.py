@@ -38,5 +38,9 @@ def follow_product_feed(warehouse: Warehouse, inbox: str, interval: str | None =
 
 def follow_review_feed(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
     """Append parsed reviews as they arrive, unless the store has them."""
+
+    def append(batch: Warehouse, feed: DataFrame) -> None:
+        append_review_feed(batch, feed, streamed=True)
+
     stream = read_inbox(warehouse.spark, REVIEW_FEED, inbox)
-    return start_stream(warehouse, "review_feed", stream, append_review_feed, interval)
+    return start_stream(warehouse, "review_feed", stream, append, interval)

@@ -281,7 +281,7 @@ def test_append_outcomes_and_repeats(warehouse_with):
     )
     feed = warehouse.read(REVIEW_FEED)
 
-    outcomes = grouped(reviews.append_review_feed(warehouse, feed).attempts, "outcome")
+    outcomes = grouped(reviews.append_review_feed(warehouse, feed).outcomes(), "outcome")
     after_first = values(warehouse.read(REVIEWS), "id", "product_id", "text")
     reviews.append_review_feed(warehouse, feed)
     reviews.append_review_feed(warehouse, feed.limit(0))

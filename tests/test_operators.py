@@ -90,7 +90,7 @@ def test_ranks(table, members):
 
 def test_new_ids_are_unique_and_ignore_partitioning(spark):
     def ids(partitions):
-        numbered = with_new_ids(spark.range(0, 200_000, 1, partitions), ["id"], F.lit(50))
+        numbered = with_new_ids(spark.range(0, 200_000, 1, partitions), ["id"], 50)
         return numbered.toArrow().sort_by("id")["new_id"].to_pylist()
 
     found = ids(1)

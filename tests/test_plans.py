@@ -6,12 +6,14 @@ import pytest
 
 from starsift.operators.keyed import lookup, top_per_group
 from starsift.operators.parallelism import spread
-from starsift.plans.export.cleaning import usable_reviews, with_listing
+from starsift.plans.crawl.visits import visit_pages, visit_status, with_faults
+from starsift.plans.export.cleaning import with_listing
 from starsift.plans.extraction.products import product_records
 from starsift.plans.extraction.reviews import misaligned_pages, review_records
-from starsift.plans.ingest.visits import parse_pages
+from starsift.plans.ingest.visits import failed_pages, parse_pages
 from starsift.plans.scores.scoring import product_tallies
 from starsift.plans.sentiment.labelling import load_model
+from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import CATEGORIES, PRODUCTS, REVIEWS, SNAPSHOTS
 
@@ -55,7 +57,8 @@ def test_the_export_join_splits_its_hot_product(warehouse, skewed):
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan(top_per_group(skewed, ["product_id"], ["id"], 200)))
+    top = top_per_group(skewed, ["product_id"], ["id"], 200)
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan(top))
 
 
 def test_reviews_are_tallied_in_one_pass_before_any_shuffle(warehouse):
@@ -76,3 +79,10 @@ def test_a_page_is_parsed_once_where_it_lies(warehouse, extract):
 def test_only_inputs_with_few_splits_are_spread(spark):
     assert "Exchange" in plan(spread(spark.range(0, 10**6, 1, 1)))
     assert "Exchange" not in plan(spread(spark.range(0, 10**6, 1, 4)))
+
+
+def test_good_pages_are_filtered_out_before_the_quarantine_shuffle(warehouse, settings):
+    settings({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"})
+    snapshots = warehouse.read(SNAPSHOTS)
+    visits = materialize(visit_status(with_faults(visit_pages(snapshots))))
+    assert "might_contain" in plan(failed_pages(snapshots, visits))

@@ -1,6 +1,5 @@
 import csv
 import json
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -71,6 +70,14 @@ def test_a_label_is_written_once(tables, rows):
     assert tables.read(PLAIN).count() == 3
 
 
+def test_the_highest_id_follows_appends(tables, rows):
+    absent = Table("absent", PLAIN.schema)
+    assert tables.highest_id({absent: "id"}) == 0
+    for appended, highest in ((-5, 2), (9, 9), (3, 9)):
+        tables.append(PLAIN, rows((appended, "added")))
+        assert tables.highest_id({PLAIN: "id", absent: "id"}) == highest
+
+
 def test_a_missing_table_is_an_error_unless_allowed(tables):
     absent = Table("absent", PLAIN.schema)
     assert tables.read(absent, missing_ok=True).collect() == []
