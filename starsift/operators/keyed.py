@@ -62,7 +62,7 @@ def vote(
     values. The columns `weight` and `totals` are summed. Unlike `mode`, this takes weights and keeps no
     table of a key's values in memory.
     """
-    summed = [weight, *totals]
+    summed = list(dict.fromkeys([weight, *totals]))
     ballots = rows.groupingSets([[key, name] for name in attributes], key, *attributes).agg(
         F.expr(f"grouping({attributes[0]}) = 0 AS _counted"),
         *(F.expr(f"sum({name}) AS {name}") for name in summed),

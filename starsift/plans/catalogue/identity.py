@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import has_content, squash, words
 from starsift.operators.components import connected_components
-from starsift.operators.keyed import lookup
+from starsift.operators.keyed import lookup, vote
 from starsift.operators.set_similarity import jaccard_join
+from starsift.plans.export.cleaning import usable_reviews
+from starsift.plans.ratings.smoothing import with_ratings
+from starsift.plans.ratings.tallies import STAR_COUNTS, tally
 from starsift.shop import UNKNOWN_TITLE
 from starsift.sources.scratch import materialize
 
@@ -15,8 +18,8 @@ MIN_TITLE_SIMILARITY = 0.8
 _TITLE_WORD = r"[\p{L}0-9]+"
 
 
-def identity_groups(products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Group the listings that a chain of shared SKUs or shop numbers connects, under their smallest id.
+def grouped_listings(products: DataFrame) -> DataFrame:
+    """Give each listing a `group_id`: the smallest id that a chain of shared SKUs or shop numbers reaches.
 
     Each listing is linked only to the first one with its SKU and the first one with its number, so a
     code on a million listings makes a million links, not their square.
@@ -25,20 +28,32 @@ def identity_groups(products: DataFrame, reviews: DataFrame) -> DataFrame:
     coded = products.select("id", codes).filter("code != ''")
     firsts = coded.groupBy("scheme", "code").agg(F.min("id").alias("first_id"))
     roots = connected_components(lookup(coded, firsts, ["scheme", "code"]).select("id", "first_id"))
+    rooted = products.join(roots, F.expr("id = node"), "left")
+    return rooted.selectExpr("id AS product_id", "coalesce(root, id) AS group_id", "category_id")
+
 
+def identity_groups(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each of the `grouped_listings` with its group's numbers of listings and of stored reviews."""
     review_counts = reviews.groupBy("product_id").agg(F.count("*").alias("reviews"))
-    members = materialize(
-        products.selectExpr("id AS product_id")
-        .join(roots.withColumnRenamed("node", "product_id"), "product_id", "left")
-        .join(review_counts, "product_id", "left")
-        .selectExpr("product_id", "coalesce(root, product_id) AS group_id", "coalesce(reviews, 0) AS reviews")
-    )
+    counted = grouped_listings(products).join(review_counts, "product_id", "left")
+    members = materialize(counted.selectExpr("product_id", "group_id", "coalesce(reviews, 0) AS reviews"))
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("reviews").alias("group_reviews")
     )
     return lookup(members.drop("reviews"), groups, ["group_id"])
 
 
+def group_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Smoothed ratings by identity group. Unlike SKUs, groups also cover moved listings and those without one."""
+    product_tallies = tally(usable_reviews(reviews), ["product_id"])
+    listed = grouped_listings(products).join(product_tallies, "product_id")
+    tallies = materialize(listed.withColumn("reviewed_listings", F.lit(1)))
+    groups = vote(tallies, "group_id", ["category_id"], "reviews_count", [*STAR_COUNTS, "reviewed_listings"])
+    return with_ratings(groups, tallies).select(
+        "group_id", "category_id", "reviewed_listings", "reviews_count", "rating_raw", "rating_smoothed"
+    )
+
+
 def titled_products(products: DataFrame) -> DataFrame:
     """The products that have a real title, with its sorted distinct `words`."""
     titled = products.filter(has_content("title") & (F.col("title") != UNKNOWN_TITLE))

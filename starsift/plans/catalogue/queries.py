@@ -36,6 +36,12 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(warehouse.read(PRODUCTS), warehouse.read(REVIEWS))
 
 
+def identity_group_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed rating of each group of listings that are one product, whatever their SKUs."""
+    warehouse = Warehouse.over(spark, data_dir)
+    return identity.group_ratings(warehouse.read(PRODUCTS), warehouse.read(REVIEWS))
+
+
 def match_missing_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely SKUs for the products that have none, whose reviews the export would drop."""
     return identity.suggest_skus(Warehouse.over(spark, data_dir).read(PRODUCTS))

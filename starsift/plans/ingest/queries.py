@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.ingest import categories, manifest_runs, products, reviews, visits
 from starsift.sources.warehouse import Warehouse
-from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, SNAPSHOTS, URL_MANIFESTS
+from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SNAPSHOTS, URL_MANIFESTS
 
 _REVIEW_CONTENT = ["rating", "review_date", "text", "pros", "cons"]
 
@@ -73,3 +73,10 @@ def compact_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews without the repeats that revisits left behind."""
     survivors = reviews.compact_reviews(Warehouse.over(spark, data_dir))
     return survivors.select("id", "product_id", *_REVIEW_CONTENT, "created_at", "copies")
+
+
+def missed_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reviews that the feed shows to have been edited, and that an append would leave as they are."""
+    warehouse = Warehouse.over(spark, data_dir)
+    shaped = reviews.shape_feed(warehouse.read(REVIEW_FEED))
+    return reviews.missed_edits(shaped, warehouse.read(PRODUCTS), warehouse.read(REVIEWS))

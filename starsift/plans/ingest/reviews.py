@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import spelled_date
 from starsift.functions.urls import canonical_url, comments_url
-from starsift.operators.keyed import first_per_key, lookup
+from starsift.operators.keyed import first_per_key, last_per_key, lookup
 from starsift.operators.ordering import with_new_ids
+from starsift.plans.export.cleaning import combined_text
 from starsift.plans.ingest.products import stored_at
 from starsift.shop import DEFAULT_SHOP, Shop
 from starsift.sources.scratch import materialize
@@ -103,6 +104,11 @@ def shape_feed(feed: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     return shape_reviews(parsed, "feed", ["feed_id"], shop)
 
 
+def _with_product_id(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    known = stored_at(products, reviews.select("product_url"))
+    return lookup(reviews, known.selectExpr("url AS product_url", "id AS product_id"), ["product_url"])
+
+
 def append_reviews(
     warehouse: Warehouse, shaped: DataFrame, order: list[str], streamed: bool = False
 ) -> AppendedReviews:
@@ -111,8 +117,7 @@ def append_reviews(
     Only stored reviews that match an incoming one are shuffled: they claim their identity ahead of it.
     """
     stored = warehouse.read(REVIEWS, missing_ok=True)
-    products = stored_at(warehouse.read(PRODUCTS, missing_ok=True), shaped.select("product_url"))
-    linked = lookup(shaped, products.selectExpr("url AS product_url", "id AS product_id"), ["product_url"])
+    linked = _with_product_id(shaped, warehouse.read(PRODUCTS, missing_ok=True))
     attempts = materialize(linked.withColumn("identity", _identity()))
 
     candidates = attempts.filter("product_id IS NOT NULL")
@@ -136,6 +141,22 @@ def append_review_feed(
     return appended
 
 
+def missed_edits(shaped: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The stored reviews whose latest sighting in a shaped feed reads differently.
+
+    An append skips such a sighting as a duplicate, so what an author adds later, often after the product
+    has failed, never reaches the sentiment model. Changes in white space alone do not count.
+    """
+    comparable = shaped.filter("review_date IS NOT NULL AND rating IS NOT NULL")
+    sightings = comparable.select(
+        "product_url", _identity().alias("identity"), "fetched_at", "feed_id", combined_text().alias("latest_text")
+    )
+    latest = last_per_key(sightings, ["product_url", "identity"], ["fetched_at", "feed_id"])
+    stored = reviews.withColumn("identity", _identity()).join(_with_product_id(latest, products), _CLAIM)
+    compared = stored.withColumn("stored_text", combined_text()).filter("stored_text != latest_text")
+    return compared.selectExpr("id AS review_id", "product_id", "stored_text", "latest_text", "fetched_at")
+
+
 def compact_reviews(warehouse: Warehouse) -> DataFrame:
     """Write the earliest of each group of same reviews as a new table, with its number of `copies`.
 

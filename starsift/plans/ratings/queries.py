@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starsift.operators.parallelism import spread
 from starsift.plans.export.cleaning import export_reviews, usable_reviews
+from starsift.plans.export.legacy import clean_legacy_dump
 from starsift.plans.ingest.reviews import append_review_feed
 from starsift.plans.ratings import certainty, history, refresh, segments, smoothing, strength
-from starsift.plans.ratings.tallies import list_tallies, star_tallies, tally
+from starsift.plans.ratings.tallies import STAR_COUNTS, list_tallies, star_tallies, tally
 from starsift.plans.sentiment.rules import is_relevant
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import PRODUCTS, REVIEW_FEED, REVIEWS
@@ -35,6 +36,15 @@ def incremental_rating_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.rating_changes(before, refresh.refresh_ratings(warehouse))
 
 
+def legacy_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each SKU's rating would move if the cleaned legacy dumps counted beside the stored reviews."""
+    warehouse = Warehouse.over(spark, data_dir)
+    listing = ["sku", "category_id"]
+    stored = star_tallies(warehouse).select(*listing, *STAR_COUNTS)
+    both = stored.unionByName(tally(clean_legacy_dump(warehouse), listing))
+    return refresh.rating_changes(smoothing.sku_ratings(stored), smoothing.sku_ratings(both))
+
+
 def monthly_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's smoothed rating as it stood at the end of every month in which it was reviewed."""
     month = F.trunc("review_date", "month").alias("month_start")

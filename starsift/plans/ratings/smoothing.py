@@ -69,8 +69,8 @@ def _attributes(rows: DataFrame) -> list[str]:
 
 def rated_skus(tallies: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFrame:
     """One row per SKU `with_ratings`. Where its listings disagree, most reviews decide each attribute."""
-    stars = [name for name in STAR_COUNTS if name != "reviews_count"]
-    return with_ratings(vote(tallies, "sku", _attributes(tallies), "reviews_count", stars), tallies, strength)
+    skus = vote(tallies, "sku", _attributes(tallies), "reviews_count", list(STAR_COUNTS))
+    return with_ratings(skus, tallies, strength)
 
 
 def sku_ratings(tallies: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFrame:

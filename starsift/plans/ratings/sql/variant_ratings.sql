@@ -1,11 +1,13 @@
--- The smoothed ratings if only past reviews or only relevant ones existed, or if the feed were appended.
+-- The smoothed ratings from only the past or the relevant reviews, or with the legacy dumps or the feed added.
 WITH selected AS (
     SELECT 'past' AS variant, sku, category_id, rating FROM export_raw_reviews WHERE review_date < '2025-01-01'
     UNION ALL
     SELECT 'relevant', sku, category_id, rating
     FROM export_raw_reviews JOIN review_relevance USING (review_id) WHERE relevant
     UNION ALL
-    SELECT 'appended', sku, category_id, rating FROM export_raw_reviews
+    SELECT unnest(['legacy', 'appended']), sku, category_id, rating FROM export_raw_reviews
+    UNION ALL
+    SELECT 'legacy', sku, category_id, rating FROM clean_legacy_reviews
     UNION ALL
     SELECT 'appended', p.sku, p.category_id, greatest(1, least(5, f.rating))
     FROM review_append a

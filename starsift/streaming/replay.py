@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.sources.files import Location
-from starsift.sources.scratch import scratch_path
+from starsift.sources.scratch import scratch_path, scratch_scope
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import Table
 
@@ -26,15 +26,16 @@ def replay(
     The stream is started from its checkpoint for each wave and stops when it has caught up.
     """
     spark = warehouse.spark
-    staging, inbox = scratch_path(spark), scratch_path(spark)
-    for table, together in tables.items():
-        rows = warehouse.read(table).withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves)))
-        rows.write.partitionBy("wave").parquet(f"{staging}/{table.name}")
-        Location(spark, f"{inbox}/{table.name}").make_folder()
-
-    for wave in range(waves):
-        for table in tables:
-            delivery = Location(spark, f"{staging}/{table.name}/wave={wave}")
-            if delivery.exists():
-                delivery.move_to(f"{inbox}/{table.name}/wave-{wave}")
-        start(warehouse, inbox).awaitTermination()
+    with scratch_scope(spark):
+        staging, inbox = scratch_path(spark), scratch_path(spark)
+        for table, together in tables.items():
+            rows = warehouse.read(table).withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves)))
+            rows.write.partitionBy("wave").parquet(f"{staging}/{table.name}")
+            Location(spark, f"{inbox}/{table.name}").make_folder()
+
+        for wave in range(waves):
+            for table in tables:
+                delivery = Location(spark, f"{staging}/{table.name}/wave={wave}")
+                if delivery.exists():
+                    delivery.move_to(f"{inbox}/{table.name}/wave-{wave}")
+            start(warehouse, inbox).awaitTermination()

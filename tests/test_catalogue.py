@@ -10,11 +10,15 @@ from tests.support.compare import assert_same_rows, grouped, values
 from tests.support.datasets import Dataset
 
 
-def test_identity_groups(spark, data):
+def _group_ids(data):
     listings = data.expected("squashed_products")
     sharing = [same for name in ("sku", "number") for code, same in grouped(listings, name).items() if code]
     links = [(a["id"], b["id"]) for same in sharing for a, b in pairwise(same)]
-    roots = brute_force.smallest_connected(links + [(row["id"], row["id"]) for row in listings])
+    return brute_force.smallest_connected(links + [(row["id"], row["id"]) for row in listings])
+
+
+def test_identity_groups(spark, data):
+    roots = _group_ids(data)
     sizes, reviews = Counter(roots.values()), Counter(roots.get(row["product_id"]) for row in data["reviews"])
     expected = [
         {"product_id": id, "group_id": root, "group_size": sizes[root], "group_reviews": reviews[root]}
@@ -23,6 +27,19 @@ def test_identity_groups(spark, data):
     assert_same_rows(queries.product_identity_groups(spark, data.path), expected)
 
 
+def test_groups_are_rated_as_if_they_were_skus(spark, data, tmp_path):
+    roots = _group_ids(data)
+    relabelled = [row | {"sku": str(roots[row["id"]])} for row in data["products"]]
+    rows.write_tables(tmp_path, products=relabelled, reviews=data["reviews"], categories=[])
+    reviews = grouped(Dataset(tmp_path).expected("export_raw_reviews"), "sku")
+    expected = [
+        {"group_id": int(row["sku"]), "reviewed_listings": len(grouped(reviews[row["sku"]], "product_id"))}
+        | {name: row[name] for name in ("category_id", "reviews_count", "rating_raw", "rating_smoothed")}
+        for row in Dataset(tmp_path).expected("sku_smoothed_ratings")
+    ]
+    assert_same_rows(queries.identity_group_ratings(spark, data.path), expected)
+
+
 def test_a_sku_never_matches_a_shop_number(spark, warehouse_with):
     codes = [("7", None), (None, "7"), (" ", ""), (" ", ""), ("a  b", "7"), ("a b", None), ("A B", None)]
     products = [rows.product(id, sku=sku, source_product_id=number) for id, (sku, number) in enumerate(codes)]

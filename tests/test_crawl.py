@@ -81,6 +81,7 @@ def test_a_long_manifest_continues_in_parts_and_reads_back(spark, tmp_path):
 
 
 def test_unreadable_manifests_are_quarantined(warehouse_with):
+    # The cut-off and misshapen bodies are made up for the test.
     bodies = ['["a", 1]', "[]", None, '["cut', "{}"]
     warehouse = warehouse_with(url_manifests=[{"manifest_id": id, "body": b} for id, b in enumerate(bodies)])
     entries = manifests.load_entries(warehouse, warehouse.read(URL_MANIFESTS))
@@ -112,6 +113,7 @@ def test_loading_a_day_again_doubles_nothing_and_leaves_other_days(warehouse_wit
 
 
 def test_a_bot_check_takes_only_its_own_visit_along(warehouse_with):
+    # The bot-check pages are made up for the test.
     warehouse = warehouse_with(
         snapshots=[
             snapshot(1, "product", "fine", product_url=url(1) + "?ref=a"),

@@ -95,6 +95,7 @@ def test_product_fallbacks(spark, warehouse_with):
     def jsonld(body):
         return f'<script type="application/ld+json">{body}</script>'
 
+    # The pages, the broken JSON-LD included, are made up for the test.
     html = [
         "",
         "<h1> </h1><h1>Second heading</h1><div class='product-about-extra'>no</div>",
@@ -117,6 +118,7 @@ def test_product_fallbacks(spark, warehouse_with):
 
 
 def test_awkward_reviews(spark, warehouse_with):
+    # The reviews are made up for the test.
     html = (
         review_html("Продавець: Acme", stars=1, written="")
         + review_html("Переваги:<p>екран<p>Недоліки:", stars=2, written="")
