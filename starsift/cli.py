@@ -49,6 +49,11 @@ TRAINERS = {
 _DATABASE_LOGIN = {"user": "STARSIFT_DB_USER", "password": "STARSIFT_DB_PASSWORD"}
 
 
+def _database(warehouse: Warehouse, url: str) -> Database:
+    login = {key: os.environ[name] for key, name in _DATABASE_LOGIN.items() if name in os.environ}
+    return Database(warehouse.spark, url, login)
+
+
 def _position(text: str) -> int:
     if int(text) < 0:
         raise ArgumentTypeError("must not be negative")
@@ -81,6 +86,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--run-id": {"required": True, "help": "give the id of a stopped run to resume it"},
     "--inbox": {"required": True, "help": "folder in which <table name>/ receives Parquet files"},
     "--interval": {"help": "such as '5 minutes'; without it the stream stops when it has caught up"},
+    "url": {"help": "JDBC address of the database"},
     "stream": {"choices": list(STREAMS)},
     "target": {"choices": list(TRAINERS)},
     "query": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -103,6 +109,12 @@ def _import_pages(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.replace(SNAPSHOTS, read_page_files(warehouse.spark, args.index, args.pages))
 
 
+@_job("import-store", "url")
+def _import_store(warehouse: Warehouse, args: Namespace) -> None:
+    """Take over the categories, products and reviews of a relational database."""
+    relational.import_store(warehouse, _database(warehouse, args.url))
+
+
 @_job("archive")
 def _archive(warehouse: Warehouse, args: Namespace) -> None:
     """Validate the delivered pages and add them to the archive."""
@@ -178,8 +190,7 @@ def _clean_legacy(warehouse: Warehouse, args: Namespace) -> None:
 def _export(warehouse: Warehouse, args: Namespace) -> None:
     """Write the raw review table."""
     if args.database_url:
-        login = {key: os.environ[name] for key, name in _DATABASE_LOGIN.items() if name in os.environ}
-        relational.export_from_database(warehouse, Database(warehouse.spark, args.database_url, login))
+        relational.export_from_database(warehouse, _database(warehouse, args.database_url))
     else:
         cleaning.export_reviews(warehouse)
 
@@ -229,10 +240,11 @@ def _train(warehouse: Warehouse, args: Namespace) -> None:
     TRAINERS[args.target](warehouse)
 
 
-@_job("follow", "stream", "--inbox", "--interval")
+@_job("follow", "stream", "--inbox", "--interval", "--model")
 def _follow(warehouse: Warehouse, args: Namespace) -> None:
     """Run a stream, resuming from its checkpoint."""
-    STREAMS[args.stream](warehouse, args.inbox, args.interval).awaitTermination()
+    options = {"model": args.model} if args.stream == "scores" else {}
+    STREAMS[args.stream](warehouse, args.inbox, args.interval, **options).awaitTermination()
 
 
 @_job("query", "query")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.text import SPACE
+from starsift.functions.text import SPACE, first_match
 
 # Ukrainian month names in the genitive case, January first.
 MONTHS = (
@@ -28,14 +28,15 @@ _SPELLED_DATE = rf"\A{SPACE}*([0-9]{{1,2}}){SPACE}+(\p{{L}}+){SPACE}+(?!0000)([0
 
 def date_phrase(text: Column | str) -> Column:
     """The first stretch of the text that is shaped like a day, a month name and a year."""
-    return F.regexp_substr(text, F.lit(_DATE_PHRASE))
+    return first_match(text, _DATE_PHRASE, 0)
 
 
 def spelled_date(text: Column | str) -> Column:
     """Read a leading date such as `7 квітня 2025`; other months, forms and impossible days give null."""
-    day, month, year = (F.regexp_extract(text, _SPELLED_DATE, group) for group in (1, 2, 3))
-    month_number = F.array_position(F.lit(list(MONTHS)), F.lower(month))
-    return F.concat_ws("-", year, month_number, day).try_cast("date")
+    day, month, year = (first_match(text, _SPELLED_DATE, group) for group in (1, 2, 3))
+    between = F.map_from_arrays(F.lit(list(MONTHS)), F.lit([f"-{number}-" for number in range(1, 13)]))
+    # A failed cast costs an exception, so anything that is plainly no date is null before it gets there.
+    return F.concat(year, between[F.lower(month)], day).try_cast("date")
 
 
 def _utc_floor(timestamp: Column | str, seconds: int) -> Column:

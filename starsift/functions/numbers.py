@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.binding import bind
-from starsift.functions.text import SPACE, empty_to_null
+from starsift.functions.text import SPACE, empty_to_null, first_match
 
 STARS = (1, 2, 3, 4, 5)
 LOW_RATING = 2
@@ -65,7 +65,7 @@ def parse_id(text: Column) -> Column:
 
 def bar_width(style: Column | str) -> Column:
     """The filled width of a star bar, read from its style attribute; the unit is ignored."""
-    return F.regexp_extract(F.lower(F.replace(style, F.lit(" "))), _BAR_WIDTH, 1).try_cast("double")
+    return first_match(F.lower(F.replace(style, F.lit(" "))), _BAR_WIDTH).cast("double")
 
 
 def bar_stars(width: Column) -> Column:

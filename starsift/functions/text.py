@@ -49,6 +49,11 @@ def words(text: Column | str, pattern: str = LETTERS) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 
+def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match; null, rather than the empty string, if there is none."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def contains_any(text: Column, parts: Sequence[str]) -> Column:
     """Whether the text contains one of `parts`; case matters."""
     return reduce(or_, (text.contains(part) for part in parts), F.lit(False))

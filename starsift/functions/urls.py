@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.binding import bind
-from starsift.functions.text import contains_any, empty_to_null, strip
+from starsift.functions.text import contains_any, first_match, strip
 from starsift.shop import Shop
 
 # The path segment that carries the shop's product number.
@@ -28,7 +28,7 @@ def comments_url(canonical: Column | str) -> Column:
 
 def source_product_id(url: Column | str) -> Column:
     """The shop's product number as text, leading zeros kept; null if the URL has none."""
-    return empty_to_null(F.regexp_extract(url, PRODUCT_SEGMENT, 1))
+    return first_match(url, PRODUCT_SEGMENT)
 
 
 def strict_product_url(url: Column | str) -> Column:

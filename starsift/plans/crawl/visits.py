@@ -85,5 +85,5 @@ def quarantine_challenges(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> Da
     verdicts = materialize(units.agg(F.count_if("challenged").alias("challenges")).filter(blocked))
     # Repeating the filter lets Spark pre-filter the pages by a Bloom filter if it cannot broadcast.
     spoiled = with_unit(snapshots).join(verdicts.filter(blocked), unit, "left_semi")
-    pages = spoiled.select(snapshots.columns).distinct()
+    pages = spoiled.select(snapshots.columns).dropDuplicates(["snapshot_id"])
     return warehouse.replace(CHALLENGED_PAGES, pages.withColumn("marker", challenge_marker(shop)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import STARS, clip_stars
 from starsift.functions.text import has_content, squash
+from starsift.operators.keyed import lookup
 from starsift.operators.parallelism import spread
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import CATEGORIES, PRODUCTS, REVIEWS, Table
@@ -53,7 +54,7 @@ def join_catalogue(rows: DataFrame, products: DataFrame, categories: DataFrame)
     )
     names = categories.selectExpr("id AS category_id", "name AS category_name")
     renamed = rows.withColumnsRenamed({"id": "review_id", "source_url": "review_url"})
-    return renamed.join(listings, F.expr("product_id = product_pk")).join(names, "category_id", "left")
+    return lookup(renamed.join(listings, F.expr("product_id = product_pk")), names, ["category_id"])
 
 
 def with_listing(rows: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:

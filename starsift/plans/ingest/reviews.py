@@ -64,7 +64,7 @@ def _identity() -> Column:
     so it is kept each time it is seen anew but not when a job is repeated.
     """
     content = F.concat(F.expr("review_date || '|' || rating || '|'"), text_start())
-    return F.unhex(F.md5(F.coalesce(content, "delivery")))
+    return F.unhex(F.substring(F.sha2(F.coalesce(content, "delivery"), 256), 1, 32))
 
 
 def _stored_identities(warehouse: Warehouse, stored: DataFrame, streamed: bool) -> DataFrame:
@@ -114,7 +114,8 @@ def append_reviews(
 ) -> AppendedReviews:
     """Store each shaped review under its product's id, unless a stored or earlier one is the same.
 
-    Only stored reviews that match an incoming one are shuffled: they claim their identity ahead of it.
+    Stored reviews claim their identity ahead of incoming ones. They are first narrowed to those that
+    match, so a batch small enough to broadcast does not shuffle the store.
     """
     stored = warehouse.read(REVIEWS, missing_ok=True)
     linked = _with_product_id(shaped, warehouse.read(PRODUCTS, missing_ok=True))
@@ -122,7 +123,7 @@ def append_reviews(
 
     candidates = attempts.filter("product_id IS NOT NULL")
     stored_claims = _stored_identities(warehouse, stored, streamed).select(_CLAIM)
-    taken = stored_claims.join(candidates.select(_CLAIM).distinct(), _CLAIM, "left_semi")
+    taken = lookup(stored_claims, candidates.select(_CLAIM).distinct(), _CLAIM, "left_semi")
     contenders = candidates.unionByName(taken, allowMissingColumns=True)
     appended = AppendedReviews(attempts, materialize(first_per_key(contenders, _CLAIM, order)))
 

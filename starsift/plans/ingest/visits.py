@@ -101,7 +101,8 @@ def _accepted_reviews(pages: DataFrame, visits: DataFrame, shop: Shop) -> DataFr
 def failed_pages(snapshots: DataFrame, visits: DataFrame) -> DataFrame:
     """All pages of the visits that are not ok, HTML included, with their visit's `status`."""
     failed = visits.filter("status != 'ok'").select(*VISIT, "status")
-    return visit_pages(snapshots).join(failed, VISIT).select(*snapshots.columns, "status").distinct()
+    pages = visit_pages(snapshots).join(failed, VISIT)
+    return pages.select(*snapshots.columns, "status").dropDuplicates(["snapshot_id"])
 
 
 def ingest_snapshots(

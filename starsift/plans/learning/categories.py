@@ -36,12 +36,11 @@ def _word_profiles(mentions: DataFrame) -> DataFrame:
 
 def predict_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Predict every titled product's category from the titles of all other filed products."""
-    real = categories.filter(F.col("url") != UNKNOWN_CATEGORY_URL).selectExpr("id AS filed")
+    real = categories.filter(F.col("url") != UNKNOWN_CATEGORY_URL)
+    filings = real.selectExpr("id AS category_id", "id AS filed")
     # Every title also has the empty word, whose weak vote for the largest category serves unseen words.
-    mentions = (
-        titled_products(products)
-        .join(real, F.expr("category_id = filed"), "left")
-        .selectExpr("id AS product_id", "filed", "explode(array_append(words, '')) AS word")
+    mentions = lookup(titled_products(products), filings, ["category_id"]).selectExpr(
+        "id AS product_id", "filed", "explode(array_append(words, '')) AS word"
     )
     favourite = """array_min(transform(leaders, leader -> struct(
         int(leader.category <=> filed) - leader.n AS negated_n, leader.category AS category)))"""

@@ -1,6 +1,7 @@
 """Empirical-Bayes ratings: a SKU's stars plus a Dirichlet prior taken from its category."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +68,14 @@ def _attributes(rows: DataFrame) -> list[str]:
     return [name for name in LISTING_ATTRIBUTES if name in rows.columns]
 
 
-def rated_skus(tallies: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFrame:
-    """One row per SKU `with_ratings`. Where its listings disagree, most reviews decide each attribute."""
-    skus = vote(tallies, "sku", _attributes(tallies), "reviews_count", list(STAR_COUNTS))
+def rated_skus(
+    tallies: DataFrame, strength: float = PRIOR_STRENGTH, counts: Iterable[str] = STAR_COUNTS
+) -> DataFrame:
+    """One row per SKU with its `counts` added up, `with_ratings`.
+
+    Where its listings disagree on an attribute, the value with the most reviews wins.
+    """
+    skus = vote(tallies, "sku", _attributes(tallies), "reviews_count", list(counts))
     return with_ratings(skus, tallies, strength)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import clip_stars
 from starsift.operators.parallelism import spread
 from starsift.plans.export.cleaning import usable_reviews
-from starsift.plans.ratings.smoothing import SKU_RATINGS, sku_ratings
+from starsift.plans.ratings.smoothing import SKU_RATINGS, rated_skus, sku_ratings
 from starsift.plans.ratings.tallies import STAR_COUNTS, list_tallies, tally
 from starsift.plans.scores.penalty import BALANCED, SCENARIOS, Scenario, final_score
-from starsift.plans.sentiment.features import SENTIMENT_COUNTS, SKU_FEATURES, sku_features
+from starsift.plans.sentiment.features import SENTIMENT_COUNTS, SKU_FEATURES, sku_features, with_means
 from starsift.plans.sentiment.labelling import (
     DEFAULT_MODEL,
     load_all_models,
@@ -69,11 +69,15 @@ def feature_rates(features: DataFrame, *split: str) -> DataFrame:
     return renamed.selectExpr("sku", *split, *(bounded.format(rate, name) for name, rate in rates.items()))
 
 
+def _with_base_score(skus: DataFrame) -> DataFrame:
+    return skus.withColumn("base_score", clip_stars("rating_smoothed"))
+
+
 def with_features(ratings: DataFrame, features: DataFrame, *split: str) -> DataFrame:
     """Add to every rated SKU its `base_score`, whether it `has_features`, and its rates or their defaults."""
     rates = feature_rates(features, *split).withColumn("has_features", F.lit(True))
     merged = ratings.join(rates, "sku", "left").fillna(DEFAULT_RATES | {"has_features": False})
-    return merged.withColumn("base_score", clip_stars("rating_smoothed"))
+    return _with_base_score(merged)
 
 
 def with_scores(skus: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS) -> DataFrame:
@@ -106,8 +110,9 @@ def stored_tallies(warehouse: Warehouse, model: str = DEFAULT_MODEL) -> DataFram
 
 
 def featured_skus(tallies: DataFrame) -> DataFrame:
-    """SKUs `with_features`, straight from tallies of `SCORE_COUNTS`."""
-    return with_features(sku_ratings(tallies), sku_features(tallies))
+    """SKUs ready for scoring, straight from tallies of `SCORE_COUNTS`: one aggregation instead of a join."""
+    skus = with_means(rated_skus(tallies, counts=SCORE_COUNTS))
+    return _with_base_score(skus.withColumnsRenamed(_RATE_NAMES))
 
 
 def scores_by_model(warehouse: Warehouse, scenario: Scenario = BALANCED) -> DataFrame:

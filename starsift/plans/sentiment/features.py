@@ -30,26 +30,25 @@ SENTIMENT_COUNTS = {
     "score_sum": "sum(sent_score)",
 }
 
+# Each mean per review, and its total. The score is the confidence in the winning label, not a polarity.
+_MEANS = {
+    "relevant_share": "relevant_count",
+    "mismatch_share": "mismatch_count",
+    "avg_sent_score": "score_sum",
+    "sent_pos_share": "sent_pos",
+    "sent_neg_share": "sent_neg",
+}
 
-def sku_features(tallies: DataFrame, *split: str) -> DataFrame:
-    """The feature table from tallies of `SENTIMENT_COUNTS`, per SKU and any `split` columns.
 
-    `avg_sent_score` is the mean confidence in the winning label, not a polarity.
-    """
+def with_means(totals: DataFrame) -> DataFrame:
+    """Add the shares and the mean confidence to rows of `SENTIMENT_COUNTS`."""
+    return totals.selectExpr("*", *(f"{total} / reviews_count AS {mean}" for mean, total in _MEANS.items()))
+
+
+def sku_features(tallies: DataFrame, *split: str) -> DataFrame:
+    """The feature table from tallies of `SENTIMENT_COUNTS`, per SKU and any `split` columns."""
     totals = tallies.groupBy("sku", *split).agg(*sums(SENTIMENT_COUNTS))
-    return totals.selectExpr(
-        "sku",
-        *split,
-        "reviews_count",
-        "sent_pos",
-        "sent_neu",
-        "sent_neg",
-        "relevant_count / reviews_count AS relevant_share",
-        "mismatch_count / reviews_count AS mismatch_share",
-        "score_sum / reviews_count AS avg_sent_score",
-        "sent_pos / reviews_count AS sent_pos_share",
-        "sent_neg / reviews_count AS sent_neg_share",
-    )
+    return with_means(totals).select("sku", *split, "reviews_count", "sent_pos", "sent_neu", "sent_neg", *_MEANS)
 
 
 def save_features(warehouse: Warehouse, tallies: DataFrame) -> DataFrame:

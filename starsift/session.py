@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark otherwise averages the sizes of shuffle blocks, which hides the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # When the failed visits are too many to broadcast, a Bloom filter of at most 32 MB still keeps the
     # HTML of the others out of the shuffle.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4g",
@@ -25,6 +27,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike INT96, this type has Parquet statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM lower-cases text faster than ICU does, and needs no tables built first.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # The default of 100 compiled classes is too few for a stream to reuse them from batch to batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans several times slower to build.

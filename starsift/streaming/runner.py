@@ -13,10 +13,20 @@ from starsift.tables import Table
 
 BatchHandler = Callable[[Warehouse, DataFrame], object]
 
+MAX_BATCH_BYTES = 2**40
 
-def read_inbox(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere under `<inbox>/<table name>`, by the declared schema."""
-    return spark.readStream.schema(table.schema).parquet(f"{inbox}/{table.name}", recursiveFileLookup=True)
+
+def read_inbox(spark: SparkSession, table: Table, inbox: str, whole_deliveries: bool = False) -> DataFrame:
+    """Stream the Parquet files that arrive anywhere under `<inbox>/<table name>`, by the declared schema.
+
+    A backlog is worked off in several micro-batches, unless `whole_deliveries` forbids parting files
+    that appeared together.
+    """
+    # By default Spark ignores a file that is a week older than the newest one.
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if not whole_deliveries:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(f"{inbox}/{table.name}")
 
 
 def drop_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:

@@ -23,7 +23,8 @@ def follow_visits(
     def ingest(batch: Warehouse, snapshots: DataFrame) -> None:
         ingest_snapshots(batch, snapshots, shop, streamed=True)
 
-    return start_stream(warehouse, "visits", read_inbox(warehouse.spark, SNAPSHOTS, inbox), ingest, interval)
+    stream = read_inbox(warehouse.spark, SNAPSHOTS, inbox, whole_deliveries=True)
+    return start_stream(warehouse, "visits", stream, ingest, interval)
 
 
 def follow_product_feed(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Streams under late, repeated and interrupted deliveries. Each delivery is one micro-batch."""
 
+import os
 from datetime import timedelta
 from itertools import count
 
@@ -34,7 +35,10 @@ def deliver(tmp_path):
 
     def run(follow, warehouse, failing_at=None, **tables):
         for name, rows in tables.items():
-            write_table(inbox / name / f"{next(numbers)}.parquet", name, rows)
+            number = next(numbers)
+            write_table(inbox / name / f"{number}.parquet", name, rows)
+            # Each file looks a month older than the one before it.
+            os.utime(inbox / name / f"{number}.parquet", (hour(-720 * number).timestamp(),) * 2)
         if failing_at:
             with stopped_while_writing(failing_at):
                 follow(warehouse, str(inbox)).awaitTermination()
