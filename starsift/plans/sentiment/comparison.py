@@ -46,6 +46,8 @@ def compare_models(
     """
     sample = comparison_sample(warehouse.read(RAW_REVIEWS).filter(has_content("text")), size, seed)
     texts = spread(materialize(sample.select("text")))
+    # Starting the Python workers here keeps that cost out of the first model's time.
+    texts.mapInArrow(lambda batches: batches, texts.schema).write.format("noop").mode("append").save()
     results = []
     for model in models or stored_models(warehouse):
         started = perf_counter()

@@ -6,6 +6,7 @@ import pytest
 from starsift.session import build_session
 from starsift.sources.warehouse import Warehouse
 from tests.support.datasets import Dataset, roughened_copy
+from tests.support.odd_shop import odd_shop
 from tests.support.rows import write_tables
 
 
@@ -16,9 +17,9 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[3]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -29,12 +30,24 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data(request, tmp_path_factory):
-    """The tables on which whole queries are checked."""
+def sample(request, tmp_path_factory):
+    """Realistic tables of some thousand rows."""
     chosen = request.config.getoption("--tables")
     if chosen:
         return Dataset(chosen)
-    return roughened_copy(Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("tables"))
+    return roughened_copy(Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("sample"))
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    """Tiny tables full of odd rows."""
+    return odd_shop(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data(request):
+    """Each set of tables in turn."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -80,7 +80,7 @@ def snapshot(id: int, kind: str, html: str | None, number: int = 1, at: float =
     return {"snapshot_id": id, "kind": kind, "html": html, "fetched_at": hour(at)} | address | values
 
 
-def review_html(text: str, stars: int = 5, written: str = "7 квітня 2025") -> str:
+def review_html(text: str, stars: float = 5, written: str = "7 квітня 2025") -> str:
     bar = f'<rz-comment-rating><i data-testid="stars-rating" style="width: {20 * stars}%"></rz-comment-rating>'
     return f"<article><p>Відгук від покупця.</p>{bar}<p>{text}<p>{written}<button>Відповісти</button></article>"
 

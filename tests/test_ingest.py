@@ -101,10 +101,12 @@ def test_streamed_ingest_ends_like_the_sequential_one(spark, data, ingest, catal
 def test_scores_from_pages(spark, data, ingest, catalogue, tmp_path):
     known = {row["url"] for row in data["categories"]}
     new_urls = sorted({row["category_url"] for row in ingest.products.values()} - known)
-    all_categories = data["categories"] + [{"id": id, "url": each} for id, each in enumerate(new_urls, 10**12)]
+    names = {"about:unknown": "Unknown"}
+    created = [{"id": id, "url": each, "name": names.get(each)} for id, each in enumerate(new_urls, 2**60)]
+    all_categories = data["categories"] + created
     category_ids = {row["url"]: row["id"] for row in all_categories}
-    ids = {address: row["stored_id"] or -number for number, (address, row) in enumerate(catalogue.items(), 1)}
-    added = [row | {"id": -n, "product_id": ids[row["product_url"]]} for n, row in enumerate(ingest.reviews, 1)]
+    ids = {address: row["stored_id"] or number for number, (address, row) in enumerate(catalogue.items(), 2**60)}
+    added = dict(enumerate(ingest.reviews, 2**60))
     write_tables(
         tmp_path,
         categories=all_categories,
@@ -112,12 +114,13 @@ def test_scores_from_pages(spark, data, ingest, catalogue, tmp_path):
             {"category_id": category_ids.get(row["category_url"])} | row | {"id": ids[address]}
             for address, row in catalogue.items()
         ],
-        reviews=data["reviews"] + added,
+        reviews=data["reviews"]
+        + [row | {"id": id, "product_id": ids[row["product_url"]]} for id, row in added.items()],
         model_classes=data["model_classes"],
         model_weights=data["model_weights"],
     )
     updated = Dataset(tmp_path)
-    new_reviews = Counter(row["sku"] for row in updated.expected("export_raw_reviews") if row["review_id"] < 0)
+    new_reviews = Counter(row["sku"] for row in updated.expected("export_raw_reviews") if row["review_id"] in added)
     expected = [row | {"new_reviews": new_reviews[row["sku"]]} for row in updated.expected("final_scores")]
     assert_matches(pages_to_scores(spark, data.path), expected)
 

@@ -8,9 +8,9 @@ from tests.support.compare import grouped, rows_of, values
 from tests.support.rows import product, review
 
 
-def _held_out(data, found, target):
+def _held_out(sample, found, target):
     """The accuracy and the mean recall on the test fold."""
-    labels = {row["review_id"]: row[target] for row in data["sentiment_labels"] if row["fold"] == "test"}
+    labels = {row["review_id"]: row[target] for row in sample["sentiment_labels"] if row["fold"] == "test"}
     judged = [
         {"truth": labels[row["review_id"]], "hit": row[target] == labels[row["review_id"]]}
         for row in found
@@ -19,32 +19,32 @@ def _held_out(data, found, target):
     return mean(values(judged, "hit")), mean(mean(values(own, "hit")) for own in grouped(judged, "truth").values())
 
 
-def test_sentiment_classifier_quality(spark, data):
-    found = rows_of(queries.train_sentiment_classifier(spark, data.path))
-    folds = {row["review_id"]: row["fold"] for row in data["sentiment_labels"]}
-    exported = values(data.expected("export_raw_reviews"), "review_id")
+def test_sentiment_classifier_quality(spark, sample):
+    found = rows_of(queries.train_sentiment_classifier(spark, sample.path))
+    folds = {row["review_id"]: row["fold"] for row in sample["sentiment_labels"]}
+    exported = values(sample.expected("export_raw_reviews"), "review_id")
 
     assert values(found, "review_id", "fold") == [(id, folds.get(id)) for id in exported]
     assert all(1 / 3 <= row["confidence"] <= 1 for row in found)
-    accuracy, recall = _held_out(data, found, "sentiment")
+    accuracy, recall = _held_out(sample, found, "sentiment")
     assert accuracy >= 0.75 and recall >= 0.7
 
 
-def test_relevance_classifier_quality(spark, data):
-    found = rows_of(queries.train_relevance_classifier(spark, data.path))
-    by_rule = values(data.expected("review_relevance"), "review_id", "relevant")
+def test_relevance_classifier_quality(spark, sample):
+    found = rows_of(queries.train_relevance_classifier(spark, sample.path))
+    by_rule = values(sample.expected("review_relevance"), "review_id", "relevant")
 
     assert values(found, "review_id", "rule_relevant") == by_rule
     assert all(0 <= row["probability"] <= 1 and row["on_topic"] == (row["probability"] >= 0.5) for row in found)
-    assert _held_out(data, found, "on_topic")[1] >= 0.85
+    assert _held_out(sample, found, "on_topic")[1] >= 0.85
 
 
-def test_predicted_stars_beat_the_mean(spark, data):
-    used = [row for row in data.expected("squashed_reviews") if row["combined"]]
+def test_predicted_stars_beat_the_mean(spark, sample):
+    used = [row for row in sample.expected("squashed_reviews") if row["combined"]]
     training = [row for row in used if row["rating"] is not None and row["created_at"] < TRAINING_CUT]
     baseline = mean(min(5, max(1, row["rating"])) for row in training)
 
-    found = rows_of(queries.predict_missing_stars(spark, data.path))
+    found = rows_of(queries.predict_missing_stars(spark, sample.path))
 
     assert values(found, "review_id") == sorted({*values(used, "id")} - {*values(training, "id")})
     assert all(1 <= row["predicted"] <= 5 and (row["role"] == "missing") == (not row["rating"]) for row in found)
@@ -53,10 +53,10 @@ def test_predicted_stars_beat_the_mean(spark, data):
     assert model_error <= 0.9 * sqrt(mean((rating - baseline) ** 2 for rating, _ in checked))
 
 
-def test_predicted_categories(spark, data):
-    found = rows_of(queries.assign_unknown_categories(spark, data.path))
+def test_predicted_categories(spark, sample):
+    found = rows_of(queries.assign_unknown_categories(spark, sample.path))
     filed = [row for row in found if row["filed_category_id"] is not None]
-    titled = [row for row in data["products"] if (row["title"] or "").strip() and row["title"] != "Unknown title"]
+    titled = [row for row in sample["products"] if (row["title"] or "").strip() and row["title"] != "Unknown title"]
 
     assert values(found, "product_id") == values(titled, "id")
     assert set(values(found, "predicted_category_id")) <= set(values(filed, "filed_category_id"))

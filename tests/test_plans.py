@@ -21,10 +21,10 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
 @pytest.fixture
-def warehouse(spark, data, settings):
+def warehouse(spark, sample, settings):
     """The test tables, cut into so many splits that they count as large."""
     settings({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.maxMetadataStringLength": "1000"})
-    return Warehouse.over(spark, data.path)
+    return Warehouse.over(spark, sample.path)
 
 
 @pytest.fixture
