@@ -54,9 +54,17 @@ _IMPLIED_ENDS = {
 }
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits; it stands for no character anyway.
+        return unescape(re.sub("&#[0-9]{100,};?", "�", text))
+
+
 def _decode_whole_entity(match: re.Match) -> str:
     """In attributes only whole names are entities, so `?a=1&copy=2` and `&region` stay as they are."""
-    return unescape(match[0]) if match[1] in html5 or match[1][0] == "#" else match[0]
+    return _decode(match[0]) if match[1] in html5 or match[1][0] == "#" else match[0]
 
 
 def _content(source: str) -> str:
@@ -73,7 +81,7 @@ class Element:
 
     def get(self, name: str) -> str | None:
         """The decoded value of an attribute, or None if it is absent."""
-        if name in self.source.lower():
+        if len(self.source) > len(name) and name in self.source.lower():
             end = _START_TAG.match(self.source, len(self.tag)).end() - 1
             for key, *spellings in _ATTRIBUTE.findall(self.source, len(self.tag), end):
                 if key.lower() == name:
@@ -119,7 +127,7 @@ class PageText:
 
     def nodes(self, start: int = 0, stop: int | None = None) -> list[str]:
         """The decoded, trimmed, non-empty text nodes in document order."""
-        return [node for text in self._texts[start:stop] if text and (node := unescape(text).strip())]
+        return [node for text in self._texts[start:stop] if text and (node := _decode(text).strip())]
 
 
 class Outline(PageText):

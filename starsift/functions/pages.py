@@ -99,7 +99,7 @@ def _product_parts(html: str, shop: Shop) -> dict[str, Any]:
 
 def _review_parts(html: str, shop: Shop) -> dict[str, Any]:
     page = Outline(html)
-    bars = (each for each in page.elements if "=" in each.source and each.get("data-testid") == shop.star_test_id)
+    bars = (each for each in page.elements if each.get("data-testid") == shop.star_test_id)
     return {
         "text": "\n".join(page.nodes()),
         "bar_styles": [bar.get("style") or "" for bar in bars if bar.parent.nearest({shop.star_container_tag})],

@@ -22,11 +22,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def squash(text: Column | str) -> Column:
-    """Collapse each run of white space to one space and trim; null becomes the empty string."""
+def squash(name: str) -> Column:
+    """The named column, trimmed and with one space for each run of white space; null becomes empty."""
     # Most text is tidy already, and finding that out takes half the time of replacing every space.
-    untidy = F.contains(text, F.lit("  ")) | F.rlike(text, F.lit(_UNUSUAL_SPACE))
-    return F.trim(F.coalesce(F.when(untidy, F.regexp_replace(text, f"{SPACE}+", " ")), text, F.lit("")))
+    untidy = f"contains({name}, '  ') OR {name} RLIKE r'{_UNUSUAL_SPACE}'"
+    return F.expr(f"trim(if({untidy}, regexp_replace({name}, r'{SPACE}+', ' '), coalesce({name}, '')))")
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -36,7 +36,7 @@ def empty_to_null(text: Column | str) -> Column:
 
 def squash_to_null(text: Column | str) -> Column:
     """Like `squash`, but blank text becomes null."""
-    return empty_to_null(squash(text))
+    return empty_to_null(F.trim(F.regexp_replace(text, f"{SPACE}+", " ")))
 
 
 def has_content(text: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# One JSON line per captured page. `file` is relative to the pages folder and null if the fetch failed.
+# One JSON line per captured page. `file` is a name in the pages folder, or null if the fetch failed.
 _INDEX_SCHEMA = """snapshot_id BIGINT, product_url STRING, page_url STRING, kind STRING, page_no INT,
     fetched_at TIMESTAMP, file STRING, category_url STRING"""
 
@@ -11,7 +11,7 @@ def read_page_files(spark: SparkSession, index_path: str, pages_dir: str) -> Dat
     """Snapshot rows from a crawler's JSON Lines index and its HTML files; a missing file gives null html."""
     index = spark.read.schema(_INDEX_SCHEMA).json(index_path, mode="FAILFAST")
     files = spark.read.text(pages_dir, wholetext=True).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file", "value AS html"
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file", "make_valid_utf8(value) AS html"
     )
     columns = ["html" if name == "file" else name for name in index.columns]
     return index.join(files, "file", "left").select(columns)

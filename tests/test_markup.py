@@ -27,6 +27,7 @@ def texts(html, tag):
         ("a<!-- cut off <p>b", ["a"]),
         ("a<script>cut off <p>b", ["a"]),
         ("", []),
+        pytest.param(f"a&#{'9' * 5000};&lt;", ["a�<"], id="endless entity"),
     ],
 )
 def test_text_nodes(html, nodes):

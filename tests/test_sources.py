@@ -116,7 +116,8 @@ def test_reports_read_back_unchanged(spark, rows, tmp_path):
 
 def test_loose_page_files(spark, tmp_path):
     (tmp_path / "pages").mkdir()
-    (tmp_path / "pages" / "a b+ж.html").write_text("<p>рядок\r\n<p>two", encoding="utf-8")
+    # A made-up page that is cut off in the middle of a letter.
+    (tmp_path / "pages" / "a b+ж.html").write_bytes("<p>рядок\r\n<p>two ж".encode()[:-1])
     entries = [
         {"snapshot_id": id, "fetched_at": "2025-06-01T01:00:00Z", "file": file}
         for id, file in enumerate(["a b+ж.html", "lost.html", None])
@@ -125,7 +126,7 @@ def test_loose_page_files(spark, tmp_path):
 
     found = read_page_files(spark, str(tmp_path / "index.jsonl"), str(tmp_path / "pages"))
 
-    assert values(found, "snapshot_id", "html") == [(0, "<p>рядок\r\n<p>two"), (1, None), (2, None)]
+    assert values(found, "snapshot_id", "html") == [(0, "<p>рядок\r\n<p>two �"), (1, None), (2, None)]
     assert set(values(found, "fetched_at")) == {hour(1)}
 
 
