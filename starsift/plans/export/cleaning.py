@@ -5,6 +5,7 @@ by product before it joins, and never shuffles their text.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starsift.functions.numbers import STARS, clip_stars
 from starsift.functions.text import has_content, squash
 from starsift.operators.keyed import lookup
 from starsift.operators.parallelism import spread
+from starsift.operators.salting import fits_broadcast, hot_keys, salted_join
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import CATEGORIES, PRODUCTS, REVIEWS, Table
 
@@ -24,6 +26,8 @@ _REVIEW_COLUMNS = ["review_id", "product_id", "rating", "text", "pros", "cons",
 _PRODUCT_COLUMNS = ["product_pk", "product_name", "brand", "sku", "product_url"]
 RAW_COLUMNS = [*_REVIEW_COLUMNS, *_PRODUCT_COLUMNS, "category_id", "category_name"]
 
+_LISTING = ["id AS product_pk", "title AS product_name", "brand", "sku", "url AS product_url", "category_id"]
+
 # The parts of a review, and the label that each has in the combined text.
 _PART_LABELS = {"text": "", "pros": "Pros: ", "cons": "Cons: "}
 
@@ -47,28 +51,36 @@ def usable_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.filter(F.isnotnull("rating") & has_text()).withColumns(cleaned)
 
 
-def join_catalogue(rows: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add each row's product and category as they are. Rows without a product drop out."""
-    listings = products.selectExpr(
-        "id AS product_pk", "title AS product_name", "brand", "sku", "url AS product_url", "category_id"
-    )
+def busy_products(reviews: DataFrame, products: DataFrame) -> list[int]:
+    """The products whose reviews a join should scatter; none if the catalogue is small enough to broadcast."""
+    return [] if fits_broadcast(products.selectExpr(*_LISTING)) else hot_keys(reviews, "product_id")
+
+
+def join_catalogue(
+    rows: DataFrame, products: DataFrame, categories: DataFrame, busy: Sequence[int] = ()
+) -> DataFrame:
+    """Add each row's product and category as they are. Rows without a product drop out.
+
+    For rows that are single reviews, pass the `busy_products`.
+    """
     names = categories.selectExpr("id AS category_id", "name AS category_name")
     renamed = rows.withColumnsRenamed({"id": "review_id", "source_url": "review_url"})
-    return lookup(renamed.join(listings, F.expr("product_id = product_pk")), names, ["category_id"])
+    listed = salted_join(renamed, products.selectExpr("id AS product_id", *_LISTING), "product_id", busy, "review_id")
+    return lookup(listed, names, ["category_id"])
 
 
-def with_listing(rows: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def with_listing(rows: DataFrame, products: DataFrame, categories: DataFrame, busy: Sequence[int] = ()) -> DataFrame:
     """Like `join_catalogue`, with names squashed. Rows whose product has no SKU drop out too."""
     squashed = {name: squash(name) for name in ("title", "brand", "sku", "url")}
     rateable = products.filter(has_content("sku")).withColumns(squashed)
-    joined = join_catalogue(rows, rateable, categories.withColumn("name", squash("name")))
+    joined = join_catalogue(rows, rateable, categories.withColumn("name", squash("name")), busy)
     return joined.fillna({"category_name": ""})
 
 
 def clean_reviews(warehouse: Warehouse, *extra: str) -> DataFrame:
     """The rows of the raw review table, computed from the stored tables, with `extra` review columns."""
-    reviews = usable_reviews(spread(warehouse.read(REVIEWS)))
-    listed = with_listing(reviews, warehouse.read(PRODUCTS), warehouse.read(CATEGORIES))
+    reviews, products, categories = map(warehouse.read, (REVIEWS, PRODUCTS, CATEGORIES))
+    listed = with_listing(usable_reviews(spread(reviews)), products, categories, busy_products(reviews, products))
     return listed.select(*RAW_COLUMNS, *extra)
 
 
@@ -80,7 +92,8 @@ def export_reviews(warehouse: Warehouse) -> DataFrame:
 def save_raw_reviews(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Replace the raw review table and report what was written."""
     written = warehouse.replace(RAW_REVIEWS, rows.select(RAW_COLUMNS))
-    log.info("Exported %d reviews with the columns %s", written.count(), ", ".join(written.columns))
+    exported = written.agg(F.count("review_id")).first()[0]
+    log.info("Exported %d reviews with the columns %s", exported, ", ".join(written.columns))
     return written
 
 

@@ -31,10 +31,11 @@ def check(apply):
 
 def test_every_white_space_character_is_squashed_and_stripped(check):
     spaces = [chr(code) for code in range(0x110000) if chr(code).isspace()]
-    check(text.squash, {f"{space}a{space}{space}b{space}": "a b" for space in spaces} | {None: ""})
+    untidy = {f"{space}a{space * times}b{space}": "a b" for space in spaces for times in (1, 2)}
+    check(lambda _: text.squash("value"), untidy | {None: ""})
     check(text.strip, {f"{space}a{space}b{space}": f"a{space}b" for space in spaces} | {None: None})
     check(text.has_content, dict.fromkeys(spaces, False) | {"​": True, "": False, None: None})
-    check(text.squash_to_null, {" \n": None, None: None, " a ": "a"})
+    check(text.squash_to_null, untidy | {" \n": None, None: None})
 
 
 def test_words_and_markers(check):

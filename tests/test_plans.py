@@ -6,8 +6,9 @@ import pytest
 
 from starsift.operators.keyed import lookup, top_per_group
 from starsift.operators.parallelism import spread
+from starsift.operators.salting import hot_keys, salted_join
 from starsift.plans.crawl.visits import visit_pages, visit_status, with_faults
-from starsift.plans.export.cleaning import with_listing
+from starsift.plans.export.cleaning import clean_reviews
 from starsift.plans.extraction.products import product_records
 from starsift.plans.extraction.reviews import misaligned_pages, review_records
 from starsift.plans.ingest.visits import failed_pages, parse_pages
@@ -15,7 +16,8 @@ from starsift.plans.scores.scoring import product_tallies
 from starsift.plans.sentiment.labelling import load_model
 from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
-from starsift.tables import CATEGORIES, PRODUCTS, REVIEWS, SNAPSHOTS
+from starsift.tables import REVIEWS, SNAPSHOTS
+from tests.support.compare import assert_same_rows, values
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -51,9 +53,24 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(skewed):
     assert "skew=true" in plan(lookup(skewed, skewed.groupBy("product_id").count(), ["product_id"]), run=True)
 
 
-def test_the_export_join_splits_its_hot_product(warehouse, skewed):
-    joined = with_listing(skewed, warehouse.read(PRODUCTS), warehouse.read(CATEGORIES))
-    assert re.search(r"Join\(skew=true\) \[product_id", plan(joined.select("review_id", "sku"), run=True))
+def test_a_salted_join_is_even_without_adaptive_execution(spark, skewed, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    products = spark.range(4000).selectExpr("id AS product_id", "-id AS detail")
+
+    joined = salted_join(skewed, products, "product_id", hot_keys(skewed, "product_id"), "id")
+
+    assert_same_rows(joined, skewed.join(products, "product_id"))
+    sizes = values(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def test_the_export_salts_only_a_catalogue_that_it_cannot_broadcast(warehouse, sample, settings):
+    salted = clean_reviews(warehouse)
+    assert "_salt" in plan(salted)
+    assert_same_rows(salted, sample.expected("export_raw_reviews"))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert "_salt" not in plan(clean_reviews(warehouse))
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):
