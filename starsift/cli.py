@@ -54,6 +54,11 @@ def _database(warehouse: Warehouse, url: str) -> Database:
     return Database(warehouse.spark, url, login)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _position(text: str) -> int:
     if int(text) < 0:
         raise ArgumentTypeError("must not be negative")
@@ -70,6 +75,7 @@ def _scenario(text: str) -> Scenario:
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--input": {"required": True, "help": "folder of input tables, each as <name>.parquet; never changed"},
     "--output": {"required": True, "help": "folder for written tables; these take precedence over the input"},
+    "--conf": {"action": "append", "type": _setting, "default": [], "help": "a Spark setting as KEY=VALUE"},
     "--origin": {"default": DEFAULT_SHOP.origin, "help": "prefix for links that start with a slash"},
     "--index": {"required": True, "help": "JSON Lines with one entry per captured page"},
     "--pages": {"required": True, "help": "folder of the HTML files that the index names"},
@@ -260,7 +266,7 @@ def build_parser() -> ArgumentParser:
     for name, (job, options) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in ("--input", "--output", *options):
+        for option in ("--input", "--output", "--conf", *options):
             command.add_argument(option, **_OPTIONS[option])
     return parser
 
@@ -270,4 +276,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
-    args.job(Warehouse(build_session(), args.input, args.output), args)
+    args.job(Warehouse(build_session(overrides=dict(args.conf)), args.input, args.output), args)

@@ -63,10 +63,10 @@ def join_catalogue(
 
     For rows that are single reviews, pass the `busy_products`.
     """
+    listings = products.selectExpr("id AS product_id", *_LISTING)
     names = categories.selectExpr("id AS category_id", "name AS category_name")
     renamed = rows.withColumnsRenamed({"id": "review_id", "source_url": "review_url"})
-    listed = salted_join(renamed, products.selectExpr("id AS product_id", *_LISTING), "product_id", busy, "review_id")
-    return lookup(listed, names, ["category_id"])
+    return lookup(salted_join(renamed, listings, "product_id", busy, "review_id"), names, ["category_id"])
 
 
 def with_listing(rows: DataFrame, products: DataFrame, categories: DataFrame, busy: Sequence[int] = ()) -> DataFrame:
@@ -92,8 +92,7 @@ def export_reviews(warehouse: Warehouse) -> DataFrame:
 def save_raw_reviews(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Replace the raw review table and report what was written."""
     written = warehouse.replace(RAW_REVIEWS, rows.select(RAW_COLUMNS))
-    exported = written.agg(F.count("review_id")).first()[0]
-    log.info("Exported %d reviews with the columns %s", exported, ", ".join(written.columns))
+    log.info("Exported %d reviews with the columns %s", written.count(), ", ".join(written.columns))
     return written
 
 

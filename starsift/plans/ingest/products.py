@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.urls import canonical_url, source_product_id
 from starsift.operators.keyed import first_per_key, last_per_key, lookup
 from starsift.operators.ordering import with_new_ids
-from starsift.plans.ingest.categories import merge_categories, upsert_action
+from starsift.plans.ingest.categories import category_ids, has_all_categories, merge_categories, upsert_action
 from starsift.shop import UNKNOWN_CATEGORY_URL
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import CATEGORIES, PRODUCT_FEED, PRODUCTS, REVIEWS
@@ -45,13 +45,15 @@ def upsert_products(warehouse: Warehouse, records: DataFrame, streamed: bool = F
     rows are written, and a late record does not replace a newer one from an earlier micro-batch.
     """
     stored = warehouse.read(PRODUCTS, missing_ok=True)
-    categories = merge_categories(warehouse, records, rename=False)
+    # Most micro-batches bring no new category, and checking is cheaper than merging.
+    if not (streamed and has_all_categories(warehouse, records)):
+        merge_categories(warehouse, records, rename=False)
 
     latest = last_per_key(records.drop("category_name"), ["url"], ["fetched_at", "record_id"])
     matched = latest.join(stored_at(stored, records.select("url")), "url", "left")
     if streamed:
         matched = matched.filter(_NEWER_THAN_STREAMED)
-    filed = lookup(matched.fillna({"category_url": UNKNOWN_CATEGORY_URL}), categories.ids, ["category_url"])
+    filed = lookup(matched.fillna({"category_url": UNKNOWN_CATEGORY_URL}), category_ids(warehouse), ["category_url"])
 
     # Ids that only reviews mention are in use too: reviews of deleted products must stay orphans.
     in_use = warehouse.highest_id({PRODUCTS: "id", REVIEWS: "product_id"})

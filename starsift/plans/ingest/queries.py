@@ -45,7 +45,7 @@ def manifest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories after those named in the product feed have been merged in."""
     warehouse = Warehouse.over(spark, data_dir)
-    return categories.merge_categories(warehouse, products.feed_records(warehouse.read(PRODUCT_FEED))).report
+    return categories.merge_categories(warehouse, products.feed_records(warehouse.read(PRODUCT_FEED)))
 
 
 def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,9 @@ FAILED_VISIT_PAGES = Table("failed_visit_pages", f"{SNAPSHOTS.schema}, status ST
 
 
 class Ingested(NamedTuple):
-    """The report on each visit, the product rows that were written, and what became of the reviews."""
+    """The report on each visit, and what became of the reviews."""
 
     visits: DataFrame
-    products: DataFrame
     reviews: AppendedReviews
 
 
@@ -116,10 +115,10 @@ def ingest_snapshots(
     pages = materialize(parse_pages(snapshots, shop, only))
     visits = warehouse.append(VISIT_LOG, assess_visits(pages))
     warehouse.append(FAILED_VISIT_PAGES, failed_pages(snapshots, visits))
-    products = upsert_products(warehouse, _accepted_products(pages, visits), streamed)
+    upsert_products(warehouse, _accepted_products(pages, visits), streamed)
     order = ["fetched_at", *PAGE_ORDER, "pos"]
     reviews = append_reviews(warehouse, _accepted_reviews(pages, visits, shop), order, streamed)
-    return Ingested(visits.drop("page_ids"), products, reviews)
+    return Ingested(visits.drop("page_ids"), reviews)
 
 
 def ingest_products(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> DataFrame:

@@ -49,7 +49,16 @@ _RATE_NAMES = {
 }
 
 # The score table's columns, ahead of the final scores.
-_SKU_COLUMNS = "sku brand category_id category_name reviews_count rating_raw rating_smoothed base_score".split()
+_SKU_COLUMNS = (
+    "sku",
+    "brand",
+    "category_id",
+    "category_name",
+    "reviews_count",
+    "rating_raw",
+    "rating_smoothed",
+    "base_score",
+)
 
 
 def feature_rates(features: DataFrame, *split: str) -> DataFrame:

@@ -37,5 +37,5 @@ SETTINGS = {
 
 
 def build_session(app_name: str = "starsift", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with `SETTINGS`; master, memory and partitions are left to `spark-submit`."""
+    """A session with `SETTINGS` and then `overrides`. Master, memory and partitions are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()

@@ -17,10 +17,11 @@ def write_manifests(entries: DataFrame, list_name: Column, path: str, urls_per_f
 
     A list of more than `urls_per_file` entries continues in further parts, so no task holds it whole.
     """
-    part = F.format_string("%06d", F.floor(F.col("idx") / urls_per_file))
-    parts = entries.groupBy(_folder_name(list_name).alias("list"), part.alias("part"))
+    part = F.floor(F.col("idx") / urls_per_file)
     urls = F.sort_array(F.collect_list(F.struct("idx", "product_url")))["product_url"]
-    parts.agg(F.to_json(urls).alias("body")).write.partitionBy("list", "part").text(path)
+    files = entries.groupBy(list_name.alias("list"), part.alias("part")).agg(F.to_json(urls).alias("body"))
+    folders = {"list": _folder_name(F.col("list")), "part": F.format_string("%06d", "part")}
+    files.withColumns(folders).write.partitionBy(*folders).text(path)
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:

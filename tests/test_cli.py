@@ -15,7 +15,7 @@ def run(warehouse, *arguments):
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("starsift.cli.build_session", lambda: spark)
+    monkeypatch.setattr("starsift.cli.build_session", lambda overrides: spark)
 
 
 def test_jobs_lead_from_a_listing_to_scores(warehouse_with):
@@ -45,7 +45,8 @@ def test_a_query_is_written_under_its_name(warehouse_with):
 
 
 @pytest.mark.parametrize(
-    "arguments", ["ingest-range --start=-1 --end 5", "scores --scenarios a,1", "query nothing", "run"]
+    "arguments",
+    ["ingest-range --start=-1 --end 5", "scores --scenarios a,1", "query nothing", "run", "export --conf key"],
 )
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
