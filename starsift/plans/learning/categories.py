@@ -25,6 +25,9 @@ PREDICTED_CATEGORIES = Table("predicted_categories")
 # Added to a word's number of titles, so that one seen once is not taken as certain.
 _DOUBT = 0.5
 
+# Votes add up as a norm of this order, so that one telling word outweighs several that are merely common.
+_NORM = 8
+
 
 def _word_profiles(mentions: DataFrame) -> DataFrame:
     """Each word's number of filed titles and its two leading categories: the first may lose a title."""
@@ -45,10 +48,10 @@ def predict_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     favourite = """array_min(transform(leaders, leader -> struct(
         int(leader.category <=> filed) - leader.n AS negated_n, leader.category AS category)))"""
     ballots = lookup(mentions, _word_profiles(mentions), ["word"]).withColumn("favourite", F.expr(favourite))
-    weight = F.expr(f"pow(favourite.negated_n / (titles - int(filed IS NOT NULL) + {_DOUBT}D), 2)")
+    weight = F.expr(f"pow(favourite.negated_n / (titles - int(filed IS NOT NULL) + {_DOUBT}D), {_NORM})")
     choice = F.expr("if(favourite.negated_n < 0, favourite.category, NULL) AS choice")
     votes = ballots.groupBy("product_id", "filed", choice).agg(
-        (-comparable(F.sum(F.zeroifnull(weight)))).alias("negated_votes")
+        (-comparable(F.sum(F.zeroifnull(weight)) ** (1 / _NORM))).alias("negated_votes")
     )
     ordered = votes.withColumn("abstained", F.isnull("choice"))
     winners = first_per_key(ordered, ["product_id"], ["abstained", "negated_votes", "choice"])

@@ -1,6 +1,8 @@
 from math import sqrt
 from statistics import mean
 
+import pytest
+
 from starsift.plans.learning import categories, queries
 from starsift.plans.learning.stars import TRAINING_CUT
 from starsift.tables import CATEGORIES, PRODUCTS
@@ -63,8 +65,11 @@ def test_predicted_categories(spark, sample):
     assert mean(row["predicted_category_id"] == row["filed_category_id"] for row in filed) >= 0.75
 
 
-def test_a_product_has_no_say_in_its_own_category(warehouse_with):
-    def predictions(*titles):
+@pytest.fixture
+def predictions(warehouse_with):
+    """The predicted categories for pairs of a title and the category that it is filed under."""
+
+    def predict(*titles):
         warehouse = warehouse_with(
             categories=[{"id": id, "url": url} for id, url in enumerate(["about:unknown", "a", "b", "c"])],
             products=[product(id, title=title, category_id=filed) for id, (title, filed) in enumerate(titles)],
@@ -72,6 +77,15 @@ def test_a_product_has_no_say_in_its_own_category(warehouse_with):
         found = categories.predict_categories(warehouse.read(PRODUCTS), warehouse.read(CATEGORIES))
         return [predicted for _, predicted in values(found, "product_id", "predicted_category_id")]
 
+    return predict
+
+
+def test_common_words_of_a_dominant_category_do_not_outvote_a_telling_one(predictions):
+    titles = [("acme pro new black phone", 1)] * 12 + [("acme pro new black kettle", 2)] * 8
+    assert predictions(*titles) == [filed for _, filed in titles]
+
+
+def test_a_product_has_no_say_in_its_own_category(predictions):
     others = [("kettle x", 2), ("iron", 3), ("iron", 3), ("KETTLE", 0), ("???", 404)]
     assert [predictions(("kettle q1", own), *others)[0] for own in (1, 2, 3)] == [2, 2, 2]
     assert predictions(*others) == [3, 3, 3, 2, 3]
