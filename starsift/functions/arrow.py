@@ -1,6 +1,7 @@
 """Running small Python helpers on Arrow batches."""
 
 from collections.abc import Callable
+from importlib import import_module
 from typing import Any
 
 import numpy as np
@@ -10,14 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-import starsift
-
 DOUBLES = pa.list_(pa.float64())
 
 
 def ship_with_tasks() -> None:
     """Send this package's helpers along with each task, so that executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(starsift)
+    cloudpickle.register_pickle_by_value(import_module("starsift"))
 
 
 def map_batches(

@@ -34,6 +34,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(materialize(_large_star(links)))
 
 
+def local_roots(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """The smallest node in the component of each of the nodes 0 to `nodes` - 1, for edges that one task holds."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two roots, and no root has a root of its own."""
     ends = links.selectExpr("stack(2, node, 1, root, 0) AS (id, points)")
@@ -63,11 +73,6 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
         nodes, indexes = np.unique(ends, return_inverse=True)
-        left, right = np.split(indexes, 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = local_roots(*np.split(indexes, 2), len(nodes))
         linked = nodes != nodes[root]
         yield pa.record_batch({"node": nodes[linked], "root": nodes[root][linked]})

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -66,3 +66,12 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     path = scratch_path(session)
     rows.write.parquet(path)
     return session.read.schema(rows.schema).parquet(path)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free all the scratch space that it took on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
