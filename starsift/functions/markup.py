@@ -1,56 +1,59 @@
-"""A forgiving outline of one HTML page: its text nodes and which elements enclose them.
+"""An outline of one HTML page: its text nodes and which elements enclose them.
 
-Spark's XML functions reject ordinary HTML. This helper follows a browser where it matters for
-extraction: entities, tag case, comments, scripts, cut-off pages and omitted end tags.
+Spark's XML functions reject ordinary HTML, so `html.parser` reads it. This module adds only what a browser does
+differently where it matters for extraction, above all the end tags that it implies. Open elements are indexed by
+kind, so a tag takes constant time however deep or broken the page is.
 """
 
 import re
-from collections.abc import Container
+from collections import defaultdict
+from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
+from html.parser import HTMLParser
 
-# Splits a page into text, markup, the name of a script-like element, and the name of any other tag.
-_ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+"""
-_MARKUP = re.compile(
-    rf"""<(
-        (script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>(?:[^<]+|<(?!/\2[\s/>]))*+
-      | (/?[a-z][^\s/>]*+){_ATTRIBUTES}>
-      | /?[a-z].*
-      | !--(?:-?>|.*?(?:--!?>|\Z))
-      | (?:[!?]|/(?=.))[^>]*>?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_START_TAG = re.compile(f"{_ATTRIBUTES}>", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#[0-9A-Za-z]+;?|[0-9A-Za-z]++(?:;|(?!=)))")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_RAW_TEXT = frozenset("iframe noembed noframes script style textarea title xmp".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CELLS = frozenset(("td", "th"))
-_SECTIONS = frozenset(("caption", "colgroup", "thead", "tbody", "tfoot"))
-_TABLE_PARTS = _CELLS | _SECTIONS | {"tr"}
+_SECTIONS = frozenset("caption colgroup thead tbody tfoot".split())
+_TABLE_PARTS = _SECTIONS | {"tr", "td", "th"}
 _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr li main menu nav ol p pre section summary table ul""".split()
 )
-
-# A tag closes nothing beyond the nearest open element of its scope.
-_TABLE_SCOPE = frozenset(("table",))
-_CELL_SCOPE = _TABLE_SCOPE | _CELLS | {"caption", "object"}
-_ITEM_SCOPE = (_BLOCKS | _CELL_SCOPE) - {"address", "div", "p"}
-_PARAGRAPH_SCOPE = _BLOCKS | _CELL_SCOPE | {"button"}
-
-# Start tag -> the open elements whose end it implies, and the scope in which it looks for them.
-_IMPLIED_ENDS = {
-    "a": ({"a"}, _CELL_SCOPE),
-    "button": ({"button"}, _CELL_SCOPE),
-    "li": ({"li"}, _ITEM_SCOPE),
-    "tr": ({"tr", "caption", "colgroup"}, _TABLE_SCOPE),
-    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _ITEM_SCOPE)),
-    **dict.fromkeys(_CELLS, (_CELLS | {"caption", "colgroup"}, _TABLE_SCOPE)),
-    **dict.fromkeys(_SECTIONS, (_SECTIONS, _TABLE_SCOPE)),
-    **dict.fromkeys(_HEADINGS, (_HEADINGS, _BLOCKS)),
+_NEVER_FOREIGN = _BLOCKS | frozenset("b br code em i img meta small span strong sub sup u".split())
+_CELL_SCOPE = frozenset("caption object table td template th".split())
+
+# The kinds that an element is of, besides its own tag. A tag closes nothing beyond the nearest element of its scope.
+_KINDS = {
+    "any heading": _HEADINGS,
+    "any section": _SECTIONS,
+    "any definition": {"dt", "dd"},
+    "any foreign": {"svg", "math"},
+    "any hidden": {"script", "style", "template"},
+    "table scope": {"table", "template"},
+    "cell scope": _CELL_SCOPE,
+    "item scope": (_BLOCKS | _CELL_SCOPE) - {"address", "div", "p"},
+    "block scope": _BLOCKS | _CELL_SCOPE | {"button"},
+}
+_KINDS_OF = {tag: [tag, *(kind for kind in _KINDS if tag in _KINDS[kind])] for tags in _KINDS.values() for tag in tags}
+
+# Tag -> the kind of open element that it ends, and the scope in which it looks for one.
+_ENDED_BY_START_TAG = {
+    "a": ("a", "block scope"),
+    "button": ("button", "cell scope"),
+    "li": ("li", "item scope"),
+    **dict.fromkeys(("dt", "dd"), ("any definition", "item scope")),
+    **dict.fromkeys(_HEADINGS, ("any heading", "block scope")),
+}
+_ENDED_BY_END_TAG = {
+    **{tag: (tag, "cell scope") for tag in _KINDS["block scope"]},
+    **{tag: (tag, "table scope") for tag in _TABLE_PARTS | {"table"}},
+    **dict.fromkeys(_HEADINGS, ("any heading", "cell scope")),
+    "template": ("template", "template"),
 }
 
 
@@ -67,119 +70,170 @@ def _decode_whole_entity(match: re.Match) -> str:
     return _decode(match[0]) if match[1] in html5 or match[1][0] == "#" else match[0]
 
 
-def _content(source: str) -> str:
-    return source[_START_TAG.match(source).end() :]
-
-
+@dataclass(eq=False, repr=False)
 class Element:
-    """An element. `first` and `last` number the tags at which it starts and ends; None is the page's end."""
-
-    __slots__ = ("tag", "source", "parent", "first", "last")
+    """An element. `start` and `end` are each an offset into the page and the number of text nodes before it."""
 
-    def __init__(self, tag: str, source: str, parent: "Element | None", first: int):
-        self.tag, self.source, self.parent, self.first, self.last = tag, source, parent, first, None
+    tag: str
+    attributes: list[tuple[str, str | None]]
+    parent: "Element | None"
+    start: tuple[int, int]
+    end: tuple[int, int] | None = None
 
     def get(self, name: str) -> str | None:
         """The decoded value of an attribute, or None if it is absent."""
-        if len(self.source) > len(name) and name in self.source.lower():
-            end = _START_TAG.match(self.source, len(self.tag)).end() - 1
-            for key, *spellings in _ATTRIBUTE.findall(self.source, len(self.tag), end):
-                if key.lower() == name:
-                    return _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, "".join(spellings))
+        for key, value in self.attributes:
+            if key == name:
+                return _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, value or "")
         return None
 
-    def script(self) -> str:
-        """The undecoded content of a script element."""
-        return _content(self.source)
-
-    def nearest(self, tags: Container[str], scope: Container[str] = ()) -> "Element | None":
-        """This element or its closest ancestor with one of the tags, looking no further than `scope`."""
-        element = self
-        while element and element.tag not in tags:
-            element = None if element.tag in scope else element.parent
-        return element
 
-    def close(self, tags: Container[str], scope: Container[str], last: int) -> "Element":
-        """End the `nearest` such element and all inside it; return the element that is then open."""
-        target, element = self.nearest(tags, scope), self
-        while target and element is not target.parent:
-            element.last, element = last, element.parent
-        return element
+class Outline(HTMLParser):
+    """A page with its `elements` in document order, and the undecoded content of its `scripts`."""
 
-
-class PageText:
-    """A page as its tags and the raw text before, between and after them."""
+    CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
 
     def __init__(self, html: str):
-        pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-        self._raw, self._sources = pieces[0::4], pieces[1::4]
-        self._tags = [(tag or literal or "").lower() for literal, tag in zip(pieces[2::4], pieces[3::4])]
-        self._texts = self._raw.copy()
-        templates = 0
-        for number, tag in enumerate(self._tags):
-            if templates or tag == "template":
-                templates += (tag == "template") - (tag == "/template")
-                self._tags[number] = ""
-                if templates:
-                    self._texts[number + 1] = ""
-            elif tag in ("title", "textarea"):
-                self._texts[number + 1] = _content(self._sources[number])
-
-    def nodes(self, start: int = 0, stop: int | None = None) -> list[str]:
-        """The decoded, trimmed, non-empty text nodes in document order."""
-        return [node for text in self._texts[start:stop] if text and (node := _decode(text).strip())]
-
-
-class Outline(PageText):
-    """A page with its `elements` in document order."""
-
-    def __init__(self, html: str):
-        super().__init__(html)
+        super().__init__()
         self.elements: list[Element] = []
-        current = Element("", "", None, 0)
-        for number, tag in enumerate(self._tags):
-            if not tag:
-                continue
-            if tag[0] != "/":
-                current = self._start(current, tag, number)
-            elif (tag := tag[1:]) == current.tag:
-                current.last, current = number, current.parent
-            elif tag in _TABLE_PARTS or tag == "table":
-                current = current.close((tag,), _TABLE_SCOPE, number)
-            else:
-                current = current.close(_HEADINGS if tag in _HEADINGS else (tag,), _CELL_SCOPE, number)
+        self.scripts: dict[Element, str] = {}
+        self._nodes: list[str] = []
+        self._pieces: list[str] = []
+        self._stack = [Element("", [], None, (0, 0))]
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        # Escaping every ampersand leaves entities to `_decode`, which treats attributes as a browser does.
+        self._source = html.replace("\r\n", "\n").replace("\r", "\n").replace("&", "&amp;")
+        # The last bracket flushes the final text. The parser is not closed, so a cut-off tag is dropped.
+        self.feed(self._source + "<")
+        self._end_text(len(self._source))
+        self._pop_to(1)
+
+    def nodes(self) -> list[str]:
+        """The decoded, trimmed, non-empty text nodes in document order."""
+        return self._nodes
 
     def tagged(self, *tags: str) -> list[Element]:
         """The elements that have one of the tags."""
         return [element for element in self.elements if element.tag in tags]
 
+    def inside(self, tag: str) -> list[Element]:
+        """The elements that have an ancestor with the tag."""
+        found: dict[Element, None] = {}
+        for element in self.elements:
+            if element.parent.tag == tag or element.parent in found:
+                found[element] = None
+        return list(found)
+
     def text(self, element: Element) -> str:
         """An element's text on one line, with single spaces between nodes and words."""
-        return " ".join(" ".join(self.nodes(element.first + 1, self._last(element) + 1)).split())
+        return " ".join(" ".join(self._nodes[element.start[1] : element.end[1]]).split())
 
     def markup(self, element: Element) -> str:
         """An element as it was written, with its end tag supplied."""
-        if element.tag in _VOID:
-            return f"<{element.source}"
-        numbers = range(element.first, self._last(element))
-        return "".join(f"<{self._sources[each]}{self._raw[each + 1]}" for each in numbers) + f"</{element.tag}>"
+        return self._written(element.start[0], element.end[0]) + ("" if element.tag in _VOID else f"</{element.tag}>")
+
+    def handle_data(self, data: str) -> None:
+        self._pieces.append(data)
+
+    def handle_comment(self, data: str) -> None:
+        self._end_text(0)
+
+    handle_pi = handle_comment
 
-    def _last(self, element: Element) -> int:
-        return len(self._tags) if element.last is None else element.last
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self.handle_starttag(tag, attrs, self_closing=True)
 
-    def _start(self, current: Element, tag: str, number: int) -> Element:
+    def handle_starttag(self, tag: str, attrs: list, self_closing: bool = False) -> None:
+        if tag in _NEVER_FOREIGN:
+            self._close("any foreign", "foreignobject")
         if tag in _BLOCKS:
-            current = current.close(("p",), _PARAGRAPH_SCOPE, number)
-        if tag in _IMPLIED_ENDS:
-            current = current.close(*_IMPLIED_ENDS[tag], number)
+            self._close("p", "block scope")
+        if tag in _ENDED_BY_START_TAG:
+            self._close(*_ENDED_BY_START_TAG[tag])
         if tag in _TABLE_PARTS:
-            if not current.nearest(_TABLE_SCOPE):
-                return current
-            if tag not in _SECTIONS and current.tag == "table":
-                current = Element("tbody", "", current, number)
-            if tag in _CELLS and current.tag in _SECTIONS:
-                current = Element("tr", "", current, number)
-                self.elements.append(current)
-        element = Element(tag, self._sources[number], current, number)
-        self.elements.append(element)
-        return element.close((tag,), (), number) if tag in _VOID else element
+            if self._depths["table"][-1] <= self._depths["template"][-1]:
+                return
+            self._return_to_holder_of(tag)
+        self._push(tag, attrs)
+        if tag in _VOID or (self_closing and self._is_foreign()):
+            self._offset += len(self.get_starttag_text())
+            self._pop_to(len(self._stack) - 1)
+
+    def handle_endtag(self, tag: str) -> None:
+        self._close(*_ENDED_BY_END_TAG.get(tag) or (tag, "block scope"))
+
+    def parse_starttag(self, i: int) -> int:
+        """Also take the content of a script-like element, in which a bracket starts no tag."""
+        self._end_text(i)
+        end, element = super().parse_starttag(i), self._stack[-1]
+        if element.tag not in _RAW_TEXT or element.start[0] != i or self._is_foreign():
+            return end
+        closing = re.compile(rf"</{element.tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(self._source, end).start()
+        content = self._written(end, closing)
+        if element.tag == "script" and not self._depths["template"][-1]:
+            self.scripts[element] = content
+        self._pieces.append(content if element.tag in ("title", "textarea") else self._source[end:closing])
+        return closing
+
+    def parse_endtag(self, i: int) -> int:
+        self._end_text(i)
+        return super().parse_endtag(i)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        self._end_text(i)
+        return _COMMENT.match(self._source, i).end()
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self.parse_bogus_comment(i)
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed, and counting them is slow."""
+        return j
+
+    def _written(self, start: int, end: int) -> str:
+        return self._source[start:end].replace("&amp;", "&")
+
+    def _is_foreign(self) -> bool:
+        return self._depths["any foreign"][-1] > self._depths["foreignobject"][-1]
+
+    def _end_text(self, offset: int) -> None:
+        self._offset = offset
+        if self._pieces:
+            if not self._depths["any hidden"][-1] and (node := _decode("".join(self._pieces)).strip()):
+                self._nodes.append(node)
+            self._pieces.clear()
+
+    def _push(self, tag: str, attributes: list) -> None:
+        element = Element(tag, attributes, self._stack[-1], (self._offset, len(self._nodes)))
+        for kind in _KINDS_OF.get(tag) or (tag,):
+            self._depths[kind].append(len(self._stack))
+        self._stack.append(element)
+        if not self._depths["template"][-1]:
+            self.elements.append(element)
+
+    def _pop_to(self, depth: int) -> None:
+        while len(self._stack) > depth:
+            element = self._stack.pop()
+            element.end = element.end or (self._offset, len(self._nodes))
+            for kind in _KINDS_OF.get(element.tag) or (element.tag,):
+                self._depths[kind].pop()
+
+    def _close(self, kind: str, scope: str) -> None:
+        depth = self._depths[kind][-1]
+        if depth and depth >= self._depths[scope][-1]:
+            self._pop_to(depth)
+        elif kind == "a" and depth > self._depths["cell scope"][-1]:
+            # The link ends here, although a block that began inside it goes on.
+            self._stack[depth].end = self._stack[depth].end or (self._offset, len(self._nodes))
+
+    def _return_to_holder_of(self, part: str) -> None:
+        """Close all that is open in the table, section or row that must hold the part, or else imply that holder."""
+        if part in _SECTIONS:
+            self._pop_to(self._depths["table"][-1] + 1)
+            return
+        kind, implied = ("any section", "tbody") if part == "tr" else ("tr", "tr")
+        if self._depths[kind][-1] > self._depths["table"][-1]:
+            self._pop_to(self._depths[kind][-1] + 1)
+        else:
+            self._return_to_holder_of(implied)
+            self._push(implied, [])

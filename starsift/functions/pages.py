@@ -1,5 +1,9 @@
-"""Columns that pick the raw parts out of an HTML page. What the parts mean is decided in Spark."""
+"""Columns that pick the raw parts out of an HTML page. What the parts mean is decided in Spark.
 
+Each is a struct that also has an `error`. A page whose reading raises has only that, so it cannot stop a job.
+"""
+
+from collections.abc import Callable
 from itertools import chain
 from typing import Any
 
@@ -7,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from starsift.functions.arrow import map_values
-from starsift.functions.markup import Element, Outline, PageText
+from starsift.functions.markup import Element, Outline
 from starsift.functions.strict_json import LINKED_DATA_ITEM, linked_data_items
 from starsift.shop import Shop
 
@@ -16,60 +20,67 @@ _STRINGS = pa.list_(pa.string())
 
 def visible_text(html: Column | str) -> Column:
     """A struct of the page's `text`, one node per line, and the number of its `nodes`."""
-    return map_values(html, _visible_text, pa.struct({"text": pa.string(), "nodes": pa.int32()}))
+    return _read(html, _visible_text, {"text": pa.string(), "nodes": pa.int32()})
 
 
 def link_targets(html: Column | str) -> Column:
-    """The non-empty `href` of every link."""
-    return map_values(html, _link_targets, _STRINGS)
+    """A struct of `hrefs`: the non-empty target of every link."""
+    return _read(html, _link_targets, {"hrefs": _STRINGS})
 
 
 def product_parts(html: Column | str, shop: Shop) -> Column:
     """A struct of a product page's heading, description, specifications and JSON-LD items."""
-    result = pa.struct(
-        {
-            "heading": pa.string(),
-            "description_html": pa.string(),
-            "description_text": pa.string(),
-            "specs": pa.map_(pa.string(), pa.string()),
-            "items": pa.list_(LINKED_DATA_ITEM),
-        }
-    )
-    return map_values(html, _product_parts, result, shop)
+    fields = {
+        "heading": pa.string(),
+        "description_html": pa.string(),
+        "description_text": pa.string(),
+        "specs": pa.map_(pa.string(), pa.string()),
+        "items": pa.list_(LINKED_DATA_ITEM),
+    }
+    return _read(html, _product_parts, fields, shop)
 
 
 def review_parts(html: Column | str, shop: Shop) -> Column:
     """A struct of a review page's `text` and the style of each star bar, as `bar_styles`."""
-    return map_values(html, _review_parts, pa.struct({"text": pa.string(), "bar_styles": _STRINGS}), shop)
+    return _read(html, _review_parts, {"text": pa.string(), "bar_styles": _STRINGS}, shop)
 
 
 def next_control(html: Column | str, shop: Shop) -> Column:
     """A struct of the rule that found the control for the next page (`found_by`) and its `href`."""
-    return map_values(html, _next_control, pa.struct({"found_by": pa.string(), "href": pa.string()}), shop)
+    return _read(html, _next_control, {"found_by": pa.string(), "href": pa.string()}, shop)
+
 
+def _read(html: Column | str, pick: Callable[..., dict], fields: dict[str, pa.DataType], *args: Any) -> Column:
+    def read_page(page: str) -> dict[str, Any]:
+        try:
+            return pick(Outline(page), *args)
+        except Exception as error:
+            return {"error": ascii(error)}
 
-def _visible_text(html: str) -> dict[str, Any]:
-    nodes = PageText(html).nodes()
-    return {"text": "\n".join(nodes), "nodes": len(nodes)}
+    return map_values(html, read_page, pa.struct({**fields, "error": pa.string()}))
 
 
-def _link_targets(html: str) -> list[str]:
-    return [href for link in Outline(html).tagged("a") if (href := link.get("href"))]
+def _visible_text(page: Outline) -> dict[str, Any]:
+    return {"text": "\n".join(page.nodes()), "nodes": len(page.nodes())}
+
+
+def _link_targets(page: Outline) -> dict[str, Any]:
+    return {"hrefs": [href for link in page.tagged("a") if (href := link.get("href"))]}
 
 
 def _table_pairs(page: Outline) -> list[list[Element]]:
     rows = {row: [] for row in page.tagged("tr")}
     for cell in page.tagged("td", "th"):
-        rows.get(cell.parent, []).append(cell)
+        rows[cell.parent].append(cell)
     return [cells[:2] for cells in rows.values() if len(cells) > 1]
 
 
 def _definition_pairs(page: Outline) -> list[list[Element]]:
     pairs, following = [], {}
-    for element in reversed(page.tagged("dt", "dd")):
+    for element in reversed(page.inside("dl")):
         if element.tag == "dd":
             following[element.parent] = element
-        elif element.parent in following and element.nearest({"dl"}):
+        elif element.tag == "dt" and element.parent in following:
             pairs.append([element, following[element.parent]])
     return pairs[::-1]
 
@@ -83,11 +94,10 @@ def _description(page: Outline, shop: Shop) -> Element | None:
     return next(candidates, None)
 
 
-def _product_parts(html: str, shop: Shop) -> dict[str, Any]:
-    page = Outline(html)
+def _product_parts(page: Outline, shop: Shop) -> dict[str, Any]:
     description = _description(page, shop)
     pairs = (map(page.text, pair) for pair in _table_pairs(page) + _definition_pairs(page))
-    blocks = (each.script() for each in page.tagged("script") if each.get("type") == "application/ld+json")
+    blocks = (code for each, code in page.scripts.items() if each.get("type") == "application/ld+json")
     return {
         "heading": next(map(page.text, page.tagged("h1")), None),
         "description_html": description and page.markup(description),
@@ -97,17 +107,12 @@ def _product_parts(html: str, shop: Shop) -> dict[str, Any]:
     }
 
 
-def _review_parts(html: str, shop: Shop) -> dict[str, Any]:
-    page = Outline(html)
-    bars = (each for each in page.elements if each.get("data-testid") == shop.star_test_id)
-    return {
-        "text": "\n".join(page.nodes()),
-        "bar_styles": [bar.get("style") or "" for bar in bars if bar.parent.nearest({shop.star_container_tag})],
-    }
+def _review_parts(page: Outline, shop: Shop) -> dict[str, Any]:
+    bars = (each for each in page.inside(shop.star_container_tag) if each.get("data-testid") == shop.star_test_id)
+    return {"text": "\n".join(page.nodes()), "bar_styles": [bar.get("style") or "" for bar in bars]}
 
 
-def _next_control(html: str, shop: Shop) -> dict[str, Any]:
-    page = Outline(html)
+def _next_control(page: Outline, shop: Shop) -> dict[str, Any]:
     for link in page.tagged("a"):
         if link.get("rel") == "next":
             return {"found_by": "rel", "href": link.get("href")}

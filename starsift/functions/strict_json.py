@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from starsift.functions.arrow import map_values
 
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+_STRING_OR_BRACKET = re.compile(r"""("(?:[^"\\]++|\\.)*+"?|[][{}])""")
 _MALFORMED = object()
 
 LINKED_DATA_ITEM = pa.struct(
@@ -28,12 +29,37 @@ def _refuse_constant(name: str) -> NoReturn:
 
 
 def _decode(text: str) -> Any:
+    decoder = json.JSONDecoder(parse_int=Decimal, parse_constant=_refuse_constant)
     try:
-        return json.loads(text, parse_int=Decimal, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            return _decode_deep(text, decoder)
+    except ValueError:
         return _MALFORMED
 
 
+def _decode_deep(text: str, decoder: json.JSONDecoder) -> Any:
+    """Decode to any depth: each array or object is decoded on its own, with `[n]` for the n-th one inside it."""
+    finished: list[Any] = []
+
+    def restored(value: Any) -> Any:
+        return finished[int(value[0])] if isinstance(value, list) else value
+
+    unclosed: list[list[str]] = [[]]
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            unclosed.append([])
+        unclosed[-1].append(piece)
+        if piece in ("]", "}") and len(unclosed) > 1:
+            flat = decoder.decode("".join(unclosed.pop()))
+            for place in flat if isinstance(flat, dict) else range(len(flat)):
+                flat[place] = restored(flat[place])
+            unclosed[-1].append(f"[{len(finished)}]")
+            finished.append(flat)
+    return restored(decoder.decode("".join(unclosed[-1])))
+
+
 def _string(value: Any) -> str | None:
     return _LONE_SURROGATE.sub("�", value) if isinstance(value, str) else None
 

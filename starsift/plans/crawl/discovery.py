@@ -1,6 +1,6 @@
 """Product URLs from category listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.pages import link_targets
@@ -18,13 +18,17 @@ LISTING_MANIFESTS = Table("listing_manifests")
 def listing_links(snapshots: DataFrame) -> DataFrame:
     """One row per delivered listing page, with the `hrefs` of its links."""
     listings = snapshots.filter("kind = 'category' AND html IS NOT NULL")
-    return listings.select("snapshot_id", "page_url", "fetched_at", link_targets("html").alias("hrefs"))
+    return listings.select("snapshot_id", "page_url", "fetched_at", link_targets("html")["hrefs"].alias("hrefs"))
+
+
+def distinct_products(hrefs: Column, shop: Shop = DEFAULT_SHOP) -> Column:
+    """The distinct product URLs in an array of link targets."""
+    return F.array_distinct(F.array_compact(F.transform(hrefs, lambda href: product_link(href, shop))))
 
 
 def linked_products(pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """One row per row of `listing_links` and distinct `product_url` that it links to."""
-    products = F.array_compact(F.transform("hrefs", lambda href: product_link(href, shop)))
-    return pages.withColumn("product_url", F.explode(F.array_distinct(products))).drop("hrefs")
+    return pages.withColumn("product_url", F.explode(distinct_products(F.col("hrefs"), shop))).drop("hrefs")
 
 
 def discover_products(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> DataFrame:

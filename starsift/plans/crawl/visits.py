@@ -43,13 +43,13 @@ def with_faults(pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     return pages.withColumns({"challenged": challenge_marker(shop).isNotNull(), "no_html": F.isnull("html")})
 
 
-def visit_status(pages: DataFrame) -> DataFrame:
-    """Judge each visit by its pages `with_faults`.
+def visit_status(pages: DataFrame, *totals: Column) -> DataFrame:
+    """Judge each visit by its pages `with_faults`, and add any further aggregates.
 
     One bot check makes it `blocked`. It is `incomplete` if a page failed to load or either kind of page
     is missing, and otherwise `ok`.
     """
-    return pages.groupBy(*VISIT).agg(F.expr(f"{_STATUS} AS status"))
+    return pages.groupBy(*VISIT).agg(F.expr(f"{_STATUS} AS status"), *totals)
 
 
 def latest_visits(pages: DataFrame, urls: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def product_records(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFram
         {"url": canonical_url("product_url"), "product": product_record(F.col("parts"), shop)}
     )
     shop_number = source_product_id("url").alias("source_product_id")
-    return parsed.select("snapshot_id", "url", shop_number, "category_url", "product.*").distinct()
+    return parsed.select("snapshot_id", "url", shop_number, "category_url", "product.*").dropDuplicates(["snapshot_id"])
 
 
 def source_coverage(records: DataFrame) -> DataFrame:

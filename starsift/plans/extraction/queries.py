@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.pages import visible_text
 from starsift.operators.parallelism import spread
-from starsift.plans.extraction import products, reviews
+from starsift.plans.extraction import outcomes, products, reviews
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import SNAPSHOTS
 
@@ -16,7 +16,8 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every captured page, one text node per line."""
     pages = _snapshots(spark, data_dir).filter("html IS NOT NULL")
-    return pages.withColumn("page", visible_text("html")).select("snapshot_id", "kind", "page.*").distinct()
+    read = pages.withColumn("page", visible_text("html"))
+    return read.select("snapshot_id", "kind", "page.text", "page.nodes").dropDuplicates(["snapshot_id"])
 
 
 def extract_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +54,8 @@ def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review pages whose ratings may belong to other reviews."""
     return reviews.misaligned_pages(_snapshots(spark, data_dir))
+
+
+def page_parse_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What parsing makes of every captured page; those that fail are quarantined with their visits."""
+    return outcomes.log_page_outcomes(Warehouse.over(spark, data_dir))

@@ -1,5 +1,7 @@
 """The HTML outline. The broken markup here is made up for the tests."""
 
+from time import process_time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,6 +52,10 @@ def test_text_nodes(html, nodes):
         ("<a>a<a>b</a>c", "a", ["a", "b"]),
         ("<div/>a</div>b", "div", ["a"]),
         ("<template><h1>a</h1></template><h1>b", "h1", ["b"]),
+        ("<svg><title>cut</svg><h1>a", "h1", ["a"]),
+        ("<svg><style>.x {}</style><path/><h1>a<title><b></title>", "h1", ["a <b>"]),
+        ("<script>a</script x><![if b]><h1>c", "h1", ["c"]),
+        ("<a><div>a</a>b</div>c", "a", ["a"]),
     ],
 )
 def test_omitted_and_stray_end_tags(html, tag, expected):
@@ -75,6 +81,16 @@ def test_deep_nesting_needs_no_recursion():
     assert texts("<h1>" + "<span>" * 20_000 + "deep", "h1") == ["deep"]
 
 
+@pytest.mark.parametrize("opening, stray", [("<span>", "</b>"), ("<span>", "<hr>"), ("<a ", "<!--"), ("<svg>", "</p>")])
+def test_time_grows_in_proportion_to_a_hostile_page(opening, stray):
+    def seconds(repeats):
+        started = process_time()
+        Outline(opening * repeats + stray * repeats)
+        return process_time() - started
+
+    assert seconds(16_000) < 32 * seconds(2_000) + 0.1
+
+
 _PIECES = "< > </ = \" ' <!-- --> <p> </p> <table> </table> <tr> <td> <dl> <dd> <template> </template> <script>"
 
 
