@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -15,8 +16,8 @@ from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import Table
 
-# This bounds the size of a model, which every task holds.
-VOCABULARY_SIZE = 2**18
+# Words are hashed, so a model, which every task holds, has one size and still leaves no word out.
+HASHED_FEATURES = 2**18
 
 # At 1 all classes would weigh the same, and rounding errors would decide texts without known words.
 _CLASS_BALANCE = 0.9
@@ -28,7 +29,7 @@ _RIDGE_ITERATIONS = 15
 def _fit(
     warehouse: Warehouse, output: Table, examples: DataFrame, *stages: Estimator | Transformer
 ) -> PipelineModel:
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE)
+    counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_FEATURES)
     model = Pipeline(stages=[counter, *stages]).fit(examples)
     return PipelineModel.load(warehouse.publish(output, model.save))
 
@@ -46,13 +47,21 @@ def _examples(rows: DataFrame) -> DataFrame:
 def train_classifier(warehouse: Warehouse, output: Table, rows: DataFrame, classes: int) -> PipelineModel:
     """Fit naive Bayes to rows of `text` and a `label` from 0 up to `classes`, in a fixed number of passes.
 
-    Classes are weighted to count almost equally, so that a rare one is not drowned out.
+    Examples are weighted so that every class has as many words. A rare class is then not drowned out, and a word
+    that was never seen favours none. Wordless examples make the priors almost equal.
     """
-    examples = _examples(rows).union(_neutral_examples(warehouse, range(classes)))
-    sizes = [row["count"] for row in sorted(examples.groupBy("label").count().collect())]
-    weights = F.lit([(sum(sizes) / (classes * size)) ** _CLASS_BALANCE for size in sizes])
-    weighted = examples.withColumn("weight", F.get(weights, F.col("label").cast("int")))
-    return _fit(warehouse, output, weighted, NaiveBayes(featuresCol="counts", weightCol="weight"))
+    neutral = _neutral_examples(warehouse, range(classes))
+    examples = _examples(rows).union(neutral)
+    sizes = sorted(examples.groupBy("label").agg(F.count("*"), F.sum(F.size("words"))).collect())
+    _, texts, tokens = np.array(sizes).T
+    weights, priors = tokens.mean() / tokens, texts ** (1 - _CLASS_BALANCE)
+    top_ups = 2 * (weights * texts / priors).max() * priors - weights * texts
+
+    def weighted(unweighted: DataFrame, by_label: np.ndarray) -> DataFrame:
+        return unweighted.withColumn("weight", F.get(F.lit(by_label.tolist()), F.col("label").cast("int")))
+
+    both = weighted(examples, weights).union(weighted(neutral.withColumn("words", F.array()), top_ups))
+    return _fit(warehouse, output, both, NaiveBayes(featuresCol="counts", weightCol="weight"))
 
 
 def train_regressor(warehouse: Warehouse, output: Table, rows: DataFrame, default: float) -> PipelineModel:

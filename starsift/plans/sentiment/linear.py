@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.arrow import DOUBLES, map_batches, matrix_rows
-from starsift.functions.text import words
 from starsift.operators.keyed import lookup
 from starsift.plans.sentiment.scorer import MAX_TOKENS, Head, Scorer
 
@@ -36,7 +35,7 @@ class BroadcastScorer:
         def word_logits(texts: pa.Array) -> pa.Array:
             return _word_logits(texts, *parameters.value)
 
-        return rows.withColumn("logits", map_batches("text", word_logits, DOUBLES))
+        return rows.withColumn("logits", map_batches(F.lower("text"), word_logits, DOUBLES))
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,8 @@ class JoinScorer:
         """Add `logits` for the column `text`."""
         keyed = rows.withColumn("_digest", F.sha2("text", 256))
         texts = keyed.select("_digest", "text").distinct()
-        tokens = texts.select("_digest", F.explode(F.slice(words("text"), 1, MAX_TOKENS)).alias("token"))
+        listed = map_batches(F.lower("text"), _tokens, pa.list_(pa.string()))
+        tokens = texts.select("_digest", listed.alias("tokens")).selectExpr("_digest", "explode(tokens) AS token")
         totals = [
             F.sum(F.expr(f"if(slot = {slot}, weight, 0)")) + bias for slot, bias in enumerate(self.biases)
         ]
@@ -91,21 +91,20 @@ def linear_scorer(classes: Sequence[Row], weights: DataFrame, max_cells: int = M
     return BroadcastScorer(heads, parameters)
 
 
-def _lower(texts: pa.Array) -> pa.Array:
-    """Lower-case as Spark does. Arrow maps letter by letter, which differs for these two capitals."""
-    if pc.any(pc.match_substring_regex(texts, "[İΣ]")).as_py():
-        return pa.array([text.lower() for text in texts.to_pylist()], texts.type)
-    return pc.utf8_lower(texts)
+def _tokens(texts: pa.Array) -> pa.Array:
+    """The first `MAX_TOKENS` runs of letters of each text. Both scorers use it, so that they always agree."""
+    pieces = pc.split_pattern_regex(texts.fill_null(""), r"\PL+", max_splits=MAX_TOKENS + 1)
+    tokens, owners = pieces.flatten(), pieces.value_parent_indices().to_numpy()
+    starts, is_token = pieces.offsets.to_numpy()[:-1], pc.binary_length(tokens).to_numpy() > 0
+    # A text that does not begin with a letter splits into an empty first piece.
+    kept = is_token & (np.arange(len(tokens)) - (starts + ~is_token[starts])[owners] < MAX_TOKENS)
+    offsets = np.searchsorted(owners[kept], np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, tokens.filter(kept))
 
 
 def _word_logits(texts: pa.Array, vocabulary: pa.Array, weights: np.ndarray, biases: np.ndarray) -> pa.Array:
-    pieces = pc.split_pattern_regex(_lower(texts.fill_null("")), r"\PL+", max_splits=MAX_TOKENS + 1)
-    tokens, owners = pieces.flatten(), pieces.value_parent_indices().to_numpy()
-    starts = pieces.offsets.to_numpy()[:-1]
-    # A text that does not begin with a letter splits into an empty first piece, which is no token.
-    first_tokens = starts + (pc.binary_length(tokens).to_numpy()[starts] == 0)
-    entries = pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy()
-    counted = (entries >= 0) & (np.arange(len(tokens)) - first_tokens[owners] < MAX_TOKENS)
-    owners, entries = owners[counted], entries[counted]
+    tokens = _tokens(texts)
+    entries = pc.index_in(tokens.flatten(), vocabulary).fill_null(-1).to_numpy()
+    owners, entries = tokens.value_parent_indices().to_numpy()[entries >= 0], entries[entries >= 0]
     totals = [np.bincount(owners, class_weights[entries], len(texts)) for class_weights in weights]
     return matrix_rows(np.column_stack(totals) + biases)

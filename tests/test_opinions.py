@@ -41,7 +41,7 @@ def test_every_mix_of_themes_adds_up(spark, data):
 
 def test_planted_themes_are_recovered(spark):
     # The complaints are made up: each SKU draws its words from a theme of its own.
-    themes = {"A": "battery drains charger heats power", "B": "courier late parcel crushed refund"}
+    themes = {"A": "шум гул вентилятор гріється деренчить", "B": "courier late parcel crushed refund"}
     chance = random.Random(1)
     reviews = [(sku, " ".join(chance.sample(words.split(), 4))) for sku, words in themes.items() for _ in range(80)]
     table = spark.createDataFrame([*reviews, ("wordless", "!!")], "sku STRING, text STRING")
