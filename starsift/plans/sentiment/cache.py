@@ -1,4 +1,4 @@
-"""Remembering verdicts, so that no model reads the same text twice."""
+"""Remembering verdicts by the SHA-256 of the text, so that no model reads the same text twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import Table
 
-SAVED_SENTIMENT = Table("saved_sentiment", "model STRING, text STRING, sentiment STRING, sent_score DOUBLE")
+SAVED_SENTIMENT = Table("saved_sentiment", "model STRING, digest BINARY, sentiment STRING, sent_score DOUBLE")
 
 
 def label_with_cache(warehouse: Warehouse, reviews: DataFrame, scorer: Scorer) -> DataFrame:
@@ -19,16 +19,16 @@ def label_with_cache(warehouse: Warehouse, reviews: DataFrame, scorer: Scorer) -
     `origin` tells whether a review's verdict was `reused` or `classified` in this run.
     """
     (head,) = scorer.heads
-    reviews = materialize(reviews.select("review_id", "text"))
-    texts = reviews.select("text").distinct()
+    reviews = materialize(reviews.select("review_id", "text", F.unhex(F.sha2("text", 256)).alias("digest")))
     saved = warehouse.read(SAVED_SENTIMENT, missing_ok=True).filter(F.col("model") == head.model)
     # Narrowing the saved verdicts to this run's texts first keeps a small run from shuffling all of them.
-    reused = materialize(saved.join(texts, "text", "left_semi"))
+    reused = materialize(saved.join(reviews.select("digest").distinct(), "digest", "left_semi"))
 
-    verdicts = with_sentiment(texts.join(reused, "text", "left_anti"), scorer)
+    texts = reviews.select("digest", "text").dropDuplicates(["digest"])
+    verdicts = with_sentiment(texts.join(reused, "digest", "left_anti"), scorer)
     named = verdicts.withColumn("model", F.lit(head.model))
     fresh = warehouse.append(SAVED_SENTIMENT, named.select(saved.columns))
     known = reused.withColumn("origin", F.lit("reused")).unionByName(
         fresh.withColumn("origin", F.lit("classified"))
     )
-    return lookup(reviews, known, ["text"]).select("review_id", "sentiment", "sent_score", "origin")
+    return lookup(reviews, known, ["digest"]).select("review_id", "sentiment", "sent_score", "origin")

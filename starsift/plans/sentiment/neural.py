@@ -3,15 +3,18 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from pathlib import Path, PurePosixPath
+from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.arrow import DOUBLES, map_batches, matrix_rows
 from starsift.plans.sentiment.scorer import MAX_TOKENS, Head
+from starsift.sources.files import Location
+from starsift.sources.scratch import lasting_path, scratch_path
 
 BATCH_SIZE = 16
 
@@ -59,22 +62,28 @@ class _Network:
 
 @dataclass(frozen=True)
 class NeuralScorer:
-    """Scores texts where they lie. Each task loads the model once and runs equal texts once per batch."""
+    """Scores texts where they lie. Equal texts run once per batch.
+
+    `loaded` is a broadcast of an empty dictionary. A Python worker keeps its own copy from task to task, so the
+    network that it puts there is loaded once.
+    """
 
     heads: Sequence[Head]
+    shipped_as: str
+    loaded: Broadcast
     pad_id: int
     batch_size: int
 
     def with_logits(self, rows: DataFrame) -> DataFrame:
         """Add `logits` for the column `text`."""
         (head,) = self.heads
-        pad_id, batch_size, network = self.pad_id, self.batch_size, None
+        name, loaded, pad_id, batch_size = self.shipped_as, self.loaded, self.pad_id, self.batch_size
 
         def neural_logits(texts: pa.Array) -> pa.Array:
-            nonlocal network
-            network = network or _Network(Path(SparkFiles.get(head.model)), pad_id)
+            if name not in loaded.value:
+                loaded.value[name] = _Network(Path(SparkFiles.get(name)), pad_id)
             distinct = texts.fill_null("").dictionary_encode()
-            logits = network.logits(distinct.dictionary.to_pylist(), len(head.labels), batch_size)
+            logits = loaded.value[name].logits(distinct.dictionary.to_pylist(), len(head.labels), batch_size)
             return matrix_rows(logits[distinct.indices.to_numpy()])
 
         return rows.withColumn("logits", map_batches("text", neural_logits, DOUBLES))
@@ -83,10 +92,16 @@ class NeuralScorer:
 def neural_scorer(spark: SparkSession, folder: str, batch_size: int = BATCH_SIZE) -> NeuralScorer:
     """Send a folder with `model.onnx`, `tokenizer.json` and `config.json` to the executors.
 
-    The model is named after the folder, and its classes after `id2label` in the configuration.
+    The model is named by the folder's whole path, and its classes by `id2label` in the configuration.
     """
-    name = PurePosixPath(folder).name
-    spark.sparkContext.addFile(folder, recursive=True)
+    folder = folder.rstrip("/")
+    # Spark knows a shipped folder only by the last part of its path, which different models often share.
+    name = f"model-{sha256(folder.encode()).hexdigest()}"
+    shipped = Location(spark, lasting_path(spark, name))
+    if not shipped.exists():
+        Location(spark, folder).copy_to(scratch_path(spark)).move_to(shipped.path)
+        spark.sparkContext.addFile(shipped.path, recursive=True)
     config = json.loads(Path(SparkFiles.get(name), "config.json").read_text(encoding="utf-8"))
     labels = tuple(config["id2label"][str(index)] for index in range(len(config["id2label"])))
-    return NeuralScorer([Head(name, labels)], config.get("pad_token_id") or 0, batch_size)
+    loaded = spark.sparkContext.broadcast({})
+    return NeuralScorer([Head(folder, labels)], name, loaded, config.get("pad_token_id") or 0, batch_size)

@@ -1,5 +1,6 @@
 """Sentiment queries over a folder of input tables."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,22 @@ from pyspark.sql import functions as F
 
 from starsift.plans.export.cleaning import clean_reviews, export_reviews
 from starsift.plans.sentiment import cache, calibration, comparison, features, labelling, rules
-from starsift.plans.sentiment.labelling import DEFAULT_MODEL, load_all_models, load_model
+from starsift.plans.sentiment.labelling import DEFAULT_MODEL, NEURAL_PREFIX, load_all_models, load_model
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import SENTIMENT_LABELS
 
 LAST_SENTIMENT_RUN = datetime(2025, 5, 1, tzinfo=UTC)
 
+# The folders of the user's neural models, separated by commas.
+MODEL_FOLDERS_SETTING = "spark.starsift.model.dir"
+
+
+def _neural_models(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    named = [folder for folder in folders or spark.conf.get(MODEL_FOLDERS_SETTING, "").split(",") if folder]
+    if not named:
+        raise ValueError(f"name the folder of an ONNX model, as an argument or in {MODEL_FOLDERS_SETTING}")
+    return [NEURAL_PREFIX + folder for folder in named]
+
 
 def _hand_labelled(warehouse: Warehouse) -> DataFrame:
     return comparison.with_hand_labels(clean_reviews(warehouse), warehouse.read(SENTIMENT_LABELS))
@@ -25,6 +36,18 @@ def review_sentiment(spark: SparkSession, data_dir: str, model: str = DEFAULT_MO
     return labelled.select("review_id", "sent_label_raw", "sent_score", "sentiment")
 
 
+def pretrained_model_sentiment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The sentiment of every exported review, by the neural model in `folder` or else the first configured one."""
+    return review_sentiment(spark, data_dir, _neural_models(spark, [folder] if folder else [])[0])
+
+
+def compare_neural_models(spark: SparkSession, data_dir: str, folders: Sequence[str] = ()) -> DataFrame:
+    """The speed, confidence and label shares of the given or configured neural models, on one sample."""
+    models, warehouse = _neural_models(spark, folders), Warehouse.over(spark, data_dir)
+    export_reviews(warehouse)
+    return comparison.compare_models(warehouse, models)
+
+
 def multi_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's verdict on every exported review."""
     warehouse = Warehouse.over(spark, data_dir)

@@ -9,6 +9,7 @@ class Location:
     """A file or folder in storage that the whole cluster shares."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self.path = path
         self._path = self._to_path(path)
@@ -33,6 +34,13 @@ class Location:
         """Create an empty file here; it must not exist yet."""
         self._system.create(self._path, False).close()
 
+    def copy_to(self, target: str) -> "Location":
+        """Copy this file or folder to a new place, which may be on another file system."""
+        copy, keep_source = Location(self._spark, target), True
+        tools = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._system, self._path, copy._system, copy._path, not keep_source, self._system.getConf())
+        return copy
+
     def move_to(self, target: str) -> None:
         """Rename this file or folder."""
         if not self._system.rename(self._path, self._to_path(target)):

@@ -43,6 +43,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scope_folder.get() or _run_folder(spark)}/{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """The path for `name` in scratch space, valid until the application ends whatever the scope."""
+    return f"{_run_folder(spark)}/{name}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block on leaving it, as a stream must after each batch."""
