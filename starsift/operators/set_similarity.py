@@ -34,25 +34,29 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     sides = left.selectExpr("words", "true AS is_left").union(right.selectExpr("words", "false"))
-    sets = materialize(_with_rarity_order(materialize(sides.distinct())))
+    ordered = _with_rarity_order(materialize(sides.distinct()))
+    sets = materialize(ordered.withColumn("set_id", F.monotonically_increasing_id()))
 
     choices = map_values("size", _patterns, pa.list_(_PATTERN), Fraction(str(threshold)))
     patterns = materialize(sets.select("size").distinct().withColumn("choices", choices))
     signed = (
         lookup(sets, patterns, ["size"])
-        .selectExpr("words", "is_left", "size", "ordered", "inline(choices)")
+        .selectExpr("set_id", "is_left", "size", "ordered", "inline(choices)")
         .withColumn("shared", F.expr("transform(picks, pick -> ordered[pick])"))
     )
     probes = signed.filter("is_left").selectExpr(
-        "words AS left_words", "xxhash64(size, partner_size, shared) AS signature"
+        "set_id AS left_id", "xxhash64(size, partner_size, shared) AS signature"
     )
     partners = signed.filter("NOT is_left").selectExpr(
-        "words AS right_words", "xxhash64(partner_size, size, shared) AS signature"
+        "set_id AS right_id", "xxhash64(partner_size, size, shared) AS signature"
     )
     similarity = "size(array_intersect(left_words, right_words)) / size(array_union(left_words, right_words))"
     # Spark's size estimate ignores that each set explodes into signatures, so broadcasting is ruled out.
-    met = probes.join(partners.hint("merge"), "signature").drop("signature")
-    return met.withColumn("similarity", F.expr(similarity)).filter(F.col("similarity") >= threshold).distinct()
+    met = probes.join(partners.hint("merge"), "signature").drop("signature").distinct()
+    for side in ("left", "right"):
+        words = sets.selectExpr(f"set_id AS {side}_id", f"words AS {side}_words")
+        met = met.join(words, f"{side}_id").drop(f"{side}_id")
+    return met.withColumn("similarity", F.expr(similarity)).filter(F.col("similarity") >= threshold)
 
 
 def _with_rarity_order(sets: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Recognising one product under several listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import has_content, squash, words
@@ -17,15 +17,27 @@ MIN_TITLE_SIMILARITY = 0.8
 
 _TITLE_WORD = r"[\p{L}0-9]+"
 
+# What sellers enter when a product has no code, in Ukrainian, Russian and English.
+_FILLER_CODES = (
+    *("без коду", "без артикулу", "немає", "відсутній", "без кода", "без артикула", "нет", "отсутствует", "б/н", "н/д"),
+    *("n/a", "na", "no sku", "none", "null", "unknown"),
+)
 
-def grouped_listings(products: DataFrame) -> DataFrame:
+
+def _is_filler(code: Column) -> Column:
+    """Whether a code says that there is none: in words, or by being only zeros and punctuation."""
+    return F.lower(code).isin(*_FILLER_CODES) | ~code.rlike(r"[\p{L}1-9]")
+
+
+def grouped_listings(products: DataFrame, link_fillers: bool = True) -> DataFrame:
     """Give each listing a `group_id`: the smallest id that a chain of shared SKUs or shop numbers reaches.
 
     Each listing is linked only to the first one with its SKU and the first one with its number, so a
-    code on a million listings makes a million links, not their square.
+    code on a million listings makes a million links, not their square. Without `link_fillers`, codes
+    such as `-` link nothing.
     """
     codes = F.posexplode(F.array(squash("sku"), squash("source_product_id"))).alias("scheme", "code")
-    coded = products.select("id", codes).filter("code != ''")
+    coded = products.select("id", codes).filter(F.col("code") != "" if link_fillers else ~_is_filler(F.col("code")))
     firsts = coded.groupBy("scheme", "code").agg(F.min("id").alias("first_id"))
     roots = connected_components(lookup(coded, firsts, ["scheme", "code"]).select("id", "first_id"))
     rooted = products.join(roots, F.expr("id = node"), "left")
@@ -46,7 +58,7 @@ def identity_groups(products: DataFrame, reviews: DataFrame) -> DataFrame:
 def group_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Smoothed ratings by identity group. Unlike SKUs, groups also cover moved listings and those without one."""
     product_tallies = tally(usable_reviews(reviews), ["product_id"])
-    listed = grouped_listings(products).join(product_tallies, "product_id")
+    listed = grouped_listings(products, link_fillers=False).join(product_tallies, "product_id")
     tallies = materialize(listed.withColumn("reviewed_listings", F.lit(1)))
     groups = vote(tallies, "group_id", ["category_id"], "reviews_count", [*STAR_COUNTS, "reviewed_listings"])
     return with_ratings(groups, tallies).select(

@@ -10,9 +10,9 @@ from tests.support.compare import assert_same_rows, grouped, values
 from tests.support.datasets import Dataset
 
 
-def _group_ids(data):
+def _group_ids(data, is_code=bool):
     listings = data.expected("squashed_products")
-    sharing = [same for name in ("sku", "number") for code, same in grouped(listings, name).items() if code]
+    sharing = [same for name in ("sku", "number") for code, same in grouped(listings, name).items() if is_code(code)]
     links = [(a["id"], b["id"]) for same in sharing for a, b in pairwise(same)]
     return brute_force.smallest_connected(links + [(row["id"], row["id"]) for row in listings])
 
@@ -28,7 +28,7 @@ def test_identity_groups(spark, data):
 
 
 def test_groups_are_rated_as_if_they_were_skus(spark, data, tmp_path):
-    roots = _group_ids(data)
+    roots = _group_ids(data, lambda code: code not in ("", "-", "без коду"))
     relabelled = [row | {"sku": str(roots[row["id"]])} for row in data["products"]]
     rows.write_tables(tmp_path, products=relabelled, reviews=data["reviews"], categories=[])
     reviews = grouped(Dataset(tmp_path).expected("export_raw_reviews"), "sku")
@@ -47,6 +47,14 @@ def test_a_sku_never_matches_a_shop_number(spark, warehouse_with):
     assert values(found, "product_id", "group_id") == list(enumerate([0, 1, 2, 3, 1, 1, 6]))
 
 
+def test_filler_codes_do_not_merge_ratings_but_a_moved_listing_does(spark, warehouse_with):
+    codes = [("-", "1"), ("-", "2"), ("без  коду", "3"), ("без коду", "0"), ("N/A", "0"), ("OLD", "9"), ("-", "9")]
+    products = [rows.product(id, sku=sku, source_product_id=number) for id, (sku, number) in enumerate(codes)]
+    reviews = [rows.review(id, product_id=id, rating=rating) for id, rating in enumerate([1, 2, 3, 4, 5, 1, 2])]
+    found = queries.identity_group_ratings(spark, warehouse_with(products=products, reviews=reviews).input_dir)
+    assert values(found, "group_id", "rating_raw") == list(enumerate([1, 2, 3, 4, 5, 1.5]))
+
+
 def test_suggested_skus(spark, data):
     titled = [
         (row["id"], " ".join((row["sku"] or "").split()), set(re.findall(r"[^\W_]+", row["title"].lower())))
