@@ -1,18 +1,26 @@
 """The Spark session that the jobs are tuned for."""
 
+import logging
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+log = logging.getLogger(__name__)
+
+_SKEW_SETTINGS = {
     # One product, category or text can own a third of a table: always split its join partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark otherwise averages the sizes of shuffle blocks, which hides the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    **_SKEW_SETTINGS,
     # When the failed visits are too many to broadcast, a Bloom filter of at most 32 MB still keeps the
     # HTML of the others out of the shuffle.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4g",
@@ -39,3 +47,11 @@ SETTINGS = {
 def build_session(app_name: str = "starsift", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with `SETTINGS` and then `overrides`. Master, memory and partitions are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@lru_cache(maxsize=8)
+def warn_unless_skew_safe(spark: SparkSession) -> None:
+    """Warn, once for a session that was built elsewhere, if it would not split the partitions of hot keys."""
+    given = {key: spark.conf.get(key, "true" if key.endswith(".enabled") else None) for key in _SKEW_SETTINGS}
+    if lacking := [f"{key}={value}" for key, value in _SKEW_SETTINGS.items() if given[key] in (None, "false")]:
+        log.warning("Joins on hot keys may be slow in this session. Set %s", ", ".join(lacking))

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import takewhile
 from typing import Self
 from urllib.parse import quote
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.operators.keyed import last_per_key
+from starsift.session import warn_unless_skew_safe
 from starsift.sources.files import Location
 from starsift.sources.scratch import scratch_path
 from starsift.tables import Table
@@ -20,9 +20,9 @@ log = logging.getLogger(__name__)
 
 _VERSION = "version"
 _FINISHED = "_FINISHED"
-_WHOLE, _ADDED = "whole", "added"
+_WHOLE, _ADDED, _FOLDED = "whole", "added", "folded"
 
-# A keyed table is folded into one version when this many sets of changes have piled up.
+# So many appends are folded into one version: with the rest of a keyed table, or else among themselves.
 MAX_PENDING_CHANGES = 32
 
 
@@ -46,6 +46,9 @@ class Warehouse:
     _written_schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
     _highest_ids: dict[tuple, tuple[int, set]] = field(default_factory=dict, repr=False, compare=False)
 
+    def __post_init__(self) -> None:
+        warn_unless_skew_safe(self.spark)
+
     @classmethod
     def over(cls, spark: SparkSession, input_dir: str) -> Self:
         """A warehouse for a one-off query: its writes go to scratch space."""
@@ -98,7 +101,9 @@ class Warehouse:
         In a keyed table this is an upsert that costs only as much as the change; keys must not repeat
         within `rows`.
         """
-        if table.key and len(self._current(table)[1]) >= MAX_PENDING_CHANGES:
+        if not table.key:
+            self.labelled("")._fold_appends(table)
+        elif len(self._current(table)[1]) >= MAX_PENDING_CHANGES:
             self.labelled("").compact(table)
         return self._write_rows(table, rows, _ADDED)
 
@@ -131,9 +136,21 @@ class Warehouse:
         return Location(self.spark, self.folder(table)).children(holding=_FINISHED)
 
     def _current(self, table: Table) -> tuple[str | None, list[str]]:
-        newest_first = self._finished(table)[::-1]
-        added = list(takewhile(lambda version: _mode(version) == _ADDED, newest_first))
-        return next(iter(newest_first[len(added) :]), None), added[::-1]
+        """The newest whole version and the later ones. A folded version hides the earlier ones of lower levels."""
+        added: list[str] = []
+        for version in reversed(self._finished(table)):
+            if _mode(version) == _WHOLE:
+                return version, added
+            if not added or _level(version) >= _level(added[0]):
+                added.insert(0, version)
+        return None, added
+
+    def _fold_appends(self, table: Table, level: int = 0) -> None:
+        """Merge a full level of appends into one version of the next. A row is rewritten once per level."""
+        pending = [version for version in self._current(table)[1] if _level(version) <= level]
+        if len(pending) >= MAX_PENDING_CHANGES:
+            self._write_rows(table, self._scan(table, pending).drop(_VERSION), f"{_FOLDED}{level + 1}")
+            self._fold_appends(table, level + 1)
 
     def _own(self, table: Table) -> list[str]:
         finished = self._finished(table) if self.label else []
@@ -182,3 +199,7 @@ def _number(version: str) -> int:
 
 def _mode(version: str) -> str:
     return version.split("-")[1]
+
+
+def _level(version: str) -> int:
+    return 0 if _mode(version) == _ADDED else int(_mode(version).removeprefix(_FOLDED))

@@ -53,6 +53,24 @@ def test_keyed_appends_supersede_and_get_folded(tables, rows, monkeypatch):
     assert len(tables.current_folders(KEYED)) == 2
 
 
+def test_plain_appends_are_folded_by_levels_without_rewriting_the_input(tables, spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_PENDING_CHANGES", 3)
+    for number in range(3, 17):
+        tables.labelled(str(number)).append(PLAIN, spark.sql(f"SELECT {number}L AS id, 'added' AS name"))
+    folders = tables.current_folders(PLAIN)
+    assert [folder.rpartition("=")[2].split("-")[1] for folder in folders] == ["folded2", "folded1", "added", "added"]
+    assert values(tables.read(PLAIN), "id") == list(range(1, 17))
+    assert values(spark.read.parquet(folders[0]), "id") == list(range(3, 12))
+
+
+def test_a_session_that_would_not_split_hot_keys_gets_one_warning(spark, caplog):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    for session in (spark, own, own):
+        Warehouse(session, "in", "out")
+    assert [message.rpartition(" ")[2] for message in caplog.messages] == ["spark.sql.adaptive.skewJoin.enabled=true"]
+
+
 def test_an_unfinished_write_is_never_read(tables, rows):
     tables.replace(PLAIN, rows((1, "finished")))
     with stopped_while_writing(PLAIN):
