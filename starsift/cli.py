@@ -8,7 +8,8 @@ from typing import Any
 
 from starsift.plans.crawl import archive, discovery, recrawl
 from starsift.plans.export import cleaning, legacy, relational
-from starsift.plans.ingest import categories, manifest_runs, products, reviews, visits
+from starsift.plans.extraction import outcomes
+from starsift.plans.ingest import categories, held, manifest_runs, products, reviews, visits
 from starsift.plans.learning import categories as category_model
 from starsift.plans.learning import classifiers, stars
 from starsift.plans.ratings import refresh, smoothing
@@ -139,6 +140,12 @@ def _plan_recrawl(warehouse: Warehouse, args: Namespace) -> None:
     recrawl.plan_recrawl(warehouse, args.stale_after_hours)
 
 
+@_job("check-pages")
+def _check_pages(warehouse: Warehouse, args: Namespace) -> None:
+    """Log what parsing makes of each page, and quarantine those that fail."""
+    outcomes.log_page_outcomes(warehouse)
+
+
 @_job("ingest")
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Store the products and reviews of all captured visits."""
@@ -163,8 +170,9 @@ def _merge_categories(warehouse: Warehouse, args: Namespace) -> None:
 
 @_job("merge-products")
 def _merge_products(warehouse: Warehouse, args: Namespace) -> None:
-    """Upsert the product feed into the catalogue."""
+    """Upsert the product feed into the catalogue, and store the reviews that waited for its products."""
     products.merge_product_feed(warehouse)
+    held.release_reviews(warehouse)
 
 
 @_job("append-reviews")
@@ -173,6 +181,12 @@ def _append_reviews(warehouse: Warehouse, args: Namespace) -> None:
     reviews.append_review_feed(warehouse, warehouse.read(REVIEW_FEED))
 
 
+@_job("release-reviews")
+def _release_reviews(warehouse: Warehouse, args: Namespace) -> None:
+    """Store the held reviews whose product is in the catalogue by now."""
+    held.release_reviews(warehouse)
+
+
 @_job("compact-reviews")
 def _compact_reviews(warehouse: Warehouse, args: Namespace) -> None:
     """Write the stored reviews without repeats, and the ids that were removed."""

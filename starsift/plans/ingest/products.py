@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.urls import canonical_url, source_product_id
 from starsift.operators.keyed import first_per_key, last_per_key, lookup
 from starsift.operators.ordering import with_new_ids
-from starsift.plans.ingest.categories import category_ids, has_all_categories, merge_categories, upsert_action
+from starsift.plans.ingest.categories import category_ids, merge_categories, upsert_action
 from starsift.shop import UNKNOWN_CATEGORY_URL
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import CATEGORIES, PRODUCT_FEED, PRODUCTS, REVIEWS
@@ -41,13 +41,11 @@ def stored_at(products: DataFrame, urls: DataFrame) -> DataFrame:
 def upsert_products(warehouse: Warehouse, records: DataFrame, streamed: bool = False) -> DataFrame:
     """Let each URL's latest record replace its whole product, nulls included; return the written rows.
 
-    A batch job overrules whatever is stored and rewrites the table. With `streamed`, only the changed
-    rows are written, and a late record does not replace a newer one from an earlier micro-batch.
+    Only those rows are written. A batch job overrules whatever is stored. With `streamed`, a late record does
+    not replace a newer one from an earlier micro-batch.
     """
     stored = warehouse.read(PRODUCTS, missing_ok=True)
-    # Most micro-batches bring no new category, and checking is cheaper than merging.
-    if not (streamed and has_all_categories(warehouse, records)):
-        merge_categories(warehouse, records, rename=False)
+    merge_categories(warehouse, records, rename=False)
 
     latest = last_per_key(records.drop("category_name"), ["url"], ["fetched_at", "record_id"])
     matched = latest.join(stored_at(stored, records.select("url")), "url", "left")
@@ -65,10 +63,7 @@ def upsert_products(warehouse: Warehouse, records: DataFrame, streamed: bool = F
             "streamed_record_id": F.when(F.lit(streamed), F.col("record_id")),
         }
     )
-    written = warehouse.append(PRODUCTS, rows.select(stored.columns))
-    if not streamed:
-        warehouse.compact(PRODUCTS)
-    return written
+    return warehouse.append(PRODUCTS, rows.select(stored.columns))
 
 
 def merge_product_feed(warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.plans.ingest import categories, manifest_runs, products, reviews, visits
+from starsift.plans.ingest import categories, held, manifest_runs, products, reviews, visits
 from starsift.sources.scratch import scratch_scope
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SNAPSHOTS, URL_MANIFESTS
@@ -73,6 +73,17 @@ def review_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.outcomes().select("feed_id", "product_id", "outcome")
 
 
+def store_held_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the feed's reviews of unknown products, merge the product feed, and release those that it makes known."""
+    warehouse = Warehouse.over(spark, data_dir)
+    with scratch_scope(spark):
+        reviews.append_review_feed(warehouse, warehouse.read(REVIEW_FEED))
+        products.merge_product_feed(warehouse)
+        held.release_reviews(warehouse)
+    outcomes = held.describe_held(warehouse)
+    return outcomes.select("feed_id", "product_url", "outcome", "product_id", "review_id", *_REVIEW_CONTENT)
+
+
 def compact_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews without the repeats that revisits left behind."""
     survivors = reviews.compact_reviews(Warehouse.over(spark, data_dir))

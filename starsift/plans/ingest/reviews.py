@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import spelled_date
+from starsift.functions.text import has_content
 from starsift.functions.urls import canonical_url, comments_url
 from starsift.operators.keyed import first_per_key, last_per_key, lookup
 from starsift.operators.ordering import with_new_ids
@@ -21,13 +22,15 @@ from starsift.sources.warehouse import Warehouse
 from starsift.tables import PRODUCTS, REVIEW_FEED, REVIEWS, Table
 
 TEXT_START_LENGTH = 80
+FEED_ORDER = ["fetched_at", "feed_id"]
 
 UNKNOWN_PRODUCT_REVIEWS = Table("unknown_product_reviews", REVIEW_FEED.schema, key=("feed_id", "fetched_at"))
-REVIEW_IDENTITIES = Table("review_identities", "id BIGINT, product_id BIGINT, identity BINARY")
+REVIEW_IDENTITIES = Table("review_identities", "id BIGINT, product_id BIGINT, identity BINARY, bucket INT")
 COMPACTED_REVIEWS = Table("compacted_reviews")
 REMOVED_REVIEWS = Table("removed_reviews")
 
 _CLAIM = ["product_id", "identity"]
+_IDENTITY_BUCKETS = 1024
 
 _OUTCOME = """CASE
     WHEN product_id IS NULL THEN 'unknown_product'
@@ -67,19 +70,34 @@ def _identity() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(content, "delivery"), 256), 1, 32))
 
 
-def _stored_identities(warehouse: Warehouse, stored: DataFrame, streamed: bool) -> DataFrame:
-    """The identities of the stored reviews.
+def _bucket() -> Column:
+    return F.pmod(F.hash("product_id"), F.lit(_IDENTITY_BUCKETS)).alias("bucket")
 
-    A stream needs them for every micro-batch, so it keeps them in a narrow table and reads the text of a
-    review only once. Ids only grow, so the table catches up with whatever any job has appended since.
-    """
-    identities = stored.select("id", "product_id", _identity().alias("identity"))
-    if not streamed:
-        return identities
+
+def _unindexed_identities(warehouse: Warehouse) -> DataFrame:
+    """The identities that their table lacks. Ids only grow, so Parquet statistics skip all older reviews."""
+    stored = warehouse.read(REVIEWS, missing_ok=True)
     if warehouse.current_folders(REVIEW_IDENTITIES):
-        identities = identities.filter(F.col("id") > warehouse.highest_id({REVIEW_IDENTITIES: "id"}))
-    warehouse.append(REVIEW_IDENTITIES, identities)
-    return warehouse.read(REVIEW_IDENTITIES)
+        stored = stored.filter(F.col("id") > warehouse.highest_id({REVIEW_IDENTITIES: "id"}))
+    return _identities(stored)
+
+
+def reindex_reviews(warehouse: Warehouse) -> None:
+    """Rebuild the table of identities, as is needed after the reviews have been replaced by others."""
+    warehouse.replace(REVIEW_IDENTITIES, _identities(warehouse.read(REVIEWS)))
+
+
+def _identities(reviews: DataFrame) -> DataFrame:
+    """Each file is sorted by bucket, so that a filter on buckets skips most of its pages."""
+    return reviews.select("id", "product_id", _identity().alias("identity"), _bucket()).sortWithinPartitions("bucket")
+
+
+def _stored_claims(warehouse: Warehouse, candidates: DataFrame) -> DataFrame:
+    """The stored identities in the candidates' buckets. The text of a stored review is read once, ever."""
+    warehouse.append(REVIEW_IDENTITIES, _unindexed_identities(warehouse))
+    (buckets,) = candidates.agg(F.collect_set(_bucket())).first()
+    wanted = ", ".join(map(str, buckets or [-1]))
+    return warehouse.read(REVIEW_IDENTITIES).filter(f"bucket IN ({wanted}) OR bucket IS NULL").select(_CLAIM)
 
 
 def shape_reviews(parsed: DataFrame, channel: str, record: list[str], shop: Shop = DEFAULT_SHOP) -> DataFrame:
@@ -109,9 +127,7 @@ def _with_product_id(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(reviews, known.selectExpr("url AS product_url", "id AS product_id"), ["product_url"])
 
 
-def append_reviews(
-    warehouse: Warehouse, shaped: DataFrame, order: list[str], streamed: bool = False
-) -> AppendedReviews:
+def append_reviews(warehouse: Warehouse, shaped: DataFrame, order: list[str]) -> AppendedReviews:
     """Store each shaped review under its product's id, unless a stored or earlier one is the same.
 
     Stored reviews claim their identity ahead of incoming ones. They are first narrowed to those that
@@ -122,8 +138,7 @@ def append_reviews(
     attempts = materialize(linked.withColumn("identity", _identity()))
 
     candidates = attempts.filter("product_id IS NOT NULL")
-    stored_claims = _stored_identities(warehouse, stored, streamed).select(_CLAIM)
-    taken = lookup(stored_claims, candidates.select(_CLAIM).distinct(), _CLAIM, "left_semi")
+    taken = lookup(_stored_claims(warehouse, candidates), candidates.select(_CLAIM).distinct(), _CLAIM, "left_semi")
     contenders = candidates.unionByName(taken, allowMissingColumns=True)
     appended = AppendedReviews(attempts, materialize(first_per_key(contenders, _CLAIM, order)))
 
@@ -132,11 +147,9 @@ def append_reviews(
     return appended
 
 
-def append_review_feed(
-    warehouse: Warehouse, feed: DataFrame, shop: Shop = DEFAULT_SHOP, streamed: bool = False
-) -> AppendedReviews:
-    """Append a review feed to the store and quarantine the reviews of products that it does not know."""
-    appended = append_reviews(warehouse, shape_feed(feed, shop), ["fetched_at", "feed_id"], streamed)
+def append_review_feed(warehouse: Warehouse, feed: DataFrame, shop: Shop = DEFAULT_SHOP) -> AppendedReviews:
+    """Append a review feed to the store and hold the reviews of products that it does not know."""
+    appended = append_reviews(warehouse, shape_feed(feed, shop), FEED_ORDER)
     unknown = appended.attempts.filter("product_id IS NULL")
     warehouse.append(UNKNOWN_PRODUCT_REVIEWS, unknown.select(feed.columns))
     return appended
@@ -146,15 +159,18 @@ def missed_edits(shaped: DataFrame, products: DataFrame, reviews: DataFrame) ->
     """The stored reviews whose latest sighting in a shaped feed reads differently.
 
     An append skips such a sighting as a duplicate, so what an author adds later, often after the product
-    has failed, never reaches the sentiment model. Changes in white space alone do not count.
+    has failed, never reaches the sentiment model. Changes in white space alone do not count. Nor do
+    sightings from before the review was stored, or reviews whose text begins blank: a day and a rating alone
+    do not show that two reviews are one.
     """
-    comparable = shaped.filter("review_date IS NOT NULL AND rating IS NOT NULL")
+    comparable = shaped.filter("review_date IS NOT NULL AND rating IS NOT NULL").filter(has_content(text_start()))
     sightings = comparable.select(
         "product_url", _identity().alias("identity"), "fetched_at", "feed_id", combined_text().alias("latest_text")
     )
-    latest = last_per_key(sightings, ["product_url", "identity"], ["fetched_at", "feed_id"])
+    latest = last_per_key(sightings, ["product_url", "identity"], FEED_ORDER)
     stored = reviews.withColumn("identity", _identity()).join(_with_product_id(latest, products), _CLAIM)
-    compared = stored.withColumn("stored_text", combined_text()).filter("stored_text != latest_text")
+    seen_later = stored.filter("fetched_at > created_at")
+    compared = seen_later.withColumn("stored_text", combined_text()).filter("stored_text != latest_text")
     return compared.selectExpr("id AS review_id", "product_id", "stored_text", "latest_text", "fetched_at")
 
 

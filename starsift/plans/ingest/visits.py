@@ -28,7 +28,7 @@ from starsift.tables import SNAPSHOTS, Table
 VISIT_LOG = Table(
     "visit_log",
     """product_url STRING, fetched_at TIMESTAMP, status STRING, pages BIGINT, review_count BIGINT,
-    attempted_insert BIGINT, page_ids ARRAY<BIGINT>""",
+    attempted_insert BIGINT, page_ids ARRAY<BIGINT>, error STRING""",
     key=tuple(VISIT),
 )
 FAILED_VISIT_PAGES = Table("failed_visit_pages", f"{SNAPSHOTS.schema}, status STRING", key=("snapshot_id",))
@@ -44,7 +44,8 @@ class Ingested(NamedTuple):
 def parse_pages(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP, only: DataFrame | None = None) -> DataFrame:
     """Replace the HTML of every visit page by its faults, `product` and `reviews`, all in one pass.
 
-    `only` restricts the work to the visits that it lists.
+    `only` restricts the work to the visits that it lists. A page whose parsing raises has an `error`, and counts
+    as one that failed to load.
     """
     pages = visit_pages(spread(snapshots))
     if only is not None:
@@ -55,8 +56,14 @@ def parse_pages(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP, only: DataFrame
             "reviews": review_parts(F.expr("if(kind = 'reviews', html, NULL)"), shop),
         }
     )
+    error = F.coalesce("product.error", "reviews.error")
     return parts.drop("html").withColumns(
-        {"product": product_record(F.col("product"), shop), "reviews": page_reviews(F.col("reviews"), shop)}
+        {
+            "product": product_record(F.col("product"), shop),
+            "reviews": page_reviews(F.col("reviews"), shop),
+            "no_html": F.col("no_html") | error.isNotNull(),
+            "error": error,
+        }
     )
 
 
@@ -68,7 +75,7 @@ def assess_visits(pages: DataFrame) -> DataFrame:
         .groupBy(*VISIT)
         .agg(F.expr("sort_array(collect_list(snapshot_id)) AS page_ids"), F.expr("sum(found) AS found"))
     )
-    visits = visit_status(pages).join(counted, VISIT, "left")
+    visits = visit_status(pages, F.min("error").alias("error")).join(counted, VISIT, "left")
     return visits.selectExpr(
         *VISIT,
         "status",
@@ -76,6 +83,7 @@ def assess_visits(pages: DataFrame) -> DataFrame:
         "if(status = 'ok', found, 0) AS review_count",
         "if(status = 'ok', found, 0) AS attempted_insert",
         "if(status = 'ok', page_ids, NULL) AS page_ids",
+        "error",
     )
 
 
@@ -117,8 +125,8 @@ def ingest_snapshots(
     warehouse.append(FAILED_VISIT_PAGES, failed_pages(snapshots, visits))
     upsert_products(warehouse, _accepted_products(pages, visits), streamed)
     order = ["fetched_at", *PAGE_ORDER, "pos"]
-    reviews = append_reviews(warehouse, _accepted_reviews(pages, visits, shop), order, streamed)
-    return Ingested(visits.drop("page_ids"), reviews)
+    reviews = append_reviews(warehouse, _accepted_reviews(pages, visits, shop), order)
+    return Ingested(visits.drop("page_ids", "error"), reviews)
 
 
 def ingest_products(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reviews that arrive before their product.
 
-A stream-stream join would keep all reviews of a busy product in one state partition forever. Here only
-the reviews that still wait are kept, in a table.
+A stream-stream join would keep all reviews of a busy product in one state partition forever. Here they
+are appended to a table, from which `release_reviews` moves them into the store once their product is stored.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.urls import canonical_url
 from starsift.operators.keyed import lookup
-from starsift.sources.scratch import materialize
+from starsift.plans.ingest.held import WAITING_REVIEWS
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.runner import read_inbox, start_stream
 from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, Table
 
 PRODUCT_SIGHTINGS = Table("product_sightings", "product_url STRING, product_seen_at TIMESTAMP")
-WAITING_REVIEWS = Table("waiting_reviews", REVIEW_FEED.schema)
 LINKED_REVIEWS = Table("linked_reviews", REVIEW_FEED.schema, key=("feed_id",))
 
 
@@ -24,27 +23,21 @@ def _first_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("product_url").agg(F.min("product_seen_at").alias("product_seen_at"))
 
 
-def _known_products(batch: Warehouse, urls: DataFrame) -> DataFrame:
-    """Those of the URLs that are known, and whether each is `stored` or has only been streamed."""
-    stored = batch.read(PRODUCTS, missing_ok=True).selectExpr("url AS product_url", "true AS stored")
-    streamed = batch.read(PRODUCT_SIGHTINGS).selectExpr("product_url", "false AS stored")
-    matches = stored.union(streamed).join(urls.distinct(), "product_url", "left_semi")
-    return matches.groupBy("product_url").agg(F.expr("bool_or(stored) AS stored"))
+def _among(known: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The known URLs that the reviews name. Narrowing them first keeps a small batch from shuffling them all."""
+    return known.join(reviews.select("product_url").distinct(), "product_url", "left_semi").distinct()
 
 
 def _link(batch: Warehouse, arrivals: DataFrame) -> None:
-    """Linked reviews are written before they leave the waiting table, so a stop in between loses none."""
+    """Each table only gets the batch's own news, so a waiting review is written once and a linked one twice."""
     batch.append(PRODUCT_SIGHTINGS, _first_sightings(arrivals.filter("product_seen_at IS NOT NULL")))
+    stored = batch.read(PRODUCTS, missing_ok=True).selectExpr("url AS product_url")
+    arrived = arrivals.filter("product_seen_at IS NULL").drop("product_seen_at")
+    batch.append(WAITING_REVIEWS, arrived.join(_among(stored, arrived), "product_url", "left_anti"))
 
-    waiting = batch.read(WAITING_REVIEWS, missing_ok=True)
-    arrived = arrivals.filter("product_seen_at IS NULL").selectExpr(*waiting.columns, "false AS waited")
-    both = waiting.withColumn("waited", F.lit(True)).union(arrived)
-    reviews = both.groupBy(waiting.columns).agg(F.expr("bool_or(waited) AS waited"))
-    matched = lookup(reviews, _known_products(batch, both.select("product_url")), ["product_url"])
-
-    held = materialize(matched.filter("waited OR stored IS NOT TRUE"))
-    batch.append(LINKED_REVIEWS, held.filter("stored IS NOT NULL").select(waiting.columns))
-    batch.replace(WAITING_REVIEWS, held.filter("stored IS NULL").select(waiting.columns))
+    unlinked = batch.read(WAITING_REVIEWS).join(batch.read(LINKED_REVIEWS, missing_ok=True), "feed_id", "left_anti")
+    known = stored.union(batch.read(PRODUCT_SIGHTINGS).select("product_url"))
+    batch.append(LINKED_REVIEWS, lookup(unlinked, _among(known, unlinked), ["product_url"], "left_semi"))
 
 
 def follow_pending_reviews(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
@@ -59,8 +52,8 @@ def follow_pending_reviews(warehouse: Warehouse, inbox: str, interval: str | Non
 
 def held_reviews(warehouse: Warehouse) -> DataFrame:
     """Every review that had to wait: its `state` and when its product was first seen."""
-    linked = warehouse.read(LINKED_REVIEWS, missing_ok=True).withColumn("state", F.lit("linked"))
-    waiting = warehouse.read(WAITING_REVIEWS, missing_ok=True).withColumn("state", F.lit("waiting"))
-    reviews = linked.unionByName(waiting).select("feed_id", "product_url", "state")
+    linked = warehouse.read(LINKED_REVIEWS, missing_ok=True).selectExpr("feed_id", "'linked' AS state")
+    held = warehouse.read(WAITING_REVIEWS, missing_ok=True).select("feed_id", "product_url")
+    reviews = held.join(linked, "feed_id", "left").fillna({"state": "waiting"})
     sightings = warehouse.read(PRODUCT_SIGHTINGS, missing_ok=True)
     return lookup(reviews, _first_sightings(sightings), ["product_url"])

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.plans.ratings.tallies import list_tallies, sums
 from starsift.plans.scores import scoring
 from starsift.plans.sentiment.labelling import DEFAULT_MODEL, load_model
-from starsift.sources.warehouse import Warehouse
+from starsift.sources.warehouse import MAX_PENDING_CHANGES, Warehouse
 from starsift.streaming.runner import read_inbox, start_stream
 from starsift.tables import REVIEWS, Table
 
@@ -15,22 +15,26 @@ _STATE_TYPES = dict.fromkeys(["product_id", *scoring.SCORE_COUNTS], "BIGINT") |
 SCORE_STATE = Table("score_state", ", ".join(f"{name} {kind}" for name, kind in _STATE_TYPES.items()))
 
 
+def _running_tallies(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(SCORE_STATE, missing_ok=True).groupBy("product_id").agg(*sums(scoring.SCORE_COUNTS))
+
+
 def publish_current_scores(warehouse: Warehouse) -> DataFrame:
     """Replace the score table from the running tallies. All SKUs are rescored, because priors move."""
-    tallies = list_tallies(warehouse, warehouse.read(SCORE_STATE, missing_ok=True))
+    tallies = list_tallies(warehouse, _running_tallies(warehouse))
     return warehouse.replace(scoring.SKU_SCORES, scoring.score_table(scoring.featured_skus(tallies)))
 
 
 def follow_scores(
     warehouse: Warehouse, inbox: str, interval: str | None = None, model: str = DEFAULT_MODEL
 ) -> StreamingQuery:
-    """Classify each arriving review once, add it to its product's tallies and publish all scores."""
+    """Classify each arriving review once, append the batch's tallies to the state and publish all scores."""
     scorer = load_model(warehouse, model)
 
     def rescore(batch: Warehouse, reviews: DataFrame) -> None:
-        fresh = scoring.product_tallies(reviews, scorer)
-        both = batch.read(SCORE_STATE, missing_ok=True).unionByName(fresh)
-        batch.replace(SCORE_STATE, both.groupBy("product_id").agg(*sums(scoring.SCORE_COUNTS)))
+        if len(batch.current_folders(SCORE_STATE)) >= MAX_PENDING_CHANGES:
+            batch.replace(SCORE_STATE, _running_tallies(batch))
+        batch.append(SCORE_STATE, scoring.product_tallies(reviews, scorer))
         publish_current_scores(batch)
 
     return start_stream(warehouse, "scores", read_inbox(warehouse.spark, REVIEWS, inbox), rescore, interval)

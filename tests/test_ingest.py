@@ -1,10 +1,13 @@
 import json
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from starsift.plans.ingest import categories, manifest_runs, products, queries, reviews, visits
+from starsift.plans.ingest import categories, held, manifest_runs, products, queries, reviews, visits
+from starsift.plans.scores import scoring
 from starsift.plans.scores.queries import pages_to_scores
 from starsift.streaming.queries import stream_ingest
 from starsift.tables import CATEGORIES, PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SNAPSHOTS, URL_MANIFESTS
@@ -13,6 +16,7 @@ from tests.support.compare import assert_same_rows, grouped, rows_of, values
 from tests.support.datasets import Dataset
 from tests.support.failures import stopped_while_writing
 from tests.support.rows import (
+    WORD_MODEL,
     feed_product,
     feed_review,
     hour,
@@ -313,3 +317,62 @@ def test_compaction_maps_removed_ids_to_survivors(warehouse_with):
     survivors = reviews.compact_reviews(warehouse)
     assert values(survivors, "id", "copies", "author_name") == [(2, 3, "kept"), (4, 1, None)]
     assert values(warehouse.read(reviews.REMOVED_REVIEWS), "removed_id", "surviving_id") == [(1, 2), (3, 2)]
+
+
+def test_a_second_append_reads_no_old_review_text(warehouse_with):
+    feed = [feed_review(1, text="new"), feed_review(2, text="stored"), feed_review(3, text="new")]
+    warehouse = warehouse_with(products=[product(1)], reviews=[review(1, text="stored")], review_feed=feed)
+    reviews.append_review_feed(warehouse, warehouse.read(REVIEW_FEED).filter("feed_id = 1"))
+    # The stored texts are corrupted on purpose, so that reading them again would fail.
+    file = Path(warehouse.input_dir, "reviews.parquet")
+    texts = pq.read_metadata(file).row_group(0).column(pq.read_schema(file).names.index("text"))
+    with file.open("r+b") as stored:
+        stored.seek(texts.dictionary_page_offset)
+        stored.write(b"\xff" * texts.total_compressed_size)
+
+    second = reviews.append_review_feed(warehouse, warehouse.read(REVIEW_FEED).filter("feed_id > 1"))
+
+    assert values(second.outcomes(), "outcome") == ["stored_duplicate"] * 2
+
+
+def test_a_held_review_is_stored_and_scored_once_and_only_new_products_are_written(spark, warehouse_with):
+    early = [feed_review(1, 2, at=2, text="same"), feed_review(2, 2, at=1, text="same")]
+    feed = [*early, *[feed_review(3, 2, date_text=None)] * 2, feed_review(4, 3)]
+    warehouse = warehouse_with(
+        products=[product(1)], review_feed=feed, product_feed=[feed_product(1, 2, sku="NEW")], **WORD_MODEL
+    )
+    reviews.append_review_feed(warehouse, warehouse.read(REVIEW_FEED))
+    products.merge_product_feed(warehouse)
+    assert values(spark.read.parquet(warehouse.folder(PRODUCTS)), "sku") == ["NEW"]
+
+    with stopped_while_writing(held.RELEASE_LOG):
+        held.release_reviews(warehouse)
+    held.release_reviews(warehouse)
+    held.release_reviews(warehouse)
+
+    report = rows_of(held.describe_held(warehouse))
+    assert values(report, "feed_id", "outcome") == [(1, "duplicate"), (2, "inserted"), (3, "inserted"), (4, "waiting")]
+    assert values(report, "review_id") == [None, None, *values(warehouse.read(REVIEWS), "id")]
+    scores = scoring.score_table(scoring.featured_skus(scoring.stored_tallies(warehouse)))
+    assert values(scores, "sku", "reviews_count") == [("NEW", 2)]
+
+
+@pytest.mark.parametrize("short_list", [0, 100])
+def test_new_categories_are_numbered_by_url_either_way(warehouse_with, monkeypatch, short_list):
+    monkeypatch.setattr(categories, "_SHORT_LIST", short_list)
+    feed = [feed_product(id, id, category_url=address) for id, address in enumerate("zmb")]
+    warehouse = warehouse_with(categories=[{"id": 2**40, "url": "m"}], product_feed=feed)
+    merged = categories.merge_categories(warehouse, products.feed_records(warehouse.read(PRODUCT_FEED)))
+    assert values(merged, "id", "url") == list(enumerate(["m", "about:unknown", "b", "z"], 2**40))
+
+
+def test_an_edit_needs_shared_text_and_a_later_sighting(spark, warehouse_with):
+    texts = ["edited", None, " ", "seen before", "spaced", "changed back"]
+    stored = [review(id, text=text, pros="light") for id, text in enumerate(texts)]
+    feed = [feed_review(id, text=text, pros="light", cons="broke") for id, text in enumerate(texts)]
+    feed[3]["fetched_at"] = hour(-48)
+    feed[4] |= {"pros": " light\n", "cons": ""}
+    feed.append(feed_review(9, at=1, text="changed back", pros="light"))
+    folder = warehouse_with(products=[product(1)], reviews=stored, review_feed=feed).input_dir
+    found = queries.missed_review_edits(spark, folder)
+    assert values(found, "review_id", "latest_text") == [(0, "edited\nPros: light\nCons: broke")]

@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 
+from starsift.plans.ingest.held import release_reviews
 from starsift.plans.ingest.reviews import UNKNOWN_PRODUCT_REVIEWS
 from starsift.plans.scores.scoring import SKU_SCORES
 from starsift.streaming import monitors, pending, scores, store
@@ -98,6 +99,10 @@ def test_reviews_wait_for_their_product(warehouse_with, deliver):
     deliver(pending.follow_pending_reviews, warehouse, failing_at=pending.WAITING_REVIEWS, **arrivals)
     assert held() == [(2, "linked", hour(5)), (3, "waiting", None), (4, "linked", hour(6))]
 
+    deliver(store.follow_product_feed, warehouse)
+    release_reviews(warehouse)
+    assert values(warehouse.read(REVIEWS), "text") == ["feed 2", "feed 4"]
+
 
 def test_a_replayed_batch_of_reviews_is_counted_once(warehouse_with, deliver):
     warehouse = warehouse_with(categories=[], products=[product(1), product(2)], **WORD_MODEL)
