@@ -160,8 +160,8 @@ def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
     opened = entries.join(blocks, "shingle").filter(
         "smallest < struct(size, bundle) AND smallest.size <= reach AND size <= furthest"
     )
-    met = "filter(entries, e -> struct(e.size, e.bundle) < struct(size, bundle) AND e.size <= reach AND size <= e.reach)"
-    pairs = opened.selectExpr("bundle", f"explode({met}.bundle) AS other")
+    meets = "struct(e.size, e.bundle) < struct(size, bundle) AND e.size <= reach AND size <= e.reach"
+    pairs = opened.selectExpr("bundle", f"explode(filter(entries, e -> {meets}).bundle) AS other")
     return pairs.selectExpr("least(bundle, other) AS light", "greatest(bundle, other) AS heavy").distinct()
 
 

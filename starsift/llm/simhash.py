@@ -61,7 +61,8 @@ def with_neighbours(rows: DataFrame, radius: int = 3, key_blocks: int = 3) -> Da
         F.sum(F.expr("aggregate(near, 0L, (total, other) -> total + other.copies)")).alias("others"),
         F.min(F.array_min("near.id")).alias("other_id"),
     )
-    return join_groups(packed, classes.join(found, "fingerprint", "left"), "fingerprint", "copies", "doc_id").selectExpr(
+    described = classes.join(found, "fingerprint", "left")
+    return join_groups(packed, described, "fingerprint", "copies", "doc_id").selectExpr(
         "row.*", "copies - 1 + coalesce(others, 0) AS n_near", "least(id, other_id) AS first_near_id"
     )
 

@@ -30,6 +30,7 @@ CHUNK_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 1024
 _BUFFER_BYTES = 256 << 10
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -153,7 +154,7 @@ def _framed(batch: pa.RecordBatch, stamp: str) -> Iterator[tuple[bytes, memoryvi
     """The head and the body of each record. Payloads stay in the batch's own buffer."""
     for page, original, value in zip(batch["page"].to_pylist(), batch["original"].to_pylist(), batch["payload"]):
         payload = memoryview(value.as_buffer())
-        http_head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+        http_head = _HTTP_HEAD.format(len(payload))
         body = payload[:0] if original else payload
         fields = {
             "WARC-Type": "revisit" if original else "response",
