@@ -51,7 +51,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), "removed")
         return F.array_join(F.transform(kept, lambda number: F.element_at(lines, number)), "\n")
 
-    marked = docs.select(doc_key().alias("key"), "text").join(removals, "key", "left")
+    # The removals grow with the corpus, and line numbers compress too well for their file size to bound a broadcast.
+    marked = docs.select(doc_key().alias("key"), "text").join(removals.hint("merge"), "key", "left")
     return marked.select(
         "key.doc_id",
         F.when(F.isnull("removed"), F.col("text")).otherwise(bind(_lines(), kept_text)).alias("text"),
