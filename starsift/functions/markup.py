@@ -99,6 +99,7 @@ class Outline(HTMLParser):
         self.scripts: dict[Element, str] = {}
         self._nodes: list[str] = []
         self._pieces: list[str] = []
+        self._start_tags: dict[str, tuple[str, list, bool]] = {}
         self._stack = [Element("", [], None, (0, 0))]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         # Escaping every ampersand leaves entities to `_decode`, which treats attributes as a browser does.
@@ -140,32 +141,24 @@ class Outline(HTMLParser):
 
     handle_pi = handle_comment
 
-    def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs, self_closing=True)
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self._start_tags[self.get_starttag_text()] = tag, attrs, False
 
-    def handle_starttag(self, tag: str, attrs: list, self_closing: bool = False) -> None:
-        if tag in _NEVER_FOREIGN:
-            self._close("any foreign", "foreignobject")
-        if tag in _BLOCKS:
-            self._close("p", "block scope")
-        if tag in _ENDED_BY_START_TAG:
-            self._close(*_ENDED_BY_START_TAG[tag])
-        if tag in _TABLE_PARTS:
-            if self._depths["table"][-1] <= self._depths["template"][-1]:
-                return
-            self._return_to_holder_of(tag)
-        self._push(tag, attrs)
-        if tag in _VOID or (self_closing and self._is_foreign()):
-            self._offset += len(self.get_starttag_text())
-            self._pop_to(len(self._stack) - 1)
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self._start_tags[self.get_starttag_text()] = tag, attrs, True
 
     def handle_endtag(self, tag: str) -> None:
         self._close(*_ENDED_BY_END_TAG.get(tag) or (tag, "block scope"))
 
     def parse_starttag(self, i: int) -> int:
-        """Also take the content of a script-like element, in which a bracket starts no tag."""
+        """Parse each distinct tag once, and take the content of a script-like element, in which no tag starts."""
         self._end_text(i)
-        end, element = super().parse_starttag(i), self._stack[-1]
+        end = self._source.find(">", i) + 1
+        if self._source[i:end] not in self._start_tags:
+            end = super().parse_starttag(i)
+        if end > i and (parsed := self._start_tags.get(self._source[i:end])):
+            self._start(*parsed, end)
+        element = self._stack[-1]
         if element.tag not in _RAW_TEXT or element.start[0] != i or self._is_foreign():
             return end
         closing = re.compile(rf"</{element.tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(self._source, end).start()
@@ -177,7 +170,11 @@ class Outline(HTMLParser):
 
     def parse_endtag(self, i: int) -> int:
         self._end_text(i)
-        return super().parse_endtag(i)
+        expected = f"</{self._stack[-1].tag}>"
+        if len(self._stack) == 1 or not self._source.startswith(expected, i):
+            return super().parse_endtag(i)
+        self._pop_to(len(self._stack) - 1)
+        return i + len(expected)
 
     def parse_comment(self, i: int, report: bool = True) -> int:
         self._end_text(i)
@@ -203,6 +200,22 @@ class Outline(HTMLParser):
                 self._nodes.append(node)
             self._pieces.clear()
 
+    def _start(self, tag: str, attrs: list, self_closing: bool, end: int) -> None:
+        if tag in _NEVER_FOREIGN:
+            self._close("any foreign", "foreignobject")
+        if tag in _BLOCKS:
+            self._close("p", "block scope")
+        if tag in _ENDED_BY_START_TAG:
+            self._close(*_ENDED_BY_START_TAG[tag])
+        if tag in _TABLE_PARTS:
+            if self._depths["table"][-1] <= self._depths["template"][-1]:
+                return
+            self._return_to_holder_of(tag)
+        self._push(tag, attrs)
+        if tag in _VOID or (self_closing and self._is_foreign()):
+            self._offset = end
+            self._pop_to(len(self._stack) - 1)
+
     def _push(self, tag: str, attributes: list) -> None:
         element = Element(tag, attributes, self._stack[-1], (self._offset, len(self._nodes)))
         for kind in _KINDS_OF.get(tag) or (tag,):
