@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.plans.catalogue import audits, history, identity
+from starsift.plans.catalogue import audits, brands, history, identity
 from starsift.plans.export.cleaning import clean_reviews
 from starsift.plans.ingest.products import feed_records
 from starsift.sources.warehouse import Warehouse
@@ -45,3 +45,8 @@ def identity_group_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_missing_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely SKUs for the products that have none, whose reviews the export would drop."""
     return identity.suggest_skus(Warehouse.over(spark, data_dir).read(PRODUCTS))
+
+
+def resolve_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One manufacturer name for every product, with spellings merged and missing or mistaken brands mended."""
+    return brands.resolved_brands(Warehouse.over(spark, data_dir).read(PRODUCTS))
