@@ -1,10 +1,24 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_path(qualified: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path by which a task reaches a `Location.qualified` path."""
+    if qualified.startswith("file:"):
+        return LocalFileSystem(), qualified.removeprefix("file:")
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", qualified), safe=":/@"))
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches this path alone."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder in storage that the whole cluster shares."""
 
@@ -15,13 +29,17 @@ class Location:
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme. Without one, a task would take the cluster's storage for its own disk."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
 
     def children(self, holding: str | None = None) -> list[str]:
         """The sorted names in this folder; with `holding`, only of folders that contain that file."""
-        folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        folder = escape_glob(self.path)
         pattern = f"{folder}/*/{holding}" if holding else f"{folder}/*"
         matches = self._system.globStatus(self._to_path(pattern)) or ()
         return sorted(match.getPath().toString().split("/")[-2 if holding else -1] for match in matches)

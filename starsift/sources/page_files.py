@@ -1,17 +1,85 @@
-"""Captured pages that lie in loose HTML files instead of a table."""
+"""Captured pages that lie in loose HTML files instead of a table.
 
+The index says which files to read, and tasks open them through Arrow's file systems. So the folder is never
+listed, however many files it has, no HTML is shuffled, and a bad file costs only its own entry.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starsift.functions.arrow import ship_with_tasks
+from starsift.sources.files import Location, arrow_path, escape_glob
+from starsift.sources.scratch import materialize
+from starsift.sources.warehouse import Warehouse
+from starsift.tables import SNAPSHOTS, Table
+
+INDEX_NAME = "index.jsonl"
+UNREAD_PAGE_FILES = Table("unread_page_files", "snapshot_id BIGINT, file STRING, status STRING, reason STRING")
 
-# One JSON line per captured page. `file` is a name in the pages folder, or null if the fetch failed.
+# One JSON line per captured page. `file` is relative to the pages folder, or null if the fetch failed.
 _INDEX_SCHEMA = """snapshot_id BIGINT, product_url STRING, page_url STRING, kind STRING, page_no INT,
     fetched_at TIMESTAMP, file STRING, category_url STRING"""
+_LOADED = pa.struct({"content": pa.binary(), "status": pa.string(), "reason": pa.string()})
+
+_FILES_PER_TASK = 2_000
+_FILES_PER_BATCH = 64
 
 
 def read_page_files(spark: SparkSession, index_path: str, pages_dir: str) -> DataFrame:
-    """Snapshot rows from a crawler's JSON Lines index and its HTML files; a missing file gives null html."""
-    index = spark.read.schema(_INDEX_SCHEMA).json(index_path, mode="FAILFAST")
-    files = spark.read.text(pages_dir, wholetext=True).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file", "make_valid_utf8(value) AS html"
+    """Each distinct entry of a crawler's JSON Lines index with its `html`, `status` and `reason`.
+
+    The status is `read`, also for an empty file, or else `missing` or `unreadable`, with null html and a reason.
+    Valid UTF-8 is kept exactly, and other bytes become U+FFFD. No file outside the folder is opened.
+    """
+    ship_with_tasks()
+    folder = Location(spark, pages_dir).qualified()
+
+    def load_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = arrow_path(folder)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                entries = batch.slice(start, _FILES_PER_BATCH)
+                loaded = [_load(system, root, name) for name in entries["file"].to_pylist()]
+                yield entries.append_column("page", pa.array(loaded, _LOADED))
+
+    index = materialize(spark.read.schema(_INDEX_SCHEMA).json(index_path, mode="FAILFAST").distinct())
+    tasks = max(index.count() // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    pages = index.repartition(tasks).mapInArrow(
+        load_files, f"{_INDEX_SCHEMA}, page STRUCT<content: BINARY, status: STRING, reason: STRING>"
     )
-    columns = ["html" if name == "file" else name for name in index.columns]
-    return index.join(files, "file", "left").select(columns)
+    html = F.make_valid_utf8(F.col("page.content").cast("string"))
+    return pages.select(*index.columns, html.alias("html"), "page.status", "page.reason")
+
+
+def import_pages(warehouse: Warehouse, pages_dir: str, index_path: str | None = None) -> DataFrame:
+    """Make the snapshots table from a capture folder, and return its rows with their `status`.
+
+    Entries that could not be read are quarantined. They also stay in the table, without html, so that ingest
+    sees their visit as incomplete instead of taking its other pages for all of it.
+    """
+    index_path = index_path or f"{escape_glob(pages_dir)}/{INDEX_NAME}"
+    pages = materialize(read_page_files(warehouse.spark, index_path, pages_dir))
+    unread = pages.filter("status != 'read'").select("snapshot_id", "file", "status", "reason")
+    warehouse.replace(UNREAD_PAGE_FILES, unread)
+    columns = StructType.fromDDL(SNAPSHOTS.schema).names
+    warehouse.replace(SNAPSHOTS, pages.select(columns))
+    return pages.select(*columns, "status")
+
+
+def _load(system: FileSystem, root: str, name: str | None) -> tuple[bytes | None, str, str | None]:
+    if not name:
+        return None, "missing", "the entry names no file"
+    if name.startswith("/") or ".." in name.split("/"):
+        return None, "unreadable", "the name leads out of the capture folder"
+    try:
+        with system.open_input_stream(f"{root}/{name}", compression=None) as stored:
+            return stored.read(), "read", None
+    except FileNotFoundError:
+        return None, "missing", "no such file"
+    except (OSError, pa.ArrowInvalid) as error:
+        return None, "unreadable", str(error)
