@@ -21,7 +21,7 @@ _HOLDING_TABLES = (UNKNOWN_PRODUCT_REVIEWS, WAITING_REVIEWS)
 _OUTCOME = "CASE WHEN product_id IS NULL THEN 'waiting' WHEN review_id IS NULL THEN 'duplicate' ELSE 'inserted' END"
 
 
-def release_reviews(warehouse: Warehouse) -> None:
+def release_reviews(warehouse: Warehouse, order: list[str] = FEED_ORDER) -> None:
     """Append the held reviews whose product is stored by now. The others keep waiting.
 
     The log is written last and takes its ids from the store, so a release that stopped halfway can be repeated.
@@ -34,7 +34,7 @@ def release_reviews(warehouse: Warehouse) -> None:
     due = materialize(waiting.join(stored_urls, "product_url", "left_semi"))
     if due.isEmpty():
         return
-    attempts = append_reviews(warehouse, shape_feed(due), FEED_ORDER).attempts
+    attempts = append_reviews(warehouse, shape_feed(due), order).attempts
     ids = warehouse.read(REVIEWS).selectExpr("delivery", "id AS review_id")
     warehouse.append(RELEASE_LOG, attempts.join(ids, "delivery", "left").select(*_DELIVERY, "product_id", "review_id"))
 

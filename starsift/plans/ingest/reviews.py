@@ -147,9 +147,11 @@ def append_reviews(warehouse: Warehouse, shaped: DataFrame, order: list[str]) ->
     return appended
 
 
-def append_review_feed(warehouse: Warehouse, feed: DataFrame, shop: Shop = DEFAULT_SHOP) -> AppendedReviews:
+def append_review_feed(
+    warehouse: Warehouse, feed: DataFrame, shop: Shop = DEFAULT_SHOP, order: list[str] = FEED_ORDER
+) -> AppendedReviews:
     """Append a review feed to the store and hold the reviews of products that it does not know."""
-    appended = append_reviews(warehouse, shape_feed(feed, shop), FEED_ORDER)
+    appended = append_reviews(warehouse, shape_feed(feed, shop), order)
     unknown = appended.attempts.filter("product_id IS NULL")
     warehouse.append(UNKNOWN_PRODUCT_REVIEWS, unknown.select(feed.columns))
     return appended

@@ -1,7 +1,7 @@
 """Merging ratings with sentiment features into the score table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,9 +108,9 @@ def publish_scores(warehouse: Warehouse, scenarios: Sequence[Scenario] = SCENARI
     return written
 
 
-def product_tallies(reviews: DataFrame, scorer: Scorer) -> DataFrame:
+def product_tallies(reviews: DataFrame, scorer: Scorer, counts: Mapping[str, str] = SCORE_COUNTS) -> DataFrame:
     """Clean, classify and count stored reviews by product in one pass that shuffles no text."""
-    return tally(with_flags(usable_reviews(spread(reviews)), scorer), ["product_id"], SCORE_COUNTS)
+    return tally(with_flags(usable_reviews(spread(reviews)), scorer), ["product_id"], counts)
 
 
 def stored_tallies(warehouse: Warehouse, model: str = DEFAULT_MODEL) -> DataFrame:

@@ -8,8 +8,9 @@ from starsift.plans.ingest.products import describe_catalogue
 from starsift.plans.ingest.reviews import text_start
 from starsift.plans.scores.penalty import SCENARIOS
 from starsift.plans.scores.scoring import SKU_SCORES
+from starsift.plans.sentiment.labelling import DEFAULT_MODEL, load_model
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming import monitors, pending, scores, store
+from starsift.streaming import feeds, monitors, pending, scores, store
 from starsift.streaming.replay import replay
 from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SNAPSHOTS
 
@@ -65,6 +66,17 @@ def stream_final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("sku", "category_id", "reviews_count", "rating_smoothed", *final_scores)
 
 
+def stream_feeds_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores published after the product and review feeds have been streamed into the store together."""
+    warehouse = Warehouse.over(spark, data_dir)
+    replay(warehouse, feeds.follow_feeds, {PRODUCT_FEED: ["feed_id"], REVIEW_FEED: ["feed_id"]}, in_order=[REVIEW_FEED])
+    if not warehouse.current_folders(SKU_SCORES):
+        feeds.rescore(warehouse, load_model(warehouse, DEFAULT_MODEL))
+    final_scores = (scenario.column for scenario in SCENARIOS)
+    published = warehouse.read(SKU_SCORES)
+    return published.select("sku", "brand", "reviews_count", "new_reviews", "rating_smoothed", *final_scores)
+
+
 def stream_url_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that streamed listings link to and the catalogue lacks."""
     warehouse = Warehouse.over(spark, data_dir)

@@ -1,8 +1,8 @@
 """Backfilling a stream from stored tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,18 +19,22 @@ def replay(
     start: Callable[[Warehouse, str], StreamingQuery],
     tables: Mapping[Table, Sequence[Column | str]],
     waves: int = WAVES,
+    in_order: Collection[Table] = (),
 ) -> None:
     """Deliver every row of the tables, unchanged, to a stream in several waves.
 
-    Rows that agree in a table's given columns travel together; otherwise the waves follow no order.
-    The stream is started from its checkpoint for each wave and stops when it has caught up.
+    Rows that agree in a table's given columns travel together. The waves follow no order, except in the
+    tables `in_order`, which ascend by the first of those columns. The stream is started from its checkpoint
+    for each wave and stops when it has caught up.
     """
     spark = warehouse.spark
     with scratch_scope(spark):
         staging, inbox = scratch_path(spark), scratch_path(spark)
         for table, together in tables.items():
-            rows = warehouse.read(table).withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves)))
-            rows.write.partitionBy("wave").parquet(f"{staging}/{table.name}")
+            rows = warehouse.read(table)
+            scattered = F.pmod(F.xxhash64(*together), F.lit(waves))
+            number = _ascending_wave(rows, together[0], waves) if table in in_order else scattered
+            rows.withColumn("wave", number).write.partitionBy("wave").parquet(f"{staging}/{table.name}")
             Location(spark, f"{inbox}/{table.name}").make_folder()
 
         for wave in range(waves):
@@ -39,3 +43,8 @@ def replay(
                 if delivery.exists():
                     delivery.move_to(f"{inbox}/{table.name}/wave-{wave}")
             start(warehouse, inbox).awaitTermination()
+
+
+def _ascending_wave(rows: DataFrame, column: str, waves: int) -> Column:
+    (cuts,) = rows.agg(F.percentile_approx(column, [(wave + 1) / waves for wave in range(waves)])).first()
+    return sum(((F.col(column) > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))

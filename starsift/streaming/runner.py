@@ -1,12 +1,15 @@
 """Reading inboxes and running a function on each micro-batch."""
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from starsift.sources.files import Location, escape_glob
 from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import Table
@@ -16,17 +19,17 @@ BatchHandler = Callable[[Warehouse, DataFrame], object]
 MAX_BATCH_BYTES = 2**40
 
 
-def read_inbox(spark: SparkSession, table: Table, inbox: str, whole_deliveries: bool = False) -> DataFrame:
+def read_inbox(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under `<inbox>/<table name>`, by the declared schema.
 
-    A backlog is worked off in several micro-batches, unless `whole_deliveries` forbids parting files
-    that appeared together.
+    A backlog is worked off in several micro-batches.
     """
+    return _inbox_reader(spark, table).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(f"{inbox}/{table.name}")
+
+
+def _inbox_reader(spark: SparkSession, table: Table) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest one.
-    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if not whole_deliveries:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(f"{inbox}/{table.name}")
+    return spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 def drop_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
@@ -77,3 +80,47 @@ def start_aggregation(
         handle(batch, materialize(updated, batch.spark))
 
     return start_stream(warehouse, name, stream, handle_written, interval)
+
+
+def start_deliveries(
+    warehouse: Warehouse, name: str, table: Table, inbox: str, handle: BatchHandler, interval: str | None = None
+) -> StreamingQuery:
+    """Like `start_stream` for an inbox whose deliveries, each a file or folder in it, must not be parted.
+
+    Spark's own limit on a micro-batch could cut through a folder. So the stream only finds the new files, and
+    `handle` gets a backlog in portions of whole deliveries, oldest first, each under a label of its own.
+    """
+    spark = warehouse.spark
+    root = Location(spark, f"{inbox}/{table.name}").qualified()
+
+    def handle_portions(batch: Warehouse, files: DataFrame) -> None:
+        for number, paths in enumerate(_portions(files.distinct().collect(), root)):
+            rows = spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
+            with scratch_scope(spark):
+                handle(batch.labelled(f"{batch.label}.{number}"), rows)
+
+    described = (f"_metadata.{field}" for field in ("file_modification_time", "file_path", "file_size"))
+    stream = _inbox_reader(spark, table).parquet(root).select(*described)
+    return start_stream(warehouse, name, stream, handle_portions, interval)
+
+
+def _portions(files: Iterable[Row], root: str) -> Iterator[list[str]]:
+    """The paths of as many deliveries as fit into `MAX_BATCH_BYTES`, or of one that is larger."""
+    deliveries = defaultdict(dict)
+    for _, address, size in sorted(files):
+        path = unquote(address)
+        deliveries[_steps(path)[len(_steps(root))]][path] = size
+    portion, room = [], MAX_BATCH_BYTES
+    for sizes in deliveries.values():
+        needed = sum(sizes.values())
+        if portion and needed > room:
+            yield portion
+            portion, room = [], MAX_BATCH_BYTES
+        portion += sizes
+        room -= needed
+    if portion:
+        yield portion
+
+
+def _steps(path: str) -> list[str]:
+    return list(filter(None, path.split("/")))

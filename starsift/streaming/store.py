@@ -12,7 +12,7 @@ from starsift.plans.ingest.reviews import append_review_feed
 from starsift.plans.ingest.visits import ingest_snapshots
 from starsift.shop import DEFAULT_SHOP, Shop
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming.runner import read_inbox, start_stream
+from starsift.streaming.runner import read_inbox, start_deliveries, start_stream
 from starsift.tables import PRODUCT_FEED, REVIEW_FEED, SNAPSHOTS
 
 
@@ -24,8 +24,7 @@ def follow_visits(
     def ingest(batch: Warehouse, snapshots: DataFrame) -> None:
         ingest_snapshots(batch, snapshots, shop, streamed=True)
 
-    stream = read_inbox(warehouse.spark, SNAPSHOTS, inbox, whole_deliveries=True)
-    return start_stream(warehouse, "visits", stream, ingest, interval)
+    return start_deliveries(warehouse, "visits", SNAPSHOTS, inbox, ingest, interval)
 
 
 def follow_product_feed(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:

@@ -9,8 +9,8 @@ import pytest
 from starsift.plans.ingest.held import release_reviews
 from starsift.plans.ingest.reviews import UNKNOWN_PRODUCT_REVIEWS
 from starsift.plans.scores.scoring import SKU_SCORES
-from starsift.streaming import monitors, pending, scores, store
-from starsift.tables import PRODUCTS, REVIEWS
+from starsift.streaming import feeds, monitors, pending, runner, scores, store
+from starsift.tables import PRODUCTS, REVIEWS, SNAPSHOTS
 from tests.support.compare import values
 from tests.support.failures import stopped_while_writing
 from tests.support.rows import (
@@ -117,6 +117,52 @@ def test_a_replayed_batch_of_reviews_is_counted_once(warehouse_with, deliver):
     ]
 
 
+def test_scores_follow_early_reviews_and_products_that_change_their_sku(warehouse_with, deliver):
+    stored = {"products": [product(1), product(3)], "reviews": [review(-1, text="bad"), review(7, product_id=3)]}
+    warehouse = warehouse_with(categories=[], **stored, **WORD_MODEL)
+    early = [feed_review(1, 2, at=9, text="same", pros="first"), feed_review(2, 2, at=1, text="same", pros="second")]
+    early += [feed_review(3, 2, date_text=None), feed_review(4, 1)]
+
+    def published():
+        return values(warehouse.read(SKU_SCORES), "sku", "reviews_count", "new_reviews")
+
+    deliver(feeds.follow_feeds, warehouse, review_feed=early, product_feed=[], failing_at=SKU_SCORES)
+    assert published() == [("S1", 2, 1), ("S3", 1, 0)]
+
+    changed = [feed_product(1, 1, sku="moved"), feed_product(2, 2, sku="moved"), feed_product(3, 3, sku=" ")]
+    deliver(feeds.follow_feeds, warehouse, review_feed=early, product_feed=changed, failing_at=feeds.FEED_TALLIES)
+    assert published() == [("moved", 4, 3)]
+    assert values(warehouse.read(REVIEWS).filter("text = 'same'"), "pros") == ["first"]
+    batches = map(warehouse.spark.read.parquet, warehouse.current_folders(feeds.FEED_TALLIES))
+    assert [sum(values(classified, "reviews_count")) for classified in batches] == [3, 2]
+
+
+def test_a_tie_between_new_categories_goes_by_url_not_by_arrival(warehouse_with, deliver):
+    warehouse = warehouse_with(**WORD_MODEL)
+    for number, category in ((1, "z"), (2, "a")):
+        record = feed_product(number, number, sku="shared", category_url=category)
+        deliver(feeds.follow_feeds, warehouse, product_feed=[record], review_feed=[feed_review(number, number)])
+
+    categories = dict(values(warehouse.read(PRODUCTS), "url", "category_id"))
+    assert categories[url(1)] < categories[url(2)]
+    assert values(warehouse.read(SKU_SCORES), "reviews_count", "category_id") == [(2, categories[url(2)])]
+
+
+def test_a_backlog_is_parted_between_whole_deliveries(warehouse_with, tmp_path, monkeypatch):
+    inbox, portions = tmp_path / "in box", {}
+    for id, name in enumerate(["c/1", "b [1] 100%", "a", "c/deep/2", "c/3", "d"]):
+        path = inbox / "snapshots" / f"{name}.parquet"
+        write_table(path, "snapshots", [snapshot(id, "product", "")] * 2)
+        os.utime(path, (hour(id).timestamp(),) * 2)
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 2.5 * path.stat().st_size)
+
+    def note(batch, rows):
+        portions[batch.label] = values(rows.distinct(), "snapshot_id")
+
+    runner.start_deliveries(warehouse_with(), "visits", SNAPSHOTS, str(inbox), note).awaitTermination()
+    assert list(portions.values()) == [[0, 3, 4], [1, 2], [5]]
+
+
 def test_each_new_url_is_queued_once(warehouse_with, deliver):
     def listing(id, at, *numbers):
         return snapshot(id, "category", "".join(f'<a href="{url(number)}">' for number in numbers), at=at)
