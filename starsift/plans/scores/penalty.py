@@ -46,10 +46,14 @@ _FACTORS = {
 FACTORS = tuple(_FACTORS)
 
 
+def penalty(scenario: Scenario) -> Column:
+    """What a SKU's negative texts cost it under the scenario, in stars."""
+    return F.expr(" * ".join(f"({factor.format(**scenario._asdict())})" for factor in _FACTORS.values()))
+
+
 def final_score(scenario: Scenario) -> Column:
     """A SKU's `base_score` less its penalty under the scenario, kept on the star scale."""
-    penalty = " * ".join(f"({factor.format(**scenario._asdict())})" for factor in _FACTORS.values())
-    return clip_stars(F.expr(f"base_score - {penalty}"))
+    return clip_stars(F.col("base_score") - penalty(scenario))
 
 
 def under_each(skus: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS) -> DataFrame:

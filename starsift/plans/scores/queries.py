@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.plans.ratings.smoothing import save_ratings, sku_ratings
 from starsift.plans.ratings.tallies import list_tallies, star_tallies
-from starsift.plans.scores import end_to_end, penalty, rankings, scoring, summaries
+from starsift.plans.scores import changes, end_to_end, penalty, rankings, scoring, summaries
 from starsift.plans.sentiment.features import save_features
 from starsift.plans.sentiment.labelling import load_model
 from starsift.sources.warehouse import Warehouse
@@ -43,6 +43,16 @@ def pages_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which SKUs gain or lose a score by ingesting the captured pages, and what moves each of the others."""
+    warehouse = Warehouse.over(spark, data_dir)
+    before, tallies = warehouse.labelled("before"), scoring.stored_tallies(warehouse)
+    save_features(before, tallies)
+    save_ratings(before, tallies)
+    end_to_end.run_all_stages(warehouse, "after")
+    return changes.compare_runs(warehouse, "before", "after")
+
+
 def scores_with_stale_features(
     spark: SparkSession, data_dir: str, cut: datetime = OLD_SENTIMENT_RUN
 ) -> DataFrame:
