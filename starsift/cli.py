@@ -13,7 +13,7 @@ from starsift.plans.ingest import categories, held, manifest_runs, products, rev
 from starsift.plans.learning import categories as category_model
 from starsift.plans.learning import classifiers, stars
 from starsift.plans.ratings import refresh, smoothing
-from starsift.plans.scores import end_to_end, scoring, summaries
+from starsift.plans.scores import changes, end_to_end, scoring, summaries
 from starsift.plans.scores.penalty import SCENARIOS, Scenario
 from starsift.plans.sentiment import comparison, features, labelling
 from starsift.queries import all_queries
@@ -21,9 +21,9 @@ from starsift.session import build_session
 from starsift.shop import DEFAULT_SHOP, Shop
 from starsift.sources.database import Database
 from starsift.sources.manifests import read_manifests
-from starsift.sources.page_files import read_page_files
+from starsift.sources.page_files import INDEX_NAME, import_pages
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming import monitors, pending, scores, store
+from starsift.streaming import feeds, monitors, pending, scores, store
 from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SNAPSHOTS, URL_MANIFESTS, Table
 
 Job = Callable[[Warehouse, Namespace], None]
@@ -34,6 +34,7 @@ STREAMS = {
     "review-feed": store.follow_review_feed,
     "pending-reviews": pending.follow_pending_reviews,
     "scores": scores.follow_scores,
+    "feeds": feeds.follow_feeds,
     "listings": monitors.follow_listings,
     "challenge-rate": monitors.follow_challenge_rate,
     "low-ratings": monitors.follow_low_ratings,
@@ -78,7 +79,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--output": {"required": True, "help": "folder for written tables; these take precedence over the input"},
     "--conf": {"action": "append", "type": _setting, "default": [], "help": "a Spark setting as KEY=VALUE"},
     "--origin": {"default": DEFAULT_SHOP.origin, "help": "prefix for links that start with a slash"},
-    "--index": {"required": True, "help": "JSON Lines with one entry per captured page"},
+    "--index": {"help": f"JSON Lines with one entry per captured page; by default {INDEX_NAME} among the pages"},
     "--pages": {"required": True, "help": "folder of the HTML files that the index names"},
     "--start": {"type": _position, "required": True, "help": "first position, from 0"},
     "--end": {"type": _position, "required": True, "help": "position after the last"},
@@ -91,6 +92,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--strength": {"type": float, "default": smoothing.PRIOR_STRENGTH, "help": "in reviews"},
     "--scenarios": {"nargs": "+", "type": _scenario, "default": SCENARIOS, "metavar": "NAME,LAM,GAMMA,BETA,N"},
     "--run-id": {"required": True, "help": "give the id of a stopped run to resume it"},
+    "--before": {"required": True, "help": "the id of the earlier run"},
+    "--after": {"required": True, "help": "the id of the later run"},
     "--inbox": {"required": True, "help": "folder in which <table name>/ receives Parquet files"},
     "--interval": {"help": "such as '5 minutes'; without it the stream stops when it has caught up"},
     "url": {"help": "JDBC address of the database"},
@@ -112,8 +115,8 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
 
 @_job("import-pages", "--index", "--pages")
 def _import_pages(warehouse: Warehouse, args: Namespace) -> None:
-    """Make the snapshots table from loose HTML files."""
-    warehouse.replace(SNAPSHOTS, read_page_files(warehouse.spark, args.index, args.pages))
+    """Make the snapshots table from loose HTML files, and quarantine the entries that cannot be read."""
+    import_pages(warehouse, args.pages, args.index)
 
 
 @_job("import-store", "url")
@@ -254,6 +257,12 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
     )
 
 
+@_job("explain-changes", "--before", "--after", "--strength")
+def _explain_changes(warehouse: Warehouse, args: Namespace) -> None:
+    """Write how far own stars, the category prior and the penalty moved each score between two runs."""
+    changes.compare_runs(warehouse, args.before, args.after, strength=args.strength)
+
+
 @_job("train", "target")
 def _train(warehouse: Warehouse, args: Namespace) -> None:
     """Train a model, write its predictions and report its quality."""
@@ -263,7 +272,7 @@ def _train(warehouse: Warehouse, args: Namespace) -> None:
 @_job("follow", "stream", "--inbox", "--interval", "--model")
 def _follow(warehouse: Warehouse, args: Namespace) -> None:
     """Run a stream, resuming from its checkpoint."""
-    options = {"model": args.model} if args.stream == "scores" else {}
+    options = {"model": args.model} if args.stream in ("scores", "feeds") else {}
     STREAMS[args.stream](warehouse, args.inbox, args.interval, **options).awaitTermination()
 
 
