@@ -104,9 +104,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Ev
         F.bool_and(F.col("verdict") == "rewritten").alias("rewritten"), F.max("matched_tokens").alias("matched")
     )
     found = by_item.groupBy("key").agg(
-        F.count("*").alias("n_items"), F.count_if("rewritten").alias("n_rewritten"), F.max("matched").alias(
-            "matched_tokens"
-        )
+        F.count("*").alias("n_items"),
+        F.count_if("rewritten").alias("n_rewritten"),
+        F.max("matched").alias("matched_tokens"),
     )
     everyone = docs.select(doc_key().alias("key")).join(found, "key", "left").fillna(0)
     return everyone.selectExpr("key.doc_id", "n_items > 0 AS contaminated", "n_items", "n_rewritten", "matched_tokens")
@@ -180,10 +180,9 @@ def _aligned(docs: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:
     cut = texts.dropDuplicates(["key"]).join(places, "key").select("key", F.inline(bind(_tokens(), passages)))
     used = items.join(hits.groupBy("item_no").agg(F.count("*").alias("hits")), "item_no")
     facing = F.expr("slice(item_tokens, greatest(-shift, 0) + 1, size(passage))")
+    pairs = F.zip_with(facing, "passage", pair).alias("pairs")
     return join_groups(cut, used, "item_no", "hits", "key").select(
-        "key", "item_id", "shift", F.size("item_tokens").alias("length"), F.zip_with(
-            facing, "passage", pair
-        ).alias("pairs")
+        "key", "item_id", "shift", F.size("item_tokens").alias("length"), pairs
     )
 
 

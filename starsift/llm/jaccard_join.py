@@ -229,9 +229,8 @@ def _common_edits(owner: np.ndarray, shingle: np.ndarray, left: slice, right: sl
     common = np.zeros((left.stop - left.start, right.stop - right.start), np.int64)
     on_both_sides = np.intersect1d(shingle[owner < left.stop], shingle[owner >= right.start])
     counted = np.isin(shingle, on_both_sides)
-    owner, (strip, column) = owner[counted], np.divmod(
-        np.searchsorted(on_both_sides, shingle[counted]), _MATRIX_COLUMNS
-    )
+    owner = owner[counted]
+    strip, column = np.divmod(np.searchsorted(on_both_sides, shingle[counted]), _MATRIX_COLUMNS)
     for number in range(strip.max(initial=-1) + 1):
         here = strip == number
         matrix = np.zeros((right.stop, column[here].max() + 1), np.float32)

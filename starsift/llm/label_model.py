@@ -89,9 +89,8 @@ def _class_weights(counts: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
 def _maximise(votes: np.ndarray, counts: np.ndarray, posteriors: np.ndarray, parents: np.ndarray) -> LabelModel:
     weights, parent_fired = _class_weights(counts, posteriors), _parent_votes(votes, parents)
     rates = [
-        (weights @ (votes & given) + _PRIOR_RATES[:, None]) / (weights @ given + 1) for given in (
-            ~parent_fired, parent_fired
-        )
+        (weights @ (votes & given) + _PRIOR_RATES[:, None]) / (weights @ given + 1)
+        for given in (~parent_fired, parent_fired)
     ]
     return LabelModel((weights[1].sum() + 0.1) / (counts.sum() + 1), parents, np.stack(rates, axis=1))
 

@@ -88,10 +88,8 @@ def train_toxicity(
         chosen = F.broadcast(materialize(_sample(posteriors, max_training_rows)))
         sample = materialize(texts.select("key", "text").join(chosen, "key").dropDuplicates(["key"]))
 
-        telling = telling_terms(sample, least_lift=0.8, least_share=_LEAST_SHARE).filter(
-            F.col("surprise") >= _MINED_SURPRISE
-        )
-        terms = np.union1d(telling.toArrow()["term"].to_numpy(), np.concatenate(list(voters.lexicons.values())))
+        telling = _surprising_terms(sample, least_lift=0.8)["term"].to_numpy()
+        terms = np.union1d(telling, np.concatenate(list(voters.lexicons.values())))
         weights = _fit_logistic(_features(sample, terms), len(terms))
         return ToxicityModel(terms, weights[:-2], *weights[-2:], voters.names, fit.accuracies, fit.correlations)
 
@@ -114,10 +112,13 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
     return texts.join(broadcast_if_small(materialize(decided)), "doc_id", "left")
 
 
+def _surprising_terms(examples: DataFrame, least_lift: float) -> pa.Table:
+    return telling_terms(examples, least_lift, _LEAST_SHARE).filter(F.col("surprise") >= _MINED_SURPRISE).toArrow()
+
+
 def _mined_lexicons(labelled: DataFrame) -> dict[str, np.ndarray]:
     """Terms that are nearly always toxic, dealt to several voters so that they can bear each other out."""
-    telling = telling_terms(labelled, least_lift=0.9, least_share=_LEAST_SHARE)
-    found = telling.filter(F.col("surprise") >= _MINED_SURPRISE).toArrow()
+    found = _surprising_terms(labelled, least_lift=0.9)
     terms, sure = found["term"].to_numpy(), found["surprise"].to_numpy() >= _SURE_SURPRISE
     return {
         f"{tier}_terms_{number}": terms[members & (terms % _VOTERS_PER_TIER == number)]
@@ -128,9 +129,8 @@ def _mined_lexicons(labelled: DataFrame) -> dict[str, np.ndarray]:
 
 def _label(ballots: DataFrame, voters: int) -> tuple[LabelFit, DataFrame]:
     """Fit the label model, and give every document its posterior `label` and the size of its likelier class."""
-    tally = ballots.groupBy("ballot", "label").count().toArrow().sort_by(
-        [("ballot", "ascending"), ("label", "ascending")]
-    )
+    counted = ballots.groupBy("ballot", "label").count().toArrow()
+    tally = counted.sort_by([("ballot", "ascending"), ("label", "ascending")])
     ballot, known, counts = (tally[name].to_numpy() for name in ("ballot", "label", "count"))
     fit = fit_label_model((ballot[:, None] >> np.arange(voters) & 1).astype(bool), counts, known)
     toxic = fit.posteriors >= 0.5
@@ -148,9 +148,8 @@ def _label(ballots: DataFrame, voters: int) -> tuple[LabelFit, DataFrame]:
 def _sample(posteriors: DataFrame, rows: int) -> DataFrame:
     """Up to half of `rows` from each class. A row `stands_for` so many documents of its class."""
     toxic, clean = (
-        posteriors.filter(side).orderBy(F.xxhash64("key"), "key").limit(rows // 2) for side in (
-            "label >= 0.5", "label < 0.5"
-        )
+        posteriors.filter(side).orderBy(F.xxhash64("key"), "key").limit(rows // 2)
+        for side in ("label >= 0.5", "label < 0.5")
     )
     stands_for = F.greatest(F.col("class_size") / max(rows // 2, 1), F.lit(1.0))
     return toxic.union(clean).select("key", "label", stands_for.alias("stands_for"))
