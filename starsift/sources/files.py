@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def arrow_path(qualified: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path by which a task reaches a `Location.qualified` path."""
-    if qualified.startswith("file:"):
+    if qualified.startswith(("file:", "/")):
         return LocalFileSystem(), qualified.removeprefix("file:")
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", qualified), safe=":/@"))
 
