@@ -10,11 +10,9 @@ import io
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starsift.functions.arrow import ship_with_tasks
 from starsift.llm.corpus import digest, join_groups, text_or_empty
 from starsift.llm.warc_format import CHUNKS, base32, read_chunks, write_record
+from starsift.sources.files import Location, arrow_path
 from starsift.sources.scratch import materialize
 
 ARCHIVE_BYTES = 256 << 20
@@ -48,6 +47,7 @@ def write_archives(
     gives no archive. Other columns are ignored.
     """
     ship_with_tasks()
+    folder = Location(pages.sparkSession, folder).qualified()
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def chunk_table(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            system, name = _locate(path)
+            system, name = arrow_path(path)
             with system.open_input_stream(name, compression=None) as stored:
                 buffered = io.BufferedReader(stored, _BUFFER_BYTES)
                 archive = gzip.GzipFile(fileobj=buffered) if path.endswith(".gz") else buffered
@@ -176,7 +176,7 @@ def _framed(batch: pa.RecordBatch, stamp: str) -> Iterator[tuple[bytes, memoryvi
 
 def _fill(path: str, records: Iterable[tuple[bytes, memoryview]], level: int) -> int:
     """Write records until the archive is full or they run out, and count them."""
-    system, name = _locate(path)
+    system, name = arrow_path(path)
     system.create_dir(name.rpartition("/")[0])
     written = 0
     with system.open_output_stream(name, compression=None, buffer_size=_BUFFER_BYTES) as archive:
@@ -188,11 +188,6 @@ def _fill(path: str, records: Iterable[tuple[bytes, memoryview]], level: int) ->
     return written
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Spark spells it, which is not percent-encoded."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
-
-
 def _in_batches(chunks: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     for first in chunks:
         rows, size = [], 0

@@ -67,7 +67,7 @@ def test_odd_pages_come_back_byte_for_byte(spark, like_a_cluster, tmp_path, monk
     assert [chunk["data"] for chunk in longest] == [whole[at : at + 10_000] for at in range(0, len(whole), 10_000)]
     assert all(chunk["digest_so_far"] == sha1(whole[: chunk["bytes_so_far"]]) for chunk in longest)
     first_member = zlib.decompressobj(31).decompress(
-        Path(archives.first()["path"].removeprefix("file://")).read_bytes()
+        Path(archives.first()["path"].removeprefix("file:")).read_bytes()
     )
     assert first_member.count(b"WARC-Record-ID") == 1 and first_member.endswith(b"\r\n\r\n")
 
