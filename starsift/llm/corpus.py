@@ -5,6 +5,7 @@ read only the columns that they name, so any other column may have any name.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows of a few numbers each: about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A Bloom filter has at most so many 64-bit words. A key sets three bits of one, chosen by these parts of its hash.
+_BLOOM_WORDS = 1_000_000
+_BLOOM_SHIFTS = (46, 52, 58)
+
 _FEWEST_ROWS_PER_SALT = 200
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -58,11 +63,30 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, key: str, listed: bool = True) -> DataFrame:
+    """The wide rows whose `key` is, or is not, `listed` in a stored table with a column of that name and type.
+
+    A list too long to broadcast is stood in for by a Bloom filter of fixed size, and only the rows that pass it
+    are shuffled for the exact join. Of the unlisted rows, about 6% pass at ten million keys and nearly all at a
+    hundred million. The result is the same at every size.
+    """
+    keys, how = keys.select(key), "left_semi" if listed else "left_anti"
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), key, how)
+    word = F.pmod(F.xxhash64(key), F.lit(_BLOOM_WORDS))
+    places = (F.shiftrightunsigned(F.xxhash64(key), shift).bitwiseAND(63).cast("int") for shift in _BLOOM_SHIFTS)
+    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda one, other: one.bitwiseOR(other), ones)
+    bloom = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    decided = rows.join(bloom, passes, "left_semi").join(keys, key, how)
+    return decided if listed else decided.unionByName(rows.join(bloom, passes, "left_anti"))
+
+
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_key` is not in the column `key` of `keys`."""
     packed = docs.select(doc_key().alias("key"), F.struct("*").alias("row"))
-    unwanted = broadcast_if_small(materialize(keys.select("key")))
-    return packed.join(unwanted, "key", "left_anti").select("row.*")
+    return having_keys(packed, materialize(keys.select("key")), "key", listed=False).select("row.*")
 
 
 def fetch_rows(plan: DataFrame, docs: DataFrame, added: Sequence[str] = ()) -> DataFrame:

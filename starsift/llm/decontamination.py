@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.binding import bind
-from starsift.llm.corpus import broadcast_if_small, doc_key, join_groups, text_or_empty, without_documents
+from starsift.llm.corpus import broadcast_if_small, doc_key, having_keys, join_groups, text_or_empty, without_documents
 from starsift.sources.scratch import materialize
 
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
@@ -159,7 +159,7 @@ def _hits(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
 
 def _aligned(docs: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:
     """For each hit, the tokens of the item and of the document that face each other, as `pairs`."""
-    texts = docs.select(doc_key().alias("key"), "text").join(broadcast_if_small(hits.select("key")), "key", "left_semi")
+    texts = having_keys(docs.select(doc_key().alias("key"), "text"), hits, "key")
     places = hits.groupBy("key").agg(F.collect_list(F.struct("item_no", "length", "shift")).alias("places"))
 
     def passages(tokens: Column) -> Column:

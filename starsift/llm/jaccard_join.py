@@ -19,15 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.corpus import (
-    broadcast_if_small,
-    digest,
-    doc_key,
-    join_groups,
-    row_key,
-    text_or_empty,
-    without_documents,
-)
+from starsift.llm.corpus import digest, doc_key, having_keys, join_groups, row_key, text_or_empty, without_documents
 from starsift.llm.shingles import Similarity, suspects
 from starsift.operators.components import connected_components, local_roots
 from starsift.sources.scratch import materialize, materialize_alone
@@ -59,9 +51,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     rows = similarity_classes(docs, similarity).groupBy("key", "is_first").count()
     affected = materialize(rows.filter("NOT is_first OR count > 1"))
-    repeated_firsts = broadcast_if_small(affected.filter("is_first").select("key"))
     packed = docs.select(doc_key().alias("key"), row_key().alias("row_key"), F.struct("*").alias("row"))
-    once = packed.join(repeated_firsts, "key").groupBy("key").agg(F.min_by("row", "row_key").alias("row"))
+    repeated_firsts = having_keys(packed, affected.filter("is_first"), "key")
+    once = repeated_firsts.groupBy("key").agg(F.min_by("row", "row_key").alias("row"))
     return without_documents(docs, affected).union(once.select("row.*"))
 
 
@@ -96,7 +88,7 @@ def _ranked_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     neither their edits nor their boilerplate are typical. Families affect only the speed of the join.
     """
     texts = docs.select(F.xxhash64(text_or_empty()).alias("text_hash"), text_or_empty().alias("text"))
-    wanted = texts.join(broadcast_if_small(sets.select("text_hash")), "text_hash", "left_semi")
+    wanted = having_keys(texts, sets, "text_hash")
     distinct = wanted.select(digest(F.col("text")).alias("digest"), "text").dropDuplicates(["digest"])
     stored = materialize(distinct.join(sets, "digest").select("set_id", "text"))
     postings = stored.select("set_id", F.explode(similarity.set_of(F.col("text"))).alias("shingle"))

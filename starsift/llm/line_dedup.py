@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.binding import bind
-from starsift.llm.corpus import WORD, broadcast_if_small, doc_key, join_groups, text_or_empty
+from starsift.llm.corpus import WORD, doc_key, having_keys, join_groups, text_or_empty
 from starsift.sources.scratch import materialize, materialize_alone
 
 
@@ -132,7 +132,7 @@ def _removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
     place = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "first", "last").alias("place")
     hashed = chunks(docs, chunking).select(chunk_hash().alias("hash"), place, "chunk")
     repeated = materialize(hashed.groupBy("hash").count().filter("count > 1").select("hash"))
-    candidates = materialize(hashed.join(broadcast_if_small(repeated), "hash", "left_semi"))
+    candidates = materialize(having_keys(hashed, repeated, "hash"))
     originals = candidates.groupBy("hash").agg(
         F.min(F.struct("place", "chunk")).alias("original"), F.count("*").alias("copies")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrow import map_batches
 from starsift.llm.batches import as_lists, byte_batches
-from starsift.llm.corpus import broadcast_if_small, doc_key, text_or_empty
+from starsift.llm.corpus import broadcast_if_small, doc_key, having_keys
 from starsift.llm.label_model import LabelFit, fit_label_model, sigmoid
 from starsift.llm.terms import occurrences, telling_terms
 from starsift.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, hashed_lexicons
@@ -77,13 +77,14 @@ def train_toxicity(
     every text scores low. Other columns are ignored.
     """
     with scratch_scope(docs.sparkSession):
-        texts = _with_labels(docs, labels)
-        voters = Voters({**hashed_lexicons(lexicons), **_mined_lexicons(texts.dropna(subset="label"))}, patterns)
+        texts = docs.select("doc_id", doc_key().alias("key"), _readable(F.col("text")).alias("text"))
+        known = broadcast_if_small(_hand_labels(docs, labels))
+        labelled = having_keys(texts, known, "doc_id").join(known, "doc_id")
+        voters = Voters({**hashed_lexicons(lexicons), **_mined_lexicons(labelled)}, patterns)
         if len(voters.names) > MAX_VOTERS:
             raise ValueError(f"at most {MAX_VOTERS} voters, mined ones included, keep the table of ballots small")
-        ballots = materialize(
-            texts.select("key", "label", map_batches("text", voters.ballots, pa.int64()).alias("ballot"))
-        )
+        votes = texts.select("doc_id", "key", map_batches("text", voters.ballots, pa.int64()).alias("ballot"))
+        ballots = materialize(votes.join(known, "doc_id", "left").drop("doc_id"))
         fit, posteriors = _label(ballots, len(voters.names))
         chosen = F.broadcast(materialize(_sample(posteriors, max_training_rows)))
         sample = materialize(texts.select("key", "text").join(chosen, "key").dropDuplicates(["key"]))
@@ -103,13 +104,14 @@ def _readable(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _with_labels(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
-    texts = docs.select("doc_id", doc_key().alias("key"), _readable(text_or_empty()).alias("text"))
+def _hand_labels(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The majority `label` of each `doc_id`, which takes the type that it has in the documents."""
     if labels is None:
-        return texts.withColumn("label", F.lit(None).cast("double"))
-    shares = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("double")).alias("share"))
+        return docs.select("doc_id", F.lit(None).cast("double").alias("label")).limit(0)
+    doc_id = F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    shares = labels.groupBy(doc_id).agg(F.avg(F.col("toxic").cast("double")).alias("share"))
     decided = shares.filter("share != 0.5").select("doc_id", (F.col("share") > 0.5).cast("double").alias("label"))
-    return texts.join(broadcast_if_small(materialize(decided)), "doc_id", "left")
+    return materialize(decided)
 
 
 def _surprising_terms(examples: DataFrame, least_lift: float) -> pa.Table:
