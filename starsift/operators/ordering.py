@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from starsift.operators.keyed import lookup
 from starsift.sources.scratch import materialize
 
-_ID_LANES = 65_536
-
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
     """Add each row's zero-based `position` in its group, and the `group_size`. `order` must have no ties."""
@@ -52,14 +50,3 @@ def with_ranks(rows: DataFrame, value: Column, group: Sequence[str], member: str
 def median_by_position(value: str) -> Column:
     """An aggregate for the exact median of rows that `with_position` has ordered by `value`."""
     return F.expr(f"avg({value}) FILTER (WHERE abs(2 * position + 1 - group_size) <= 1)")
-
-
-def with_new_ids(rows: DataFrame, key: Sequence[str], above: int) -> DataFrame:
-    """Add `new_id`: unique, greater than `above`, and dependent only on the set of distinct keys.
-
-    Keys are hashed into lanes that count independently. That takes one even shuffle and no global sort,
-    and unlike a bare 64-bit hash it cannot collide. The ids have gaps.
-    """
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_ID_LANES)))
-    step = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
-    return laned.withColumn("new_id", step * _ID_LANES + F.expr("_lane + 1") + above).drop("_lane")

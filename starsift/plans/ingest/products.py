@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.urls import canonical_url, source_product_id
+from starsift.operators.ids import with_new_ids
 from starsift.operators.keyed import first_per_key, last_per_key, lookup
-from starsift.operators.ordering import with_new_ids
 from starsift.plans.ingest.categories import category_ids, merge_categories, upsert_action
 from starsift.shop import UNKNOWN_CATEGORY_URL
 from starsift.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ def upsert_products(warehouse: Warehouse, records: DataFrame, streamed: bool = F
     filed = lookup(matched.fillna({"category_url": UNKNOWN_CATEGORY_URL}), category_ids(warehouse), ["category_url"])
 
     # Ids that only reviews mention are in use too: reviews of deleted products must stay orphans.
-    in_use = warehouse.highest_id({PRODUCTS: "id", REVIEWS: "product_id"})
+    in_use = warehouse.id_marks({PRODUCTS: "id", REVIEWS: "product_id"})
     rows = with_new_ids(filed, ["url"], in_use).withColumns(
         {
             "id": F.coalesce("id", "new_id"),

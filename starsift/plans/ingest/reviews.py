@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import spelled_date
 from starsift.functions.text import has_content
 from starsift.functions.urls import canonical_url, comments_url
+from starsift.operators.ids import with_new_ids
 from starsift.operators.keyed import first_per_key, last_per_key, lookup
-from starsift.operators.ordering import with_new_ids
 from starsift.plans.export.cleaning import combined_text
 from starsift.plans.ingest.products import stored_at
 from starsift.shop import DEFAULT_SHOP, Shop
@@ -75,10 +75,10 @@ def _bucket() -> Column:
 
 
 def _unindexed_identities(warehouse: Warehouse) -> DataFrame:
-    """The identities that their table lacks. Ids only grow, so Parquet statistics skip all older reviews."""
+    """The identities that their table lacks. Parquet statistics on the ids skip all older reviews."""
     stored = warehouse.read(REVIEWS, missing_ok=True)
     if warehouse.current_folders(REVIEW_IDENTITIES):
-        stored = stored.filter(F.col("id") > warehouse.highest_id({REVIEW_IDENTITIES: "id"}))
+        stored = stored.filter(warehouse.id_marks({REVIEW_IDENTITIES: "id"}).is_new("id"))
     return _identities(stored)
 
 
@@ -142,7 +142,7 @@ def append_reviews(warehouse: Warehouse, shaped: DataFrame, order: list[str]) ->
     contenders = candidates.unionByName(taken, allowMissingColumns=True)
     appended = AppendedReviews(attempts, materialize(first_per_key(contenders, _CLAIM, order)))
 
-    numbered = with_new_ids(appended.added(), ["delivery"], warehouse.highest_id({REVIEWS: "id"}))
+    numbered = with_new_ids(appended.added(), ["delivery"], warehouse.id_marks({REVIEWS: "id"}))
     warehouse.append(REVIEWS, numbered.withColumnRenamed("new_id", "id").select(stored.columns))
     return appended
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.ids import IdMarks, id_block
 from starsift.plans.export.cleaning import usable_reviews
 from starsift.plans.ratings.smoothing import PRIOR_STRENGTH, save_ratings
 from starsift.plans.ratings.tallies import STAR_COUNTS, list_tallies, sums, tally
@@ -17,19 +18,17 @@ STAR_STATE = Table(
 def refresh_ratings(warehouse: Warehouse, strength: float = PRIOR_STRENGTH) -> DataFrame:
     """Add the reviews appended since the last refresh to the saved star counts, and replace the ratings.
 
-    Appended reviews get ids above all earlier ones, so the highest counted id tells which are new, and
+    Appended reviews get ids beyond the earlier ones, so the last counted ids tell which are new, and
     Parquet statistics skip the old ones. The first refresh counts everything; a repeated one, nothing.
     The counts are kept per product, so they follow later changes of SKU or category.
     """
     saved = warehouse.read(STAR_STATE, missing_ok=True)
-    counted_up_to = saved.agg(F.max("last_review_id")).first()[0]
-    reviews = warehouse.read(REVIEWS)
-    if counted_up_to is not None:
-        reviews = reviews.filter(F.col("id") > counted_up_to)
-
-    fresh = tally(usable_reviews(reviews), ["product_id"], STAR_COUNTS | {"last_review_id": "max(id)"})
-    both = saved.unionByName(fresh).groupBy("product_id")
-    state = both.agg(*sums(STAR_COUNTS), F.expr("max(last_review_id) AS last_review_id"))
+    counted = IdMarks().including(saved.select("last_review_id"))
+    reviews = usable_reviews(warehouse.read(REVIEWS).filter(counted.is_new("id")))
+
+    fresh = tally(reviews, ["product_id", id_block("id")], STAR_COUNTS | {"last_review_id": "max(id)"})
+    both = saved.select("*", id_block("last_review_id")).unionByName(fresh).groupBy("product_id", "id_block")
+    state = both.agg(*sums(STAR_COUNTS), F.expr("max(last_review_id) AS last_review_id")).drop("id_block")
     return save_ratings(warehouse, list_tallies(warehouse, warehouse.replace(STAR_STATE, state)), strength)
 
 

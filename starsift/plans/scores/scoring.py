@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import clip_stars
@@ -108,9 +108,11 @@ def publish_scores(warehouse: Warehouse, scenarios: Sequence[Scenario] = SCENARI
     return written
 
 
-def product_tallies(reviews: DataFrame, scorer: Scorer, counts: Mapping[str, str] = SCORE_COUNTS) -> DataFrame:
-    """Clean, classify and count stored reviews by product in one pass that shuffles no text."""
-    return tally(with_flags(usable_reviews(spread(reviews)), scorer), ["product_id"], counts)
+def product_tallies(
+    reviews: DataFrame, scorer: Scorer, counts: Mapping[str, str] = SCORE_COUNTS, split: Sequence[Column] = ()
+) -> DataFrame:
+    """Clean, classify and count stored reviews by product and `split` in one pass that shuffles no text."""
+    return tally(with_flags(usable_reviews(spread(reviews)), scorer), ["product_id", *split], counts)
 
 
 def stored_tallies(warehouse: Warehouse, model: str = DEFAULT_MODEL) -> DataFrame:

@@ -10,6 +10,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.operators.ids import IdMarks
 from starsift.operators.keyed import last_per_key
 from starsift.session import warn_unless_skew_safe
 from starsift.sources.files import Location
@@ -44,7 +45,7 @@ class Warehouse:
     output_dir: str
     label: str = ""
     _written_schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
-    _highest_ids: dict[tuple, tuple[int, set]] = field(default_factory=dict, repr=False, compare=False)
+    _id_marks: dict[tuple, tuple[IdMarks, set]] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         warn_unless_skew_safe(self.spark)
@@ -71,13 +72,13 @@ class Warehouse:
             rows = rows.join(changes, list(table.key), "left_anti").select(rows.columns)
         return rows.unionByName(changes.drop(_VERSION))
 
-    def highest_id(self, columns: Mapping[Table, str]) -> int:
-        """The greatest value, at least 0, that the given column of any of the tables holds.
+    def id_marks(self, columns: Mapping[Table, str]) -> IdMarks:
+        """How far the ids reach that the given column of any of the tables holds.
 
         Versions never change, so each is scanned once: a stream pays only for what its last batch added.
         """
         question = tuple(columns.items())
-        highest, scanned = self._highest_ids.get(question, (0, set()))
+        marks, scanned = self._id_marks.get(question, (IdMarks(), set()))
         scans, current = [], set()
         for table, column in question:
             whole, added = self._current(table)
@@ -87,9 +88,9 @@ class Warehouse:
             if fresh := [version for version in added if (table, version) not in scanned]:
                 scans.append(self._scan(table, fresh).select(column))
         if scans:
-            highest = max(highest, reduce(DataFrame.union, scans).groupBy().max().first()[0] or 0)
-        self._highest_ids[question] = highest, current
-        return highest
+            marks = marks.including(reduce(DataFrame.union, scans))
+        self._id_marks[question] = marks, current
+        return marks
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.operators.ids import id_block
 from starsift.operators.keyed import lookup
 from starsift.plans.ingest.held import release_reviews
 from starsift.plans.ingest.products import feed_records, upsert_products
@@ -54,10 +55,11 @@ def rescore(warehouse: Warehouse, scorer: Scorer) -> DataFrame:
     """Classify the stored reviews that the tallies lack, and publish all scores with each SKU's `new_reviews`."""
     uncounted = warehouse.read(REVIEWS, missing_ok=True)
     if folders := warehouse.current_folders(FEED_TALLIES):
-        uncounted = uncounted.filter(F.col("id") > warehouse.highest_id({FEED_TALLIES: "last_id"}))
+        uncounted = uncounted.filter(warehouse.id_marks({FEED_TALLIES: "last_id"}).is_new("id"))
     if len(folders) >= MAX_PENDING_CHANGES:
         warehouse.replace(FEED_TALLIES, _running_tallies(warehouse))
-    warehouse.append(FEED_TALLIES, scoring.product_tallies(uncounted, scorer, _COUNTS | {"last_id": "max(id)"}))
+    fresh = scoring.product_tallies(uncounted, scorer, _COUNTS | {"last_id": "max(id)"}, [id_block("id")])
+    warehouse.append(FEED_TALLIES, fresh.drop("id_block"))
 
     tallies = list_tallies(warehouse, _running_tallies(warehouse))
     skus = scoring.featured_skus(_with_category_order(warehouse, tallies))
@@ -76,7 +78,8 @@ def _store(batch: Warehouse, arrivals: DataFrame) -> None:
 
 
 def _running_tallies(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(FEED_TALLIES).groupBy("product_id").agg(*sums(_COUNTS), F.max("last_id").alias("last_id"))
+    parts = warehouse.read(FEED_TALLIES).groupBy("product_id", id_block("last_id"))
+    return parts.agg(*sums(_COUNTS), F.max("last_id").alias("last_id")).drop("id_block")
 
 
 def _with_category_order(warehouse: Warehouse, tallies: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SNAPSH
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with its review counts, after the captured visits have been ingested as a stream."""
     warehouse = Warehouse.over(spark, data_dir)
-    products_before, last_id = warehouse.read(PRODUCTS), warehouse.highest_id({REVIEWS: "id"})
+    products_before, marks = warehouse.read(PRODUCTS), warehouse.id_marks({REVIEWS: "id"})
     replay(warehouse, store.follow_visits, {SNAPSHOTS: [canonical_url("product_url"), "fetched_at"]})
 
-    reviews = warehouse.read(REVIEWS).withColumn("added", F.col("id") > last_id)
+    reviews = warehouse.read(REVIEWS).withColumn("added", marks.is_new("id"))
     counts = reviews.groupBy(F.col("product_id").alias("id")).agg(
         F.count_if("added").alias("reviews_added"), F.count("*").alias("reviews_total")
     )
@@ -43,9 +43,9 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that streaming the review feed adds to the store, counted by their duplicate key."""
     warehouse = Warehouse.over(spark, data_dir)
-    last_id = warehouse.highest_id({REVIEWS: "id"})
+    marks = warehouse.id_marks({REVIEWS: "id"})
     replay(warehouse, store.follow_review_feed, {REVIEW_FEED: ["feed_id"]})
-    added = warehouse.read(REVIEWS).filter(F.col("id") > last_id).withColumn("text_start", text_start())
+    added = warehouse.read(REVIEWS).filter(marks.is_new("id")).withColumn("text_start", text_start())
     return added.groupBy("product_id", "review_date", "rating", "text_start").agg(F.count("*").alias("added"))
 
 

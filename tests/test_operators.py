@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from starsift.operators.chains import follow_chains
 from starsift.operators.components import connected_components
 from starsift.operators.heavy_hitters import heavy_hitters
+from starsift.operators.ids import IdMarks, with_new_ids
 from starsift.operators.keyed import first_per_key, last_per_key, lookup, vote
-from starsift.operators.ordering import median_by_position, with_new_ids, with_position, with_ranks
+from starsift.operators.ordering import median_by_position, with_position, with_ranks
 from starsift.operators.sampling import exact_sample
 from starsift.operators.set_similarity import jaccard_join
 from starsift.operators.two_way_ridge import two_way_ridge
@@ -90,7 +91,7 @@ def test_ranks(table, members):
 
 def test_new_ids_are_unique_and_ignore_partitioning(spark):
     def ids(partitions):
-        numbered = with_new_ids(spark.range(0, 200_000, 1, partitions), ["id"], 50)
+        numbered = with_new_ids(spark.range(0, 200_000, 1, partitions), ["id"], IdMarks((50,)))
         return numbered.toArrow().sort_by("id")["new_id"].to_pylist()
 
     found = ids(1)

@@ -88,12 +88,12 @@ def test_a_label_is_written_once(tables, rows):
     assert tables.read(PLAIN).count() == 3
 
 
-def test_the_highest_id_follows_appends(tables, rows):
+def test_the_highest_ids_follow_appends(tables, rows):
     absent = Table("absent", PLAIN.schema)
-    assert tables.highest_id({absent: "id"}) == 0
-    for appended, highest in ((-5, 2), (9, 9), (3, 9)):
+    assert tables.id_marks({absent: "id"}).highest == ()
+    for appended, highest in ((-5, (-5, 2)), (9, (-5, 9)), (3, (-5, 9))):
         tables.append(PLAIN, rows((appended, "added")))
-        assert tables.highest_id({PLAIN: "id", absent: "id"}) == highest
+        assert tables.id_marks({PLAIN: "id", absent: "id"}).highest == highest
 
 
 def test_a_missing_table_is_an_error_unless_allowed(tables):
