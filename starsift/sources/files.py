@@ -37,12 +37,10 @@ class Location:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
 
-    def children(self, holding: str | None = None) -> list[str]:
-        """The sorted names in this folder; with `holding`, only of folders that contain that file."""
-        folder = escape_glob(self.path)
-        pattern = f"{folder}/*/{holding}" if holding else f"{folder}/*"
-        matches = self._system.globStatus(self._to_path(pattern)) or ()
-        return sorted(match.getPath().toString().split("/")[-2 if holding else -1] for match in matches)
+    def children(self, holding: str) -> list[str]:
+        """The sorted names of the folders in this one that contain the file `holding`."""
+        matches = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/*/{holding}")) or ()
+        return sorted(match.getPath().toString().split("/")[-2] for match in matches)
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""

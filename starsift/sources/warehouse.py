@@ -15,14 +15,11 @@ from starsift.operators.keyed import last_per_key
 from starsift.session import warn_unless_skew_safe
 from starsift.sources.files import Location
 from starsift.sources.scratch import scratch_path
+from starsift.sources.versions import ADDED, FOLDED, VERSION, WHOLE, Versions, level_of, mode_of
 from starsift.tables import Table
 
 log = logging.getLogger(__name__)
 
-_VERSION = "version"
-_FINISHED = "_FINISHED"
-_WHOLE, _ADDED, _FOLDED = "whole", "added", "folded"
-
 # So many appends are folded into one version: with the rest of a keyed table, or else among themselves.
 MAX_PENDING_CHANGES = 32
 
@@ -45,6 +42,7 @@ class Warehouse:
     output_dir: str
     label: str = ""
     _written_schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
+    _folders: dict[str, Versions] = field(default_factory=dict, repr=False, compare=False)
     _id_marks: dict[tuple, tuple[IdMarks, set]] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self) -> None:
@@ -67,10 +65,10 @@ class Warehouse:
             return rows
         changes = self._scan(table, added)
         if table.key and len(added) > 1:
-            changes = last_per_key(changes, table.key, [_VERSION])
+            changes = last_per_key(changes, table.key, [VERSION])
         if table.key:
             rows = rows.join(changes, list(table.key), "left_anti").select(rows.columns)
-        return rows.unionByName(changes.drop(_VERSION))
+        return rows.unionByName(changes.drop(VERSION))
 
     def id_marks(self, columns: Mapping[Table, str]) -> IdMarks:
         """How far the ids reach that the given column of any of the tables holds.
@@ -94,7 +92,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
-        return self._write_rows(table, rows, _WHOLE)
+        return self._write_rows(table, rows, WHOLE)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table with a declared schema and return them as written.
@@ -106,7 +104,7 @@ class Warehouse:
             self.labelled("")._fold_appends(table)
         elif len(self._current(table)[1]) >= MAX_PENDING_CHANGES:
             self.labelled("").compact(table)
-        return self._write_rows(table, rows, _ADDED)
+        return self._write_rows(table, rows, ADDED)
 
     def compact(self, table: Table) -> DataFrame:
         """Fold everything that was appended into one whole version."""
@@ -114,7 +112,7 @@ class Warehouse:
 
     def publish(self, table: Table, write: Callable[[str], None]) -> str:
         """Replace an output that is not Parquet: `write` fills a new folder, whose path is returned."""
-        return f"{self.folder(table)}/{self._write(table, _WHOLE, write)}"
+        return f"{self.folder(table)}/{self._write(table, WHOLE, write)}"
 
     def has_written(self, table: Table) -> bool:
         """Whether a write to the table has finished under this label."""
@@ -133,29 +131,22 @@ class Warehouse:
         whole, added = self._current(table)
         return [f"{self.folder(table)}/{version}" for version in filter(None, [whole, *added])]
 
-    def _finished(self, table: Table) -> list[str]:
-        return Location(self.spark, self.folder(table)).children(holding=_FINISHED)
+    def _versions(self, table: Table) -> Versions:
+        folder = self.folder(table)
+        return self._folders.setdefault(folder, Versions(self.spark, folder))
 
     def _current(self, table: Table) -> tuple[str | None, list[str]]:
-        """The newest whole version and the later ones. A folded version hides the earlier ones of lower levels."""
-        added: list[str] = []
-        for version in reversed(self._finished(table)):
-            if _mode(version) == _WHOLE:
-                return version, added
-            if not added or _level(version) >= _level(added[0]):
-                added.insert(0, version)
-        return None, added
+        return self._versions(table).current()
 
     def _fold_appends(self, table: Table, level: int = 0) -> None:
         """Merge a full level of appends into one version of the next. A row is rewritten once per level."""
-        pending = [version for version in self._current(table)[1] if _level(version) <= level]
+        pending = [version for version in self._current(table)[1] if level_of(version) <= level]
         if len(pending) >= MAX_PENDING_CHANGES:
-            self._write_rows(table, self._scan(table, pending).drop(_VERSION), f"{_FOLDED}{level + 1}")
+            self._write_rows(table, self._scan(table, pending).drop(VERSION), f"{FOLDED}{level + 1}")
             self._fold_appends(table, level + 1)
 
     def _own(self, table: Table) -> list[str]:
-        finished = self._finished(table) if self.label else []
-        return [version for version in finished if version.split("-", 2)[2:] == [self.label]]
+        return self._versions(table).labelled(self.label)
 
     def _reader(self, table: Table) -> DataFrameReader:
         schema = table.schema or self._written_schemas.get(table.name)
@@ -164,7 +155,7 @@ class Warehouse:
     def _version(self, table: Table, version: str | None, missing_ok: bool = False) -> DataFrame:
         """The rows of one version; None stands for the input."""
         if version:
-            return self._scan(table, [version]).drop(_VERSION)
+            return self._scan(table, [version]).drop(VERSION)
         path = f"{self.input_dir}/{table.name}.parquet"
         if missing_ok and not Location(self.spark, path).exists():
             return self.spark.createDataFrame([], table.schema).limit(0)
@@ -182,25 +173,8 @@ class Warehouse:
 
     def _write(self, table: Table, mode: str, write: Callable[[str], None]) -> str:
         for version in self._own(table):
-            if _mode(version) == mode:
+            if mode_of(version) == mode:
                 return version
-        folder = self.folder(table)
-        taken = [name for name in Location(self.spark, folder).children() if name.startswith(_VERSION)]
-        number = max(map(_number, taken), default=0) + 1
-        version = "-".join(filter(None, [f"{_VERSION}={number:09d}", mode, self.label]))
-        write(f"{folder}/{version}")
-        Location(self.spark, f"{folder}/{version}/{_FINISHED}").touch()
-        log.info("Wrote %s/%s", folder, version)
+        version = self._versions(table).add(mode, self.label, write)
+        log.info("Wrote %s/%s", self.folder(table), version)
         return version
-
-
-def _number(version: str) -> int:
-    return int(version.split("-")[0].removeprefix(f"{_VERSION}="))
-
-
-def _mode(version: str) -> str:
-    return version.split("-")[1]
-
-
-def _level(version: str) -> int:
-    return 0 if _mode(version) == _ADDED else int(_mode(version).removeprefix(_FOLDED))

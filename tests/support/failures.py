@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from starsift.sources.files import Location
+from starsift.sources.versions import FINISHED
 from starsift.tables import Table
 
 
@@ -15,7 +16,7 @@ def stopped_while_writing(table: Table):
     touch = Location.touch
 
     def touch_or_stop(location):
-        if f"/{table.name}/" in location.path:
+        if f"/{table.name}/" in location.path and location.path.endswith(FINISHED):
             raise OSError("stopped on purpose")
         touch(location)
 

@@ -1,13 +1,17 @@
 import csv
 import json
+import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from starsift.sources import scratch, warehouse
 from starsift.sources.database import Database, embedded_database
+from starsift.sources.files import Location
 from starsift.sources.page_files import read_page_files
 from starsift.sources.reports import read_report, write_report
+from starsift.sources.versions import FINISHED
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import Table
 from tests.support.compare import assert_same_rows, values
@@ -79,6 +83,29 @@ def test_an_unfinished_write_is_never_read(tables, rows):
     assert contents(tables.replace(PLAIN, rows((1, "retried")))) == contents(tables.read(PLAIN))
 
 
+def test_a_table_is_listed_again_only_after_someone_else_has_written(spark, tables, monkeypatch):
+    listed, children = [], Location.children
+    monkeypatch.setattr(Location, "children", lambda at, **options: listed.append(at.path) or children(at, **options))
+
+    for batch in range(100):
+        written = tables.labelled(str(batch)).publish(PLAIN, os.makedirs)
+        assert tables.current_folders(PLAIN) == [written]
+    assert len(listed) == 1
+
+    foreign = Warehouse(spark, tables.input_dir, tables.output_dir).publish(PLAIN, os.makedirs)
+    assert tables.current_folders(PLAIN) == [foreign] and tables.labelled("7").has_written(PLAIN)
+    assert len(listed) == 3
+
+
+def test_a_table_whose_claims_have_expired_can_still_be_written(tables):
+    folder = Path(tables.folder(PLAIN))
+    for version in ("version=000000007-whole", "version=000000008-whole"):
+        (folder / version).mkdir(parents=True)
+    (folder / "version=000000007-whole" / FINISHED).touch()
+    assert tables.current_folders(PLAIN) == [f"{folder}/version=000000007-whole"]
+    assert tables.publish(PLAIN, os.makedirs) == f"{folder}/version=000000009-whole"
+
+
 def test_a_label_is_written_once(tables, rows):
     run = tables.labelled("2025-06-01 a/b")
     assert not run.has_written(PLAIN)
