@@ -1,4 +1,4 @@
-"""Streams that watch the crawl and the reviews. Their running counts live in Spark's state store."""
+"""Streams that watch the crawl and the reviews."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from starsift.functions.numbers import LOW_RATING
 from starsift.plans.crawl.discovery import linked_products, listing_links
 from starsift.plans.crawl.visits import challenge_marker
 from starsift.shop import DEFAULT_SHOP, Shop
+from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.runner import drop_redeliveries, read_inbox, start_aggregation
 from starsift.tables import PRODUCTS, REVIEWS, SNAPSHOTS, Table
@@ -39,25 +40,35 @@ def _without(urls: DataFrame, known: DataFrame) -> DataFrame:
     return urls.join(known.join(urls, "product_url", "left_semi"), "product_url", "left_anti")
 
 
+def _merged(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("product_url").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("sightings").alias("sightings"),
+    )
+
+
 def follow_listings(
     warehouse: Warehouse, inbox: str, interval: str | None = None, shop: Shop = DEFAULT_SHOP
 ) -> StreamingQuery:
-    """Queue each linked product that the catalogue lacks exactly once, and count its sightings."""
+    """Queue each linked product that the catalogue lacks exactly once, and count its sightings.
+
+    The counts live in their table, so the stream keeps no state for the products that are stored.
+    """
 
-    def enqueue(batch: Warehouse, updated: DataFrame) -> None:
+    def enqueue(batch: Warehouse, links: DataFrame) -> None:
         stored = batch.read(PRODUCTS, missing_ok=True).selectExpr("url AS product_url")
-        sighted = batch.append(URL_SIGHTINGS, _without(updated, stored))
+        fresh = materialize(_without(_merged(links), stored))
+        earlier = batch.read(URL_SIGHTINGS, missing_ok=True).join(fresh, "product_url", "left_semi")
+        sighted = batch.append(URL_SIGHTINGS, _merged(fresh.unionByName(earlier)))
         queued = batch.read(URL_QUEUE, missing_ok=True)
         batch.append(URL_QUEUE, _without(sighted.select("product_url"), queued))
 
     pages = listing_links(read_inbox(warehouse.spark, SNAPSHOTS, inbox))
-    links = linked_products(drop_redeliveries(pages, "snapshot_id"), shop)
-    sightings = links.groupBy("product_url").agg(
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count("*").alias("sightings"),
+    links = linked_products(drop_redeliveries(pages, "snapshot_id"), shop).selectExpr(
+        "product_url", "fetched_at AS first_seen", "fetched_at AS last_seen", "1L AS sightings"
     )
-    return start_aggregation(warehouse, "listings", sightings, enqueue, interval)
+    return start_aggregation(warehouse, "listings", links, enqueue, interval)
 
 
 def follow_challenge_rate(

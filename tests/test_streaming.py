@@ -180,6 +180,18 @@ def test_each_new_url_is_queued_once(warehouse_with, deliver):
     ]
 
 
+def test_stored_products_take_no_room_in_the_state_of_the_listings(warehouse_with, tmp_path):
+    warehouse = warehouse_with(products=[product(number) for number in range(50)])
+    links = "".join(f'<a href="{url(number)}">' for number in range(51))
+    write_table(tmp_path / "inbox" / "snapshots" / "1.parquet", "snapshots", [snapshot(1, "category", links)])
+
+    stream = monitors.follow_listings(warehouse, str(tmp_path / "inbox"))
+    stream.awaitTermination()
+
+    assert [state.numRowsTotal for state in stream.lastProgress.stateOperators] == [1]
+    assert values(warehouse.read(monitors.URL_SIGHTINGS), "product_url") == [url(50)]
+
+
 def test_late_pages_count_in_their_own_hour(warehouse_with, deliver, monkeypatch):
     warehouse = warehouse_with()
     first = [snapshot(1, "product", "CF-RAY", at=1), snapshot(2, "product", "fine", at=500)]
