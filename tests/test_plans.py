@@ -7,12 +7,14 @@ import pytest
 from starsift.operators.keyed import lookup, top_per_group
 from starsift.operators.parallelism import spread
 from starsift.operators.salting import hot_keys, salted_join
+from starsift.operators.set_similarity import jaccard_join
 from starsift.plans.crawl.visits import visit_pages, visit_status, with_faults
 from starsift.plans.export.cleaning import clean_reviews
 from starsift.plans.extraction.products import product_records
 from starsift.plans.extraction.reviews import misaligned_pages, review_records
 from starsift.plans.ingest.visits import failed_pages, parse_pages
 from starsift.plans.scores.scoring import product_tallies
+from starsift.plans.sentiment.cache import label_with_cache
 from starsift.plans.sentiment.labelling import load_model
 from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
@@ -49,6 +51,13 @@ def plan(rows, run=False):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows):
+    """The key and the columns of every hash shuffle in the plan, as text."""
+    text = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    found = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", text)
+    return [(re.sub(r"#\w+", "", key), re.sub(r"#\w+", "", columns)) for columns, key in found]
+
+
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(skewed):
     assert "skew=true" in plan(lookup(skewed, skewed.groupBy("product_id").count(), ["product_id"]), run=True)
 
@@ -103,3 +112,15 @@ def test_good_pages_are_filtered_out_before_the_quarantine_shuffle(warehouse, se
     snapshots = warehouse.read(SNAPSHOTS)
     visits = materialize(visit_status(with_faults(visit_pages(snapshots))))
     assert "might_contain" in plan(failed_pages(snapshots, visits))
+
+
+def test_signatures_are_shuffled_without_their_words(spark):
+    sets = spark.sql("SELECT array('a', 'b', 'c') AS words")
+    carried = [columns for key, columns in shuffles(jaccard_join(sets, sets, 0.8)) if key == "signature"]
+    assert sorted(carried) == ["left_id, signature", "right_id, signature"]
+
+
+def test_reviews_meet_their_saved_verdicts_without_their_texts(warehouse):
+    reviews = warehouse.spark.sql("SELECT 1L AS review_id, 'good' AS text")
+    found = shuffles(label_with_cache(warehouse, reviews, load_model(warehouse)))
+    assert found and all("digest" in key and "text" not in columns for key, columns in found)
