@@ -6,6 +6,7 @@ read only the columns that they name, so any other column may have any name.
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows of a few numbers each: about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A Bloom filter has at most so many 64-bit words. A key sets three bits of one, chosen by these parts of its hash.
-_BLOOM_WORDS = 1_000_000
-_BLOOM_SHIFTS = (46, 52, 58)
+# A Bloom filter has at most so many blocks of 64-bit words, 64 MB in all. A key sets a bit in each word of one block.
+_BLOOM_BLOCKS = 1_000_000
+_WORDS_PER_BLOCK = 8
 
 _FEWEST_ROWS_PER_SALT = 200
 _EXACT_TIMES = {
@@ -67,22 +68,36 @@ def having_keys(rows: DataFrame, keys: DataFrame, key: str, listed: bool = True)
     """The wide rows whose `key` is, or is not, `listed` in a stored table with a column of that name and type.
 
     A list too long to broadcast is stood in for by a Bloom filter of fixed size, and only the rows that pass it
-    are shuffled for the exact join. Of the unlisted rows, about 6% pass at ten million keys and nearly all at a
-    hundred million. The result is the same at every size.
+    are shuffled for the exact join. Of the unlisted rows, next to none pass at ten million keys, a sixth at a
+    hundred million and nearly all at three times that. The result is the same at every size.
     """
     keys, how = keys.select(key), "left_semi" if listed else "left_anti"
     if keys.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(keys), key, how)
-    word = F.pmod(F.xxhash64(key), F.lit(_BLOOM_WORDS))
-    places = (F.shiftrightunsigned(F.xxhash64(key), shift).bitwiseAND(63).cast("int") for shift in _BLOOM_SHIFTS)
-    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    bits = reduce(lambda one, other: one.bitwiseOR(other), ones)
-    bloom = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    bloom, passes = _bloom_filter(keys, key)
     decided = rows.join(bloom, passes, "left_semi").join(keys, key, how)
     return decided if listed else decided.unionByName(rows.join(bloom, passes, "left_anti"))
 
 
+def join_sparse(rows: DataFrame, narrow: DataFrame, key: str) -> DataFrame:
+    """An inner join to a stored table that few rows match. As in `having_keys`, the others are not shuffled."""
+    if narrow.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(narrow), key)
+    return rows.join(*_bloom_filter(narrow, key), "left_semi").join(narrow, key)
+
+
+def _bloom_filter(keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A broadcast table of the filter's blocks, and the join condition under which a row passes."""
+    block = F.pmod(F.xxhash64(key), F.lit(_BLOOM_BLOCKS))
+    bits = {
+        f"_word_{word}": F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}, 1), {6 * word}) & 63))")
+        for word in range(_WORDS_PER_BLOCK)
+    }
+    blocks = keys.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    are_set = (bit.bitwiseAND(F.col(word)) != 0 for word, bit in bits.items())
+    return F.broadcast(materialize(blocks)), reduce(and_, are_set, block == F.col("_block"))
+
+
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_key` is not in the column `key` of `keys`."""
     packed = docs.select(doc_key().alias("key"), F.struct("*").alias("row"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.binding import bind
-from starsift.llm.corpus import broadcast_if_small, doc_key, having_keys, join_groups, text_or_empty, without_documents
+from starsift.llm.corpus import doc_key, having_keys, join_groups, join_sparse, text_or_empty, without_documents
 from starsift.sources.scratch import materialize
 
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
@@ -151,10 +151,11 @@ def _hits(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
     """
     indexed = F.inline(_windows(F.col("item_tokens"), evidence.window, 1, fewest_literals=3))
     index = items.select("item_no", F.size("item_tokens").alias("length"), indexed).distinct()
-    index = broadcast_if_small(materialize(index.withColumnRenamed("start", "item_start")))
+    index = materialize(index.withColumnRenamed("start", "item_start"))
     probed = _windows(_tokens(), evidence.window, evidence.run - evidence.window + 1)
     probes = docs.select(doc_key().alias("key"), probed.alias("windows")).select("key", F.inline_outer("windows"))
-    return probes.join(index, "hash").selectExpr("key", "item_no", "length", "start - item_start AS shift").distinct()
+    met = join_sparse(probes, index, "hash")
+    return met.selectExpr("key", "item_no", "length", "start - item_start AS shift").distinct()
 
 
 def _aligned(docs: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ def without_broadcast(monkeypatch, like_a_cluster):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", -1)
 
 
-@pytest.mark.parametrize("bloom_words", [1, 1000])
+@pytest.mark.parametrize("blocks", [1, 1000])
 @pytest.mark.parametrize("wanted", [[], [*range(0, 900, 3), 3, None]])
-def test_filtering_by_keys_is_exact_however_full_the_filter(spark, without_broadcast, monkeypatch, bloom_words, wanted):
-    monkeypatch.setattr(corpus, "_BLOOM_WORDS", bloom_words)
+def test_filtering_by_keys_is_exact_however_full_the_filter(spark, without_broadcast, monkeypatch, blocks, wanted):
+    monkeypatch.setattr(corpus, "_BLOOM_BLOCKS", blocks)
     rows = spark.range(600).selectExpr("nullif(id % 500, 7) AS id", "string(id % 500) AS text")
     keys = materialize(spark.createDataFrame([(key,) for key in wanted], "id BIGINT"))
     for listed in (True, False):
@@ -26,3 +26,20 @@ def test_rows_meet_the_filter_before_they_are_shuffled(spark, without_broadcast,
     corpus.having_keys(rows, materialize(spark.range(10)), "id").explain()
     plan = capsys.readouterr().out
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin") < plan.index("FileScan")
+
+
+@pytest.mark.parametrize("keys_per_block, most_passing", [(10, 0.001), (100, 0.18)])
+def test_the_filter_lets_few_unlisted_rows_pass(spark, monkeypatch, keys_per_block, most_passing):
+    monkeypatch.setattr(corpus, "_BLOOM_BLOCKS", 1000)
+    bloom, passes = corpus._bloom_filter(spark.range(1000 * keys_per_block), "id")
+    assert spark.range(-50_000, 0).join(bloom, passes, "left_semi").count() <= 50_000 * most_passing
+
+
+def test_a_sparse_join_is_an_inner_join_that_filters_before_its_shuffle(spark, without_broadcast, capsys):
+    rows = materialize(spark.range(600).selectExpr("nullif(id % 500, 7) AS hash", "id"))
+    narrow = materialize(spark.range(40).selectExpr("nullif(id % 20 * 30, 0) AS hash", "id AS entry"))
+    joined = corpus.join_sparse(rows, narrow, "hash")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin") < plan.index("FileScan")
+    assert_same_rows(joined, rows.join(narrow, "hash"))
