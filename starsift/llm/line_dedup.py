@@ -1,9 +1,10 @@
 """Removing passages that repeat across a corpus, as content-defined chunks of lines. Spark SQL alone.
 
 A chunk ends wherever a rolling hash of the last few line hashes hits a chosen residue. The cuts depend on the
-lines and not on their numbers, so a passage is cut alike wherever it stands. Only its first and last lines,
-which share a chunk with their surroundings, can escape. Since prose is often stored a paragraph to the line, a
-very long line also counts as a chunk by itself.
+lines and not on their numbers, so a passage is cut alike wherever it stands. But its first and last lines share a
+chunk with their surroundings, and a short passage may hold no whole chunk. So the shortest removable run from
+every line on counts as a chunk too. These runs overlap, and cover a repeated passage wherever the cuts fall. Since
+prose is often stored a paragraph to the line, a very long line also counts as a chunk by itself.
 """
 
 from dataclasses import dataclass
@@ -21,8 +22,8 @@ from starsift.sources.scratch import materialize, materialize_alone
 class Chunking:
     """Chunks average `mean_lines` lines, cut by a hash of `window` lines.
 
-    A chunk can be removed if it has `fewest_lines` that are not blank, and a single line if it has more than
-    `long_line_words` words; None leaves single lines alone.
+    A repeated passage is removed if it has `fewest_lines` in all that are not blank, and a single line if it has
+    more than `long_line_words` words; None leaves single lines alone.
     """
 
     mean_lines: int = 3
@@ -39,7 +40,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """One row per input row: `doc_id`, `text` without its repeated chunks, `n_lines` and `removed_lines`.
 
     Lines end at line feeds. A chunk's first occurrence, by id and then by line, stays. Any other goes if its
-    bytes are the same, so every distinct line survives somewhere.
+    bytes are the same, so every distinct line survives somewhere. Of a passage that stands earlier, only blank
+    lines at its two ends can stay, unless it is below the size that `chunking` sets.
 
     A null text stays null and an empty one empty, both with 0 lines. Texts of any length are cut whole. A null
     id ranks last. Rows with the same id and text are one document and get the same result. An empty table gives
@@ -92,6 +94,10 @@ def _span(first: Column, last: Column) -> Column:
     return F.struct(first.alias("first"), last.alias("last"))
 
 
+def _is_written(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\r")) != ""
+
+
 def _spans(lines: Column, chunking: Chunking) -> Column:
     numbers = F.sequence(F.lit(1), F.size(lines))
 
@@ -105,16 +111,36 @@ def _spans(lines: Column, chunking: Chunking) -> Column:
     def between(ends: Column) -> Column:
         return F.transform(ends, lambda end, place: _span(F.coalesce(F.get(ends, place - 1), F.lit(0)) + 1, end))
 
-    def has_enough_lines(span: Column) -> Column:
-        written = F.filter(_lines_in(lines, span), lambda line: F.ltrim(line, F.lit(" \t\r")) != "")
-        return F.size(written) >= chunking.fewest_lines
+    def exceeds_shortest_run(span: Column) -> Column:
+        written = F.size(F.filter(_lines_in(lines, span), _is_written))
+        trimmed = _is_written(F.element_at(lines, span["first"])) & _is_written(F.element_at(lines, span["last"]))
+        return (written > chunking.fewest_lines) | ((written == chunking.fewest_lines) & ~trimmed)
+
+    spans = bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), cuts), between)
+    return F.concat(F.filter(spans, exceeds_shortest_run), _shortest_runs(lines, chunking))
+
+
+def _shortest_runs(lines: Column, chunking: Chunking) -> Column:
+    """The spans of every long line, and of every `fewest_lines` written lines in a row with the blanks between."""
+    numbers = F.sequence(F.lit(1), F.size(lines))
+
+    def is_long(line: Column) -> Column:
+        if chunking.long_line_words is None:
+            return F.lit(False)
+        return line.rlike(rf"\A\s*+(?:{WORD}+\s++){{{chunking.long_line_words}}}+\S")
+
+    def runs_of(written: Column) -> Column:
+        runs = F.transform(written, lambda first, at: _span(first, F.get(written, at + chunking.fewest_lines - 1)))
+        return F.filter(runs, lambda run: run["last"].isNotNull())
+
+    def spans(are_long: Column) -> Column:
+        runs = bind(F.filter(numbers, lambda number: _is_written(F.element_at(lines, number))), runs_of)
+        long_lines = F.filter(numbers, lambda number: F.element_at(are_long, number))
+        # A run of nothing but long lines goes line by line.
+        needed = F.filter(runs, lambda run: F.array_contains(_lines_in(are_long, run), False))
+        return F.concat(needed, F.transform(long_lines, lambda number: _span(number, number)))
 
-    spans = F.filter(bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), cuts), between), has_enough_lines)
-    if chunking.long_line_words is None:
-        return spans
-    many_words = rf"\A\s*+(?:{WORD}+\s++){{{chunking.long_line_words}}}+\S"
-    long_lines = F.filter(numbers, lambda number: F.element_at(lines, number).rlike(many_words))
-    return F.concat(spans, F.transform(long_lines, lambda number: _span(number, number)))
+    return bind(F.transform(lines, is_long), spans)
 
 
 def _rolling_hash(hashes: Column, number: Column, window: int) -> Column:

@@ -1,8 +1,9 @@
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from starsift.llm import line_dedup
-from starsift.llm.line_dedup import remove_repeated_chunks
+from starsift.llm.line_dedup import Chunking, remove_repeated_chunks
 from starsift.llm.queries import deduplicated_lines
 from tests.llm.corpora import documents, odd_rows, prose, sample_folder, sample_rows
 from tests.support.compare import assert_same_rows, rows_of, values
@@ -21,6 +22,8 @@ def spans(lines):
         for start, end in zip([0, *ends], ends)
         if sum(bool(line.strip(" \t\r")) for line in lines[start:end]) > 1
     ]
+    written = [at for at, line in enumerate(lines) if line.strip(" \t\r")]
+    chunks = list({*chunks, *((first, last + 1) for first, last in zip(written, written[1:]))})
     return sorted(chunks + [(at, at + 1) for at, line in enumerate(lines) if len(line.encode().split()) > 50])
 
 
@@ -51,6 +54,26 @@ def test_a_hot_passage_goes_wherever_it_stands_and_nothing_else_does(spark, like
         assert gone <= set(passage) and (len(gone) >= 25 if row["doc_id"] else not gone)
 
 
+@pytest.mark.parametrize("separator", ["\n", "\n\n \n"])
+def test_passages_of_a_few_short_lines_go_whole(spark, separator):
+    cases = []
+    for number in range(70):
+        passage = separator.join(lines_of(f"passage {number}", 2 + number % 7))
+        original = "\n".join([prose(f"head {number}", 6), passage, prose(f"foot {number}", 6)])
+        before, after = lines_of(f"before {number}", number % 3), lines_of(f"after {number}", number % 4)
+        cases += [(original, original), ("\n".join([*before, passage, *after]), "\n".join(before + after))]
+        cases += [(original, "")]
+    result = remove_repeated_chunks(documents(spark, enumerate(text for text, _ in cases)))
+    assert values(result, "doc_id", "text") == list(enumerate(kept for _, kept in cases))
+
+
+@pytest.mark.parametrize("fewest, removed", [(1, [0, 1, 2, 3, 3]), (2, [0, 0, 2, 3, 0]), (3, [0, 0, 0, 3, 0])])
+def test_the_fewest_lines_are_counted_over_a_whole_passage(spark, fewest, removed):
+    docs = documents(spark, enumerate(map("\n".join, ["abcde", "b", "bc", "bcd", "eca"])))
+    result = remove_repeated_chunks(docs, Chunking(fewest_lines=fewest, long_line_words=None))
+    assert values(result, "doc_id", "removed_lines") == list(enumerate(removed))
+
+
 def test_odd_rows(spark):
     block, paragraph = "\n".join(lines_of("block", 30)), prose("paragraph", 51)
     many = "\n".join(lines_of("many", 20_000))
