@@ -37,26 +37,26 @@ COMMON_OPENERS = """
     she so suppose that the then there these they this to we what when where which while who why with you
 """.split()
 
-# Runs of fewer than four agreeing tokens are put down to chance.
-_CHANCE_OR_MISMATCH = "(?<!1)1{1,3}(?!1)|0"
+# Runs of fewer than four agreeing tokens are put down to chance, unless there are no others to compare.
+_CHANCE_OR_MISMATCH = "(?!^1+$)(?<!1)1{1,3}(?!1)|0"
+_FEWEST_LITERALS = 3
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """What counts as a leak: `tokens` agreeing tokens, or all of a shorter item, with `run` of them in a row.
+    """What counts as a leak: `tokens` agreeing tokens, or all of a shorter item, with `window` of them in a row.
 
-    Items of fewer than `run` tokens are too short to tell from ordinary text. `window` tokens are hashed
-    together, and `consistency` is the least share of slot values that must map one to one.
+    `window` tokens are hashed together, and an item of fewer is hashed whole. `consistency` is the least share of
+    slot values that must map one to one.
     """
 
     tokens: int = 13
-    run: int = 10
     window: int = 8
     consistency: float = 0.8
 
     def __post_init__(self) -> None:
-        if not 4 <= self.window <= self.run <= self.tokens:
-            raise ValueError("need 4 <= window <= run <= tokens")
+        if not 4 <= self.window <= self.tokens:
+            raise ValueError("need 4 <= window <= tokens")
 
 
 def template_of(token: Column) -> Column:
@@ -84,7 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     """
     items = materialize(
         benchmark.select("item_id", _tokens().alias("item_tokens"))
-        .filter(F.size("item_tokens") >= evidence.run)
+        .filter(F.size("item_tokens") > 0)
         .distinct()
         .withColumn("item_no", F.monotonically_increasing_id())
     )
@@ -125,36 +125,37 @@ def _is_slot(template: Column) -> Column:
     return template.startswith("<")
 
 
-def _windows(tokens: Column, width: int, stride: int, fewest_literals: int = 0) -> Column:
-    """The `start` and `hash` of every `stride`-th window, of the template and of the plain words."""
-
-    def windows_of(form: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(form) - width + 1, F.lit(1)), F.lit(stride))
-        if fewest_literals:
-            starts = F.filter(
-                starts, lambda start: F.size(F.filter(F.slice(form, start, width), _is_slot)) <= width - fewest_literals
-            )
-        return F.transform(
-            starts, lambda start: F.struct(start.alias("start"), F.xxhash64(F.slice(form, start, width)).alias("hash"))
-        )
+def _windows(rows: DataFrame, tokens: Column, widths: Column) -> DataFrame:
+    """A row for every `window` of the template and of the plain words, with its `width`, `start` and `hash`."""
 
     def both_forms(found: Column) -> Column:
         return F.array(F.transform(found, template_of), F.transform(found, lambda token: F.lower(token)))
 
-    return F.flatten(F.transform(bind(tokens, both_forms), windows_of))
+    # Windows are cut from exploded rows because Spark compiles that, whereas it interprets a `transform`.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("form") - F.col("width") + 1, F.lit(1)))
+    return (
+        rows.withColumn("form", F.explode_outer(bind(tokens, both_forms)))
+        .withColumn("width", F.explode(widths))
+        .withColumn("start", F.explode(starts))
+        .withColumn("window", F.slice("form", F.col("start"), F.col("width")))
+        .withColumn("hash", F.xxhash64("window"))
+    )
 
 
 def _hits(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
-    """The hash join. All windows of the items are indexed, so every common `run` holds one that is probed.
+    """The hash join. Documents are probed at every token, in each width that the items' windows have.
 
     A template that is nearly all slots would match any table of figures; its plain words stand for it.
     """
-    indexed = F.inline(_windows(F.col("item_tokens"), evidence.window, 1, fewest_literals=3))
-    index = items.select("item_no", F.size("item_tokens").alias("length"), indexed).distinct()
-    index = materialize(index.withColumnRenamed("start", "item_start"))
-    probed = _windows(_tokens(), evidence.window, evidence.run - evidence.window + 1)
-    probes = docs.select(doc_key().alias("key"), probed.alias("windows")).select("key", F.inline_outer("windows"))
-    met = join_sparse(probes, index, "hash")
+    length = F.size("item_tokens")
+    indexed = _windows(items, F.col("item_tokens"), F.array(F.least(length, F.lit(evidence.window))))
+    slots = F.size(F.filter("window", _is_slot))
+    telling = indexed.filter((slots == 0) | (F.col("width") - slots >= _FEWEST_LITERALS))
+    index = telling.select("item_no", length.alias("length"), "width", F.col("start").alias("item_start"), "hash")
+    index = materialize(index.distinct())
+    widths = sorted(width for (width,) in index.select("width").distinct().collect())
+    probed = _windows(docs.select(doc_key().alias("key"), "text"), _tokens(), F.lit(widths).cast("array<int>"))
+    met = join_sparse(probed.select("key", "start", "hash"), index.drop("width"), "hash")
     return met.selectExpr("key", "item_no", "length", "start - item_start AS shift").distinct()
 
 
