@@ -1,13 +1,16 @@
 """Dealing documents into shards that are level in bytes, tokens and rows at once.
 
 This is vector bin packing with the dot-product rule (Panigrahy et al., "Heuristics for Vector Bin Packing",
-2011). The few groups that matter on their own are placed first. All others are hashed into lanes, and each lane
-packs its groups, in a task of its own, into its share of the room that is left.
+2011). The few groups that matter on their own are placed first. All others follow in tiers of falling size. A tier
+is hashed into lanes, and each lane packs its groups, in a task of its own, into its share of the room that the
+tiers before have left. The larger a tier's groups, the fewer lanes it has.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.arrow import ship_with_tasks
@@ -63,15 +66,16 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     return fetch_rows(plan_shards(docs, shards), docs, ["shard", "slot"])
 
 
-def pack(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
+def pack(loads: np.ndarray, room: np.ndarray, later: np.ndarray | float = 0.0) -> np.ndarray:
     """Give each load, largest first, the shard whose room has the highest dot product with it.
 
     Shards compete if they would keep enough bytes for the rows that they still lack, or else if the bytes fit at
     all. Failing that, the most free bytes win. `room` has a row per shard, and is reduced by what is placed.
+    `later` is the sum of the loads that will follow these into the same room.
     """
     chosen = np.empty(len(loads), np.int32)
     order = np.argsort(-loads.sum(axis=1), kind="stable")
-    to_come = np.cumsum(loads[order][::-1], axis=0)[::-1]
+    to_come = np.cumsum(loads[order][::-1], axis=0)[::-1] + later
     for item, reserve in zip(order, _ROW_RESERVE * to_come[:, 0] / to_come[:, 2]):
         load = loads[item]
         spare_bytes = room[:, 0] - load[0]
@@ -99,25 +103,69 @@ def _place(groups: DataFrame, totals: np.ndarray, shards: int) -> DataFrame:
     """The `shard` of each `group`, with its number of `rows`. Loads are measured as shares of the totals."""
     ship_with_tasks()
     share = F.greatest(*(F.col(name) / float(total) for name, total in zip(_LOADS, totals)))
-    heavy = sorted(groups.filter(share >= 1 / (_HEAVY_FRACTION * shards)).select("group", *_LOADS).collect())
+    heavy_share = 1 / (_HEAVY_FRACTION * shards)
+    heavy = sorted(groups.filter(share >= heavy_share).select("group", *_LOADS).collect())
     room = np.full((shards, len(_LOADS)), 1 / shards)
-    heavy_loads = np.array([found[1:] for found in heavy], float).reshape(-1, len(_LOADS)) / totals
-    settled = dict(zip((bytes(found["group"]) for found in heavy), pack(heavy_loads, room).tolist()))
+    chosen = pack(_shares(heavy, totals), room)
+    settled = {
+        "group": pa.array([bytes(found["group"]) for found in heavy], pa.binary()),
+        "rows": pa.array([found["rows"] for found in heavy], pa.int64()),
+        "shard": chosen,
+    }
+    placed = [groups.sparkSession.createDataFrame(pa.table(settled))]
+
+    # Groups of one grade differ by at most a factor of two, so there are only some tens of grades.
+    graded = groups.filter(share < heavy_share).withColumn("grade", F.floor(-F.log2(share)))
+    sums = [F.sum(name).alias(name) for name in _LOADS]
+    summary = graded.groupBy("grade").agg(F.count("*").alias("groups"), F.max(share).alias("largest"), *sums)
+    grades = sorted(summary.collect())
+    while grades:
+        taken, lanes = _next_tier(grades, shards)
+        tier, grades = grades[:taken], grades[taken:]
+        members = graded.filter(F.col("grade").between(tier[0]["grade"], tier[-1]["grade"]))
+        own, later = (_shares(part, totals).sum(axis=0) for part in (tier, grades))
+        packed = _pack_lanes(members, lanes, totals, room, own, later)
+        if grades:
+            packed = materialize(packed)
+            used = packed.groupBy("shard").agg(*sums).collect()
+            room[[found["shard"] for found in used]] -= _shares(used, totals)
+        placed.append(packed.select("group", "rows", "shard"))
+    return reduce(DataFrame.unionByName, placed)
+
+
+def _shares(found: list[Row], totals: np.ndarray) -> np.ndarray:
+    return np.array([[row[name] for name in _LOADS] for row in found], float).reshape(-1, len(_LOADS)) / totals
+
+
+def _next_tier(grades: list[Row], shards: int) -> tuple[int, int]:
+    """How many of the grades, largest first, are packed together, and in how many lanes.
+
+    Lanes do not see each other, so all may give the same shard one group too many. A tier takes no further grade
+    once that could add up to a heavy group.
+    """
+    lanes = np.cumsum([grade["groups"] for grade in grades]) // max(GROUPS_PER_LANE, _HEAVY_FRACTION * shards) + 1
+    taken = max(int((lanes * grades[0]["largest"] < 1 / (_HEAVY_FRACTION * shards)).sum()), 1)
+    return taken, int(lanes[taken - 1])
+
+
+def _pack_lanes(
+    tier: DataFrame, lanes: int, totals: np.ndarray, room: np.ndarray, own: np.ndarray, later: np.ndarray
+) -> DataFrame:
+    """A tier's groups with their `shard`. `own` is the sum of their loads, and `later` that of the tiers to come."""
     # A shard that is full of bytes takes nothing more, whatever else it lacks.
     room = np.maximum(room * (room[:, :1] > 0), 1e-12)
     quota = room / room.sum(axis=0)
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("group")
-        chosen = np.array([settled.get(group, -1) for group in lane["group"].to_pylist()], np.int32)
         loads = np.column_stack([lane[name].to_numpy() for name in _LOADS]) / totals
-        # What exceeds the lane's share of any shard goes by lot, or every lane would pick the same shard for it.
-        bulky = (chosen < 0) & (loads[:, 0] > quota[:, 0].max() * loads[chosen < 0, 0].sum())
-        chosen[bulky] = np.random.default_rng(lane["lane"][0].as_py()).choice(shards, bulky.sum(), p=quota[:, 0])
-        light = loads[chosen < 0]
-        chosen[chosen < 0] = pack(light, quota * light.sum(axis=0))
-        return pa.table({"group": lane["group"], "rows": lane["rows"], "shard": chosen})
-
-    lanes = groups.count() // GROUPS_PER_LANE + 1
-    laned = groups.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(lanes)))
-    return laned.groupBy("lane").applyInArrow(pack_lane, "group BINARY, rows BIGINT, shard INT")
+        following = later * loads[:, 0].sum() / own[0]
+        lane_room = quota * (loads.sum(axis=0) + following)
+        # Rows are whole. Each lane rounds them at another point, or all would round up for the same shards.
+        ends = np.floor(lane_room[:, 2].cumsum() * totals[2] + (lane["lane"][0].as_py() + 0.5) / lanes)
+        lane_room[:, 2] = np.diff(ends, prepend=0) / totals[2]
+        chosen = pack(loads, lane_room, following)
+        return pa.table({**{name: lane[name] for name in ("group", *_LOADS)}, "shard": chosen})
+
+    laned = tier.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(lanes))).groupBy("lane")
+    return laned.applyInArrow(pack_lane, "group BINARY, size BIGINT, tokens BIGINT, rows BIGINT, shard INT")
