@@ -24,6 +24,14 @@ def byte_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[sl
         yield rows, texts[rows]
 
 
+def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the offsets at which they begin followed by that of the end."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Split at ASCII white space. Returns each word's row and vocabulary index, and that vocabulary."""
     lists = pc.ascii_split_whitespace(texts)
@@ -56,3 +64,15 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of `values` as an Arrow array of lists."""
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, one range after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The exact sums of consecutive runs of integers. An empty run has the sum 0."""
+    sums = np.zeros(len(lengths), np.int64)
+    sums[lengths > 0] = np.add.reduceat(values, (np.cumsum(lengths) - lengths)[lengths > 0], dtype=np.int64)
+    return sums
