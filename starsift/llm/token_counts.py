@@ -4,10 +4,8 @@ Texts are worked off in batches of even byte size. They are cut at safe boundari
 cut, so the tokenizer never sees a long text, and a piece that recurs in a batch is encoded once.
 """
 
-import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +16,19 @@ from pyspark.sql import functions as F
 from starsift.functions.arrow import ship_with_tasks
 from starsift.llm.batches import byte_batches
 from starsift.llm.corpus import text_or_empty
+from starsift.llm.tokenizer_files import (
+    CONTEXT,
+    SENTENCEPIECE,
+    TOKENIZERS,
+    broadcast_tokenizer,
+    cut_texts,
+    sentencepiece_separators,
+    tokenizers_separators,
+)
 
 BATCH_BYTES = 16 << 20
 
 _BYTES_PER_CALL = 256 << 10
-_SEPARATORS = " \n"
-# Put before a piece from the middle of a text, so that the tokenizer does not treat it as a beginning.
-_CONTEXT = "a"
 
 
 @dataclass(frozen=True)
@@ -36,18 +40,10 @@ class Counter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text. None may be null."""
-        texts = texts.cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        inner = bounds[0] + _safe_cuts(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], self.separators)
-        cuts = np.sort(np.r_[bounds, inner[bounds[np.searchsorted(bounds, inner)] != inner]], kind="stable")
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data or pa.py_buffer(b""))
-
-        # Empty texts share their offset with the next text, and have one empty piece each.
-        firsts = (np.searchsorted(cuts, bounds) + np.arange(len(bounds)) - np.searchsorted(bounds, bounds))[:-1]
+        pieces, firsts = cut_texts(texts, self.separators)
         distinct = pieces.dictionary_encode()
-        continued = pc.binary_replace_slice(distinct.dictionary, 0, 0, _CONTEXT)
-        counts = (self._encode(continued) - self.lengths([_CONTEXT])[0])[distinct.indices.to_numpy()]
+        continued = pc.binary_replace_slice(distinct.dictionary, 0, 0, CONTEXT)
+        counts = (self._encode(continued) - self.lengths([CONTEXT])[0])[distinct.indices.to_numpy()]
         counts[firsts] = self._encode(pieces.take(firsts))
         return np.add.reduceat(counts, firsts)
 
@@ -67,15 +63,11 @@ def token_count(spark: SparkSession, text: Column, tokenizer: str, folder: str |
     file is read here and broadcast, so executors need only the library.
     """
     ship_with_tasks()
-    path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer)
-    suffix = path.suffix
-    if suffix not in _LOADERS:
-        raise ValueError(f"{tokenizer} is none of: {', '.join(_LOADERS)}")
-    model = spark.sparkContext.broadcast(path.read_bytes())
+    model = broadcast_tokenizer(spark, tokenizer, folder)
 
     @F.arrow_udf("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = load_counter(model.value, suffix)
+        counter = load_counter(*model.value)
         for texts in batches:
             yield pa.array(np.concatenate([counter.count(batch) for _, batch in byte_batches(texts, BATCH_BYTES)]))
 
@@ -97,28 +89,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 4096, folder: str
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def _safe_cuts(utf8: np.ndarray, separators: str) -> np.ndarray:
-    """The offsets of the separators that follow a visible character.
-
-    That is one of ASCII, of the two-byte alphabets, or of Chinese or Korean. Those ranges hold no white space.
-    """
-    places = np.flatnonzero(np.isin(utf8, list(separators.encode())))
-    places = places[places >= 3]
-
-    def lead_byte(back: int, low: int, high: int) -> np.ndarray:
-        found = utf8[places - back]
-        return (low <= found) & (found <= high)
-
-    return places[lead_byte(1, 0x21, 0x7E) | lead_byte(2, 0xC3, 0xDF) | lead_byte(3, 0xE4, 0xED)]
-
-
 def _sentencepiece(model: bytes) -> Counter:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=model)
-    pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
-    inside_tokens = "".join(piece.lstrip("▁\n") for piece in pieces).replace("▁", " ")
-    separators = "" if " " in inside_tokens else "".join(mark for mark in _SEPARATORS if mark not in inside_tokens)
+    separators = sentencepiece_separators(processor)
     return Counter(lambda texts: list(map(len, processor.encode(texts, num_threads=1))), separators)
 
 
@@ -129,16 +104,10 @@ def _tokenizers(model: bytes) -> Counter:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def separates(mark: str) -> bool:
-        added = tokenizer.get_added_tokens_decoder().values()
-        if tokenizer.pre_tokenizer is None or any(token.rstrip or mark in token.content.lstrip() for token in added):
-            return False
-        return all(tokenizer.pre_tokenizer.pre_tokenize_str(f"{left}{mark}b")[0][1] == (0, 1) for left in "a1.")
-
     def lengths(texts: list[str]) -> list[int]:
         return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
-    return Counter(lengths, "".join(filter(separates, _SEPARATORS)))
+    return Counter(lengths, tokenizers_separators(tokenizer))
 
 
-_LOADERS = {".model": _sentencepiece, ".json": _tokenizers}
+_LOADERS = {SENTENCEPIECE: _sentencepiece, TOKENIZERS: _tokenizers}

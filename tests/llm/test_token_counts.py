@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from starsift.llm.batches import byte_batches
 from starsift.llm.queries import TOKENIZER, document_token_counts
 from starsift.llm.token_counts import count_tokens, load_counter
+from starsift.llm.tokenizer_files import cut_texts
 from tests.llm.corpora import documents, odd_rows, sample_folder, sample_rows
 from tests.support.compare import assert_same_rows
 
@@ -45,6 +46,15 @@ def test_cutting_texts_does_not_change_their_counts(name, texts):
     assert counter.count(pa.array(["not counted", *texts])[1:]).tolist() == [len(encode(text)) for text in texts]
 
 
+@pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("line", ["यह एक वाक्य है। ", "这是一句话。\n", "これは文です。\n", "그렇다！\n", "ดี😀 "])
+def test_long_texts_are_cut_in_every_script(name, line):
+    encode, counter = library_and_counter(name)
+    pieces, _ = cut_texts(pa.array([line * 500]), counter.separators)
+    assert max(map(len, pieces.to_pylist())) <= len(line)
+    assert counter.count(pa.array([line * 500])).tolist() == [len(encode(line * 500))]
+
+
 def test_the_sample_counts_as_the_library_does(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     assert_same_rows(document_token_counts(spark, sample_folder()), expected_rows(rows, 4096))
