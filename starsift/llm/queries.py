@@ -11,9 +11,12 @@ from starsift.llm.jaccard_join import similarity_classes
 from starsift.llm.line_dedup import remove_repeated_chunks
 from starsift.llm.mixing import Mix, plan_mix, repeating_weights
 from starsift.llm.sharding import plan_shards
+from starsift.llm.simhash_dedup import simhash_classes
 from starsift.llm.token_counts import count_tokens
+from starsift.llm.token_links import link_tokens
 from starsift.llm.toxicity import ToxicityModel, train_toxicity
-from starsift.sources.scratch import scratch_path
+from starsift.llm.whitening import fit_whitening
+from starsift.sources.scratch import materialize, scratch_path
 
 SHARDS = 16
 TOKENIZER = "piece_bpe_32k.model"
@@ -22,6 +25,11 @@ SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 FOLDS = 5
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", TOKENIZER)
+WHITENED_COMPONENTS = 16
+# Embeddings are quantised to whole numbers: so many steps per unit, counted from this level.
+QUANTUM_STEPS = 64
+QUANTUM_ZERO = 1_000_000
 
 
 def is_held_out() -> Column:
@@ -106,3 +114,55 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the chunks of lines that stand earlier in the corpus."""
     return remove_repeated_chunks(read_table(spark, folder, "documents"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint of three-word shingles, and its component under links of at most two bits."""
+    classes = simhash_classes(read_table(spark, folder, "documents"))
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quantised embedding's coordinate on the leading components, fitted to the `n` distinct ones.
+
+    `deviation` is the squared distance from the mean times n squared, exactly, or null if that exceeds a BIGINT.
+    Vectors that `fit_whitening` leaves out or that are too large to quantise give no rows, nor do components
+    without variance. Null ids and repeated rows get their rows like any other, and other columns are ignored.
+    """
+    rows = _quantised(read_table(spark, folder, "embeddings"))
+    distinct = materialize(rows.select("levels").distinct())
+    whitening = fit_whitening(distinct, "levels", WHITENED_COMPONENTS)
+    fitted = distinct.filter(F.size("levels") == len(whitening.moments.origin))
+    whitened = rows.select(
+        "vec_id",
+        _deviation(fitted, whitening.moments.count).alias("deviation"),
+        whitening.apply(spark, F.col("levels")).alias("coordinates"),
+    )
+    return whitened.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained), F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(fitted, "levels")).alias("identity_error"),
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens line up under a byte-level and a SentencePiece tokenizer, and how typically."""
+    return link_tokens(read_table(spark, folder, "documents"), *ALIGNED_TOKENIZERS).per_document()
+
+
+def _quantised(embeddings: DataFrame) -> DataFrame:
+    """`vec_id` and the whole-number `levels` of every embedding whose entries are all finite and in range."""
+    scaled = f"{QUANTUM_STEPS} * double(entry)"
+    usable = embeddings.select("vec_id", "embedding").filter(f"forall(embedding, entry -> abs({scaled}) < 9e18)")
+    return usable.selectExpr("vec_id", f"transform(embedding, entry -> floor({scaled}) + {QUANTUM_ZERO}) AS levels")
+
+
+def _deviation(fitted: DataFrame, count: int) -> Column:
+    totals = fitted.select(F.posexplode("levels")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = F.lit([total for _, total in sorted(totals)]).cast("array<bigint>")
+    gaps = F.zip_with("levels", sums, lambda level, total: F.try_subtract(F.try_multiply(level, F.lit(count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
