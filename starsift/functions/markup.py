@@ -7,15 +7,20 @@ kind, so a tag takes constant time however deep or broken the page is.
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
 from html.parser import HTMLParser
 
+# While the page is parsed, this stands for `&`, so that entities are left to `_decode`. No valid text holds it.
+_AMPERSAND = "\ud800"
 _ATTRIBUTE_ENTITY = re.compile(r"&(#[0-9A-Za-z]+;?|[0-9A-Za-z]++(?:;|(?!=)))")
 _COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+_CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:]]>|(?=<\Z))", re.DOTALL)
+# Inside `<!--` in a script, each further `<script` takes one `</script` for itself.
+_NOT_ITS_END = r"(?!-->|</script[\s/>])"
+_SCRIPT_ESCAPE = rf"<!(?=--)(?:<script[\s/>](?:{_NOT_ITS_END}.)*+(?:</script)?|{_NOT_ITS_END}.)*+|"
 
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes script style textarea title xmp".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SECTIONS = frozenset("caption colgroup thead tbody tfoot".split())
@@ -47,7 +52,6 @@ _ENDED_BY_START_TAG = {
     "button": ("button", "cell scope"),
     "li": ("li", "item scope"),
     **dict.fromkeys(("dt", "dd"), ("any definition", "item scope")),
-    **dict.fromkeys(_HEADINGS, ("any heading", "block scope")),
 }
 _ENDED_BY_END_TAG = {
     **{tag: (tag, "cell scope") for tag in _KINDS["block scope"]},
@@ -70,69 +74,31 @@ def _decode_whole_entity(match: re.Match) -> str:
     return _decode(match[0]) if match[1] in html5 or match[1][0] == "#" else match[0]
 
 
-@dataclass(eq=False, repr=False)
-class Element:
-    """An element. `start` and `end` are each an offset into the page and the number of text nodes before it."""
-
-    tag: str
-    attributes: list[tuple[str, str | None]]
-    parent: "Element | None"
-    start: tuple[int, int]
-    end: tuple[int, int] | None = None
-
-    def get(self, name: str) -> str | None:
-        """The decoded value of an attribute, or None if it is absent."""
-        for key, value in self.attributes:
-            if key == name:
-                return _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, value or "")
-        return None
+def _written(source: str) -> str:
+    return source.replace(_AMPERSAND, "&").replace("\r\n", "\n").replace("\r", "\n")
 
 
 class Outline(HTMLParser):
-    """A page with its `elements` in document order, and the undecoded content of its `scripts`."""
+    """A page's decoded, trimmed, non-empty text `nodes`, its `elements`, and its blocks of `linked_data`.
+
+    An element has a `tag`, `attributes`, its own number `no` and that of its `parent`. It reaches from `no` to
+    `end_no` in the elements, from `first_node` to `end_node` in the nodes, and from `start` to `end` in the page.
+    """
 
     CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
 
     def __init__(self, html: str):
         super().__init__()
-        self.elements: list[Element] = []
-        self.scripts: dict[Element, str] = {}
-        self._nodes: list[str] = []
-        self._pieces: list[str] = []
-        self._start_tags: dict[str, tuple[str, list, bool]] = {}
-        self._stack = [Element("", [], None, (0, 0))]
+        self.nodes, self.elements, self.linked_data, self._pieces = [], [], [], []
+        self._start_tags: dict[str, tuple[str, dict, bool]] = {}
+        self._stack = [{"tag": "", "no": -1}]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
-        # Escaping every ampersand leaves entities to `_decode`, which treats attributes as a browser does.
-        self._source = html.replace("\r\n", "\n").replace("\r", "\n").replace("&", "&amp;")
+        self._source = html.replace("&", _AMPERSAND)
         # The last bracket flushes the final text. The parser is not closed, so a cut-off tag is dropped.
         self.feed(self._source + "<")
-        self._end_text(len(self._source))
+        self._end_text(len(html))
         self._pop_to(1)
 
-    def nodes(self) -> list[str]:
-        """The decoded, trimmed, non-empty text nodes in document order."""
-        return self._nodes
-
-    def tagged(self, *tags: str) -> list[Element]:
-        """The elements that have one of the tags."""
-        return [element for element in self.elements if element.tag in tags]
-
-    def inside(self, tag: str) -> list[Element]:
-        """The elements that have an ancestor with the tag."""
-        found: dict[Element, None] = {}
-        for element in self.elements:
-            if element.parent.tag == tag or element.parent in found:
-                found[element] = None
-        return list(found)
-
-    def text(self, element: Element) -> str:
-        """An element's text on one line, with single spaces between nodes and words."""
-        return " ".join(" ".join(self._nodes[element.start[1] : element.end[1]]).split())
-
-    def markup(self, element: Element) -> str:
-        """An element as it was written, with its end tag supplied."""
-        return self._written(element.start[0], element.end[0]) + ("" if element.tag in _VOID else f"</{element.tag}>")
-
     def handle_data(self, data: str) -> None:
         self._pieces.append(data)
 
@@ -141,14 +107,25 @@ class Outline(HTMLParser):
 
     handle_pi = handle_comment
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        self._start_tags[self.get_starttag_text()] = tag, attrs, False
+    def handle_starttag(self, tag: str, attrs: list, self_closing: bool = False) -> None:
+        decoded = {
+            _written(name): _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, _written(value or ""))
+            for name, value in reversed(attrs)
+        }
+        self._start_tags[self.get_starttag_text()] = _written(tag), decoded, self_closing
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self._start_tags[self.get_starttag_text()] = tag, attrs, True
+        self.handle_starttag(tag, attrs, self_closing=True)
 
     def handle_endtag(self, tag: str) -> None:
-        self._close(*_ENDED_BY_END_TAG.get(tag) or (tag, "block scope"))
+        if tag != "form":
+            self._close(*_ENDED_BY_END_TAG.get(tag) or (_written(tag), "block scope"))
+        elif (depth := self._depths["form"][-1]) > self._depths["cell scope"][-1]:
+            # The form ends as soon as the blocks that are still open in it have.
+            while self._stack[-1]["tag"] in ("dd", "dt", "li", "option", "p"):
+                self._pop_to(len(self._stack) - 1)
+            self._stack[depth]["closing"] = True
+            self._pop_to(len(self._stack))
 
     def parse_starttag(self, i: int) -> int:
         """Parse each distinct tag once, and take the content of a script-like element, in which no tag starts."""
@@ -159,18 +136,19 @@ class Outline(HTMLParser):
         if end > i and (parsed := self._start_tags.get(self._source[i:end])):
             self._start(*parsed, end)
         element = self._stack[-1]
-        if element.tag not in _RAW_TEXT or element.start[0] != i or self._is_foreign():
+        if (tag := element["tag"]) not in _RAW_TEXT or element["start"] != i or self._is_foreign():
             return end
-        closing = re.compile(rf"</{element.tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(self._source, end).start()
-        content = self._written(end, closing)
-        if element.tag == "script" and not self._depths["template"][-1]:
-            self.scripts[element] = content
-        self._pieces.append(content if element.tag in ("title", "textarea") else self._source[end:closing])
-        return closing
+        pattern = rf"(?ais)(?:[^<]++|{_SCRIPT_ESCAPE * (tag == 'script')}<(?!/{tag}[\s/>]))*+"
+        content = re.compile(pattern).match(self._source, end)[0]
+        is_data = tag == "script" and element["attributes"].get("type") == "application/ld+json"
+        if is_data and not self._depths["template"][-1]:
+            self.linked_data.append(_written(content))
+        self._pieces.append(content if tag in ("title", "textarea") else content.replace(_AMPERSAND, "&amp;"))
+        return end + len(content)
 
     def parse_endtag(self, i: int) -> int:
         self._end_text(i)
-        expected = f"</{self._stack[-1].tag}>"
+        expected = f"</{self._stack[-1]['tag']}>"
         if len(self._stack) == 1 or not self._source.startswith(expected, i):
             return super().parse_endtag(i)
         self._pop_to(len(self._stack) - 1)
@@ -181,54 +159,60 @@ class Outline(HTMLParser):
         return _COMMENT.match(self._source, i).end()
 
     def parse_html_declaration(self, i: int) -> int:
-        return self.parse_bogus_comment(i)
+        if not self._is_foreign() or not (section := _CDATA.match(self.rawdata, i)):
+            return self.parse_bogus_comment(i)
+        self._pieces.append(section[1].replace(_AMPERSAND, "&amp;"))
+        return section.end()
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers are not needed, and counting them is slow."""
         return j
 
-    def _written(self, start: int, end: int) -> str:
-        return self._source[start:end].replace("&amp;", "&")
-
     def _is_foreign(self) -> bool:
         return self._depths["any foreign"][-1] > self._depths["foreignobject"][-1]
 
     def _end_text(self, offset: int) -> None:
         self._offset = offset
         if self._pieces:
-            if not self._depths["any hidden"][-1] and (node := _decode("".join(self._pieces)).strip()):
-                self._nodes.append(node)
+            if not self._depths["any hidden"][-1] and (node := _decode(_written("".join(self._pieces))).strip()):
+                self.nodes.append(node)
             self._pieces.clear()
 
-    def _start(self, tag: str, attrs: list, self_closing: bool, end: int) -> None:
+    def _start(self, tag: str, attributes: dict, self_closing: bool, end: int) -> None:
         if tag in _NEVER_FOREIGN:
             self._close("any foreign", "foreignobject")
         if tag in _BLOCKS:
             self._close("p", "block scope")
         if tag in _ENDED_BY_START_TAG:
             self._close(*_ENDED_BY_START_TAG[tag])
+        if tag in _HEADINGS and self._stack[-1]["tag"] in _HEADINGS:
+            self._pop_to(len(self._stack) - 1)
         if tag in _TABLE_PARTS:
             if self._depths["table"][-1] <= self._depths["template"][-1]:
                 return
             self._return_to_holder_of(tag)
-        self._push(tag, attrs)
-        if tag in _VOID or (self_closing and self._is_foreign()):
+        self._push(tag, attributes)
+        if tag in VOID or (self_closing and self._is_foreign()):
             self._offset = end
             self._pop_to(len(self._stack) - 1)
 
-    def _push(self, tag: str, attributes: list) -> None:
-        element = Element(tag, attributes, self._stack[-1], (self._offset, len(self._nodes)))
+    def _push(self, tag: str, attributes: dict) -> None:
+        element = {"tag": tag, "attributes": attributes, "parent": self._stack[-1]["no"]}
+        element.update(no=len(self.elements), first_node=len(self.nodes), start=self._offset)
         for kind in _KINDS_OF.get(tag) or (tag,):
             self._depths[kind].append(len(self._stack))
         self._stack.append(element)
         if not self._depths["template"][-1]:
             self.elements.append(element)
 
+    def _end(self, element: dict) -> None:
+        if "end" not in element:
+            element.update(end_no=len(self.elements), end_node=len(self.nodes), end=self._offset)
+
     def _pop_to(self, depth: int) -> None:
-        while len(self._stack) > depth:
-            element = self._stack.pop()
-            element.end = element.end or (self._offset, len(self._nodes))
-            for kind in _KINDS_OF.get(element.tag) or (element.tag,):
+        while len(self._stack) > depth or "closing" in self._stack[-1]:
+            self._end(element := self._stack.pop())
+            for kind in _KINDS_OF.get(element["tag"]) or (element["tag"],):
                 self._depths[kind].pop()
 
     def _close(self, kind: str, scope: str) -> None:
@@ -237,7 +221,7 @@ class Outline(HTMLParser):
             self._pop_to(depth)
         elif kind == "a" and depth > self._depths["cell scope"][-1]:
             # The link ends here, although a block that began inside it goes on.
-            self._stack[depth].end = self._stack[depth].end or (self._offset, len(self._nodes))
+            self._end(self._stack[depth])
 
     def _return_to_holder_of(self, part: str) -> None:
         """Close all that is open in the table, section or row that must hold the part, or else imply that holder."""
@@ -249,4 +233,4 @@ class Outline(HTMLParser):
             self._pop_to(self._depths[kind][-1] + 1)
         else:
             self._return_to_holder_of(implied)
-            self._push(implied, [])
+            self._push(implied, {})

@@ -1,123 +1,93 @@
-"""Columns that pick the raw parts out of an HTML page. What the parts mean is decided in Spark.
+"""A page as flat arrays of text nodes and elements, and selecting from those in Spark SQL.
 
-Each is a struct that also has an `error`. A page whose reading raises has only that, so it cannot stop a job.
+An element names the stretch of nodes and the stretch of elements that lie inside it. So its text is a slice, and
+"inside" is a test of intervals. Every selection takes time in proportion to the page, however that is nested.
 """
 
-from collections.abc import Callable
-from itertools import chain
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from starsift.functions.arrow import map_values
-from starsift.functions.markup import Element, Outline
+from starsift.functions.binding import bind
+from starsift.functions.markup import VOID, Outline
 from starsift.functions.strict_json import LINKED_DATA_ITEM, linked_data_items
-from starsift.shop import Shop
+from starsift.functions.text import SPACE
 
-_STRINGS = pa.list_(pa.string())
+_PLACES = dict.fromkeys(("parent", "no", "end_no", "first_node", "end_node", "start", "end"), pa.int32())
+_ELEMENT = pa.struct({**_PLACES, "tag": pa.string(), "attributes": pa.map_(pa.string(), pa.string())})
+_LISTS = {"nodes": pa.list_(pa.string()), "elements": pa.list_(_ELEMENT), "items": pa.list_(LINKED_DATA_ITEM)}
 
 
-def visible_text(html: Column | str) -> Column:
-    """A struct of the page's `text`, one node per line, and the number of its `nodes`."""
-    return _read(html, _visible_text, {"text": pa.string(), "nodes": pa.int32()})
-
-
-def link_targets(html: Column | str) -> Column:
-    """A struct of `hrefs`: the non-empty target of every link."""
-    return _read(html, _link_targets, {"hrefs": _STRINGS})
+def outline(html: Column | str) -> Column:
+    """A struct of a page's `nodes`, `elements` and JSON-LD `items`. If reading it raises, it has only an `error`."""
 
+    def read_page(source: str) -> dict[str, Any]:
+        try:
+            page = Outline(source)
+            items = [item for block in page.linked_data for item in linked_data_items(block)]
+            return {"nodes": page.nodes, "elements": page.elements, "items": items}
+        except Exception as error:
+            return {"error": ascii(error)}
 
-def product_parts(html: Column | str, shop: Shop) -> Column:
-    """A struct of a product page's heading, description, specifications and JSON-LD items."""
-    fields = {
-        "heading": pa.string(),
-        "description_html": pa.string(),
-        "description_text": pa.string(),
-        "specs": pa.map_(pa.string(), pa.string()),
-        "items": pa.list_(LINKED_DATA_ITEM),
-    }
-    return _read(html, _product_parts, fields, shop)
+    return map_values(html, read_page, pa.struct({**_LISTS, "error": pa.string()}))
 
 
-def review_parts(html: Column | str, shop: Shop) -> Column:
-    """A struct of a review page's `text` and the style of each star bar, as `bar_styles`."""
-    return _read(html, _review_parts, {"text": pa.string(), "bar_styles": _STRINGS}, shop)
+def tagged(elements: Column, *tags: str) -> Column:
+    """The elements that have one of the tags."""
+    return F.filter(elements, lambda element: element["tag"].isin(*tags))
 
 
-def next_control(html: Column | str, shop: Shop) -> Column:
-    """A struct of the rule that found the control for the next page (`found_by`) and its `href`."""
-    return _read(html, _next_control, {"found_by": pa.string(), "href": pa.string()}, shop)
+def having(elements: Column, attribute: str, value: str) -> Column:
+    """The elements whose attribute is exactly the value."""
+    return F.filter(elements, lambda element: element["attributes"][attribute] == value)
 
 
-def _read(html: Column | str, pick: Callable[..., dict], fields: dict[str, pa.DataType], *args: Any) -> Column:
-    def read_page(page: str) -> dict[str, Any]:
-        try:
-            return pick(Outline(page), *args)
-        except Exception as error:
-            return {"error": ascii(error)}
+def inside(page: Column, tag: str) -> Column:
+    """The elements that have an ancestor with the tag, each once and in document order."""
 
-    return map_values(html, read_page, pa.struct({**fields, "error": pa.string()}))
+    def outermost(holders: Column) -> Column:
+        def after_all_earlier(ends: Column) -> Column:
+            return F.filter(holders, lambda holder, at: F.nvl(F.get(ends, at - 1), F.lit(0)) <= holder["no"])
 
+        return bind(F.sort_array(holders["end_no"]), after_all_earlier)
 
-def _visible_text(page: Outline) -> dict[str, Any]:
-    return {"text": "\n".join(page.nodes()), "nodes": len(page.nodes())}
+    holders = bind(tagged(page["elements"], tag), outermost)
+    return F.flatten(F.transform(holders, lambda each: _between(page["elements"], each["no"] + 1, each["end_no"])))
 
 
-def _link_targets(page: Outline) -> dict[str, Any]:
-    return {"hrefs": [href for link in page.tagged("a") if (href := link.get("href"))]}
+def by_parent(elements: Column) -> Column:
+    """The elements without their attributes, ordered so that siblings follow each other."""
+    return F.sort_array(F.transform(elements, lambda element: element.dropFields("attributes")))
 
 
-def _table_pairs(page: Outline) -> list[list[Element]]:
-    rows = {row: [] for row in page.tagged("tr")}
-    for cell in page.tagged("td", "th"):
-        rows[cell.parent].append(cell)
-    return [cells[:2] for cells in rows.values() if len(cells) > 1]
+def text_of(page: Column, element: Column) -> Column:
+    """An element's text on one line, with single spaces between nodes and words."""
+    return spaced(_between(page["nodes"], element["first_node"], element["end_node"]))
 
 
-def _definition_pairs(page: Outline) -> list[list[Element]]:
-    pairs, following = [], {}
-    for element in reversed(page.inside("dl")):
-        if element.tag == "dd":
-            following[element.parent] = element
-        elif element.tag == "dt" and element.parent in following:
-            pairs.append([element, following[element.parent]])
-    return pairs[::-1]
+def spaced(nodes: Column) -> Column:
+    """Text nodes on one line, with single spaces between them and between words."""
+    return F.regexp_replace(F.array_join(nodes, " "), f"{SPACE}+", " ")
 
 
-def _description(page: Outline, shop: Shop) -> Element | None:
-    candidates = chain(
-        (each for each in page.elements if each.get("data-testid") == shop.description_test_id),
-        page.tagged(shop.description_tag),
-        (each for each in page.elements if shop.description_class in (each.get("class") or "").split()),
-    )
-    return next(candidates, None)
+def markup_of(html: Column, element: Column) -> Column:
+    """An element as it was written, with its end tag supplied."""
+    end_tag = F.when(element["tag"].isin(*VOID), "").otherwise(F.format_string("</%s>", element["tag"]))
+    return F.concat(F.substr(html, element["start"] + 1, element["end"] - element["start"]), end_tag)
 
 
-def _product_parts(page: Outline, shop: Shop) -> dict[str, Any]:
-    description = _description(page, shop)
-    pairs = (map(page.text, pair) for pair in _table_pairs(page) + _definition_pairs(page))
-    blocks = (code for each, code in page.scripts.items() if each.get("type") == "application/ld+json")
-    return {
-        "heading": next(map(page.text, page.tagged("h1")), None),
-        "description_html": description and page.markup(description),
-        "description_text": description and page.text(description),
-        "specs": {name: value for name, value in pairs if name and value},
-        "items": [item for block in blocks for item in linked_data_items(block)],
-    }
+def true_before(flags: Column) -> Column:
+    """For each place in an array of flags, and for its end, how many of the flags before it are true."""
 
+    def runs(places: Column) -> Column:
+        return F.transform(places, lambda at, n: F.array_repeat(n, at - F.nvl(F.get(places, n - 1), F.lit(-1))))
 
-def _review_parts(page: Outline, shop: Shop) -> dict[str, Any]:
-    bars = (each for each in page.inside(shop.star_container_tag) if each.get("data-testid") == shop.star_test_id)
-    return {"text": "\n".join(page.nodes()), "bar_styles": [bar.get("style") or "" for bar in bars]}
+    places = F.transform(F.array_append(flags, True), lambda flag, at: F.when(flag, at))
+    return F.flatten(bind(F.array_compact(places), runs))
 
 
-def _next_control(page: Outline, shop: Shop) -> dict[str, Any]:
-    for link in page.tagged("a"):
-        if link.get("rel") == "next":
-            return {"found_by": "rel", "href": link.get("href")}
-    for control in page.tagged("a", "button"):
-        text = page.text(control).lower()
-        if any(caption.lower() in text for caption in shop.next_captions):
-            return {"found_by": "caption", "href": control.get("href")}
-    return {"found_by": "none", "href": None}
+def _between(values: Column, first: Column, end: Column) -> Column:
+    return F.slice(values, first + 1, end - first)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.pages import link_targets
+from starsift.functions.pages import outline, tagged
 from starsift.functions.urls import product_link
 from starsift.operators.ordering import with_position
 from starsift.operators.parallelism import spread
@@ -15,10 +15,16 @@ from starsift.tables import SNAPSHOTS, Table
 LISTING_MANIFESTS = Table("listing_manifests")
 
 
+def link_targets(page: Column) -> Column:
+    """The non-empty `href` of every link in a page's `outline`."""
+    hrefs = F.transform(tagged(page["elements"], "a"), lambda link: link["attributes"]["href"])
+    return F.filter(hrefs, lambda href: href != "")
+
+
 def listing_links(snapshots: DataFrame) -> DataFrame:
     """One row per delivered listing page, with the `hrefs` of its links."""
-    listings = snapshots.filter("kind = 'category' AND html IS NOT NULL")
-    return listings.select("snapshot_id", "page_url", "fetched_at", link_targets("html")["hrefs"].alias("hrefs"))
+    listings = snapshots.filter("kind = 'category' AND html IS NOT NULL").withColumn("page", outline("html"))
+    return listings.select("snapshot_id", "page_url", "fetched_at", link_targets(F.col("page")).alias("hrefs"))
 
 
 def distinct_products(hrefs: Column, shop: Shop = DEFAULT_SHOP) -> Column:

@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.pages import link_targets, product_parts, review_parts
+from starsift.functions.pages import outline
 from starsift.operators.parallelism import spread
-from starsift.plans.crawl.discovery import distinct_products
+from starsift.plans.crawl.discovery import distinct_products, link_targets
 from starsift.plans.crawl.visits import VISIT, visit_pages, with_faults
-from starsift.plans.extraction.products import product_record
+from starsift.plans.extraction.products import with_product
 from starsift.plans.extraction.reviews import page_reviews
 from starsift.shop import DEFAULT_SHOP, UNKNOWN_TITLE, Shop
 from starsift.sources.warehouse import Warehouse
@@ -45,24 +45,15 @@ def log_page_outcomes(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> DataFr
 
 
 def _outcomes(snapshots: DataFrame, shop: Shop) -> DataFrame:
-    def html_of(kind: str) -> Column:
-        return F.when(F.col("kind") == kind, F.col("html"))
-
-    parsed = with_faults(snapshots, shop).withColumns(
-        {
-            "links": link_targets(html_of("category")),
-            "product": product_parts(html_of("product"), shop),
-            "reviews": review_parts(html_of("reviews"), shop),
-        }
-    )
-    record = product_record(F.col("product"), shop)
-    has_product = F.isnotnull("product_url") & (record["sku"].isNotNull() | (record["title"] != UNKNOWN_TITLE))
+    parsed = with_product(with_faults(snapshots, shop).withColumn("page", outline("html")), shop)
+    page = F.col("page")
+    has_product = F.isnotnull("product_url") & (F.isnotnull("sku") | (F.col("title") != UNKNOWN_TITLE))
     found = (
-        F.when(F.col("kind") == "category", F.size(distinct_products(F.col("links.hrefs"), shop)))
-        .when(F.col("kind") == "reviews", F.size(page_reviews(F.col("reviews"), shop)))
+        F.when(F.col("kind") == "category", F.size(distinct_products(link_targets(page), shop)))
+        .when(F.col("kind") == "reviews", F.size(page_reviews(page, shop)))
         .otherwise(has_product.cast("int"))
     )
-    judged = parsed.withColumns({"found": found, "error": F.coalesce("links.error", "product.error", "reviews.error")})
+    judged = parsed.withColumns({"found": found, "error": page["error"]})
     return (
         judged.withColumn("status", F.expr(_STATUS))
         .selectExpr(

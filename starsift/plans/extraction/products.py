@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.pages import product_parts
-from starsift.functions.text import empty_to_null, squash_to_null
+from starsift.functions.binding import bind
+from starsift.functions.pages import having, markup_of, outline, tagged, text_of
+from starsift.functions.text import SPACE, empty_to_null, squash_to_null
 from starsift.functions.urls import canonical_url, source_product_id
+from starsift.plans.extraction.specs import first_spec, spec_elements, spec_values
 from starsift.shop import DEFAULT_SHOP, UNKNOWN_CATEGORY_URL, UNKNOWN_TITLE, Shop
 
 
@@ -22,70 +24,80 @@ def _describe_item(item: Column) -> Column:
     )
 
 
-def _best_source(name: str, **sources: Column) -> tuple[Column, Column]:
+def _best_source(name: str, **sources: Column) -> dict[str, Column]:
     """The first non-null of `sources` as `name`, and which one that was as `<name>_source`."""
     source_names = (F.when(value.isNotNull(), source) for source, value in sources.items())
-    return (
-        F.coalesce(*sources.values()).alias(name),
-        F.coalesce(*source_names, F.lit("none")).alias(f"{name}_source"),
+    return {name: F.coalesce(*sources.values()), f"{name}_source": F.coalesce(*source_names, F.lit("none"))}
+
+
+def _description(elements: Column, shop: Shop) -> Column:
+    def has_class(element: Column) -> Column:
+        return F.array_contains(F.split(element["attributes"]["class"], SPACE), shop.description_class)
+
+    marked = (
+        having(elements, "data-testid", shop.description_test_id),
+        tagged(elements, shop.description_tag),
+        F.filter(elements, has_class),
     )
+    return F.coalesce(*(F.get(candidates, 0) for candidates in marked))
 
 
-def product_record(parts: Column, shop: Shop = DEFAULT_SHOP) -> Column:
-    """A product's fields from its `product_parts`.
+def with_product(pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+    """Add a product's fields to snapshots whose `outline` is the column `page`. Only product pages fill them.
 
     Brand and SKU come from JSON-LD, or else from the specifications. Failing both, the first word of the
     heading is taken as the brand.
     """
-    heading, specs = empty_to_null(parts["heading"]), parts["specs"]
-    items = F.transform(parts["items"], _describe_item)
-    return F.struct(
-        F.coalesce(heading, F.lit(UNKNOWN_TITLE)).alias("title"),
-        *_best_source(
+    page = F.col("page")
+    parts = {
+        "heading": empty_to_null(bind(F.get(tagged(page["elements"], "h1"), 0), lambda first: text_of(page, first))),
+        "description": _description(page["elements"], shop),
+        "specs": spec_elements(page),
+        "items": F.transform(page["items"], _describe_item),
+    }
+    selected = pages.withColumns({name: F.when(F.col("kind") == "product", part) for name, part in parts.items()})
+    heading, description, specs, items = map(F.col, parts)
+    fields = {
+        "title": F.coalesce(heading, F.lit(UNKNOWN_TITLE)),
+        **_best_source(
             "brand",
             jsonld=_first_present(items["brand"]),
-            specs=F.coalesce(*(specs[key] for key in shop.brand_keys)),
+            specs=first_spec(page, specs, shop.brand_keys),
             title=F.substring_index(heading, " ", 1),
         ),
-        *_best_source(
-            "sku",
-            jsonld=_first_present(items["sku"]),
-            specs=F.coalesce(*(specs[key] for key in shop.sku_keys)),
-        ),
-        parts["description_html"].alias("description_html"),
-        empty_to_null(parts["description_text"]).alias("description_text"),
-        F.when(F.size(specs) > 0, F.to_json(specs)).alias("specs_json"),
-        F.size(specs).alias("spec_count"),
-    )
+        **_best_source("sku", jsonld=_first_present(items["sku"]), specs=first_spec(page, specs, shop.sku_keys)),
+        "description_html": markup_of(F.col("html"), description),
+        "description_text": empty_to_null(text_of(page, description)),
+        "specs_json": F.when(F.size(specs) > 0, F.to_json(spec_values(page, specs))),
+        "spec_count": F.size(specs),
+    }
+    # As columns of their own, the fields that a query does not use are never computed.
+    return selected.withColumns(fields).drop(*parts)
 
 
-def _product_pages(snapshots: DataFrame, shop: Shop) -> DataFrame:
-    pages = snapshots.filter("kind = 'product' AND html IS NOT NULL")
-    return pages.withColumn("parts", product_parts("html", shop))
+def _product_pages(snapshots: DataFrame) -> DataFrame:
+    return snapshots.filter("kind = 'product' AND html IS NOT NULL").withColumn("page", outline("html"))
 
 
-def specifications(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def specifications(snapshots: DataFrame) -> DataFrame:
     """One row per product page and specification. The last value of a name wins, lists after tables."""
-    pages = _product_pages(snapshots, shop)
-    return pages.selectExpr("snapshot_id", "explode(parts.specs) AS (spec_key, spec_value)").distinct()
+    pairs = F.explode(spec_values(F.col("page"), spec_elements(F.col("page")))).alias("spec_key", "spec_value")
+    return _product_pages(snapshots).select("snapshot_id", pairs).distinct()
 
 
-def linked_data(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def linked_data(snapshots: DataFrame) -> DataFrame:
     """One row per JSON-LD item of a product page, with the brand and SKU of product items."""
-    pages = _product_pages(snapshots, shop)
-    items = pages.selectExpr("snapshot_id", "posexplode(parts.items) AS (item_no, item)")
+    items = _product_pages(snapshots).selectExpr("snapshot_id", "posexplode(page.items) AS (item_no, item)")
     described = items.withColumn("item", _describe_item(F.col("item")))
     return described.select("snapshot_id", "item_no", "item.*").distinct()
 
 
 def product_records(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
-    """One row per product page of a known address, with the fields of `product_record`."""
-    pages = _product_pages(snapshots.filter("product_url IS NOT NULL"), shop)
-    parsed = pages.withColumns(
-        {"url": canonical_url("product_url"), "product": product_record(F.col("parts"), shop)}
-    )
-    shop_number = source_product_id("url").alias("source_product_id")
-    return parsed.select("snapshot_id", "url", shop_number, "category_url", "product.*").dropDuplicates(["snapshot_id"])
+    """One row per product page of a known address, with the fields of `with_product`."""
+    pages = _product_pages(snapshots.filter("product_url IS NOT NULL")).withColumn("url", canonical_url("product_url"))
+    parsed = with_product(pages, shop)
+    shop_number, fields = source_product_id("url").alias("source_product_id"), parsed.columns[len(pages.columns) :]
+    return parsed.select("snapshot_id", "url", shop_number, "category_url", *fields).dropDuplicates(["snapshot_id"])
 
 
 def source_coverage(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.functions.pages import visible_text
+from starsift.functions.pages import outline
 from starsift.operators.parallelism import spread
 from starsift.plans.extraction import outcomes, products, reviews
 from starsift.sources.warehouse import Warehouse
@@ -16,8 +16,9 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every captured page, one text node per line."""
     pages = _snapshots(spark, data_dir).filter("html IS NOT NULL")
-    read = pages.withColumn("page", visible_text("html"))
-    return read.select("snapshot_id", "kind", "page.text", "page.nodes").dropDuplicates(["snapshot_id"])
+    read = pages.withColumn("nodes", outline("html")["nodes"])
+    texts = read.selectExpr("snapshot_id", "kind", r"array_join(nodes, '\n') AS text", "size(nodes) AS nodes")
+    return texts.dropDuplicates(["snapshot_id"])
 
 
 def extract_specs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.binding import bind
 from starsift.functions.dates import date_phrase, spelled_date
 from starsift.functions.numbers import bar_stars, bar_width
-from starsift.functions.pages import review_parts
+from starsift.functions.pages import having, inside, outline
 from starsift.functions.text import contains_any, strip, text_after
 from starsift.shop import DEFAULT_SHOP, Shop
 
@@ -39,18 +40,24 @@ def _review_fields(text: Column, shop: Shop) -> Column:
     )
 
 
-def page_reviews(parts: Column, shop: Shop = DEFAULT_SHOP) -> Column:
-    """The non-empty reviews of a page, from its `review_parts`.
+def _bar_styles(page: Column, shop: Shop) -> Column:
+    bars = having(inside(page, shop.star_container_tag), "data-testid", shop.star_test_id)
+    return F.transform(bars, lambda bar: F.coalesce(bar["attributes"]["style"], F.lit("")))
+
+
+def page_reviews(page: Column, shop: Shop = DEFAULT_SHOP) -> Column:
+    """The non-empty reviews of a page, from its `outline`.
 
     Nothing but their order ties star bars to reviews, so the n-th review gets the n-th bar.
     """
+    texts = bind(F.array_join(page["nodes"], "\n"), lambda page_text: _review_texts(page_text, shop))
+    reviews = F.transform(texts, lambda text: _review_fields(text, shop))
+    written = F.filter(reviews, lambda each: F.concat_ws("", each["text"], each["pros"], each["cons"]) != "")
 
-    def with_rating(review: Column, index: Column) -> Column:
-        return review.withField("rating", bar_stars(bar_width(F.get(parts["bar_styles"], index))))
+    def rated(styles: Column) -> Column:
+        return F.transform(written, lambda each, at: each.withField("rating", bar_stars(bar_width(F.get(styles, at)))))
 
-    reviews = F.transform(_review_texts(parts["text"], shop), lambda text: _review_fields(text, shop))
-    written = F.filter(reviews, lambda each: F.concat_ws("", each["text"], each["pros"], each["cons"]) != "")
-    return F.transform(written, with_rating)
+    return bind(_bar_styles(page, shop), rated)
 
 
 def explode_reviews(pages: DataFrame, *kept: str) -> DataFrame:
@@ -71,15 +78,15 @@ def explode_reviews(pages: DataFrame, *kept: str) -> DataFrame:
 
 def _review_pages(snapshots: DataFrame, shop: Shop) -> DataFrame:
     pages = snapshots.filter("kind = 'reviews' AND html IS NOT NULL")
-    parsed = pages.withColumn("parts", review_parts("html", shop))
-    return parsed.withColumn("reviews", page_reviews(F.col("parts"), shop))
+    parts = {"reviews": page_reviews(F.col("page"), shop), "bar_styles": _bar_styles(F.col("page"), shop)}
+    return pages.withColumn("page", outline("html")).withColumns(parts)
 
 
 def star_bars(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """One row per star bar of a review page, with its width and rating; unreadable bars keep their place."""
     pages = _review_pages(snapshots, shop)
-    bars = pages.selectExpr("snapshot_id", "posexplode(parts.bar_styles) AS (pos, style)").distinct()
-    return bars.withColumn("width", bar_width("style")).withColumn("rating", bar_stars(F.col("width")))
+    bars = pages.selectExpr("snapshot_id", "posexplode_outer(bar_styles) AS (pos, style)").filter("pos >= 0")
+    return bars.distinct().withColumn("width", bar_width("style")).withColumn("rating", bar_stars(F.col("width")))
 
 
 def review_records(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
@@ -93,7 +100,7 @@ def misaligned_pages(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFra
         "snapshot_id",
         "page_url",
         "bigint(size(reviews)) AS review_count",
-        "bigint(size(parts.bar_styles)) AS star_count",
+        "bigint(size(bar_styles)) AS star_count",
         "bigint(size(filter(reviews, review -> review.rating IS NULL))) AS unrated",
     )
     problem = F.expr("if(star_count > review_count, 'extra_stars', 'missing_stars')")

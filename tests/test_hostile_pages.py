@@ -1,6 +1,7 @@
 """Pages that must cost no data and stop no job. Their broken markup and JSON are made up for the tests."""
 
 import json
+from time import perf_counter
 
 import pytest
 from hypothesis import given, settings
@@ -8,8 +9,11 @@ from hypothesis import strategies as st
 
 from starsift.functions import pages, strict_json
 from starsift.functions.markup import Outline
+from starsift.plans.crawl.pagination import next_links
+from starsift.plans.crawl.queries import next_page_links
 from starsift.plans.extraction import outcomes, queries
 from starsift.plans.ingest import visits
+from starsift.shop import Shop
 from starsift.tables import PRODUCTS, SNAPSHOTS
 from tests.support.compare import values
 from tests.support.rows import product, review_html, snapshot, url, visit
@@ -26,6 +30,10 @@ def test_misnested_and_foreign_markup_is_read_as_a_browser_reads_it(spark, wareh
         "<span><dl><dt>SKU</span><dd>1</dl>": ("Unknown title", "1"),
         "<b><h1>Acme</b> X200</h1>": ("Acme X200", None),
         "<iframe><h1>no</h1></iframe><h1>yes</h1>": ("yes", None),
+        "<form><dl><dt>SKU</form><dd>1</dl>": ("Unknown title", "1"),
+        "<form><h1>Acme</form> X200</h1>": ("Acme X200", None),
+        "<h1><span>Acme <h2>X200</h2></span></h1>": ("Acme X200", None),
+        "<dl><dt>SKU</dt><div><dd>nephew</div><dd>1<dt>Код</dl><dl><dd>cousin</dl>": ("Unknown title", "1"),
         f'<script type="application/ld+json">{DEEP_ITEM}</script>': ("Unknown title", "deep"),
     }
     folder = warehouse_with(snapshots=[snapshot(id, "product", html) for id, html in enumerate(cases)]).input_dir
@@ -33,6 +41,43 @@ def test_misnested_and_foreign_markup_is_read_as_a_browser_reads_it(spark, wareh
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def test_no_text_is_cut_off_or_leaks_from_a_script(spark, warehouse_with):
+    cases = {
+        '<form><div class="product-about">a</form> b</div>': "a\nb",
+        "<script><!-- <script> </script> leak --></script>": "",
+        "<svg><text><![CDATA[hello]]></text></svg>": "hello",
+    }
+    folder = warehouse_with(snapshots=[snapshot(id, "product", html) for id, html in enumerate(cases)]).input_dir
+    assert values(queries.page_text(spark, folder), "snapshot_id", "text") == list(enumerate(cases.values()))
+    assert values(queries.extract_products(spark, folder), "description_text") == [None, None, "a b"]
+
+
+@pytest.mark.parametrize(
+    "query, kind, build",
+    [
+        (queries.extract_specs, "product", lambda n: "<dl>" + "<dt>a" * n + "<dd>" + "<i>b" * n),
+        (queries.extract_products, "product", lambda n: "<dl>" + "<dt>".join(map(str, range(n))) + "<dd>" + "<i>b" * n),
+        (queries.star_alignment_audit, "reviews", lambda n: "<rz-comment-rating><i data-testid=stars-rating>" * n),
+        (next_page_links, "reviews", lambda n: "<button><object>text" * n),
+    ],
+)
+def test_selection_takes_time_in_proportion_to_a_nested_page(spark, warehouse_with, query, kind, build):
+    def seconds(repeats):
+        found = query(spark, warehouse_with(snapshots=[snapshot(1, kind, build(repeats))]).input_dir)
+        started = perf_counter()
+        assert len(found.collect()) == 1
+        return perf_counter() - started
+
+    assert 16 * seconds(2_500) + 2 > seconds(40_000)
+
+
+def test_a_caption_of_several_words_may_span_text_nodes(warehouse_with):
+    html = '<a href="1">next</a> page <a href="2">the <b>NEXT</b>\n<i>page</i></a><a href="3">next\npage</a>'
+    snapshots = warehouse_with(snapshots=[snapshot(1, "reviews", html)]).read(SNAPSHOTS)
+    found = next_links(snapshots, Shop(next_captions=("Next page",)))
+    assert values(found, "found_by", "next_url") == [("caption", "2")]
+
+
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from([*'[]{},:" 1\\', '"a"', '"]"', '"\\""', "[0]", '{"a":', '{"a":[],"a":{}}', "null"])))
 def test_deep_decoding_agrees_with_the_standard_decoder(pieces):

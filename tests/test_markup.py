@@ -5,13 +5,15 @@ from time import process_time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starsift.functions.markup import Outline
+from starsift.functions.pages import inside, markup_of, outline, tagged, text_of
 
 
 def texts(html, tag):
     page = Outline(html)
-    return [page.text(element) for element in page.tagged(tag)]
+    return [" ".join(page.nodes[each["first_node"] : each["end_node"]]) for each in page.elements if each["tag"] == tag]
 
 
 @pytest.mark.parametrize(
@@ -28,12 +30,16 @@ def texts(html, tag):
         ('a<p class="cut > off', ["a"]),
         ("a<!-- cut off <p>b", ["a"]),
         ("a<script>cut off <p>b", ["a"]),
+        ("<script><!-- <script> </script> leak --></script>a", ["a"]),
+        ("<script><!-- <script> --></script>a<script><!--><script></script>b<script><!--</script>c", ["a", "b", "c"]),
+        ("<svg><text>a<![CDATA[<b>&lt;]]></text></svg><![CDATA[comment]]><svg><![CDATA[cut", ["a<b>&lt;", "cut"]),
+        ("<xmp>&lt;</xmp><textarea>&lt;</textarea>", ["&lt;", "<"]),
         ("", []),
         pytest.param(f"a&#{'9' * 5000};&lt;", ["a�<"], id="endless entity"),
     ],
 )
 def test_text_nodes(html, nodes):
-    assert Outline(html).nodes() == nodes
+    assert Outline(html).nodes == nodes
 
 
 @pytest.mark.parametrize(
@@ -56,6 +62,9 @@ def test_text_nodes(html, nodes):
         ("<svg><style>.x {}</style><path/><h1>a<title><b></title>", "h1", ["a <b>"]),
         ("<script>a</script x><![if b]><h1>c", "h1", ["c"]),
         ("<a><div>a</a>b</div>c", "a", ["a"]),
+        ("<form><div>a</form>b</div>c", "form", ["a b"]),
+        ("<form><p>a</form>b", "p", ["a"]),
+        ("<h1>a<h2>b</h2>c", "h1", ["a"]),
     ],
 )
 def test_omitted_and_stray_end_tags(html, tag, expected):
@@ -64,19 +73,32 @@ def test_omitted_and_stray_end_tags(html, tag, expected):
 
 def test_attributes():
     (link,) = Outline("""<a HREF='?a=1&amp;b=2&copy=3&region' rel=next hidden rel="other" x = "&#49;">""").elements
-    found = [link.get(name) for name in ("href", "rel", "hidden", "x", "next")]
+    found = [link["attributes"].get(name) for name in ("href", "rel", "hidden", "x", "next")]
     assert found == ["?a=1&b=2&copy=3&region", "next", "", "1", None]
 
 
-def test_markup_of_an_element():
-    page = Outline("<main><div class=x><p>a</div><p>b</main>")
-    assert [page.markup(element) for element in page.tagged("div", "p")] == [
+def selected(spark, html, elements, describe):
+    page = spark.createDataFrame([(html,)], "html STRING").withColumn("page", outline("html"))
+    return page.select(F.transform(elements, describe)).first()[0]
+
+
+def test_markup_of_an_element(spark):
+    html = "😀&amp;\r\n<main><div class=x><p>a</div><p>b&lt;<br a&b></main>"
+    elements = tagged(F.col("page.elements"), "div", "p", "br")
+    assert selected(spark, html, elements, lambda each: markup_of(F.col("html"), each)) == [
         "<div class=x><p>a</div>",
         "<p>a</p>",
-        "<p>b</p>",
+        "<p>b&lt;<br a&b></p>",
+        "<br a&b>",
     ]
 
 
+def test_elements_inside_nested_holders_are_selected_once(spark):
+    html = "<i>no</i><q><i>a \n b</i><q><q></q><i>c</i></q><i>d<b>e</b></i></q><i>no</i><q></q><q><i>f"
+    elements = tagged(inside(F.col("page"), "q"), "i")
+    assert selected(spark, html, elements, lambda each: text_of(F.col("page"), each)) == ["a b", "c", "d e", "f"]
+
+
 def test_deep_nesting_needs_no_recursion():
     assert texts("<h1>" + "<span>" * 20_000 + "deep", "h1") == ["deep"]
 
@@ -97,9 +119,10 @@ _PIECES = "< > </ = \" ' <!-- --> <p> </p> <table> </table> <tr> <td> <dl> <dd>
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from([*_PIECES.split(), "</script>", "<a ", "&amp", "&#0;", " ", "слово"])))
 def test_any_input_gives_trimmed_nodes(pieces):
-    page = Outline("".join(pieces))
-    assert all(node and node == node.strip() for node in page.nodes())
-    for element in page.elements:
-        assert page.text(element) in " ".join(" ".join(page.nodes()).split())
-        assert page.markup(element).removesuffix(f"</{element.tag}>") in "".join(pieces)
-        assert element.get("a") is None or isinstance(element.get("a"), str)
+    page = Outline(html := "".join(pieces))
+    assert all(node and node == node.strip() and node.encode() for node in page.nodes)
+    for number, element in enumerate(page.elements):
+        assert element["parent"] < element["no"] == number < element["end_no"] <= len(page.elements)
+        assert element["first_node"] <= element["end_node"] <= len(page.nodes)
+        assert html[element["start"]] == "<" and element["start"] <= element["end"] <= len(html)
+        assert all(f"{name}={value}".encode() for name, value in element["attributes"].items())
