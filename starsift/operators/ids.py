@@ -4,7 +4,7 @@ Stored ids come from elsewhere and can lie anywhere in the BIGINT range, even at
 into 256 blocks, and ids only have to grow within each block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -28,15 +28,23 @@ class IdMarks:
 
     highest: tuple[int, ...] = ()
 
+    @classmethod
+    def of(cls, ids: Iterable[int]) -> Self:
+        """The marks of a few ids."""
+        return cls(tuple({block_start(mark): mark for mark in sorted(ids)}.values()))
+
     def including(self, ids: DataFrame) -> Self:
         """The marks after a one-column table of ids has been seen as well. Nulls do not count."""
         found = ids.toDF("id").dropna().groupBy(id_block("id")).agg(F.max("id")).collect()
-        marks = sorted([*self.highest, *(mark for _, mark in found)])
-        return type(self)(tuple({_block_start(mark): mark for mark in marks}.values()))
+        return self.of([*self.highest, *(mark for _, mark in found)])
+
+    def cover(self, others: Self) -> bool:
+        """Whether none of the other marks lies beyond these."""
+        return self.of(self.highest + others.highest) == self
 
     def is_new(self, column: str) -> Column:
         """Whether an id lies beyond the marks. Parquet statistics skip the rows for which it does not."""
-        beyond = (f"({column} < {_block_start(mark)}L OR {column} > {mark}L)" for mark in self.highest)
+        beyond = (f"({column} < {block_start(mark)}L OR {column} > {mark}L)" for mark in self.highest)
         return F.expr(" AND ".join(beyond) or "true")
 
     def free_id(self, offset: Column) -> Column:
@@ -44,7 +52,7 @@ class IdMarks:
         marks = [mark for mark in self.highest if mark >= 0]
         if not marks or marks[0] >= _BLOCK_SIZE:
             marks.insert(0, 0)
-        ends = [*map(_block_start, marks[1:]), _END_OF_RANGE]
+        ends = [*map(block_start, marks[1:]), _END_OF_RANGE]
         room, mark = max((min(end - mark - 1, _BLOCK_SIZE), mark) for mark, end in zip(marks, ends))
         return F.when(offset < room, offset + 1 + mark).otherwise(F.raise_error("no stretch of free ids is left"))
 
@@ -61,5 +69,6 @@ def with_new_ids(rows: DataFrame, key: Sequence[str], in_use: IdMarks) -> DataFr
     return placed.withColumn("new_id", in_use.free_id(F.col("_offset"))).drop("_lane", "_offset")
 
 
-def _block_start(mark: int) -> int:
+def block_start(mark: int) -> int:
+    """The lowest id of the block that an id lies in."""
     return mark - mark % _BLOCK_SIZE

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_date
 from starsift.sources.files import Location
+from starsift.sources.partitions import by_day
 from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import SNAPSHOTS, Table
 
 SNAPSHOT_ARCHIVE = Table("snapshot_archive", f"{SNAPSHOTS.schema}, fetch_day DATE")
-REJECTED_SNAPSHOTS = Table("rejected_snapshots", f"{SNAPSHOTS.schema}, reason STRING", key=("snapshot_id",))
+REJECTED_SNAPSHOTS = Table(
+    "rejected_snapshots", f"{SNAPSHOTS.schema}, reason STRING", key=("snapshot_id",), partitioning=by_day("fetched_at")
+)
 
 _FOLDERS = ["kind", "fetch_day"]
 

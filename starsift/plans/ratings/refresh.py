@@ -19,12 +19,12 @@ def refresh_ratings(warehouse: Warehouse, strength: float = PRIOR_STRENGTH) -> D
     """Add the reviews appended since the last refresh to the saved star counts, and replace the ratings.
 
     Appended reviews get ids beyond the earlier ones, so the last counted ids tell which are new, and
-    Parquet statistics skip the old ones. The first refresh counts everything; a repeated one, nothing.
+    the files of the old ones are not opened. The first refresh counts everything; a repeated one, nothing.
     The counts are kept per product, so they follow later changes of SKU or category.
     """
     saved = warehouse.read(STAR_STATE, missing_ok=True)
     counted = IdMarks().including(saved.select("last_review_id"))
-    reviews = usable_reviews(warehouse.read(REVIEWS).filter(counted.is_new("id")))
+    reviews = usable_reviews(warehouse.read_beyond(REVIEWS, counted))
 
     fresh = tally(reviews, ["product_id", id_block("id")], STAR_COUNTS | {"last_review_id": "max(id)"})
     both = saved.select("*", id_block("last_review_id")).unionByName(fresh).groupBy("product_id", "id_block")

@@ -35,6 +35,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike INT96, this type has Parquet statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Listing some years of monthly partitions is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # The JVM lower-cases text faster than ICU does, and needs no tables built first.
     "spark.sql.icu.caseMappings.enabled": "false",
     # The default of 100 compiled classes is too few for a stream to reuse them from batch to batch.

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -42,6 +43,26 @@ class Location:
         matches = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/*/{holding}")) or ()
         return sorted(match.getPath().toString().split("/")[-2] for match in matches)
 
+    def names(self, prefix: str) -> list[str]:
+        """The names in this folder that start with the prefix."""
+        matches = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{escape_glob(prefix)}*")) or ()
+        return [match.getPath().getName() for match in matches]
+
+    def signature(self) -> str:
+        """A name for the present content: how many files and bytes it has, and when a single file was changed."""
+        summary, status = self._system.getContentSummary(self._path), self._system.getFileStatus(self._path)
+        return f"{summary.getFileCount()}-{summary.getLength()}-{status.getModificationTime() * status.isFile()}"
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file here; it must not exist yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._system.mkdirs(self._path)

@@ -1,7 +1,7 @@
 """The tables that a job reads and writes."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Self
@@ -12,17 +12,23 @@ from pyspark.sql.types import StructType
 
 from starsift.operators.ids import IdMarks
 from starsift.operators.keyed import last_per_key
+from starsift.operators.salting import fits_broadcast
 from starsift.session import warn_unless_skew_safe
 from starsift.sources.files import Location
-from starsift.sources.scratch import scratch_path
+from starsift.sources.marks import observe_marks, save_marks, saved_marks
+from starsift.sources.observed import discard
+from starsift.sources.partitions import Partitioning
+from starsift.sources.scratch import materialize, scratch_path
 from starsift.sources.versions import ADDED, FOLDED, VERSION, WHOLE, Versions, level_of, mode_of
 from starsift.tables import Table
 
 log = logging.getLogger(__name__)
 
-# So many appends are folded into one version: with the rest of a keyed table, or else among themselves.
+# So many appends are folded into one version: with their partitions of a keyed table, or else among themselves.
 MAX_PENDING_CHANGES = 32
 
+_MARKS = "_marks-"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -43,7 +49,8 @@ class Warehouse:
     label: str = ""
     _written_schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
     _folders: dict[str, Versions] = field(default_factory=dict, repr=False, compare=False)
-    _id_marks: dict[tuple, tuple[IdMarks, set]] = field(default_factory=dict, repr=False, compare=False)
+    _partition_folders: dict[str, dict[str, str]] = field(default_factory=dict, repr=False, compare=False)
+    _id_marks: dict[tuple, IdMarks] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         warn_unless_skew_safe(self.spark)
@@ -59,36 +66,37 @@ class Warehouse:
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The table's current rows. With `missing_ok`, a table that does not exist yet has none."""
+        return self._read(table, missing_ok)
+
+    def matching(self, table: Table, keys: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows that agree with some row of `keys` in all its columns, which an upsert must not change.
+
+        Only the given `partitions` are read, or else those that the keys imply. Rows are filtered where they lie, so
+        keys that are few enough to broadcast cause no shuffle of the table.
+        """
+        keys = keys if fits_broadcast(keys) else materialize(keys.distinct(), self.spark)
         whole, added = self._current(table)
-        rows = self._version(table, whole, missing_ok or bool(added))
-        if not added:
-            return rows
-        changes = self._scan(table, added)
-        if table.key and len(added) > 1:
-            changes = last_per_key(changes, table.key, [VERSION])
-        if table.key:
-            rows = rows.join(changes, list(table.key), "left_anti").select(rows.columns)
-        return rows.unionByName(changes.drop(VERSION))
+        has_folders = any(self._partitions(table, version) for version in (whole, *added))
+        if partitions is None and has_folders and table.partitioning.column in keys.columns:
+            partitions = table.partitioning.touched_by(keys)
+        return self._read(table, True, partitions, keys)
+
+    def read_beyond(self, table: Table, marks: IdMarks) -> DataFrame:
+        """The rows of an unkeyed table whose `id` lies beyond the marks. Versions without any are not opened."""
+        whole, added = self._current(table)
+        newer = [version for version in (whole, *added) if not marks.cover(self._marks(table, version, "id"))]
+        return self._stored(table, newer, missing_ok=True).filter(marks.is_new("id"))
 
     def id_marks(self, columns: Mapping[Table, str]) -> IdMarks:
         """How far the ids reach that the given column of any of the tables holds.
 
-        Versions never change, so each is scanned once: a stream pays only for what its last batch added.
+        Every write saves the marks of its rows. An input is scanned for them once, by the first job that asks.
         """
-        question = tuple(columns.items())
-        marks, scanned = self._id_marks.get(question, (IdMarks(), set()))
-        scans, current = [], set()
-        for table, column in question:
+        highest = []
+        for table, column in columns.items():
             whole, added = self._current(table)
-            current |= {(table, version) for version in (whole, *added)}
-            if (table, whole) not in scanned:
-                scans.append(self._version(table, whole, missing_ok=True).select(column))
-            if fresh := [version for version in added if (table, version) not in scanned]:
-                scans.append(self._scan(table, fresh).select(column))
-        if scans:
-            marks = marks.including(reduce(DataFrame.union, scans))
-        self._id_marks[question] = marks, current
-        return marks
+            highest += [mark for version in (whole, *added) for mark in self._marks(table, version, column).highest]
+        return IdMarks.of(highest)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
@@ -100,19 +108,23 @@ class Warehouse:
         In a keyed table this is an upsert that costs only as much as the change; keys must not repeat
         within `rows`.
         """
-        if not table.key:
+        if table.key and len(self._pending(table)) >= MAX_PENDING_CHANGES:
+            self.labelled("")._rewrite(table)
+        elif not table.key and not table.write_once:
             self.labelled("")._fold_appends(table)
-        elif len(self._current(table)[1]) >= MAX_PENDING_CHANGES:
-            self.labelled("").compact(table)
         return self._write_rows(table, rows, ADDED)
 
+    def retire(self, table: Table, rows: DataFrame) -> None:
+        """Take rows out of a keyed table by rewriting their partitions without them."""
+        self.labelled("")._rewrite(table, rows)
+
     def compact(self, table: Table) -> DataFrame:
         """Fold everything that was appended into one whole version."""
         return self.replace(table, self.read(table))
 
     def publish(self, table: Table, write: Callable[[str], None]) -> str:
         """Replace an output that is not Parquet: `write` fills a new folder, whose path is returned."""
-        return f"{self.folder(table)}/{self._write(table, WHOLE, write)}"
+        return self._path(table, self._write(table, WHOLE, write))
 
     def has_written(self, table: Table) -> bool:
         """Whether a write to the table has finished under this label."""
@@ -120,7 +132,7 @@ class Warehouse:
 
     def written_rows(self, table: Table) -> DataFrame:
         """The rows of the first write to the table under this label."""
-        return self._version(table, self._own(table)[0])
+        return self._stored(table, [self._own(table)[0]])
 
     def folder(self, table: Table) -> str:
         """The folder that holds everything written for the table."""
@@ -129,7 +141,14 @@ class Warehouse:
     def current_folders(self, table: Table) -> list[str]:
         """The version folders that readers use. All others may be expired by the storage's own rules."""
         whole, added = self._current(table)
-        return [f"{self.folder(table)}/{version}" for version in filter(None, [whole, *added])]
+        if table.key and table.partitioning:
+            newest = {value: version for version in added for value in self._partitions(table, version)}
+            added = sorted({*newest.values(), *self._pending(table)})
+        return [self._path(table, version) for version in filter(None, [whole, *added])]
+
+    def _path(self, table: Table, version: str | None) -> str:
+        """Where a version lies. Here and below, None stands for the input."""
+        return f"{self.folder(table)}/{version}" if version else f"{self.input_dir}/{table.name}.parquet"
 
     def _versions(self, table: Table) -> Versions:
         folder = self.folder(table)
@@ -138,13 +157,27 @@ class Warehouse:
     def _current(self, table: Table) -> tuple[str | None, list[str]]:
         return self._versions(table).current()
 
+    def _pending(self, table: Table, level: int = 0) -> list[str]:
+        return [version for version in self._current(table)[1] if level_of(version) <= level]
+
     def _fold_appends(self, table: Table, level: int = 0) -> None:
         """Merge a full level of appends into one version of the next. A row is rewritten once per level."""
-        pending = [version for version in self._current(table)[1] if level_of(version) <= level]
-        if len(pending) >= MAX_PENDING_CHANGES:
-            self._write_rows(table, self._scan(table, pending).drop(VERSION), f"{FOLDED}{level + 1}")
+        if len(pending := self._pending(table, level)) >= MAX_PENDING_CHANGES:
+            self._write_rows(table, self._stored(table, pending), f"{FOLDED}{level + 1}")
             self._fold_appends(table, level + 1)
 
+    def _rewrite(self, table: Table, retired: DataFrame | None = None) -> None:
+        """Write anew the partitions of a keyed table that have pending changes or `retired` rows, and no other."""
+        touched = None
+        if table.partitioning:
+            changes = [self._stored(table, self._pending(table)), retired]
+            columns = (rows.select(table.partitioning.column) for rows in changes if rows is not None)
+            touched = table.partitioning.touched_by(reduce(DataFrame.union, columns))
+        rows = self._read(table, True, touched)
+        if retired is not None:
+            rows = rows.join(retired, list(table.key), "left_anti").select(rows.columns)
+        self._write_rows(table, rows, WHOLE if touched is None else f"{FOLDED}1", touched or ())
+
     def _own(self, table: Table) -> list[str]:
         return self._versions(table).labelled(self.label)
 
@@ -152,24 +185,88 @@ class Warehouse:
         schema = table.schema or self._written_schemas.get(table.name)
         return self.spark.read.schema(schema) if schema else self.spark.read
 
-    def _version(self, table: Table, version: str | None, missing_ok: bool = False) -> DataFrame:
-        """The rows of one version; None stands for the input."""
-        if version:
-            return self._scan(table, [version]).drop(VERSION)
-        path = f"{self.input_dir}/{table.name}.parquet"
-        if missing_ok and not Location(self.spark, path).exists():
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self._reader(table).parquet(path)
-
-    def _scan(self, table: Table, versions: list[str]) -> DataFrame:
-        folder = self.folder(table)
-        paths = [f"{folder}/{version}" for version in versions]
-        return self._reader(table).option("basePath", folder).parquet(*paths)
+    def _read(
+        self, table: Table, missing_ok: bool, partitions: Collection[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
-    def _write_rows(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
-        version = self._write(table, mode, rows.write.parquet)
+        whole, added = self._current(table)
+        upserts = self._pending(table) if table.key else []
+        settled = [whole, *(version for version in added if version not in upserts)]
+        rows = narrowed(self._stored(table, settled, missing_ok or bool(added), partitions))
+        if not upserts:
+            return rows
+        changes = self._scan(table, [self._path(table, version) for version in upserts])
+        changes = narrowed(changes if partitions is None else changes.filter(table.partitioning.is_among(partitions)))
+        latest = last_per_key(changes, table.key, [VERSION]) if len(upserts) > 1 else changes
+        return rows.join(changes, list(table.key), "left_anti").select(rows.columns).unionByName(latest.drop(VERSION))
+
+    def _stored(
+        self, table: Table, versions: list[str | None], missing_ok: bool = False, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of some versions, or `only` of some partitions. A keyed table's newest copy of each one counts."""
+        folders = [pair for version in versions for pair in self._partitions(table, version).items()]
+        flat = [self._path(table, version) for version in versions if version and not self._partitions(table, version)]
+        scans = [self._scan(table, flat).drop(VERSION)] if flat else []
+        if None in versions and (not missing_ok or Location(self.spark, self._path(table, None)).exists()):
+            scans.insert(0, self._reader(table).parquet(self._path(table, None)))
+        if only is not None:
+            folders = [(value, folder) for value, folder in folders if value in only]
+            scans = [rows.filter(table.partitioning.is_among(only)) for rows in scans]
+        if folders and table.key:
+            folders = dict(folders).items()
+            scans = [rows.filter(~table.partitioning.is_among(dict(folders))) for rows in scans]
+        if folders:
+            scans.append(self._scan(table, [folder for _, folder in folders]).drop(VERSION, table.partitioning.name))
+        return reduce(DataFrame.unionByName, scans) if scans else self.spark.createDataFrame([], table.schema).limit(0)
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        return self._reader(table).option("basePath", self.folder(table)).parquet(*paths)
+
+    def _partitions(self, table: Table, version: str | None) -> dict[str, str]:
+        if not version or not _partitioning(table, mode_of(version)):
+            return {}
+        path = self._path(table, version)
+        if path not in self._partition_folders:
+            self._partition_folders[path] = table.partitioning.folders(Location(self.spark, path))
+        return self._partition_folders[path]
+
+    def _marks(self, table: Table, version: str | None, column: str) -> IdMarks:
+        path = self._path(table, version)
+        if (path, column) not in self._id_marks:
+            source = Location(self.spark, path)
+            if not version and not source.exists():
+                return IdMarks()
+            folder = path if version else f"{self.folder(table)}/_input-{source.signature()}"
+            if saved := saved_marks(Location(self.spark, f"{folder}/{_MARKS}{column}")):
+                self._id_marks[path, column] = saved
+            else:
+                rows = self._stored(table, [version]).select(*{*table.ids, column})
+                self._keep_marks(path, folder, observe_marks(rows, rows.columns, discard, lambda: rows))
+        return self._id_marks[path, column]
+
+    def _keep_marks(self, path: str, folder: str, found: Mapping[str, IdMarks]) -> None:
+        for column, marks in found.items():
+            save_marks(Location(self.spark, f"{folder}/{_MARKS}{column}"), marks)
+            self._id_marks[path, column] = marks
+
+    def _write_rows(self, table: Table, rows: DataFrame, mode: str, rewritten: Collection[str] = ()) -> DataFrame:
+        """Every `rewritten` partition gets a folder, so that even one without rows hides its earlier copies."""
+        partitioning = _partitioning(table, mode)
+        laid_out, names = (partitioning.gathered(rows), [partitioning.name]) if partitioning else (rows, None)
+
+        def write(path: str) -> None:
+            def save(watched: DataFrame) -> None:
+                watched.write.parquet(path, partitionBy=names)
+
+            self._keep_marks(path, path, observe_marks(laid_out, table.ids, save, lambda: self._scan(table, [path])))
+            for value in rewritten:
+                Location(self.spark, f"{path}/{partitioning.name}={value}").make_folder()
+
+        version = self._write(table, mode, write)
         self._written_schemas[table.name] = rows.schema
-        return self._version(table, version)
+        return self._stored(table, [version])
 
     def _write(self, table: Table, mode: str, write: Callable[[str], None]) -> str:
         for version in self._own(table):
@@ -178,3 +275,8 @@ class Warehouse:
         version = self._versions(table).add(mode, self.label, write)
         log.info("Wrote %s/%s", self.folder(table), version)
         return version
+
+
+def _partitioning(table: Table, mode: str) -> Partitioning | None:
+    """How a version is laid out. An upsert is too small to be split into folders; that happens when it is folded."""
+    return None if table.key and mode == ADDED else table.partitioning

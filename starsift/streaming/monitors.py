@@ -9,6 +9,7 @@ from starsift.functions.numbers import LOW_RATING
 from starsift.plans.crawl.discovery import linked_products, listing_links
 from starsift.plans.crawl.visits import challenge_marker
 from starsift.shop import DEFAULT_SHOP, Shop
+from starsift.sources.partitions import by_hash
 from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.runner import drop_redeliveries, read_inbox, start_aggregation
@@ -19,6 +20,7 @@ URL_SIGHTINGS = Table(
     "url_sightings",
     "product_url STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, sightings BIGINT",
     key=("product_url",),
+    partitioning=by_hash("product_url"),
 )
 CHALLENGE_RATES = Table(
     "challenge_rates",
@@ -59,7 +61,7 @@ def follow_listings(
     def enqueue(batch: Warehouse, links: DataFrame) -> None:
         stored = batch.read(PRODUCTS, missing_ok=True).selectExpr("url AS product_url")
         fresh = materialize(_without(_merged(links), stored))
-        earlier = batch.read(URL_SIGHTINGS, missing_ok=True).join(fresh, "product_url", "left_semi")
+        earlier = batch.matching(URL_SIGHTINGS, fresh.select("product_url"))
         sighted = batch.append(URL_SIGHTINGS, _merged(fresh.unionByName(earlier)))
         queued = batch.read(URL_QUEUE, missing_ok=True)
         batch.append(URL_QUEUE, _without(sighted.select("product_url"), queued))

@@ -2,29 +2,42 @@
 
 from dataclasses import dataclass
 
+from starsift.sources.partitions import Partitioning, by_hash
+
 
 @dataclass(frozen=True)
 class Table:
     """A named table.
 
-    Without a `schema` the table is read with the one in its files. With a `key`, an appended row
-    supersedes earlier rows that have the same key.
+    Without a `schema` the table is read with the one in its files. With a `key`, an appended row supersedes
+    earlier rows that have the same key, and must lie in the same partition as they do. How far the columns `ids`
+    reach is noted with every write. A table that is `write_once` is too bulky for its appends to be folded.
     """
 
     name: str
     schema: str | None = None
     key: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
+    ids: tuple[str, ...] = ()
+    write_once: bool = False
+
+    @property
+    def columns(self) -> list[str]:
+        """The names in the declared schema."""
+        return [field.split()[0] for field in self.schema.split(",")]
 
 
-CATEGORIES = Table("categories", "id BIGINT, name STRING, url STRING")
+CATEGORIES = Table("categories", "id BIGINT, name STRING, url STRING", ids=("id",))
 
-# streamed_record_id names the record behind a row that a stream wrote; other rows lack it.
+# origin tells whether a feed or a visit wrote the row, and streamed_record_id which record, if it came by a stream.
 PRODUCTS = Table(
     "products",
     """id BIGINT, category_id BIGINT, source_product_id STRING, title STRING, brand STRING, sku STRING,
     url STRING, description_html STRING, description_text STRING, specs_json STRING,
-    updated_at TIMESTAMP, streamed_record_id BIGINT""",
+    updated_at TIMESTAMP, origin STRING, streamed_record_id BIGINT""",
     key=("id",),
+    partitioning=by_hash("url"),
+    ids=("id", "category_id"),
 )
 
 # delivery names the page position or feed record that a review came from; older rows lack it.
@@ -33,6 +46,7 @@ REVIEWS = Table(
     """id BIGINT, product_id BIGINT, source STRING, source_review_id STRING, source_url STRING,
     author_name STRING, author_badge STRING, rating INT, review_date DATE, text STRING, pros STRING,
     cons STRING, raw_json STRING, created_at TIMESTAMP, delivery STRING""",
+    ids=("id", "product_id"),
 )
 
 SNAPSHOTS = Table(

@@ -1,6 +1,7 @@
 import csv
 import json
 import os
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from starsift.sources import scratch, warehouse
 from starsift.sources.database import Database, embedded_database
 from starsift.sources.files import Location
 from starsift.sources.page_files import read_page_files
+from starsift.sources.partitions import Partitioning
 from starsift.sources.reports import read_report, write_report
 from starsift.sources.versions import FINISHED
 from starsift.sources.warehouse import Warehouse
@@ -57,6 +59,31 @@ def test_keyed_appends_supersede_and_get_folded(tables, rows, monkeypatch):
     assert len(tables.current_folders(KEYED)) == 2
 
 
+@pytest.mark.parametrize("partitioning", [None, Partitioning("rest", "id", "{} % 3")])
+def test_upserts_retirements_and_folds_agree_with_a_dictionary(spark, tables, rows, monkeypatch, partitioning):
+    monkeypatch.setattr(warehouse, "MAX_PENDING_CHANGES", 2)
+    table, expected = replace(KEYED, partitioning=partitioning), {1: "input", 2: "input"}
+    for number, step in enumerate([[4], [4, 3], [-1], {2}, [5], {4, -1}, None, [1], {3}, [3, 6]]):
+        if isinstance(step, list):
+            tables.append(table, rows(*((id, str(number)) for id in step)))
+            expected |= dict.fromkeys(step, str(number))
+        elif step:
+            tables.retire(table, rows(*((id, expected.pop(id)) for id in step)))
+        else:
+            tables.compact(table)
+        reopened = Warehouse(spark, tables.input_dir, tables.output_dir)
+        assert contents(reopened.read(table)) == sorted(expected.items())
+        assert values(reopened.matching(table, spark.range(2, 4)), "id") == sorted(expected.keys() & {2, 3})
+
+
+def test_a_rewrite_whose_partitions_have_all_been_rewritten_again_may_expire(tables, rows):
+    table = replace(KEYED, partitioning=Partitioning("rest", "id", "{} % 2"))
+    for id in (2, 1, 3):
+        tables.retire(table, rows((id, None)))
+    assert [Path(folder).name.split("-")[0][-1] for folder in tables.current_folders(table)] == ["1", "3"]
+    assert tables.read(table).isEmpty()
+
+
 def test_plain_appends_are_folded_by_levels_without_rewriting_the_input(tables, spark, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_PENDING_CHANGES", 3)
     for number in range(3, 17):
