@@ -1,50 +1,65 @@
-"""Storing the reviews that arrived before their product, once it is there."""
+"""Storing the reviews that arrived before their product, once it is there.
+
+A released review moves from its holding table to a log that no release ever reads. So a release costs what is
+waiting and what is due, however large the store and the history of releases have grown.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.keyed import lookup
-from starsift.plans.ingest.reviews import FEED_ORDER, UNKNOWN_PRODUCT_REVIEWS, append_reviews, shape_feed
+from starsift.plans.ingest.reviews import FEED_ORDER, UNKNOWN_PRODUCT_REVIEWS, append_reviews, feed_attempts, shape_feed
+from starsift.sources.observed import observed
+from starsift.sources.partitions import by_day
 from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
-from starsift.tables import PRODUCTS, REVIEW_FEED, REVIEWS, Table
+from starsift.tables import PRODUCTS, REVIEW_FEED, Table
 
-_DELIVERY = ["feed_id", "fetched_at"]
-
-# What the stream of pending reviews has had to hold, be it linked by now or not.
-WAITING_REVIEWS = Table("waiting_reviews", REVIEW_FEED.schema, key=("feed_id",))
+# What the stream of pending reviews holds until its product is stored, be it linked by now or not.
+WAITING_REVIEWS = Table("waiting_reviews", REVIEW_FEED.schema, key=("feed_id",), partitioning=by_day("fetched_at"))
 RELEASE_LOG = Table(
-    "release_log", "feed_id BIGINT, fetched_at TIMESTAMP, product_id BIGINT, review_id BIGINT", key=tuple(_DELIVERY)
+    "release_log",
+    f"{REVIEW_FEED.schema}, product_id BIGINT, review_id BIGINT",
+    key=UNKNOWN_PRODUCT_REVIEWS.key,
+    partitioning=by_day("fetched_at"),
 )
 _HOLDING_TABLES = (UNKNOWN_PRODUCT_REVIEWS, WAITING_REVIEWS)
 
 _OUTCOME = "CASE WHEN product_id IS NULL THEN 'waiting' WHEN review_id IS NULL THEN 'duplicate' ELSE 'inserted' END"
 
 
-def release_reviews(warehouse: Warehouse, order: list[str] = FEED_ORDER) -> None:
-    """Append the held reviews whose product is stored by now. The others keep waiting.
+def release_reviews(warehouse: Warehouse, order: list[str] = FEED_ORDER, stored_urls: DataFrame | None = None) -> None:
+    """Append the held reviews whose product is stored by now, or is at one of the `stored_urls`. The others wait.
 
-    The log is written last and takes its ids from the store, so a release that stopped halfway can be repeated.
+    The reviews are stored, then logged, and only then retired. Each step can be repeated, so a release that
+    stopped halfway is finished by the next one.
     """
-    if not any(map(warehouse.current_folders, _HOLDING_TABLES)):
+    warehouse = warehouse.labelled("")
+    tables = list(filter(warehouse.current_folders, _HOLDING_TABLES))
+    if not tables:
         return
-    released = warehouse.read(RELEASE_LOG, missing_ok=True).select(_DELIVERY)
-    stored_urls = warehouse.read(PRODUCTS, missing_ok=True).selectExpr("url AS product_url")
-    waiting = lookup(_held(warehouse), released, _DELIVERY, "left_anti")
-    due = materialize(waiting.join(stored_urls, "product_url", "left_semi"))
-    if due.isEmpty():
+    if stored_urls is None:
+        awaited = materialize(waiting_reviews(warehouse).selectExpr("product_url AS url").distinct())
+        stored_urls = materialize(warehouse.matching(PRODUCTS, awaited).select("url"))
+    held = reduce(DataFrame.union, (warehouse.matching(table, stored_urls.toDF("product_url")) for table in tables))
+    due, (count,) = observed(held, materialize, F.count("*"))
+    if not count:
         return
-    attempts = append_reviews(warehouse, shape_feed(due), order).attempts
-    ids = warehouse.read(REVIEWS).selectExpr("delivery", "id AS review_id")
-    warehouse.append(RELEASE_LOG, attempts.join(ids, "delivery", "left").select(*_DELIVERY, "product_id", "review_id"))
+    attempts = feed_attempts(warehouse, due)
+    released = append_reviews(warehouse, attempts, order).with_review_ids().filter("product_id IS NOT NULL")
+    logged = warehouse.append(RELEASE_LOG, released.select(RELEASE_LOG.columns))
+    for table in tables:
+        warehouse.retire(table, logged)
 
 
-def describe_held(warehouse: Warehouse) -> DataFrame:
-    """Every review that was ever held, shaped for the store, with its `outcome`, `product_id` and `review_id`."""
-    logged = lookup(shape_feed(_held(warehouse)), warehouse.read(RELEASE_LOG, missing_ok=True), _DELIVERY)
-    return logged.withColumn("outcome", F.expr(_OUTCOME))
+def waiting_reviews(warehouse: Warehouse) -> DataFrame:
+    """The feed rows that are held at present. One that both a job and the stream hold appears twice."""
+    return reduce(DataFrame.union, (warehouse.read(table, missing_ok=True) for table in _HOLDING_TABLES))
 
 
-def _held(warehouse: Warehouse) -> DataFrame:
-    from_jobs, from_stream = (warehouse.read(table, missing_ok=True) for table in _HOLDING_TABLES)
-    return from_jobs.unionByName(from_stream)
+def describe_held(warehouse: Warehouse) -> DataFrame:
+    """Every review that was ever held, shaped for the store, with its `outcome`, `product_id` and `review_id`."""
+    released = warehouse.read(RELEASE_LOG, missing_ok=True)
+    waiting = waiting_reviews(warehouse).join(released, list(RELEASE_LOG.key), "left_anti")
+    return shape_feed(released.unionByName(waiting, allowMissingColumns=True)).withColumn("outcome", F.expr(_OUTCOME))

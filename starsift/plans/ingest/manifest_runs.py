@@ -9,6 +9,7 @@ from starsift.functions.urls import canonical_url
 from starsift.operators.keyed import lookup
 from starsift.plans.crawl.manifests import entries_of, load_entries, parse_manifests
 from starsift.plans.crawl.visits import latest_visits, visit_pages
+from starsift.plans.ingest.products import DETAILS
 from starsift.plans.ingest.visits import assess_visits, ingest_snapshots, parse_pages
 from starsift.shop import DEFAULT_SHOP, Shop
 from starsift.sources.scratch import materialize
@@ -62,7 +63,7 @@ def tally_manifests(manifests: DataFrame, snapshots: DataFrame, shop: Shop = DEF
     """Count, without storing anything, how the entries of each manifest would fare."""
     parsed = materialize(parse_manifests(manifests).drop("body"))
     entries = entries_of(parsed)
-    pages = materialize(parse_pages(snapshots, shop, _serving_visits(entries, snapshots)).drop("product"))
+    pages = materialize(parse_pages(snapshots, shop, _serving_visits(entries, snapshots)).drop(*DETAILS))
     tallies = (
         _with_outcomes(entries, assess_visits(pages))
         .groupBy("manifest_id")

@@ -1,60 +1,50 @@
 """Upserting products by URL.
 
-A product record has `url` (canonical), `fetched_at`, `record_id`, `category_url`, `category_name` and
-the columns in `DETAILS`.
+A product record has `url` (canonical), `fetched_at`, its `origin` and its `record_id` there, `category_url`,
+`category_name` and the columns in `DETAILS`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.urls import canonical_url, source_product_id
-from starsift.operators.ids import with_new_ids
+from starsift.operators.ids import IdMarks, with_new_ids
 from starsift.operators.keyed import first_per_key, last_per_key, lookup
 from starsift.plans.ingest.categories import category_ids, merge_categories, upsert_action
+from starsift.plans.ingest.held import release_reviews
+from starsift.plans.ingest.reviews import FEED_ORDER
 from starsift.shop import UNKNOWN_CATEGORY_URL
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import CATEGORIES, PRODUCT_FEED, PRODUCTS, REVIEWS
 
 DETAILS = ["title", "brand", "sku", "description_html", "description_text", "specs_json"]
+FROM_FEED, FROM_VISIT = "feed", "visit"
 
-_NEWER_THAN_STREAMED = """streamed_record_id IS NULL
-    OR fetched_at > updated_at
-    OR (fetched_at = updated_at AND record_id > streamed_record_id)"""
+# At the same instant, a feed's record beats a visit's.
+_NEWER_THAN_STREAMED = f"""streamed_record_id IS NULL OR
+    (fetched_at, origin = '{FROM_FEED}', record_id)
+        > (updated_at, stored_origin <=> '{FROM_FEED}', streamed_record_id)"""
 
 
 def feed_records(feed: DataFrame) -> DataFrame:
     """The rows of a product feed as product records."""
-    records = feed.withColumns({"url": canonical_url("product_url"), "record_id": F.col("feed_id")})
-    return records.select("url", "fetched_at", "record_id", "category_url", "category_name", *DETAILS)
+    added = {"url": canonical_url("product_url"), "origin": F.lit(FROM_FEED), "record_id": F.col("feed_id")}
+    return feed.withColumns(added).select(*added, "fetched_at", "category_url", "category_name", *DETAILS)
 
 
-def stored_at(products: DataFrame, urls: DataFrame) -> DataFrame:
-    """The id and recency of the stored product at each address in the one-column table `urls`.
+def product_changes(
+    records: DataFrame, stored: DataFrame, categories: DataFrame, in_use: IdMarks, streamed: bool = False
+) -> DataFrame:
+    """The product that each URL's latest record makes, under its stored id or else a new one.
 
-    The catalogue is filtered before it is grouped, so a small batch never shuffles it. Should an address
-    be stored twice, the smaller id stands for it.
+    Should an address be stored twice, the smaller id stands for it.
     """
-    keys = products.select("url", "id", "updated_at", "streamed_record_id")
-    return first_per_key(keys.join(urls.toDF("url").distinct(), "url", "left_semi"), ["url"], ["id"])
-
-
-def upsert_products(warehouse: Warehouse, records: DataFrame, streamed: bool = False) -> DataFrame:
-    """Let each URL's latest record replace its whole product, nulls included; return the written rows.
-
-    Only those rows are written. A batch job overrules whatever is stored. With `streamed`, a late record does
-    not replace a newer one from an earlier micro-batch.
-    """
-    stored = warehouse.read(PRODUCTS, missing_ok=True)
-    merge_categories(warehouse, records, rename=False)
-
     latest = last_per_key(records.drop("category_name"), ["url"], ["fetched_at", "record_id"])
-    matched = latest.join(stored_at(stored, records.select("url")), "url", "left")
-    if streamed:
-        matched = matched.filter(_NEWER_THAN_STREAMED)
-    filed = lookup(matched.fillna({"category_url": UNKNOWN_CATEGORY_URL}), category_ids(warehouse), ["category_url"])
-
-    # Ids that only reviews mention are in use too: reviews of deleted products must stay orphans.
-    in_use = warehouse.id_marks({PRODUCTS: "id", REVIEWS: "product_id"})
+    recency = ["updated_at", "origin AS stored_origin", "streamed_record_id"] if streamed else []
+    # Both sides have just been grouped by URL, so a merge join moves nothing, whereas a broadcast would.
+    known = first_per_key(stored.selectExpr("url", "id", *recency), ["url"], ["id"]).hint("merge")
+    matched = latest.join(known, "url", "left").filter(_NEWER_THAN_STREAMED if streamed else "true")
+    filed = lookup(matched.fillna({"category_url": UNKNOWN_CATEGORY_URL}), category_ids(categories), ["category_url"])
     rows = with_new_ids(filed, ["url"], in_use).withColumns(
         {
             "id": F.coalesce("id", "new_id"),
@@ -63,7 +53,25 @@ def upsert_products(warehouse: Warehouse, records: DataFrame, streamed: bool = F
             "streamed_record_id": F.when(F.lit(streamed), F.col("record_id")),
         }
     )
-    return warehouse.append(PRODUCTS, rows.select(stored.columns))
+    return rows.select(PRODUCTS.columns)
+
+
+def upsert_products(
+    warehouse: Warehouse, records: DataFrame, streamed: bool = False, review_order: list[str] = FEED_ORDER
+) -> DataFrame:
+    """Let each URL's latest record replace its whole product, nulls included, and store the reviews held for it.
+
+    Only those products are written, and they are returned. A batch job overrules whatever is stored. With
+    `streamed`, a late record does not replace a newer one from an earlier micro-batch.
+    """
+    merge_categories(warehouse, records, rename=False)
+    urls = records.select("url")
+    # Ids that only reviews mention are in use too: reviews of deleted products must stay orphans.
+    in_use = warehouse.id_marks({PRODUCTS: "id", REVIEWS: "product_id"})
+    changes = product_changes(records, warehouse.matching(PRODUCTS, urls), warehouse.read(CATEGORIES), in_use, streamed)
+    written = warehouse.append(PRODUCTS, changes)
+    release_reviews(warehouse, review_order, urls)
+    return written
 
 
 def merge_product_feed(warehouse: Warehouse) -> DataFrame:

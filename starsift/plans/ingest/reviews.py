@@ -9,14 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import spelled_date
+from starsift.functions.dates import spelled_date, utc_date
 from starsift.functions.text import has_content
 from starsift.functions.urls import canonical_url, comments_url
-from starsift.operators.ids import with_new_ids
+from starsift.operators.ids import IdMarks, with_new_ids
 from starsift.operators.keyed import first_per_key, last_per_key, lookup
 from starsift.plans.export.cleaning import combined_text
-from starsift.plans.ingest.products import stored_at
 from starsift.shop import DEFAULT_SHOP, Shop
+from starsift.sources.observed import observed
+from starsift.sources.partitions import by_day, by_month
 from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import PRODUCTS, REVIEW_FEED, REVIEWS, Table
@@ -24,13 +25,20 @@ from starsift.tables import PRODUCTS, REVIEW_FEED, REVIEWS, Table
 TEXT_START_LENGTH = 80
 FEED_ORDER = ["fetched_at", "feed_id"]
 
-UNKNOWN_PRODUCT_REVIEWS = Table("unknown_product_reviews", REVIEW_FEED.schema, key=("feed_id", "fetched_at"))
-REVIEW_IDENTITIES = Table("review_identities", "id BIGINT, product_id BIGINT, identity BINARY, bucket INT")
+UNKNOWN_PRODUCT_REVIEWS = Table(
+    "unknown_product_reviews", REVIEW_FEED.schema, key=("feed_id", "fetched_at"), partitioning=by_day("fetched_at")
+)
+# Same reviews are dated alike, so a batch of recent reviews needs only the recent months of this table.
+REVIEW_IDENTITIES = Table(
+    "monthly_review_identities",
+    "id BIGINT, product_id BIGINT, identity BINARY, dated DATE, delivery STRING",
+    partitioning=by_month("dated"),
+    ids=("id",),
+)
 COMPACTED_REVIEWS = Table("compacted_reviews")
 REMOVED_REVIEWS = Table("removed_reviews")
 
 _CLAIM = ["product_id", "identity"]
-_IDENTITY_BUCKETS = 1024
 
 _OUTCOME = """CASE
     WHEN product_id IS NULL THEN 'unknown_product'
@@ -39,21 +47,44 @@ _OUTCOME = """CASE
     ELSE 'inserted' END"""
 
 
+class Attempts(NamedTuple):
+    """Shaped reviews with their identity and `product_id`, how many lack that, and the `months` of the others."""
+
+    rows: DataFrame
+    unknown: int
+    months: list[str]
+
+
 class AppendedReviews(NamedTuple):
-    """The `attempts` of an append with their `product_id`, and the winning `claims` to their identities."""
+    """The `attempts` of an append with their `product_id`, and the winning `claims` to their identities.
+
+    The claim of a review that was stored before has a `stored_id` and `stored_delivery`, and no `delivery`.
+    """
 
     attempts: DataFrame
     claims: DataFrame
+    in_use: IdMarks
 
     def added(self) -> DataFrame:
-        """The attempts that were stored."""
+        """The attempts that are stored."""
         return self.claims.filter("delivery IS NOT NULL")
 
+    def rows(self) -> DataFrame:
+        """Those attempts as rows of the store, with their new ids."""
+        numbered = with_new_ids(self.added(), ["delivery"], self.in_use)
+        return numbered.withColumnRenamed("new_id", "id").select(REVIEWS.columns)
+
     def outcomes(self) -> DataFrame:
         """Every attempt with its `outcome`."""
         winners = self.claims.selectExpr(*_CLAIM, "delivery AS claimed_by")
         return lookup(self.attempts, winners, _CLAIM).withColumn("outcome", F.expr(_OUTCOME))
 
+    def with_review_ids(self) -> DataFrame:
+        """Every attempt with the `review_id` under which this append or an earlier one stored that very delivery."""
+        earlier = self.claims.filter("stored_delivery IS NOT NULL").select("stored_delivery", "stored_id")
+        ids = self.rows().selectExpr("delivery", "id AS review_id").union(earlier)
+        return self.attempts.join(ids, "delivery", "left")
+
 
 def text_start() -> Column:
     """The part of the column `text` that identifies a review."""
@@ -70,34 +101,27 @@ def _identity() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(content, "delivery"), 256), 1, 32))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.hash("product_id"), F.lit(_IDENTITY_BUCKETS)).alias("bucket")
+def _with_identity(reviews: DataFrame) -> DataFrame:
+    """Add the `identity`, and a day that goes with it: the review's date, or else that of its delivery."""
+    dated = F.coalesce(F.when(F.isnotnull("rating"), F.col("review_date")), utc_date("created_at"))
+    return reviews.withColumns({"identity": _identity(), "dated": dated})
 
 
-def _unindexed_identities(warehouse: Warehouse) -> DataFrame:
-    """The identities that their table lacks. Parquet statistics on the ids skip all older reviews."""
-    stored = warehouse.read(REVIEWS, missing_ok=True)
-    if warehouse.current_folders(REVIEW_IDENTITIES):
-        stored = stored.filter(warehouse.id_marks({REVIEW_IDENTITIES: "id"}).is_new("id"))
-    return _identities(stored)
+def identities(reviews: DataFrame) -> DataFrame:
+    """Stored reviews as rows of `REVIEW_IDENTITIES`."""
+    return _with_identity(reviews).select(REVIEW_IDENTITIES.columns)
 
 
 def reindex_reviews(warehouse: Warehouse) -> None:
     """Rebuild the table of identities, as is needed after the reviews have been replaced by others."""
-    warehouse.replace(REVIEW_IDENTITIES, _identities(warehouse.read(REVIEWS)))
-
-
-def _identities(reviews: DataFrame) -> DataFrame:
-    """Each file is sorted by bucket, so that a filter on buckets skips most of its pages."""
-    return reviews.select("id", "product_id", _identity().alias("identity"), _bucket()).sortWithinPartitions("bucket")
+    warehouse.replace(REVIEW_IDENTITIES, identities(warehouse.read(REVIEWS)))
 
 
-def _stored_claims(warehouse: Warehouse, candidates: DataFrame) -> DataFrame:
-    """The stored identities in the candidates' buckets. The text of a stored review is read once, ever."""
-    warehouse.append(REVIEW_IDENTITIES, _unindexed_identities(warehouse))
-    (buckets,) = candidates.agg(F.collect_set(_bucket())).first()
-    wanted = ", ".join(map(str, buckets or [-1]))
-    return warehouse.read(REVIEW_IDENTITIES).filter(f"bucket IN ({wanted}) OR bucket IS NULL").select(_CLAIM)
+def index_new_reviews(warehouse: Warehouse) -> None:
+    """Add the identities that their table lacks. The text of a stored review is read once, ever."""
+    indexed = warehouse.id_marks({REVIEW_IDENTITIES: "id"})
+    if not indexed.cover(warehouse.id_marks({REVIEWS: "id"})):
+        warehouse.labelled("").append(REVIEW_IDENTITIES, identities(warehouse.read_beyond(REVIEWS, indexed)))
 
 
 def shape_reviews(parsed: DataFrame, channel: str, record: list[str], shop: Shop = DEFAULT_SHOP) -> DataFrame:
@@ -116,45 +140,58 @@ def shape_reviews(parsed: DataFrame, channel: str, record: list[str], shop: Shop
 
 def shape_feed(feed: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Each distinct row of a review feed, with a canonical URL, a parsed date and the store's columns."""
-    parsed = feed.distinct().withColumns(
-        {"product_url": canonical_url("product_url"), "review_date": spelled_date("date_text")}
-    )
-    return shape_reviews(parsed, "feed", ["feed_id"], shop)
+    distinct = feed.withColumn("product_url", canonical_url("product_url")).distinct()
+    return shape_reviews(distinct.withColumn("review_date", spelled_date("date_text")), "feed", ["feed_id"], shop)
 
 
-def _with_product_id(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    known = stored_at(products, reviews.select("product_url"))
-    return lookup(reviews, known.selectExpr("url AS product_url", "id AS product_id"), ["product_url"])
+def product_ids(products: DataFrame) -> DataFrame:
+    """The `product_id` of every `product_url`. Should an address be stored twice, the smaller id stands for it."""
+    return products.groupBy(F.expr("url AS product_url")).agg(F.expr("min(id) AS product_id"))
 
 
-def append_reviews(warehouse: Warehouse, shaped: DataFrame, order: list[str]) -> AppendedReviews:
-    """Store each shaped review under its product's id, unless a stored or earlier one is the same.
+def review_attempts(shaped: DataFrame, known: DataFrame) -> Attempts:
+    """Give shaped reviews their identity, and the `product_id` that is `known` for their `product_url`."""
+    linked, unknown = _with_identity(lookup(shaped, known, ["product_url"])), F.isnull("product_id")
+    months = F.collect_set(F.when(~unknown, REVIEW_IDENTITIES.partitioning.value()))
+    rows, found = observed(linked, materialize, F.count_if(unknown), months)
+    return Attempts(rows, *found)
+
+
+def claim_identities(attempts: DataFrame, taken: DataFrame, order: list[str], in_use: IdMarks) -> AppendedReviews:
+    """Give each identity to the stored review that has `taken` it, or else to the first attempt by `order`."""
+    stored = taken.selectExpr(*_CLAIM, "id AS stored_id", "delivery AS stored_delivery")
+    contenders = attempts.filter("product_id IS NOT NULL").unionByName(stored, allowMissingColumns=True)
+    return AppendedReviews(attempts, materialize(first_per_key(contenders, _CLAIM, order)), in_use)
 
-    Stored reviews claim their identity ahead of incoming ones. They are first narrowed to those that
-    match, so a batch small enough to broadcast does not shuffle the store.
-    """
-    stored = warehouse.read(REVIEWS, missing_ok=True)
-    linked = _with_product_id(shaped, warehouse.read(PRODUCTS, missing_ok=True))
-    attempts = materialize(linked.withColumn("identity", _identity()))
 
-    candidates = attempts.filter("product_id IS NOT NULL")
-    taken = lookup(_stored_claims(warehouse, candidates), candidates.select(_CLAIM).distinct(), _CLAIM, "left_semi")
-    contenders = candidates.unionByName(taken, allowMissingColumns=True)
-    appended = AppendedReviews(attempts, materialize(first_per_key(contenders, _CLAIM, order)))
+def append_reviews(warehouse: Warehouse, attempts: Attempts, order: list[str]) -> AppendedReviews:
+    """Store each of the attempts that has a product, unless a stored or earlier review is the same.
 
-    numbered = with_new_ids(appended.added(), ["delivery"], warehouse.id_marks({REVIEWS: "id"}))
-    warehouse.append(REVIEWS, numbered.withColumnRenamed("new_id", "id").select(stored.columns))
+    Of the store, only the identities of the attempts' own months are read, and only those that match are shuffled.
+    """
+    index_new_reviews(warehouse)
+    claimed = attempts.rows.filter("product_id IS NOT NULL").select(_CLAIM)
+    taken = warehouse.matching(REVIEW_IDENTITIES, claimed, attempts.months)
+    appended = claim_identities(attempts.rows, taken, order, warehouse.id_marks({REVIEWS: "id"}))
+    warehouse.append(REVIEWS, appended.rows())
     return appended
 
 
+def feed_attempts(warehouse: Warehouse, feed: DataFrame, shop: Shop = DEFAULT_SHOP) -> Attempts:
+    """The reviews of a feed, linked to the stored products."""
+    products = warehouse.matching(PRODUCTS, feed.select(canonical_url("product_url").alias("url")))
+    return review_attempts(shape_feed(feed, shop), product_ids(products))
+
+
 def append_review_feed(
     warehouse: Warehouse, feed: DataFrame, shop: Shop = DEFAULT_SHOP, order: list[str] = FEED_ORDER
 ) -> AppendedReviews:
-    """Append a review feed to the store and hold the reviews of products that it does not know."""
-    appended = append_reviews(warehouse, shape_feed(feed, shop), order)
-    unknown = appended.attempts.filter("product_id IS NULL")
-    warehouse.append(UNKNOWN_PRODUCT_REVIEWS, unknown.select(feed.columns))
-    return appended
+    """Hold a feed's reviews of products that the store does not know, and append the others."""
+    attempts = feed_attempts(warehouse, feed, shop)
+    if attempts.unknown:
+        unlinked = attempts.rows.filter("product_id IS NULL")
+        warehouse.append(UNKNOWN_PRODUCT_REVIEWS, unlinked.select(REVIEW_FEED.columns))
+    return append_reviews(warehouse, attempts, order)
 
 
 def missed_edits(shaped: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -170,7 +207,8 @@ def missed_edits(shaped: DataFrame, products: DataFrame, reviews: DataFrame) ->
         "product_url", _identity().alias("identity"), "fetched_at", "feed_id", combined_text().alias("latest_text")
     )
     latest = last_per_key(sightings, ["product_url", "identity"], FEED_ORDER)
-    stored = reviews.withColumn("identity", _identity()).join(_with_product_id(latest, products), _CLAIM)
+    linked = lookup(latest, product_ids(products), ["product_url"])
+    stored = reviews.withColumn("identity", _identity()).join(linked, _CLAIM)
     seen_later = stored.filter("fetched_at > created_at")
     compared = seen_later.withColumn("stored_text", combined_text()).filter("stored_text != latest_text")
     return compared.selectExpr("id AS review_id", "product_id", "stored_text", "latest_text", "fetched_at")

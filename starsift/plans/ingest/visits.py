@@ -1,11 +1,12 @@
 """Ingesting captured visits: validate, parse, and store what the good ones hold."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.pages import product_parts, review_parts
+from starsift.functions.pages import outline
 from starsift.operators.keyed import lookup
 from starsift.operators.parallelism import spread
 from starsift.plans.crawl.visits import (
@@ -16,22 +17,30 @@ from starsift.plans.crawl.visits import (
     visit_status,
     with_faults,
 )
-from starsift.plans.extraction.products import product_record
+from starsift.plans.extraction.products import with_product
 from starsift.plans.extraction.reviews import explode_reviews, page_reviews
-from starsift.plans.ingest.products import DETAILS, upsert_products
-from starsift.plans.ingest.reviews import AppendedReviews, append_reviews, shape_reviews
+from starsift.plans.ingest.products import DETAILS, FROM_VISIT, upsert_products
+from starsift.plans.ingest.reviews import AppendedReviews, append_reviews, product_ids, review_attempts, shape_reviews
 from starsift.shop import DEFAULT_SHOP, Shop
+from starsift.sources.observed import observed
+from starsift.sources.partitions import by_day
 from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
-from starsift.tables import SNAPSHOTS, Table
+from starsift.tables import PRODUCTS, SNAPSHOTS, Table
 
 VISIT_LOG = Table(
     "visit_log",
     """product_url STRING, fetched_at TIMESTAMP, status STRING, pages BIGINT, review_count BIGINT,
     attempted_insert BIGINT, page_ids ARRAY<BIGINT>, error STRING""",
     key=tuple(VISIT),
+    partitioning=by_day("fetched_at"),
+)
+FAILED_VISIT_PAGES = Table(
+    "failed_visit_pages",
+    f"{SNAPSHOTS.schema}, status STRING, error STRING",
+    partitioning=by_day("fetched_at"),
+    write_once=True,
 )
-FAILED_VISIT_PAGES = Table("failed_visit_pages", f"{SNAPSHOTS.schema}, status STRING", key=("snapshot_id",))
 
 
 class Ingested(NamedTuple):
@@ -42,7 +51,7 @@ class Ingested(NamedTuple):
 
 
 def parse_pages(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP, only: DataFrame | None = None) -> DataFrame:
-    """Replace the HTML of every visit page by its faults, `product` and `reviews`, all in one pass.
+    """Replace the HTML of every visit page by its faults, product details and `reviews`, all in one pass.
 
     `only` restricts the work to the visits that it lists. A page whose parsing raises has an `error`, and counts
     as one that failed to load.
@@ -50,21 +59,14 @@ def parse_pages(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP, only: DataFrame
     pages = visit_pages(spread(snapshots))
     if only is not None:
         pages = lookup(pages, only, VISIT, "left_semi")
-    parts = with_faults(pages, shop).withColumns(
-        {
-            "product": product_parts(F.expr("if(kind = 'product', html, NULL)"), shop),
-            "reviews": review_parts(F.expr("if(kind = 'reviews', html, NULL)"), shop),
-        }
-    )
-    error = F.coalesce("product.error", "reviews.error")
-    return parts.drop("html").withColumns(
+    parsed = with_product(with_faults(pages, shop).withColumn("page", outline("html")), shop).withColumns(
         {
-            "product": product_record(F.col("product"), shop),
-            "reviews": page_reviews(F.col("reviews"), shop),
-            "no_html": F.col("no_html") | error.isNotNull(),
-            "error": error,
+            "reviews": F.when(F.col("kind") == "reviews", page_reviews(F.col("page"), shop)),
+            "no_html": F.expr("no_html OR page.error IS NOT NULL"),
+            "error": F.col("page.error"),
         }
     )
+    return parsed.drop("html", "page", "brand_source", "sku_source", "spec_count")
 
 
 def assess_visits(pages: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ def assess_visits(pages: DataFrame) -> DataFrame:
         .groupBy(*VISIT)
         .agg(F.expr("sort_array(collect_list(snapshot_id)) AS page_ids"), F.expr("sum(found) AS found"))
     )
-    visits = visit_status(pages, F.min("error").alias("error")).join(counted, VISIT, "left")
+    # Both sides have just been grouped by visit, so a merge join moves nothing, whereas a broadcast would.
+    visits = visit_status(pages, F.min("error").alias("error")).join(counted.hint("merge"), VISIT, "left")
     return visits.selectExpr(
         *VISIT,
         "status",
@@ -92,10 +95,11 @@ def _accepted_products(pages: DataFrame, visits: DataFrame) -> DataFrame:
     return accepted.selectExpr(
         "product_url AS url",
         "fetched_at",
+        f"'{FROM_VISIT}' AS origin",
         "snapshot_id AS record_id",
         "category_url",
         "string(NULL) AS category_name",
-        *(f"product.{name}" for name in DETAILS),
+        *DETAILS,
     )
 
 
@@ -106,10 +110,18 @@ def _accepted_reviews(pages: DataFrame, visits: DataFrame, shop: Shop) -> DataFr
 
 
 def failed_pages(snapshots: DataFrame, visits: DataFrame) -> DataFrame:
-    """All pages of the visits that are not ok, HTML included, with their visit's `status`."""
-    failed = visits.filter("status != 'ok'").select(*VISIT, "status")
-    pages = visit_pages(snapshots).join(failed, VISIT)
-    return pages.select(*snapshots.columns, "status").dropDuplicates(["snapshot_id"])
+    """All pages of the visits that are not ok, HTML included, with their visit's `status` and parsing `error`."""
+    verdict = [name for name in ("status", "error") if name in visits.columns]
+    pages = visit_pages(snapshots).join(visits.filter("status != 'ok'").select(*VISIT, *verdict), VISIT)
+    return pages.select(*snapshots.columns, *verdict).dropDuplicates(["snapshot_id", "status"])
+
+
+def _quarantine(warehouse: Warehouse, snapshots: DataFrame, visits: DataFrame) -> None:
+    """Add the failed pages that their day's partition lacks. A visit that fails anew in another way is added again."""
+    pages = failed_pages(snapshots, visits)
+    known = warehouse.matching(FAILED_VISIT_PAGES, visits.filter("status != 'ok'").select(VISIT))
+    missing = pages.join(known, ["snapshot_id", "status"], "left_anti")
+    warehouse.append(FAILED_VISIT_PAGES, missing.select(FAILED_VISIT_PAGES.columns))
 
 
 def ingest_snapshots(
@@ -121,15 +133,21 @@ def ingest_snapshots(
 ) -> Ingested:
     """Store the product and reviews of every ok visit, and quarantine each failed visit whole."""
     pages = materialize(parse_pages(snapshots, shop, only))
-    visits = warehouse.append(VISIT_LOG, assess_visits(pages))
-    warehouse.append(FAILED_VISIT_PAGES, failed_pages(snapshots, visits))
-    upsert_products(warehouse, _accepted_products(pages, visits), streamed)
-    order = ["fetched_at", *PAGE_ORDER, "pos"]
-    reviews = append_reviews(warehouse, _accepted_reviews(pages, visits, shop), order)
+    log_visits = partial(warehouse.labelled("").append, VISIT_LOG)
+    visits, (failures,) = observed(assess_visits(pages), log_visits, F.expr("count_if(status != 'ok')"))
+    if failures:
+        _quarantine(warehouse, snapshots, visits)
+    written = upsert_products(warehouse, _accepted_products(pages, visits), streamed)
+    known = written.selectExpr("url AS product_url", "id AS product_id")
+    if streamed:
+        # A late visit writes no product, but its reviews count.
+        known = product_ids(warehouse.matching(PRODUCTS, visits.selectExpr("product_url AS url")))
+    attempts = review_attempts(_accepted_reviews(pages, visits, shop), known)
+    reviews = append_reviews(warehouse, attempts, ["fetched_at", *PAGE_ORDER, "pos"])
     return Ingested(visits.drop("page_ids", "error"), reviews)
 
 
 def ingest_products(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> DataFrame:
-    """Store only the products of the ok visits, without parsing review pages; return the written rows."""
+    """Store only the products of the ok visits, and return the written rows."""
     pages = materialize(parse_pages(warehouse.read(SNAPSHOTS), shop).drop("reviews"))
     return upsert_products(warehouse, _accepted_products(pages, materialize(visit_status(pages))))

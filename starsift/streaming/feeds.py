@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.ids import id_block
 from starsift.operators.keyed import lookup
-from starsift.plans.ingest.held import release_reviews
 from starsift.plans.ingest.products import feed_records, upsert_products
 from starsift.plans.ingest.reviews import append_review_feed
 from starsift.plans.ratings.tallies import list_tallies, sums
@@ -24,7 +23,7 @@ from starsift.streaming.scores import SCORE_STATE
 from starsift.tables import CATEGORIES, PRODUCT_FEED, REVIEW_FEED, REVIEWS, Table
 
 # `last_id` marks how far the reviews are counted. It is written with the counts, so the two cannot drift apart.
-FEED_TALLIES = Table("feed_tallies", f"{SCORE_STATE.schema}, new_reviews BIGINT, last_id BIGINT")
+FEED_TALLIES = Table("feed_tallies", f"{SCORE_STATE.schema}, new_reviews BIGINT, last_id BIGINT", ids=("last_id",))
 STARTING_CATEGORIES = Table("starting_categories", "id BIGINT")
 
 _COUNTS = scoring.SCORE_COUNTS | {"new_reviews": "count_if(startswith(delivery, 'feed:'))"}
@@ -53,10 +52,8 @@ def follow_feeds(
 
 def rescore(warehouse: Warehouse, scorer: Scorer) -> DataFrame:
     """Classify the stored reviews that the tallies lack, and publish all scores with each SKU's `new_reviews`."""
-    uncounted = warehouse.read(REVIEWS, missing_ok=True)
-    if folders := warehouse.current_folders(FEED_TALLIES):
-        uncounted = uncounted.filter(warehouse.id_marks({FEED_TALLIES: "last_id"}).is_new("id"))
-    if len(folders) >= MAX_PENDING_CHANGES:
+    uncounted = warehouse.read_beyond(REVIEWS, warehouse.id_marks({FEED_TALLIES: "last_id"}))
+    if len(warehouse.current_folders(FEED_TALLIES)) >= MAX_PENDING_CHANGES:
         warehouse.replace(FEED_TALLIES, _running_tallies(warehouse))
     fresh = scoring.product_tallies(uncounted, scorer, _COUNTS | {"last_id": "max(id)"}, [id_block("id")])
     warehouse.append(FEED_TALLIES, fresh.drop("id_block"))
@@ -72,8 +69,7 @@ def _store(batch: Warehouse, arrivals: DataFrame) -> None:
     products, reviews = (arrivals.filter(F.isnotnull(feed)).select(f"{feed}.*") for feed in ("product", "review"))
     # A new category stays unnamed: the name on its first record would depend on the order of arrival.
     records = feed_records(products).withColumn("category_name", F.lit(None).cast("string"))
-    upsert_products(batch, records, streamed=True)
-    release_reviews(batch.labelled(""), _ARRIVAL_ORDER)
+    upsert_products(batch, records, streamed=True, review_order=_ARRIVAL_ORDER)
     append_review_feed(batch, reviews, order=_ARRIVAL_ORDER)
 
 

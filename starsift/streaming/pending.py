@@ -11,33 +11,37 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.urls import canonical_url
 from starsift.operators.keyed import lookup
 from starsift.plans.ingest.held import WAITING_REVIEWS
+from starsift.sources.partitions import by_day
+from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.runner import read_inbox, start_stream
 from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, Table
 
 PRODUCT_SIGHTINGS = Table("product_sightings", "product_url STRING, product_seen_at TIMESTAMP")
-LINKED_REVIEWS = Table("linked_reviews", REVIEW_FEED.schema, key=("feed_id",))
+LINKED_REVIEWS = Table("linked_reviews", REVIEW_FEED.schema, key=("feed_id",), partitioning=by_day("fetched_at"))
 
 
 def _first_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("product_url").agg(F.min("product_seen_at").alias("product_seen_at"))
 
 
-def _among(known: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The known URLs that the reviews name. Narrowing them first keeps a small batch from shuffling them all."""
-    return known.join(reviews.select("product_url").distinct(), "product_url", "left_semi").distinct()
-
-
 def _link(batch: Warehouse, arrivals: DataFrame) -> None:
-    """Each table only gets the batch's own news, so a waiting review is written once and a linked one twice."""
-    batch.append(PRODUCT_SIGHTINGS, _first_sightings(arrivals.filter("product_seen_at IS NOT NULL")))
-    stored = batch.read(PRODUCTS, missing_ok=True).selectExpr("url AS product_url")
-    arrived = arrivals.filter("product_seen_at IS NULL").drop("product_seen_at")
-    batch.append(WAITING_REVIEWS, arrived.join(_among(stored, arrived), "product_url", "left_anti"))
+    """Link the batch's reviews of products seen before, and all held reviews of those that it is the first to show.
+
+    Every table is narrowed to the batch's URLs where it lies. The sightings are written last, so that a replay
+    still finds the same products new.
+    """
+    arrivals = materialize(arrivals.distinct(), batch.spark)
+    urls, reviews = arrivals.select("product_url"), arrivals.filter("product_seen_at IS NULL").drop("product_seen_at")
+    stored = batch.matching(PRODUCTS, urls.toDF("url")).selectExpr("url AS product_url")
+    held = batch.append(WAITING_REVIEWS, lookup(reviews, stored, ["product_url"], "left_anti"))
 
-    unlinked = batch.read(WAITING_REVIEWS).join(batch.read(LINKED_REVIEWS, missing_ok=True), "feed_id", "left_anti")
-    known = stored.union(batch.read(PRODUCT_SIGHTINGS).select("product_url"))
-    batch.append(LINKED_REVIEWS, lookup(unlinked, _among(known, unlinked), ["product_url"], "left_semi"))
+    sightings = _first_sightings(arrivals.filter("product_seen_at IS NOT NULL"))
+    seen_before = batch.matching(PRODUCT_SIGHTINGS, urls).select("product_url").distinct()
+    first_seen = sightings.join(seen_before, "product_url", "left_anti").select("product_url")
+    at_once = lookup(held, seen_before, ["product_url"], "left_semi")
+    batch.append(LINKED_REVIEWS, at_once.unionByName(batch.matching(WAITING_REVIEWS, first_seen)))
+    batch.append(PRODUCT_SIGHTINGS, sightings)
 
 
 def follow_pending_reviews(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
@@ -51,9 +55,9 @@ def follow_pending_reviews(warehouse: Warehouse, inbox: str, interval: str | Non
 
 
 def held_reviews(warehouse: Warehouse) -> DataFrame:
-    """Every review that had to wait: its `state` and when its product was first seen."""
-    linked = warehouse.read(LINKED_REVIEWS, missing_ok=True).selectExpr("feed_id", "'linked' AS state")
-    held = warehouse.read(WAITING_REVIEWS, missing_ok=True).select("feed_id", "product_url")
-    reviews = held.join(linked, "feed_id", "left").fillna({"state": "waiting"})
+    """Every review that the stream has linked or still holds: its `state` and when its product was first seen."""
+    linked = warehouse.read(LINKED_REVIEWS, missing_ok=True).selectExpr("feed_id", "product_url", "'linked' AS state")
+    unlinked = warehouse.read(WAITING_REVIEWS, missing_ok=True).join(linked, "feed_id", "left_anti")
+    reviews = linked.union(unlinked.selectExpr("feed_id", "product_url", "'waiting'"))
     sightings = warehouse.read(PRODUCT_SIGHTINGS, missing_ok=True)
     return lookup(reviews, _first_sightings(sightings), ["product_url"])

@@ -28,7 +28,7 @@ def follow_visits(
 
 
 def follow_product_feed(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert product records as they arrive, however late."""
+    """Upsert product records as they arrive, however late, and store the reviews that were held for them."""
 
     def upsert(batch: Warehouse, feed: DataFrame) -> None:
         upsert_products(batch, feed_records(feed), streamed=True)
@@ -41,7 +41,7 @@ def follow_review_feed(warehouse: Warehouse, inbox: str, interval: str | None =
     """Append parsed reviews as they arrive, unless the store has them, and held ones whose product has come."""
 
     def append(batch: Warehouse, feed: DataFrame) -> None:
-        release_reviews(batch.labelled(""))
+        release_reviews(batch)
         append_review_feed(batch, feed)
 
     stream = read_inbox(warehouse.spark, REVIEW_FEED, inbox)

@@ -342,10 +342,11 @@ def test_a_held_review_is_stored_and_scored_once_and_only_new_products_are_writt
         products=[product(1)], review_feed=feed, product_feed=[feed_product(1, 2, sku="NEW")], **WORD_MODEL
     )
     reviews.append_review_feed(warehouse, warehouse.read(REVIEW_FEED))
-    products.merge_product_feed(warehouse)
+    with stopped_while_writing(held.RELEASE_LOG):
+        products.merge_product_feed(warehouse)
     assert values(spark.read.parquet(warehouse.folder(PRODUCTS)), "sku") == ["NEW"]
 
-    with stopped_while_writing(held.RELEASE_LOG):
+    with stopped_while_writing(reviews.UNKNOWN_PRODUCT_REVIEWS):
         held.release_reviews(warehouse)
     held.release_reviews(warehouse)
     held.release_reviews(warehouse)

@@ -104,6 +104,34 @@ def test_reviews_wait_for_their_product(warehouse_with, deliver):
     assert values(warehouse.read(REVIEWS), "text") == ["feed 2", "feed 4"]
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+def test_redelivered_reviews_wait_once_in_any_batches_and_after_a_fold(warehouse_with, deliver, monkeypatch, batches):
+    monkeypatch.setattr("starsift.sources.warehouse.MAX_PENDING_CHANGES", 2)
+    warehouse = warehouse_with()
+    feed = [feed_review(id // 2, id // 2 % 2, at=24 * (id // 4)) for id in range(12)]
+    for start in range(0, len(feed), len(feed) // batches):
+        arrived = feed[: start + len(feed) // batches]
+        records = [feed_product(1, 1)] * 2 if len(arrived) > 4 else []
+        deliver(pending.follow_pending_reviews, warehouse, review_feed=arrived, product_feed=records)
+    assert values(pending.held_reviews(warehouse), "feed_id", "state") == list(enumerate(["waiting", "linked"] * 3))
+
+
+@pytest.mark.parametrize(
+    "follow, arrivals",
+    [
+        (store.follow_product_feed, {"product_feed": [feed_product(1, 1)]}),
+        (store.follow_visits, {"snapshots": visit(10, 1, 1, "Crawled", review_html("feed 1"))}),
+    ],
+)
+def test_every_stream_that_stores_a_product_stores_its_held_reviews(warehouse_with, deliver, follow, arrivals):
+    warehouse = warehouse_with()
+    early = [feed_review(1), feed_review(2, rating=None), feed_review(3, number=2)]
+    deliver(store.follow_review_feed, warehouse, review_feed=early)
+    deliver(follow, warehouse, failing_at=UNKNOWN_PRODUCT_REVIEWS, **arrivals)
+    assert values(warehouse.read(REVIEWS), "text") == ["feed 1", "feed 2"]
+    assert values(warehouse.read(UNKNOWN_PRODUCT_REVIEWS), "feed_id") == [3]
+
+
 def test_a_replayed_batch_of_reviews_is_counted_once(warehouse_with, deliver):
     warehouse = warehouse_with(categories=[], products=[product(1), product(2)], **WORD_MODEL)
 
