@@ -9,7 +9,8 @@ from typing import Any
 from starsift.plans.crawl import archive, discovery, recrawl
 from starsift.plans.export import cleaning, legacy, relational
 from starsift.plans.extraction import outcomes
-from starsift.plans.ingest import categories, held, manifest_runs, products, reviews, visits
+from starsift.plans.ingest import categories, filing, held, loads, manifest_runs, products, reviews, visits
+from starsift.plans.ingest.relational import ingest_feeds
 from starsift.plans.learning import categories as category_model
 from starsift.plans.learning import classifiers, stars
 from starsift.plans.ratings import refresh, smoothing
@@ -40,6 +41,8 @@ STREAMS = {
     "low-ratings": monitors.follow_low_ratings,
 }
 
+SOURCES = {table.name: table for table in loads.SOURCES}
+
 TRAINERS = {
     "sentiment": classifiers.learn_sentiment,
     "relevance": classifiers.learn_relevance,
@@ -97,6 +100,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--inbox": {"required": True, "help": "folder in which <table name>/ receives Parquet files"},
     "--interval": {"help": "such as '5 minutes'; without it the stream stops when it has caught up"},
     "url": {"help": "JDBC address of the database"},
+    "source": {"choices": list(SOURCES)},
     "stream": {"choices": list(STREAMS)},
     "target": {"choices": list(TRAINERS)},
     "query": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -175,7 +179,6 @@ def _merge_categories(warehouse: Warehouse, args: Namespace) -> None:
 def _merge_products(warehouse: Warehouse, args: Namespace) -> None:
     """Upsert the product feed into the catalogue, and store the reviews that waited for its products."""
     products.merge_product_feed(warehouse)
-    held.release_reviews(warehouse)
 
 
 @_job("append-reviews")
@@ -190,6 +193,24 @@ def _release_reviews(warehouse: Warehouse, args: Namespace) -> None:
     held.release_reviews(warehouse)
 
 
+@_job("load", "source")
+def _load(warehouse: Warehouse, args: Namespace) -> None:
+    """Load one of several sources, in any order: the newest record of a product wins, wherever it came from."""
+    loads.load_source(warehouse, SOURCES[args.source], warehouse.read(SOURCES[args.source]))
+
+
+@_job("ingest-database", "url")
+def _ingest_database(warehouse: Warehouse, args: Namespace) -> None:
+    """Upsert the product feed and append the review feed in the existing tables of a relational database."""
+    ingest_feeds(warehouse, _database(warehouse, args.url), warehouse.read(PRODUCT_FEED), warehouse.read(REVIEW_FEED))
+
+
+@_job("file-products", "--origin")
+def _file_products(warehouse: Warehouse, args: Namespace) -> None:
+    """Move products without a real category into the one whose listings and manifests show them."""
+    filing.file_products(warehouse, Shop(origin=args.origin))
+
+
 @_job("compact-reviews")
 def _compact_reviews(warehouse: Warehouse, args: Namespace) -> None:
     """Write the stored reviews without repeats, and the ids that were removed."""

@@ -1,17 +1,13 @@
 """Export queries over a folder of input tables."""
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.export import cleaning, legacy, relational
-from starsift.sources.database import Database, embedded_database
+from starsift.sources.database import query_database
 from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import PRODUCTS, REVIEWS
 
-DATABASE_SETTING = "spark.starsift.database.url"
-
 
 def export_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw review table: stored reviews, cleaned and joined to their product and category."""
@@ -35,7 +31,6 @@ def database_review_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     The setting `spark.starsift.database.url` names a database that does not have these tables yet.
     Without it, an embedded one is used for the length of the query.
     """
-    url = spark.conf.get(DATABASE_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+    with query_database(spark) as database:
         relational.load_database(Warehouse.over(spark, data_dir), database)
         return materialize(relational.scan_database(database))

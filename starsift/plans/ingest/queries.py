@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.plans.ingest import categories, held, manifest_runs, products, reviews, visits
-from starsift.sources.scratch import scratch_scope
+from starsift.plans.ingest import categories, filing, held, loads, manifest_runs, products, relational, reviews, visits
+from starsift.sources.database import query_database
+from starsift.sources.scratch import materialize, scratch_path, scratch_scope
 from starsift.sources.warehouse import Warehouse
 from starsift.tables import PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SNAPSHOTS, URL_MANIFESTS
 
@@ -74,16 +75,47 @@ def review_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_held_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold the feed's reviews of unknown products, merge the product feed, and release those that it makes known."""
+    """Hold the feed's reviews of unknown products, and merge the product feed, which releases some of them."""
     warehouse = Warehouse.over(spark, data_dir)
     with scratch_scope(spark):
         reviews.append_review_feed(warehouse, warehouse.read(REVIEW_FEED))
         products.merge_product_feed(warehouse)
-        held.release_reviews(warehouse)
     outcomes = held.describe_held(warehouse)
     return outcomes.select("feed_id", "product_url", "outcome", "product_id", "review_id", *_REVIEW_CONTENT)
 
 
+def build_store_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both feeds and the visits into an empty store, and account for each URL's product and reviews."""
+    delivered, store = Warehouse.over(spark, data_dir), scratch_path(spark)
+    for source in loads.SOURCES:
+        loads.load_source(Warehouse(spark, store, store), source, delivered.read(source))
+    return loads.account_for_reviews(Warehouse(spark, store, store), delivered.read(REVIEW_FEED))
+
+
+def database_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the store into a database, ingest both feeds there, and read back every product with its review counts.
+
+    The setting `spark.starsift.database.url` names a database that does not have these tables yet.
+    Without it, an embedded one is used for the length of the query.
+    """
+    warehouse = Warehouse.over(spark, data_dir)
+    with query_database(spark) as database:
+        relational.create_store(warehouse, database)
+        earlier = [database.id_marks({table.name: "id"}) for table in (PRODUCTS, REVIEWS)]
+        with scratch_scope(spark):
+            relational.ingest_feeds(warehouse, database, warehouse.read(PRODUCT_FEED), warehouse.read(REVIEW_FEED))
+        described = relational.describe_database(database, *earlier).select(
+            *("url", "id", "stored_id", "category_url", "category_name", "title", "brand", "sku"),
+            *("description_text", "specs_json", "updated_at", "reviews_added", "reviews_total"),
+        )
+        return materialize(described)
+
+
+def file_products_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move each product without a real category into the one whose listings and manifests show it most often."""
+    return filing.file_products(Warehouse.over(spark, data_dir))
+
+
 def compact_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews without the repeats that revisits left behind."""
     survivors = reviews.compact_reviews(Warehouse.over(spark, data_dir))

@@ -1,14 +1,19 @@
-"""Tables in a relational database, read in parallel over JDBC."""
+"""Tables in a relational database, read and written in parallel over JDBC."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from starsift.operators.ids import IdMarks, block_start
+from starsift.sources.scratch import materialize
+
+DATABASE_SETTING = "spark.starsift.database.url"
 
 
 class _IdRange(NamedTuple):
@@ -42,6 +47,64 @@ class Database:
         options = {"fetchsize": "10000", **self.properties}
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
+    def matching(self, table: str, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The keys and further `columns` of the rows that agree with a row of `keys`: numbers, dates or times.
+
+        The keys are sent to the database, which finds the rows by its indexes.
+        """
+        with self._staged(table, keys.dropna().distinct()) as stage:
+            agree = " AND ".join(f't."{name}" = s."{name}"' for name in keys.columns)
+            wanted = _listed([*keys.columns, *columns], "t.")
+            return materialize(self.read(f"(SELECT {wanted} FROM {stage} s JOIN {table} t ON {agree}) agreeing"))
+
+    def id_marks(self, columns: Mapping[str, str]) -> IdMarks:
+        """How far the ids in the given column of each table reach. It takes one index probe per block in use."""
+        highest = []
+        for table, column in columns.items():
+            below = ""
+            while (mark := self._ask(f'SELECT MAX("{column}") AS mark FROM {table} {below}')[0][0]) is not None:
+                highest.append(mark)
+                below = f'WHERE "{column}" < {block_start(mark)}'
+        return IdMarks.of(highest)
+
+    def apply(self, upserts: Mapping[str, DataFrame], inserts: Mapping[str, DataFrame]) -> None:
+        """In one transaction, merge rows into some tables by `id` and add rows to others. Other columns stay."""
+        with ExitStack() as stages:
+            statements = [
+                statement(table, stages.enter_context(self._staged(table, rows)), rows.columns)
+                for statement, changes in ((_merge, upserts), (_insert, inserts))
+                for table, rows in changes.items()
+            ]
+            self.execute(*statements)
+
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in the database: all of them, or none if one fails."""
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        login.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """A new table that holds the rows, in the column types of `table`, for the length of the block."""
+        stage = f"stage_{uuid4().hex[:20]}"
+        self.execute(f"CREATE TABLE {stage} AS SELECT {_listed(rows.columns)} FROM {table} WITH NO DATA")
+        try:
+            self.write(stage, rows, "append")
+            if "id" in rows.columns:
+                # A task that is lost just after its commit is run again. That must fail here, not double its rows.
+                self.execute(f'CREATE UNIQUE INDEX {stage}_id ON {stage} ("id")')
+            yield stage
+        finally:
+            self.execute(f"DROP TABLE {stage}")
+
     def _cuts(self, table: str) -> list[int]:
         """Ids that split the table evenly. Equal strides would not: one far-off id leaves all but one empty."""
         (whole,) = self._id_ranges(table)
@@ -64,10 +127,28 @@ class Database:
             yield from self._subdivide(table, bar, max_rows)
 
     def _id_ranges(self, source: str) -> list[_IdRange]:
-        query = f'(SELECT MIN("id") AS first_id, MAX("id") AS last_id, COUNT(*) AS n FROM {source}) ranges'
-        rows = self.spark.read.jdbc(self.url, query, properties=dict(self.properties)).collect()
+        rows = self._ask(f'SELECT MIN("id") AS first_id, MAX("id") AS last_id, COUNT(*) AS n FROM {source}')
         return sorted(_IdRange(*row) for row in rows)
 
+    def _ask(self, query: str) -> list[Row]:
+        return self.spark.read.jdbc(self.url, f"({query}) answer", properties=dict(self.properties)).collect()
+
+
+def _listed(columns: Sequence[str], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{name}"' for name in columns)
+
+
+def _insert(table: str, stage: str, columns: Sequence[str]) -> str:
+    return f"INSERT INTO {table} ({_listed(columns)}) SELECT {_listed(columns)} FROM {stage}"
+
+
+def _merge(table: str, stage: str, columns: Sequence[str]) -> str:
+    assignments = ", ".join(f'"{name}" = s."{name}"' for name in columns if name != "id")
+    return (
+        f'MERGE INTO {table} t USING {stage} s ON t."id" = s."id" WHEN MATCHED THEN UPDATE SET {assignments} '
+        f"WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({_listed(columns, 's.')})"
+    )
+
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
@@ -87,3 +168,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a successful drop by raising an exception.
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
+def query_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The empty database for a one-off query: the one that `DATABASE_SETTING` names, or else an embedded one."""
+    url = spark.conf.get(DATABASE_SETTING, None)
+    return nullcontext(Database(spark, url)) if url else embedded_database(spark)
