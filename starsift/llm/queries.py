@@ -105,9 +105,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the pages as WARC, and report what reading the archives finds for each."""
+    """Archive the pages as WARC, and report what reading the archives finds for each. Any damage raises."""
     archives = warc.write_archives(read_table(spark, folder, "pages"), scratch_path(spark))
-    records = warc.resolved_records(warc.chunk_table(archives))
+    records = warc.read_back(archives)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
 
 

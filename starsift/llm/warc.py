@@ -71,9 +71,9 @@ def chunk_table(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """The payloads of the archives in the column `path`, as rows of `record_id` and `chunk_no`.
 
     A row has up to `chunk_bytes` of `data`, and the length and base32 SHA-1 of the payload so far. The one that
-    `is_last`, the only one of an empty payload, also has the WARC `headers` and the `http_head`. A task holds a
-    few megabytes whatever the size of a record. A damaged archive is read up to the damage, and then gives one
-    row with an `error`. Payloads are as they were sent: no transfer or content encoding is undone.
+    `is_last`, the only one of an empty payload, also has the WARC `headers` and the `http_head`. Those are read
+    whole, however long; of the payloads a task holds a few megabytes. A damaged archive is read up to the damage,
+    and then gives one row with an `error`. Payloads are as they were sent: no transfer or content encoding is undone.
     """
     if chunk_bytes < 1:
         raise ValueError("chunk_bytes must be positive")
@@ -123,6 +123,17 @@ def resolved_records(chunks: DataFrame) -> DataFrame:
     return every.withColumn("intact", F.expr("declared = payload_digest")).drop("target", "count", "declared")
 
 
+def read_back(manifest: DataFrame) -> DataFrame:
+    """The `resolved_records` of the archives that `write_archives` lists. Raises unless all of them are whole."""
+    records = resolved_records(chunk_table(manifest))
+    read = records.groupBy(F.expr("archive AS path")).agg(F.expr("count(*) AS found"), F.expr("min(error) AS error"))
+    faults = manifest.join(read, "path", "left").filter("error IS NOT NULL OR found IS DISTINCT FROM records")
+    if fault := faults.first():
+        reason = fault.error or f"it has {fault.found or 0} of {fault.records} records"
+        raise ValueError(f"{fault.path} is damaged: {reason}")
+    return records
+
+
 def _records(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     """Each `page` with its `payload`, and the `original` page if it is to be a revisit."""
     html = text_or_empty("html")

@@ -1,9 +1,10 @@
-"""The framing of WARC records (ISO 28500), streamed so that no record is ever held whole."""
+"""The framing of WARC records (ISO 28500), streamed so that no payload is ever held whole."""
 
 import base64
 import gzip
 import hashlib
 import re
+import sys
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import count
@@ -27,7 +28,7 @@ CHUNKS = pa.schema(
     }
 )
 
-_MAX_HEAD_BYTES = 1 << 20
+_VERSION_LINE_BYTES = 64
 _WRITE_BYTES = 1 << 20
 _GZIP_FRAMING = 31
 
@@ -46,7 +47,7 @@ def read_chunks(name: str, archive: BinaryIO, chunk_bytes: int) -> Iterator[tupl
     """The rows of `CHUNKS` for an uncompressed stream. Damage ends it with a row that holds the `error`."""
     for record_no in count():
         try:
-            while (line := archive.readline(_MAX_HEAD_BYTES)).isspace():
+            while (line := archive.readline(_VERSION_LINE_BYTES)).isspace():
                 pass
             if not line:
                 return
@@ -60,7 +61,7 @@ def read_chunks(name: str, archive: BinaryIO, chunk_bytes: int) -> Iterator[tupl
 
 
 def _record_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
-    fields = re.sub(r"\r?\n[ \t]+", " ", _head(archive, _MAX_HEAD_BYTES).decode(errors="replace")).split("\n")
+    fields = re.sub(r"\r?\n[ \t]+", " ", _head(archive).decode(errors="replace")).split("\n")
     headers = {
         name.lower(): value.strip() for name, colon, value in (field.partition(":") for field in fields) if colon
     }
@@ -68,7 +69,7 @@ def _record_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
         raise ValueError("no valid Content-Length")
     length = int(headers["content-length"])
     is_http = headers.get("content-type", "").lower().startswith("application/http")
-    http_head = _head(archive, min(length, _MAX_HEAD_BYTES)) if is_http else b""
+    http_head = _head(archive, length) if is_http else b""
 
     payload_bytes, done, digest = length - len(http_head), 0, hashlib.sha1()
     for chunk_no in count():
@@ -90,7 +91,7 @@ def base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def _head(archive: BinaryIO, limit: int) -> bytes:
+def _head(archive: BinaryIO, limit: int = sys.maxsize) -> bytes:
     """The lines up to and including the first empty one, but no more than `limit` bytes."""
     head = bytearray()
     while line := archive.readline(limit - len(head)):

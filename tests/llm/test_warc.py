@@ -6,6 +6,8 @@ import tracemalloc
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.llm import warc
@@ -72,6 +74,27 @@ def test_odd_pages_come_back_byte_for_byte(spark, like_a_cluster, tmp_path, monk
     assert first_member.count(b"WARC-Record-ID") == 1 and first_member.endswith(b"\r\n\r\n")
 
 
+@pytest.mark.parametrize("damage", [None, lambda archive: archive[:-20], lambda archive: b""])
+def test_a_huge_address_loses_no_page_and_damage_is_an_error(spark, tmp_path, monkeypatch, damage):
+    urls = [f"https://example.org/{'a' * (2 << 20) * (number == 2)}" for number in range(10)]
+    pq.write_table(pa.table({"page_id": range(10), "url": urls, "html": [*"0123456789"]}), tmp_path / "pages.parquet")
+    write_archives = warc.write_archives
+
+    def write_and_damage(*arguments):
+        # The archive is damaged on purpose.
+        manifest = write_archives(*arguments)
+        file = Path(manifest.first()["path"].removeprefix("file:"))
+        file.write_bytes(damage(file.read_bytes()))
+        return manifest
+
+    if damage:
+        monkeypatch.setattr(warc, "write_archives", write_and_damage)
+        with pytest.raises(ValueError, match="is damaged"):
+            archived_pages(spark, str(tmp_path))
+    else:
+        assert_same_rows(archived_pages(spark, str(tmp_path)), expected_records([(n, b"%d" % n) for n in range(10)]))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     archives = warc.write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "none"))
     assert warc.resolved_records(warc.chunk_table(archives)).count() == 0
