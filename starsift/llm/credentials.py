@@ -53,7 +53,7 @@ RULES = (
     Rule("access", IDENTIFIER, "(AKIA[A-Z0-9]{14,})", cues=("AKIA",)),
     Rule("hex", SECRET, "([0-9a-f]{16,})"),
     Rule("short", SECRET, _assigned(_SECRET_NAMES, _SECRET_VALUE), weak=True, shortest=4, longest=11, cues=_SIGNS),
-    Rule("blob", SECRET, _MIXED_CASE_KEY, weak=True, longest=128),
+    Rule("blob", SECRET, _MIXED_CASE_KEY, weak=True),
     Rule("urlpass", SECRET, r"://[^\s:/@]++:([^\s/@]++)(?=@)", weak=True, cues=("://",)),
     Rule("urluser", IDENTIFIER, r"://([^\s:/@]++)(?=:[^\s/@]++@)", weak=True),
     Rule("login", IDENTIFIER, _assigned(_LOGIN_NAMES, "[A-Za-z0-9@_.-]+"), weak=True, shortest=2),
