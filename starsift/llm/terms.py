@@ -60,13 +60,12 @@ def word_terms(words: pa.Array) -> np.ndarray:
     return hash_strings(words) & ~_DENSE
 
 
-def telling_terms(examples: DataFrame, least_lift: float, least_share: float) -> DataFrame:
+def telling_terms(examples: DataFrame, least_lift: float) -> DataFrame:
     """The terms that go with the `label` (0 to 1) of a `text`, with their `support` and `surprise`.
 
-    A term must close `least_lift` of the gap between the base rate and certainty, and be in `least_share` of
-    the positive texts. So there are at most 1 / `least_share` times as many as such a text has on average.
-    `support` counts its positive texts, near copies mostly once and up to 64. `surprise` is the log-likelihood
-    ratio of its rate against the base rate, at that sample size.
+    A term must close `least_lift` of the gap between the base rate and certainty. `support` counts its positive
+    texts, near copies mostly once. `surprise` is the log-likelihood ratio of its rate against the base rate, at
+    that sample size.
     """
     ship_with_tasks()
     texts, positives = examples.agg(F.count("*"), F.sum("label")).first()
@@ -79,10 +78,11 @@ def telling_terms(examples: DataFrame, least_lift: float, least_share: float) ->
             F.sum("texts").alias("texts"), F.sum("positives").alias("positives"), F.bit_or("families").alias("families")
         )
     )
-    rate, support = F.col("positives") / F.col("texts"), F.bit_count("families")
+    # Linear counting turns the bits into a number of families. Once all are set, every positive text counts.
+    support = F.expr("greatest(bit_count(families), least(positives, floor(-64 * ln(1 - bit_count(families) / 64))))")
+    rate = F.col("positives") / F.col("texts")
     divergence = rate * F.log(rate / base) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - base)), F.lit(0))
-    frequent = counts.filter(F.col("positives") > least_share * (positives or 0))
-    return frequent.filter(rate >= base + least_lift * (1 - base)).select(
+    return counts.filter(rate >= base + least_lift * (1 - base)).select(
         "term", support.alias("support"), (support / rate * divergence).alias("surprise")
     )
 

@@ -28,7 +28,6 @@ MAX_VOTERS = 20
 _MINED_SURPRISE = 10
 _SURE_SURPRISE = 25
 _VOTERS_PER_TIER = 3
-_LEAST_SHARE = 0.001
 _RIDGE = 0.02
 _LASSO = 0.3
 _STEPS = 600
@@ -70,7 +69,9 @@ def train_toxicity(
     """Train on `docs`, helped by `labels` (`doc_id`, `toxic`) if there are any.
 
     Mining covers all labelled documents, and the votes and the label model all documents. Only the classifier
-    is fitted on a sample: at most `max_training_rows`, half of each class, drawn by a hash of the document.
+    is fitted on a sample: at most `max_training_rows`, half of each class, drawn by a hash of the document. A term
+    needs the same evidence in a corpus of any size. The model holds 16 bytes for each one that the hand labels or
+    that sample bear out.
 
     Null texts count as empty, and texts of any length count whole. A null id or label is no label; labels of one
     id that disagree go by majority, and a tie is no label. Repeated rows are sampled once. Without documents
@@ -115,7 +116,7 @@ def _hand_labels(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def _surprising_terms(examples: DataFrame, least_lift: float) -> pa.Table:
-    return telling_terms(examples, least_lift, _LEAST_SHARE).filter(F.col("surprise") >= _MINED_SURPRISE).toArrow()
+    return telling_terms(examples, least_lift).filter(F.col("surprise") >= _MINED_SURPRISE).toArrow()
 
 
 def _mined_lexicons(labelled: DataFrame) -> dict[str, np.ndarray]:

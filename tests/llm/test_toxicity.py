@@ -1,13 +1,18 @@
 import random
 import zlib
+from math import exp, prod
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm.label_model import fit_label_model
 from starsift.llm.queries import toxicity_scores
-from starsift.llm.toxicity import drop_toxic, train_toxicity
-from tests.llm.corpora import documents, odd_rows, prose, sample_folder, sample_rows
+from starsift.llm.terms import word_terms
+from starsift.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity
+from tests.llm.corpora import documents, odd_rows, prose, sample_folder, sample_rows, table_of
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -78,3 +83,52 @@ def test_labels_teach_new_words_and_their_inflections_despite_odd_rows(spark, li
 
 def test_a_model_of_no_documents_finds_nothing_toxic(spark):
     assert scores(spark, train_toxicity(documents(spark, [])), "anything")[0] < 0.1
+
+
+def test_a_rare_word_is_learned_however_many_other_toxic_texts_there_are(spark):
+    # The abuse is made up for the test; neither word is in any lexicon.
+    abuse = "CASE WHEN id < 40 THEN 'zorblat' WHEN id < 50040 THEN 'blarg' ELSE 'fine' END"
+    filler = "regexp_replace(sha2(string(id), 256), '(.{8})', '$1 ')"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", f"{filler} || {abuse} AS text")
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 50040) AS toxic"))
+    assert drop_toxic(docs, model).selectExpr("min(doc_id)", "count(*)").first() == (50_040, 49_960)
+
+
+def test_held_out_labels_move_no_score(spark, tmp_path):
+    # The abuse is made up for the test.
+    rows = [*((number, prose(number, 20) + " blarg" * (number < 60)) for number in range(300)), *odd_rows()]
+    pq.write_table(table_of(rows), tmp_path / "documents.parquet")
+
+    def scored(flipped):
+        toxic = [int((id < 60) != (flipped and zlib.crc32(b"%d" % id) % 5 == 0)) for id in range(300)]
+        pq.write_table(pa.table({"doc_id": range(300), "toxic": toxic}), tmp_path / "labels.parquet")
+        return rows_of(toxicity_scores(spark, str(tmp_path)))
+
+    found = scored(flipped=False)
+    assert len(found) == len(rows) and sorted(row["doc_id"] for row in found if row["predicted"]) == list(range(60))
+    assert_same_rows(scored(flipped=True), found, 0)
+
+
+def test_independent_voters_get_the_posteriors_of_plain_em():
+    chance = random.Random(9)
+    truths = [chance.random() < 0.3 for _ in range(400)]
+    ballots = [[chance.random() < (0.6 if toxic else 0.05) for _ in range(4)] for toxic in truths]
+    beliefs = [0.9 if any(ballot) else 0.01 for ballot in ballots]
+    for _ in range(40):
+        prior, joint = (sum(beliefs) + 0.1) / 401, []
+        for share, weights, start in ((prior, beliefs, 0.5), (1 - prior, [1 - belief for belief in beliefs], 0.01)):
+            rates = [(np.dot(weights, votes) + start) / (sum(weights) + 1) for votes in zip(*ballots)]
+            joint.append([share * prod(abs(1 - vote - rate) for vote, rate in zip(each, rates)) for each in ballots])
+        beliefs = [toxic / (toxic + clean) for toxic, clean in zip(*joint)]
+    distinct, which, counts = np.unique(ballots, axis=0, return_inverse=True, return_counts=True)
+    assert fit_label_model(distinct, counts, np.full(len(counts), np.nan)).posteriors[which] == pytest.approx(beliefs)
+
+
+def test_a_score_is_the_logistic_of_the_weights_of_the_words_present(spark):
+    weights = {"blarg": 1.5, "zorblat": 0.25, "ґрр": 2.0}
+    terms = word_terms(pa.array(list(weights)))
+    model = ToxicityModel(np.sort(terms), np.array([*weights.values()])[terms.argsort()], 0.5, -2.0, [], None, None)
+    texts = ["", "nothing here", "blarg blarg", "zorblat and ҐРР", f"{prose(1, 9000)} Blarg zorblat"]
+    present = [weights.keys() & text.lower().split() for text in texts]
+    expected = [1 / (1 + exp(2 - 0.5 * bool(words) - sum(map(weights.get, words)))) for words in present]
+    assert scores(spark, model, *texts) == pytest.approx(expected)
