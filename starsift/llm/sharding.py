@@ -24,40 +24,50 @@ GROUPS_PER_LANE = 50_000
 _HEAVY_FRACTION = 64
 # A shard keeps this share of the remaining bytes per row free for each row that it still lacks.
 _ROW_RESERVE = 0.85
+_COPIES_PER_BLOCK = 1000
 _LOADS = ("size", "tokens", "rows")
 
 
 def plan_shards(
-    docs: DataFrame, shards: int = 16, group: Column | None = None, tokens: Column | None = None
+    docs: DataFrame,
+    shards: int = 16,
+    group: Column | None = None,
+    tokens: Column | None = None,
+    spread_oversized: bool = False,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `row_key`, `size`, `tokens`, `text_crc32`, `shard` and `slot`.
 
-    `size` is the text's UTF-8 bytes plus 1, and slots count from 0 in each shard. Rows with the same `group`,
-    by default the text, share a shard, unless they have more bytes than a shard holds: then they are spread.
-    `tokens` defaults to the number of words. Bytes are a hard limit, and the other two loads follow closely.
+    `size` is the text's UTF-8 bytes plus 1, and `tokens` defaults to the number of words. Bytes are levelled first,
+    and the other two loads follow closely. Slots count from 0 in each shard, in an order shuffled by `seed`, so any
+    stretch of a shard is a sample of it and the copies of a row lie apart.
 
-    A null text or group counts as empty, and null tokens as 0. A text larger than a shard gets one to itself.
-    Every repeated row and null id gets a slot of its own. Ties go by digests, so the plan does not depend on
-    partitioning. An empty table gives an empty plan. Other columns only help to order equal documents.
+    Rows with the same `group`, by default the text, share a shard at any size. A group with more bytes than a shard
+    would hold gets one to itself, and the other shards are levelled among themselves. With `spread_oversized`, such
+    a group is dealt out row by row instead, which levels all shards.
+
+    A null text or group counts as empty, and null tokens as 0. Every repeated row and null id gets a slot of its
+    own. Ties go by digests, so the plan does not depend on partitioning. An empty table gives an empty plan. Other
+    columns only take part in the shuffled order.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
     text = text_or_empty()
-    rows = materialize(
-        docs.select(
-            "doc_id",
-            row_key().alias("row_key"),
-            digest(text if group is None else F.coalesce(group.cast("string"), F.lit(""))).alias("group"),
-            (F.octet_length(text).cast("bigint") + 1).alias("size"),
-            F.coalesce(word_count(text) if tokens is None else tokens.cast("bigint"), F.lit(0)).alias("tokens"),
-            F.crc32(text).alias("text_crc32"),
-        )
+    measured = docs.select(
+        "doc_id",
+        row_key().alias("row_key"),
+        digest(text if group is None else F.coalesce(group.cast("string"), F.lit(""))).alias("group"),
+        (F.octet_length(text).cast("bigint") + 1).alias("size"),
+        F.coalesce(word_count(text) if tokens is None else tokens.cast("bigint"), F.lit(0)).alias("tokens"),
+        F.crc32(text).alias("text_crc32"),
     )
+    rows = materialize(_with_lots(measured, seed))
     totals = np.array([total or 1 for total in rows.agg(*_loads()).first()], float)
-    rows = _split_oversized(rows, totals[0] / shards, pieces=_HEAVY_FRACTION * shards)
+    if spread_oversized:
+        rows = _split_oversized(rows, totals[0] / shards, pieces=_HEAVY_FRACTION * shards)
     groups = materialize(rows.groupBy("group").agg(*_loads()))
-    placed = materialize(join_groups(rows, _place(groups, totals, shards), "group", "rows", "row_key"))
-    slotted = with_position(placed, ["doc_id", "row_key"], ["shard"])
+    placed = materialize(join_groups(rows, _place(groups, totals, shards), "group", "rows", "lot"))
+    slotted = with_position(placed, ["lot", "row_key"], ["shard"])
     return slotted.select("doc_id", "row_key", "size", "tokens", "text_crc32", "shard", F.col("position").alias("slot"))
 
 
@@ -91,11 +101,33 @@ def _loads() -> list[Column]:
     return [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
 
 
+def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
+    """Draw a `lot` for every row. The copies of one row are numbered in blocks, so that no task makes them all."""
+    counted = rows.groupBy(rows.columns).count()
+    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_BLOCK))))
+    numbers = F.sequence("first", F.least("count", F.col("first") + _COPIES_PER_BLOCK - 1))
+    copies = blocks.repartition("row_key", "first").withColumn("copy", F.explode(numbers))
+    return copies.select(*rows.columns, F.xxhash64(F.lit(seed), "row_key", "copy").alias("lot"))
+
+
+def _pack_heavy(loads: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each load, and the room that is left. One that exceeds the level of the rest gets a shard alone."""
+    chosen, left, shared = np.full(len(loads), -1, np.int32), np.ones(len(_LOADS)), shards
+    for item in np.argsort(-loads[:, 0], kind="stable")[: shards - 1]:
+        if loads[item, 0] > left[0] / shared:
+            shared -= 1
+            chosen[item], left = shared, left - loads[item]
+    room = np.zeros((shards, len(_LOADS)))
+    room[:shared] = left / shared
+    chosen[chosen < 0] = pack(loads[chosen < 0], room[:shared])
+    return chosen, room
+
+
 def _split_oversized(rows: DataFrame, shard_bytes: float, pieces: int) -> DataFrame:
     """Break up the groups that no shard can hold. There are fewer of them than shards."""
     sizes = rows.groupBy("group").agg(F.sum("size").alias("size"))
     oversized = [found["group"] for found in sizes.filter(F.col("size") > float(shard_bytes)).collect()]
-    piece = F.concat("group", F.pmod(F.xxhash64("doc_id"), F.lit(pieces)).cast("string").cast("binary"))
+    piece = F.concat("group", F.pmod("lot", F.lit(pieces)).cast("string").cast("binary"))
     return rows.withColumn("group", F.when(F.col("group").isin(oversized), piece).otherwise(F.col("group")))
 
 
@@ -105,8 +137,7 @@ def _place(groups: DataFrame, totals: np.ndarray, shards: int) -> DataFrame:
     share = F.greatest(*(F.col(name) / float(total) for name, total in zip(_LOADS, totals)))
     heavy_share = 1 / (_HEAVY_FRACTION * shards)
     heavy = sorted(groups.filter(share >= heavy_share).select("group", *_LOADS).collect())
-    room = np.full((shards, len(_LOADS)), 1 / shards)
-    chosen = pack(_shares(heavy, totals), room)
+    chosen, room = _pack_heavy(_shares(heavy, totals), shards)
     settled = {
         "group": pa.array([bytes(found["group"]) for found in heavy], pa.binary()),
         "rows": pa.array([found["rows"] for found in heavy], pa.int64()),
