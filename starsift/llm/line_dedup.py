@@ -1,10 +1,9 @@
 """Removing passages that repeat across a corpus, as content-defined chunks of lines. Spark SQL alone.
 
-A chunk ends wherever a rolling hash of the last few line hashes hits a chosen residue. The cuts depend on the
-lines and not on their numbers, so a passage is cut alike wherever it stands. But its first and last lines share a
-chunk with their surroundings, and a short passage may hold no whole chunk. So the shortest removable run from
-every line on counts as a chunk too. These runs overlap, and cover a repeated passage wherever the cuts fall. Since
-prose is often stored a paragraph to the line, a very long line also counts as a chunk by itself.
+A rolling hash runs over the hashes of the lines, and chunks end at its local minima. The cuts depend on the lines
+and not on their numbers, so a passage is cut alike wherever it stands, except at its two ends. Chunks are counted
+over the corpus. A repeat then grows over the neighbouring lines that it shares with the first occurrence, which
+recovers those ends. All that is done on hashes; text is shuffled only to compare the lines that are about to go.
 """
 
 from dataclasses import dataclass
@@ -20,149 +19,180 @@ from starsift.sources.scratch import materialize, materialize_alone
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks average `mean_lines` lines, cut by a hash of `window` lines.
+    """The rolling hash covers `window` lines, and its lowest value of any `span` in a row makes a cut.
 
-    A repeated passage is removed if it has `fewest_lines` in all that are not blank, and a single line if it has
-    more than `long_line_words` words; None leaves single lines alone.
+    A repeated passage is removed if it has `fewest_lines` that are not blank, and a single line if it has more than
+    `long_line_words` words; None leaves single lines alone. A line of more than half as many words is a full chunk,
+    since prose is often stored a paragraph to the line.
     """
 
-    mean_lines: int = 3
+    span: int = 2
     window: int = 2
     fewest_lines: int = 2
     long_line_words: int | None = 50
 
     def __post_init__(self) -> None:
-        if min(self.mean_lines, self.window, self.fewest_lines) < 1:
-            raise ValueError("mean_lines, window and fewest_lines must be positive")
+        if min(self.span, self.window, self.fewest_lines) < 1:
+            raise ValueError("span, window and fewest_lines must be positive")
+
+    @property
+    def sure_lines(self) -> int:
+        """A passage of so many lines, by default five, holds a whole chunk in any surroundings. A shorter one may."""
+        return max(4 * self.span - 3 + max(self.window - 2, 0), 3)
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per input row: `doc_id`, `text` without its repeated chunks, `n_lines` and `removed_lines`.
+    """One row per input row: `doc_id`, `text` without its repeated passages, `n_lines` and `removed_lines`.
 
-    Lines end at line feeds. A chunk's first occurrence, by id and then by line, stays. Any other goes if its
-    bytes are the same, so every distinct line survives somewhere. Of a passage that stands earlier, only blank
-    lines at its two ends can stay, unless it is below the size that `chunking` sets.
+    Lines end at line feeds. A chunk's first occurrence, by id and then by line, stays. A line goes only if an
+    earlier one has the same bytes, so every distinct line survives somewhere. Blank lines are not compared; they go
+    if the lines on both sides do.
 
     A null text stays null and an empty one empty, both with 0 lines. Texts of any length are cut whole. A null
-    id ranks last. Rows with the same id and text are one document and get the same result. An empty table gives
-    an empty result, and other columns are ignored.
+    id ranks last, and different texts with one id rank by their hash. Rows with the same id and text are one
+    document and get the same result. An empty table gives an empty result, and other columns are ignored.
     """
-    removals = materialize_alone(docs.sparkSession, lambda: _removals(docs, chunking))
-
-    def kept_text(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), "removed")
-        return F.array_join(F.transform(kept, lambda number: F.element_at(lines, number)), "\n")
-
-    # The removals grow with the corpus, and line numbers compress too well for their file size to bound a broadcast.
-    marked = docs.select(doc_key().alias("key"), "text").join(removals.hint("merge"), "key", "left")
-    return marked.select(
-        "key.doc_id",
-        F.when(F.isnull("removed"), F.col("text")).otherwise(bind(_lines(), kept_text)).alias("text"),
-        F.when(text_or_empty() == "", 0).otherwise(F.size(_lines())).alias("n_lines"),
-        F.coalesce(F.array_size("removed"), F.lit(0)).alias("removed_lines"),
+    texts = docs.select(doc_key().alias("key"), "text")
+    removals = materialize_alone(docs.sparkSession, lambda: _verified(texts, _repeated_lines(texts, chunking)))
+
+    def kept_lines(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _with_blanks_between(lines, F.col("removed")))
+        return F.transform(kept, lambda number: lines[number])
+
+    cut = _attached(texts, removals).select("key.doc_id", F.size(_lines()).alias("n_lines"), bind(_lines(), kept_lines))
+    touched = cut.toDF("doc_id", "n_lines", "kept").select(
+        "doc_id", F.array_join("kept", "\n").alias("text"), "n_lines", F.expr("n_lines - size(kept) AS removed_lines")
     )
+    n_lines = F.when(text_or_empty() == "", 0).otherwise(F.size(_lines()))
+    untouched = having_keys(texts, removals, "key", listed=False)
+    return touched.union(untouched.select("key.doc_id", "text", n_lines, F.lit(0)))
 
 
-def chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The removable chunks: the document's `key`, the `first` and `last` line (from 1) and the `chunk` itself."""
+def line_hash(line: Column) -> Column:
+    """What lines are cut, counted and grown by. A collision is harmless, since bytes decide."""
+    return F.xxhash64(line)
 
-    def chunks_of(lines: Column) -> Column:
-        def chunk(span: Column) -> Column:
-            return span.withField("chunk", F.array_join(_lines_in(lines, span), "\n"))
 
-        return F.transform(_spans(lines, chunking), chunk)
+def chunk_ends(hashes: Column, are_full: Column, chunking: Chunking) -> Column:
+    """The numbers of lines after which chunks end, given each line's hash and whether it is a full chunk."""
 
-    listed = docs.select(doc_key().alias("key"), bind(_lines(), chunks_of).alias("chunks"))
-    # An inner explode would have Spark cut every text a second time, only to test for an empty list.
-    return listed.select("key", F.inline_outer("chunks")).filter("chunk IS NOT NULL")
+    def ends(rolled: Column) -> Column:
+        def lowest_from(_: Column, at: Column) -> Column:
+            values = F.slice(rolled, at + 1, chunking.span)
+            return F.when(at + chunking.span <= F.size(rolled), at + F.array_position(values, F.array_min(values)))
 
+        around_full = F.transform(are_full, lambda full, at: F.when(full, F.array(at, at + 1)))
+        forced = F.array_append(F.flatten(F.array_compact(around_full)), F.size(hashes))
+        return F.array_union(F.transform(rolled, lowest_from).cast("array<int>"), forced)
 
-def chunk_hash() -> Column:
-    """What chunks are counted by. A collision is harmless, since bytes decide."""
-    return F.xxhash64("chunk")
+    at_gaps = F.transform(F.slice(hashes, 2, F.size(hashes)), lambda _, at: _rolled(hashes, at + 1, chunking.window))
+    return F.sort_array(F.filter(bind(at_gaps, ends), lambda end: end > 0))
 
 
 def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _lines_in(lines: Column, span: Column) -> Column:
-    return F.slice(lines, span["first"], span["last"] - span["first"] + 1)
+def _is_written(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\r")) != ""
 
 
-def _span(first: Column, last: Column) -> Column:
-    return F.struct(first.alias("first"), last.alias("last"))
+def _written_lines() -> Column:
+    """The lines that are not blank. Chunks number these from 0."""
+    return F.filter(_lines(), _is_written)
 
 
-def _is_written(line: Column) -> Column:
-    return F.ltrim(line, F.lit(" \t\r")) != ""
+def _rolled(hashes: Column, last: Column, window: int) -> Column:
+    """The cyclic polynomial hash of the `window` lines up to the `last`: each is rotated by its age."""
+
+    def rotated(age: int) -> Column:
+        value = F.coalesce(F.get(hashes, last - age), F.lit(0))
+        return F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, 64 - age))
+
+    return reduce(lambda one, other: one.bitwiseXOR(other), map(rotated, range(window)))
 
 
-def _spans(lines: Column, chunking: Chunking) -> Column:
-    numbers = F.sequence(F.lit(1), F.size(lines))
+def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """Every chunk's `hash`, `place` and `length`, whether it `is_long`, and the hashes `before` and `after` it."""
 
-    def cuts(hashes: Column) -> Column:
-        def ends_chunk(number: Column) -> Column:
-            rolling = _rolling_hash(hashes, number, chunking.window)
-            return (F.pmod(rolling, F.lit(chunking.mean_lines)) == 0) | (number == F.size(hashes))
+    def exceeds(line: Column, divisor: int) -> Column:
+        if chunking.long_line_words is None:
+            return F.lit(False)
+        return line.rlike(rf"\A\s*+(?:{WORD}+\s++){{{chunking.long_line_words // divisor}}}+\S")
+
+    def measure(line: Column) -> Column:
+        return F.struct(line_hash(line).alias("hash"), exceeds(line, 2).alias("full"), exceeds(line, 1).alias("long"))
+
+    measured = texts.select("key", F.transform(_written_lines(), measure).alias("lines"))
+    hashed = measured.selectExpr("key", "lines.hash AS hashes", "lines.full", "lines.long")
+    cut = materialize(hashed.withColumn("ends", chunk_ends(F.col("hashes"), F.col("full"), chunking)).drop("full"))
+    spans = cut.selectExpr("*", "posexplode(ends) AS (no, end)").selectExpr("*", "nvl(get(ends, no - 1), 0) AS first")
+    margin = max(chunking.sure_lines, chunking.fewest_lines) - 1
+    return spans.selectExpr(
+        "xxhash64(slice(hashes, first + 1, end - first)) AS hash",
+        "struct(key.doc_id IS NULL AS unnamed, key, first) AS place",
+        "end - first AS length",
+        "long[first] AS is_long",
+        f"reverse(slice(hashes, greatest(first - {margin}, 0) + 1, least(first, {margin}))) AS before",
+        f"slice(hashes, end + 1, {margin}) AS after",
+    )
 
-        return F.filter(numbers, ends_chunk)
 
-    def between(ends: Column) -> Column:
-        return F.transform(ends, lambda end, place: _span(F.coalesce(F.get(ends, place - 1), F.lit(0)) + 1, end))
+def _repeated_lines(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """Each `line` (a document's `key` and a number `no`) of the grown repeats, and the earlier `source` line."""
+    chunks = _chunks(texts, chunking)
+    repeated = materialize(chunks.groupBy("hash").count().filter("count > 1").select("hash"))
+    candidates = materialize(having_keys(chunks, repeated, "hash"))
+    originals = candidates.groupBy("hash").agg(
+        F.min(F.struct("place", "before", "after")).alias("original"), F.count("*").alias("copies")
+    )
 
-    def exceeds_shortest_run(span: Column) -> Column:
-        written = F.size(F.filter(_lines_in(lines, span), _is_written))
-        trimmed = _is_written(F.element_at(lines, span["first"])) & _is_written(F.element_at(lines, span["last"]))
-        return (written > chunking.fewest_lines) | ((written == chunking.fewest_lines) & ~trimmed)
+    def shared(side: str) -> Column:
+        agreeing = f"zip_with({side}, original.{side}, (own, theirs) -> own <=> theirs)"
+        return F.expr(f"int(array_position(array_append({agreeing}, false), false)) - 1")
 
-    spans = bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), cuts), between)
-    return F.concat(F.filter(spans, exceeds_shortest_run), _shortest_runs(lines, chunking))
+    repeats = join_groups(candidates, originals, "hash", "copies", "place").filter("place != original.place")
+    grown = repeats.withColumn("steps", F.sequence(-shared("before"), F.col("length") - 1 + shared("after")))
+    passages = grown.filter(F.col("is_long") | (F.size("steps") >= chunking.fewest_lines))
+    lines = passages.withColumn("step", F.explode("steps")).selectExpr(
+        "struct(place.key, place.first + step AS no) AS line",
+        "struct(original.place.key, original.place.first + step AS no) AS source",
+    )
+    return materialize(lines.groupBy("line").agg(F.min("source").alias("source")))
 
 
-def _shortest_runs(lines: Column, chunking: Chunking) -> Column:
-    """The spans of every long line, and of every `fewest_lines` written lines in a row with the blanks between."""
-    numbers = F.sequence(F.lit(1), F.size(lines))
+def _verified(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """For each `key`, the numbers of the `removed` lines: the repeats whose bytes equal those of their source."""
+    needed = repeats.selectExpr("inline(array(line, source))").distinct()
+    wanted = materialize(needed.groupBy("key").agg(F.collect_list("no").alias("numbers")))
 
-    def is_long(line: Column) -> Column:
-        if chunking.long_line_words is None:
-            return F.lit(False)
-        return line.rlike(rf"\A\s*+(?:{WORD}+\s++){{{chunking.long_line_words}}}+\S")
+    def picked(lines: Column) -> Column:
+        return F.transform("numbers", lambda no: F.struct(no.alias("no"), F.get(lines, no).alias("content")))
 
-    def runs_of(written: Column) -> Column:
-        runs = F.transform(written, lambda first, at: _span(first, F.get(written, at + chunking.fewest_lines - 1)))
-        return F.filter(runs, lambda run: run["last"].isNotNull())
+    fetched = _attached(texts, wanted).select("key", F.inline(bind(_written_lines(), picked)))
+    contents = materialize(fetched.selectExpr("struct(key, no) AS line", "content"))
+    sources = repeats.groupBy("source").count().join(contents.toDF("source", "original").hint("merge"), "source")
+    compared = join_groups(repeats.join(contents.hint("merge"), "line"), sources, "source", "count", "line")
+    return compared.filter("content = original").groupBy("line.key").agg(F.collect_list("line.no").alias("removed"))
 
-    def spans(are_long: Column) -> Column:
-        runs = bind(F.filter(numbers, lambda number: _is_written(F.element_at(lines, number))), runs_of)
-        long_lines = F.filter(numbers, lambda number: F.element_at(are_long, number))
-        # A run of nothing but long lines goes line by line.
-        needed = F.filter(runs, lambda run: F.array_contains(_lines_in(are_long, run), False))
-        return F.concat(needed, F.transform(long_lines, lambda number: _span(number, number)))
 
-    return bind(F.transform(lines, is_long), spans)
+def _attached(texts: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The texts that a stored table of line numbers names, joined to it. No other text is shuffled.
 
+    Line numbers compress too well for their file size to bound a broadcast.
+    """
+    return having_keys(texts, numbers, "key").join(numbers.hint("merge"), "key")
 
-def _rolling_hash(hashes: Column, number: Column, window: int) -> Column:
-    """The cyclic polynomial hash of the `window` lines up to line `number`: each is rotated by its age."""
 
-    def rotated(age: int) -> Column:
-        value = F.coalesce(F.get(hashes, number - 1 - age), F.lit(0))
-        return F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, 64 - age))
+def _with_blanks_between(lines: Column, removed: Column) -> Column:
+    """The places among all lines of the `removed` written ones, and of the blank lines between two that follow."""
 
-    return reduce(lambda one, other: one.bitwiseXOR(other), map(rotated, range(window)))
+    def stretches(places: Column, ordered: Column) -> Column:
+        def stretch(number: Column, at: Column) -> Column:
+            last = F.when(F.get(ordered, at + 1) == number + 1, places[number + 1] - 1).otherwise(places[number])
+            return F.sequence(places[number], last)
 
+        return F.flatten(F.transform(ordered, stretch))
 
-def _removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The numbers of the `removed` lines of each `key`. Hashes are counted first, so unique text stays put."""
-    place = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "first", "last").alias("place")
-    hashed = chunks(docs, chunking).select(chunk_hash().alias("hash"), place, "chunk")
-    repeated = materialize(hashed.groupBy("hash").count().filter("count > 1").select("hash"))
-    candidates = materialize(having_keys(hashed, repeated, "hash"))
-    originals = candidates.groupBy("hash").agg(
-        F.min(F.struct("place", "chunk")).alias("original"), F.count("*").alias("copies")
-    )
-    compared = join_groups(candidates, originals, "hash", "copies", "place")
-    repeats = compared.filter("place != original.place AND chunk = original.chunk").select("place.*")
-    lines = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    return repeats.groupBy("key").agg(lines.alias("removed"))
+    written = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_written(line), at)))
+    return bind(written, lambda places: bind(F.sort_array(removed), lambda ordered: stretches(places, ordered)))

@@ -1,3 +1,5 @@
+from itertools import pairwise, takewhile
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -5,36 +7,47 @@ from pyspark.sql import functions as F
 from starsift.llm import line_dedup
 from starsift.llm.line_dedup import Chunking, remove_repeated_chunks
 from starsift.llm.queries import deduplicated_lines
+from starsift.sources.scratch import materialize
 from tests.llm.corpora import documents, odd_rows, prose, sample_folder, sample_rows
 from tests.support.compare import assert_same_rows, rows_of, values
 
 
-def lines_of(seed, count):
-    return [prose(f"{seed} {number}", 6) for number in range(count)]
+def lines_of(seed, count, words=6):
+    return [prose(f"{seed} {number}", words) for number in range(count)]
 
 
 def spans(lines):
-    hashes = [0] + [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
-    rolled = [(now ^ before << 1 ^ before >> 63) % 2**64 for before, now in zip(hashes, hashes[1:])]
-    ends = [end for end, value in enumerate(rolled, 1) if (value - (value >> 63 << 64)) % 3 == 0 or end == len(lines)]
-    chunks = [
-        (start, end)
-        for start, end in zip([0, *ends], ends)
-        if sum(bool(line.strip(" \t\r")) for line in lines[start:end]) > 1
-    ]
-    written = [at for at, line in enumerate(lines) if line.strip(" \t\r")]
-    chunks = list({*chunks, *((first, last + 1) for first, last in zip(written, written[1:]))})
-    return sorted(chunks + [(at, at + 1) for at, line in enumerate(lines) if len(line.encode().split()) > 50])
+    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
+    rolled = [((now ^ before << 1 ^ before >> 63) + 2**63) % 2**64 for before, now in pairwise(hashes)]
+    cuts = {at + (second < first) for at, (first, second) in enumerate(pairwise(rolled), 1)}
+    cuts |= {at + side for at, line in enumerate(lines) if words_in(line) > 25 for side in (0, 1)}
+    return pairwise(sorted({0, len(lines), *cuts}))
+
+
+def words_in(line):
+    return len(line.encode().split())
+
+
+def grown(lines, start, end, original, shift):
+    def agrees(at):
+        return 0 <= at < len(lines) and 0 <= at + shift < len(original) and lines[at] == original[at + shift]
+
+    sides = (range(start - 1, start - 5, -1), range(start, end + 4))
+    return [at for side in sides for at in takewhile(agrees, side)]
 
 
 def sequential(rows):
-    seen, results = set(), {}
+    first_seen, results = {}, {}
     for doc_id, text in sorted(dict.fromkeys(row[:2] for row in rows), key=lambda row: (row[0] is None, row[0])):
-        lines, removed = text.split("\n") if text else [], set()
-        for start, end in spans(lines):
-            if tuple(lines[start:end]) in seen:
-                removed.update(range(start, end))
-            seen.add(tuple(lines[start:end]))
+        lines, repeats = text.split("\n") if text else [], set()
+        places = [at for at, line in enumerate(lines) if line.strip(" \t\r")]
+        written = [lines[at] for at in places]
+        for start, end in spans(written):
+            original, its_start = first_seen.setdefault(tuple(written[start:end]), (written, start))
+            if original is not written or its_start != start:
+                run = grown(written, start, end, original, its_start - start)
+                repeats.update(run if len(run) > 1 or words_in(written[start]) > 50 else ())
+        removed = {at for no in repeats for at in range(places[no], places[no + (no + 1 in repeats)] + 1)}
         kept = text and "\n".join(line for at, line in enumerate(lines) if at not in removed)
         results[doc_id, text] = {"doc_id": doc_id, "text": kept, "n_lines": len(lines), "removed_lines": len(removed)}
     return [results[row[:2]] for row in rows]
@@ -51,14 +64,14 @@ def test_a_hot_passage_goes_wherever_it_stands_and_nothing_else_does(spark, like
     texts = [lines_of(number, number % 7) + passage + lines_of(-number - 1, 3) for number in range(300)]
     for row in rows_of(remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts))))):
         gone = set(texts[row["doc_id"]]) - set(row["text"].split("\n"))
-        assert gone <= set(passage) and (len(gone) >= 25 if row["doc_id"] else not gone)
+        assert gone <= set(passage) and (len(gone) == 40 if row["doc_id"] else not gone)
 
 
 @pytest.mark.parametrize("separator", ["\n", "\n\n \n"])
-def test_passages_of_a_few_short_lines_go_whole(spark, separator):
+def test_passages_of_five_short_lines_or_with_a_full_one_go_whole(spark, separator):
     cases = []
     for number in range(70):
-        passage = separator.join(lines_of(f"passage {number}", 2 + number % 7))
+        passage = separator.join(lines_of(f"passage {number}", 2 + number % 7, 6 if number % 7 > 2 else 26))
         original = "\n".join([prose(f"head {number}", 6), passage, prose(f"foot {number}", 6)])
         before, after = lines_of(f"before {number}", number % 3), lines_of(f"after {number}", number % 4)
         cases += [(original, original), ("\n".join([*before, passage, *after]), "\n".join(before + after))]
@@ -67,10 +80,35 @@ def test_passages_of_a_few_short_lines_go_whole(spark, separator):
     assert values(result, "doc_id", "text") == list(enumerate(kept for _, kept in cases))
 
 
+def test_planted_passages_of_over_fifty_words_are_found_through_their_chunks(spark, monkeypatch):
+    texts, kept = [], []
+    for number in range(800):
+        count = 1 + number // 2 % 8
+        before, after = lines_of(f"before {number}", 3), lines_of(f"after {number}", 3)
+        texts.append("\n".join([*before, *lines_of(f"passage {number // 2}", count, 50 // count + 1), *after]))
+        kept.append("\n".join(before + after))
+
+    def recall():
+        result = remove_repeated_chunks(documents(spark, enumerate(texts)))
+        found = [text for _, text in values(result, "doc_id", "text")]
+        assert found[::2] == texts[::2]
+        return sum(text == clean for text, clean in zip(found, kept)) / 400
+
+    assert recall() >= 0.9
+    monkeypatch.setattr(line_dedup, "chunk_ends", lambda hashes, *_: F.array(F.size(hashes)))
+    assert recall() == 0
+
+
+def test_untouched_texts_are_not_shuffled(spark):
+    docs = materialize(documents(spark, [(1, "a\nb"), (2, "a\nb"), (3, "own")]))
+    untouched = remove_repeated_chunks(docs)._jdf.queryExecution().sparkPlan().children().last().toString()
+    assert "BroadcastHashJoin" in untouched and "LeftAnti" in untouched and "SortMergeJoin" not in untouched
+
+
 @pytest.mark.parametrize("fewest, removed", [(1, [0, 1, 2, 3, 3]), (2, [0, 0, 2, 3, 0]), (3, [0, 0, 0, 3, 0])])
 def test_the_fewest_lines_are_counted_over_a_whole_passage(spark, fewest, removed):
     docs = documents(spark, enumerate(map("\n".join, ["abcde", "b", "bc", "bcd", "eca"])))
-    result = remove_repeated_chunks(docs, Chunking(fewest_lines=fewest, long_line_words=None))
+    result = remove_repeated_chunks(docs, Chunking(span=1, fewest_lines=fewest, long_line_words=None))
     assert values(result, "doc_id", "removed_lines") == list(enumerate(removed))
 
 
@@ -87,6 +125,6 @@ def test_odd_rows(spark):
 
 
 def test_bytes_decide_when_hashes_collide(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "chunk_hash", lambda: F.length("chunk") * 0)
+    monkeypatch.setattr(line_dedup, "line_hash", lambda line: F.xxhash64(line) * 0)
     docs = documents(spark, [(number, "\n".join(lines_of(number, 20))) for number in range(5)])
     assert values(remove_repeated_chunks(docs), "removed_lines") == [0] * 5
