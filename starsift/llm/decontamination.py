@@ -1,191 +1,117 @@
 """Finding benchmark items in a corpus, even with their numbers, names and units changed. Spark SQL alone.
 
-"Tom walks 5 miles" and "Maria walks 12 km" have the same template, "<name> walks <number> <unit>". Windows of the
-templates are hashed and joined, and so are windows of the plain words, for copies in another letter case. Each
-hit aligns an item with a place in a document, where the two are then compared token by token. A rewritten item
-fills its slots consistently: whoever replaces Tom does so everywhere, and replaces nobody else.
+Windows of the templates are hashed and joined, and so are windows of the plain words, for copies in another letter
+case. Each hit aligns an item with a place in a document, where the two are then compared token by token. A rewritten
+item fills its slots consistently: whatever replaces a value does so everywhere, and different people stay different.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.binding import bind
-from starsift.llm.corpus import doc_key, having_keys, join_groups, join_sparse, text_or_empty, without_documents
+from starsift.llm.corpus import doc_key, having_keys, join_groups, text_or_empty, without_documents
+from starsift.llm.templates import NAME, TEMPLATE, is_slot, template_of, tokens_of
+from starsift.llm.window_join import LEAST_RUN, in_both_forms, window_hits
 from starsift.sources.scratch import materialize
 
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
-
-# Units of money, length, mass, volume, time and others.
-UNITS = """
-    $ € £ ¥ dollar dollars euro euros cent cents pound pounds yen
-    mm cm km meter meters metre metres kilometer kilometers kilometre kilometres centimeter centimeters
-    inch inches foot feet yard yards mile miles mph
-    mg kg gram grams kilogram kilograms ounce ounces oz lb lbs ton tons tonne tonnes
-    ml liter liters litre litres gallon gallons cup cups
-    second seconds minute minutes hour hours day days week weeks month months year years
-    % percent ° degree degrees
-""".split()
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
-# Words that begin sentences and questions: a capital does not make them names.
-COMMON_OPENERS = """
-    a after an and as at before but by calculate compute each every find for from given he her his how i if in it of on
-    she so suppose that the then there these they this to we what when where which while who why with you
-""".split()
-
-# Runs of fewer than four agreeing tokens are put down to chance, unless there are no others to compare.
-_CHANCE_OR_MISMATCH = "(?!^1+$)(?<!1)1{1,3}(?!1)|0"
-_FEWEST_LITERALS = 3
+_IS_LEAK = "verdict IN ('verbatim', 'rewritten')"
+# Short runs of agreeing tokens do not count, unless there are no others to compare.
+_CHANCE_OR_MISMATCH = f"(?!^1+$)(?<!1)1{{1,{LEAST_RUN - 1}}}(?!1)|0"
+_HITS_PER_ROW = 1000
 
 
 @dataclass(frozen=True)
 class Evidence:
     """What counts as a leak: `tokens` agreeing tokens, or all of a shorter item, with `window` of them in a row.
 
-    `window` tokens are hashed together, and an item of fewer is hashed whole. `consistency` is the least share of
-    slot values that must map one to one.
+    `window` tokens are hashed together, and an item of fewer is hashed whole. One of fewer than `fewest_tokens` is
+    still found, but proves nothing. `consistency` is the least share of slot values that must be replaced alike.
     """
 
     tokens: int = 13
     window: int = 8
     consistency: float = 0.8
+    fewest_tokens: int = 3
 
     def __post_init__(self) -> None:
-        if not 4 <= self.window <= self.tokens:
-            raise ValueError("need 4 <= window <= tokens")
-
-
-def template_of(token: Column) -> Column:
-    """A token's typed placeholder, or else the token in lower case."""
-
-    def canonical(word: Column) -> Column:
-        capitalised = (F.ascii(token) != F.ascii(word)) & (token != F.upper(token))
-        return (
-            F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), "<number>")
-            .when(word.isin(UNITS), "<unit>")
-            .when(capitalised & ~word.isin(COMMON_OPENERS), "<name>")
-            .otherwise(word)
-        )
-
-    return bind(F.lower(token), canonical)
+        if not LEAST_RUN <= self.window <= self.tokens:
+            raise ValueError(f"need {LEAST_RUN} <= window <= tokens")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """Every place where a document follows an item of `benchmark` (`item_id`, `text`).
+    """Every document that follows an item of `benchmark` (`item_id`, `text`), at the place where it does so best.
 
     The columns are `doc_id`, the document's `key`, `item_id`, `shift` (the token at which the item would begin),
-    `matched_tokens`, `changed_slots`, `consistency` and `verdict`. That is `verbatim` if the words themselves
-    suffice and no slot differs, `rewritten` if they suffice or the slots are consistent, else `inconsistent`:
-    the same phrasing for another question, which is no leak.
+    `matched_tokens`, `changed_slots`, `consistency`, `alike_items` and `verdict`. That is `verbatim` if the words
+    themselves suffice and no slot differs, and `rewritten` if they suffice or the slots are consistent. Otherwise it
+    is `inconsistent`, the same phrasing for another question, or `uninformative` for a very short item; neither is a
+    leak. Wording that many items share is reported for one of them, with their number as `alike_items`.
     """
-    items = materialize(
-        benchmark.select("item_id", _tokens().alias("item_tokens"))
-        .filter(F.size("item_tokens") > 0)
-        .distinct()
-        .withColumn("item_no", F.monotonically_increasing_id())
-    )
-    hits = materialize(_hits(docs, items, evidence))
-    return _judge(_aligned(docs, items, hits), evidence)
+    forms = in_both_forms(benchmark.select("item_id", text_or_empty().alias("text"))).distinct()
+    numbered = forms.selectExpr("*", "size(tokens) AS length", "monotonically_increasing_id() AS item_no")
+    items = materialize(numbered.filter("length > 0"))
+    texts = docs.select(doc_key().alias("key"), text_or_empty().alias("text"))
+    hits = materialize(window_hits(texts, items, evidence.window, evidence.tokens))
+
+    judged = _judge(_aligned(texts, items, hits), evidence)
+    strength = f"struct({_IS_LEAK}, matched_tokens, verdict = 'verbatim', -shift, consistency, alike_items)"
+    details = ", ".join(name for name in judged.columns if name not in ("key", "item_id"))
+    best = judged.groupBy("key", "item_id").agg(F.expr(f"max_by(struct({details}), {strength}) AS best"))
+    return best.select("key.doc_id", "key", "item_id", "best.*")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """One row per input row: `doc_id`, `contaminated`, `n_items`, `n_rewritten` and the most `matched_tokens`.
 
-    Null and empty texts are clean, and such items match nothing. Texts of any length are searched whole, in any
-    letter case, spacing and punctuation. Null ids and repeated rows are judged like any other, and a repeated
-    item counts once. With no items all is clean; no documents give no rows. Other columns are ignored.
+    Null and empty texts are clean, and such items match nothing; items of one or two words mark no document. Texts
+    of any length are searched whole, in any letter case, spacing and punctuation. Null ids and repeated rows are
+    judged like any other, and a repeated item counts once. With no items all is clean; no documents give no rows.
+    Other columns are ignored.
     """
-    leaks = find_leaks(docs, benchmark, evidence).filter("verdict != 'inconsistent'")
-    by_item = leaks.groupBy("key", "item_id").agg(
-        F.bool_and(F.col("verdict") == "rewritten").alias("rewritten"), F.max("matched_tokens").alias("matched")
-    )
-    found = by_item.groupBy("key").agg(
+    found = find_leaks(docs, benchmark, evidence).filter(_IS_LEAK).groupBy("key")
+    counted = found.agg(
         F.count("*").alias("n_items"),
-        F.count_if("rewritten").alias("n_rewritten"),
-        F.max("matched").alias("matched_tokens"),
+        F.count_if(F.col("verdict") == "rewritten").alias("n_rewritten"),
+        F.max("matched_tokens").alias("matched_tokens"),
     )
-    everyone = docs.select(doc_key().alias("key")).join(found, "key", "left").fillna(0)
+    everyone = docs.select(doc_key().alias("key")).join(counted, "key", "left").fillna(0)
     return everyone.selectExpr("key.doc_id", "n_items > 0 AS contaminated", "n_items", "n_rewritten", "matched_tokens")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The documents that `contamination` finds clean, with all their columns."""
-    return without_documents(docs, find_leaks(docs, benchmark, evidence).filter("verdict != 'inconsistent'"))
-
-
-def _tokens() -> Column:
-    return F.regexp_extract_all(text_or_empty(), F.lit(TOKEN), 0)
-
-
-def _is_slot(template: Column) -> Column:
-    return template.startswith("<")
+    return without_documents(docs, find_leaks(docs, benchmark, evidence).filter(_IS_LEAK))
 
 
-def _windows(rows: DataFrame, tokens: Column, widths: Column) -> DataFrame:
-    """A row for every `window` of the template and of the plain words, with its `width`, `start` and `hash`."""
-
-    def both_forms(found: Column) -> Column:
-        return F.array(F.transform(found, template_of), F.transform(found, lambda token: F.lower(token)))
-
-    # Windows are cut from exploded rows because Spark compiles that, whereas it interprets a `transform`.
-    starts = F.sequence(F.lit(1), F.greatest(F.size("form") - F.col("width") + 1, F.lit(1)))
-    return (
-        rows.withColumn("form", F.explode_outer(bind(tokens, both_forms)))
-        .withColumn("width", F.explode(widths))
-        .withColumn("start", F.explode(starts))
-        .withColumn("window", F.slice("form", F.col("start"), F.col("width")))
-        .withColumn("hash", F.xxhash64("window"))
-    )
-
-
-def _hits(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
-    """The hash join. Documents are probed at every token, in each width that the items' windows have.
-
-    A template that is nearly all slots would match any table of figures; its plain words stand for it.
-    """
-    length = F.size("item_tokens")
-    indexed = _windows(items, F.col("item_tokens"), F.array(F.least(length, F.lit(evidence.window))))
-    slots = F.size(F.filter("window", _is_slot))
-    telling = indexed.filter((slots == 0) | (F.col("width") - slots >= _FEWEST_LITERALS))
-    index = telling.select("item_no", length.alias("length"), "width", F.col("start").alias("item_start"), "hash")
-    index = materialize(index.distinct())
-    widths = sorted(width for (width,) in index.select("width").distinct().collect())
-    probed = _windows(docs.select(doc_key().alias("key"), "text"), _tokens(), F.lit(widths).cast("array<int>"))
-    met = join_sparse(probed.select("key", "start", "hash"), index.drop("width"), "hash")
-    return met.selectExpr("key", "item_no", "length", "start - item_start AS shift").distinct()
-
-
-def _aligned(docs: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:
+def _aligned(texts: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:
     """For each hit, the tokens of the item and of the document that face each other, as `pairs`."""
-    texts = having_keys(docs.select(doc_key().alias("key"), "text"), hits, "key")
-    places = hits.groupBy("key").agg(F.collect_list(F.struct("item_no", "length", "shift")).alias("places"))
+    number = F.row_number().over(Window.partitionBy("key").orderBy("form", "item_no", "shift"))
+    bundles = hits.withColumn("bundle", F.floor(number / _HITS_PER_ROW)).groupBy("key", "form", "bundle")
+    places = bundles.agg(F.collect_list(F.struct("item_no", "length", "shift", "alike_items")).alias("places"))
 
     def passages(tokens: Column) -> Column:
-        def passage(place: Column) -> Column:
+        def with_passage(place: Column) -> Column:
             shift = place["shift"]
             found = F.slice(tokens, F.greatest(shift, F.lit(0)) + 1, place["length"] + F.least(shift, F.lit(0)))
-            return F.struct(place["item_no"].alias("item_no"), shift.alias("shift"), found.alias("passage"))
+            return place.withField("passage", found).dropFields("length")
 
-        return F.transform("places", passage)
+        return F.transform("places", with_passage)
 
     def pair(given: Column, found: Column) -> Column:
-        return F.struct(
-            F.lower(given).alias("given"),
-            F.lower(found).alias("found"),
-            (_is_slot(template_of(given)) & (template_of(given) == template_of(found))).alias("slot"),
-        )
+        def shared_slot(kind: Column) -> Column:
+            return F.when(is_slot(kind) & (kind == template_of(found)), kind)
+
+        slot = F.when(F.col("form") == TEMPLATE, bind(template_of(given), shared_slot))
+        return F.struct(F.lower(given).alias("given"), F.lower(found).alias("found"), slot.alias("slot"))
 
-    cut = texts.dropDuplicates(["key"]).join(places, "key").select("key", F.inline(bind(_tokens(), passages)))
+    named = having_keys(texts, hits, "key").dropDuplicates(["key"]).join(places, "key")
+    cut = named.select("key", F.inline(bind(tokens_of(F.col("text"), F.col("form")), passages)))
     used = items.join(hits.groupBy("item_no").agg(F.count("*").alias("hits")), "item_no")
-    facing = F.expr("slice(item_tokens, greatest(-shift, 0) + 1, size(passage))")
-    pairs = F.zip_with(facing, "passage", pair).alias("pairs")
-    return join_groups(cut, used, "item_no", "hits", "key").select(
-        "key", "item_id", "shift", F.size("item_tokens").alias("length"), pairs
-    )
+    pairs = F.zip_with(F.expr("slice(tokens, greatest(-shift, 0) + 1, size(passage))"), "passage", pair)
+    facing = join_groups(cut, used, "item_no", "hits", "key")
+    return facing.select("key", "item_id", "shift", "alike_items", "length", pairs.alias("pairs"))
 
 
 def _judge(aligned: DataFrame, evidence: Evidence) -> DataFrame:
@@ -193,33 +119,29 @@ def _judge(aligned: DataFrame, evidence: Evidence) -> DataFrame:
         marks = F.expr(f"array_join(transform(pairs, p -> if({condition}, '1', '0')), '')")
         return F.length(F.regexp_replace(marks, _CHANCE_OR_MISMATCH, ""))
 
-    measured = materialize(
-        aligned.select(
-            "key",
-            "item_id",
-            "shift",
-            F.least("length", F.lit(evidence.tokens)).alias("needed"),
-            agreeing("p.given = p.found").alias("equal_tokens"),
-            agreeing("p.given = p.found OR p.slot").alias("matched_tokens"),
-            F.expr("array_distinct(filter(pairs, p -> p.slot))").alias("bindings"),
-        )
-    )
-    one_to_one = F.least(F.size(F.array_distinct("bindings.given")), F.size(F.array_distinct("bindings.found")))
-    consistency = F.coalesce(F.try_divide(one_to_one, F.size("bindings")), F.lit(1.0))
-    changed = F.expr("size(filter(bindings, b -> b.given != b.found))")
-    copied = F.expr("equal_tokens >= needed")
+    measures = {
+        "needed": F.least("length", F.lit(evidence.tokens)),
+        "equal_tokens": agreeing("p.given = p.found"),
+        "matched_tokens": agreeing("p.given = p.found OR p.slot IS NOT NULL"),
+        "bindings": F.expr("array_distinct(filter(pairs, p -> p.slot IS NOT NULL))"),
+    }
+    measured = materialize(aligned.withColumns(measures).drop("pairs"))
+    # Two numbers or units may well become the same, but two names may not.
+    names = F.filter("bindings", lambda binding: binding["slot"] == NAME)["found"]
+    unmerged = F.size("bindings") - F.size(names) + F.size(F.array_distinct(names))
+    consistent = F.least(F.size(F.array_distinct("bindings.given")), unmerged)
+    consistency = F.coalesce(F.try_divide(consistent, F.size("bindings")), F.lit(1.0))
+    changed, copied = F.expr("size(filter(bindings, b -> b.given != b.found))"), F.expr("equal_tokens >= needed")
     verdict = (
-        F.when(copied & (changed == 0), "verbatim")
+        F.when(F.col("length") < evidence.fewest_tokens, "uninformative")
+        .when(copied & (changed == 0), "verbatim")
         .when(copied | (consistency >= evidence.consistency), "rewritten")
         .otherwise("inconsistent")
     )
     return measured.filter("matched_tokens >= needed").select(
-        "key.doc_id",
-        "key",
-        "item_id",
-        "shift",
-        "matched_tokens",
+        *("key", "item_id", "shift", "matched_tokens"),
         changed.alias("changed_slots"),
         consistency.alias("consistency"),
+        "alike_items",
         verdict.alias("verdict"),
     )
