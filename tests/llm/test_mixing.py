@@ -1,6 +1,7 @@
 from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm.mixing import plan_mix, repeating_weights
 from starsift.llm.queries import source_mix_usage
@@ -54,6 +55,26 @@ def test_every_prefix_of_the_schedule_is_fair_whatever_the_partitioning(spark, l
     assert_same_rows(plan_mix(docs.repartition(5), weights, 0.6, 2).schedule.drop("row_no"), schedule)
 
 
+def test_the_schedule_equals_a_sequential_fair_queue_in_which_ties_go_by_source(spark):
+    weights = {"a": 2.0, "b": 2.0, "c": 1.0, "d": 8.0}
+    docs = documents(spark, [(number, prose(number, 2 + number % 3), "aabbcccd"[number % 8]) for number in range(160)])
+    queues = grouped(docs.orderBy(F.xxhash64(F.lit(0), "doc_id")), "source")
+    queues = {name: [(row["doc_id"], len(row["text"].split())) for row in rows] * 2 for name, rows in queues.items()}
+    sizes = {source: sum(size for _, size in queue) // 2 for source, queue in queues.items()}
+    budget = 1.2 * sum(sizes.values())
+    targets, served, expected = reshared_targets(sizes, weights, budget), dict.fromkeys(queues, 0), []
+    while waiting := [source for source in queues if queues[source] and served[source] < targets[source]]:
+        finish, source = min(((served[each] + queues[each][0][1]) / weights[each], each) for each in waiting)
+        doc_id, size = queues[source].pop(0)
+        if sum(served.values()) + size > budget:
+            break
+        expected.append((sum(served.values()), doc_id, finish))
+        served[source] += size
+    assert len({finish for *_, finish in expected}) < len(expected)
+    schedule = plan_mix(docs, weights_of(spark, *weights.items()), 1.2, 2).schedule
+    assert values(schedule, "offset", "doc_id", "finish") == expected
+
+
 def test_odd_rows_with_more_budget_than_supply(spark):
     docs = documents(spark, [*odd_rows(), (1, "not weighed", "c"), (2, "weighs nothing", "d")])
     mix = plan_mix(docs, weights_of(spark, ("a", 1.0), ("b", 1.0), ("b", 1.0), (None, 1.0), ("d", 0.0)), 9, 2)
