@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 DOUBLES = pa.list_(pa.float64())
 
+# Python objects take many times the memory of Arrow's, so only this many results are held as such.
+_STEP = 64
+
 
 def ship_with_tasks() -> None:
     """Send this package's helpers along with each task, so that executors need not have it installed."""
@@ -38,8 +41,9 @@ def map_values(column: Column | str, function: Callable[..., Any], result: pa.Da
 
     def apply(values: pa.Array) -> pa.Array:
         distinct = values.dictionary_encode()
-        mapped = [function(value, *args) for value in distinct.dictionary.to_pylist()]
-        return pa.array(mapped, result).take(distinct.indices)
+        steps = (distinct.dictionary[at : at + _STEP] for at in range(0, len(distinct.dictionary) + 1, _STEP))
+        mapped = [pa.array([function(value, *args) for value in step.to_pylist()], result) for step in steps]
+        return pa.concat_arrays(mapped).take(distinct.indices)
 
     apply.__name__ = function.__name__
     return map_batches(column, apply, result)
