@@ -38,6 +38,10 @@ class Location:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
 
+    def child(self, name: str) -> "Location":
+        """The file or folder of that name in this folder."""
+        return Location(self._spark, f"{self.path}/{name}")
+
     def children(self, holding: str) -> list[str]:
         """The sorted names of the folders in this one that contain the file `holding`."""
         matches = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/*/{holding}")) or ()

@@ -9,31 +9,40 @@ from pyspark.sql import functions as F
 
 from starsift.operators.ids import IdMarks
 from starsift.sources.files import Location
-from starsift.sources.observed import observed
-
-
-def observe_marks(
-    rows: DataFrame, columns: Sequence[str], action: Callable[[DataFrame], None], reread: Callable[[], DataFrame]
-) -> dict[str, IdMarks]:
-    """Run an action on the rows, and return the marks of the id columns.
-
-    The lowest and highest id are observed on the way. Only if they lie in different blocks of the range, as ids
-    from elsewhere may, is that column read again.
-    """
-    _, extremes = observed(rows, action, *(F.array_compact(F.array(F.min(name), F.max(name))) for name in columns))
-    return {
-        column: marks if len(marks.highest) < 2 else marks.including(reread().select(column))
-        for column, marks in zip(columns, map(IdMarks.of, extremes))
-    }
-
-
-def save_marks(file: Location, marks: IdMarks) -> None:
-    """Write the marks of rows that never change, unless that has been done."""
-    if not file.exists():
-        file.write_text(json.dumps(marks.highest))
-
-
-def saved_marks(file: Location) -> IdMarks | None:
-    """The marks in a file, or None if it is missing or was cut off."""
-    with suppress(ValueError):
-        return IdMarks.of(json.loads(file.read_text())) if file.exists() else None
+from starsift.sources.observed import discard, observed
+
+
+class SavedMarks:
+    """The id marks of stored rows that never change, kept as one small file for each column in a folder."""
+
+    def __init__(self, folder: Location, read_rows: Callable[[], DataFrame], columns: Sequence[str]):
+        self._folder, self._read_rows, self._columns = folder, read_rows, columns
+        self._known: dict[str, IdMarks] = {}
+
+    def of(self, column: str) -> IdMarks:
+        """A column's marks. The rows are scanned only if no intact file has them."""
+        if column not in self._known and self._file(column).exists():
+            with suppress(ValueError):
+                self._known[column] = IdMarks.of(json.loads(self._file(column).read_text()))
+        if column not in self._known:
+            self._columns = sorted({*self._columns, column})
+            self.observe(self._read_rows().select(self._columns), discard)
+        return self._known[column]
+
+    def observe(self, rows: DataFrame, action: Callable[[DataFrame], None]) -> None:
+        """Run an action on the rows, usually the one that stores them, and save their marks.
+
+        The lowest and highest id are observed on the way. Only if they lie in different blocks of the range, as ids
+        from elsewhere may, is that column read again.
+        """
+        ends = (F.array_compact(F.array(F.min(column), F.max(column))) for column in self._columns)
+        for column, extremes in zip(self._columns, observed(rows, action, *ends)[1]):
+            marks = IdMarks.of(extremes)
+            if len(marks.highest) > 1:
+                marks = marks.including(self._read_rows().select(column))
+            if not self._file(column).exists():
+                self._file(column).write_text(json.dumps(marks.highest))
+            self._known[column] = marks
+
+    def _file(self, column: str) -> Location:
+        return self._folder.child(f"_marks-{column}")

@@ -15,8 +15,7 @@ from starsift.operators.keyed import last_per_key
 from starsift.operators.salting import fits_broadcast
 from starsift.session import warn_unless_skew_safe
 from starsift.sources.files import Location
-from starsift.sources.marks import observe_marks, save_marks, saved_marks
-from starsift.sources.observed import discard
+from starsift.sources.marks import SavedMarks
 from starsift.sources.partitions import Partitioning
 from starsift.sources.scratch import materialize, scratch_path
 from starsift.sources.versions import ADDED, FOLDED, VERSION, WHOLE, Versions, level_of, mode_of
@@ -50,7 +49,7 @@ class Warehouse:
     _written_schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
     _folders: dict[str, Versions] = field(default_factory=dict, repr=False, compare=False)
     _partition_folders: dict[str, dict[str, str]] = field(default_factory=dict, repr=False, compare=False)
-    _id_marks: dict[tuple, IdMarks] = field(default_factory=dict, repr=False, compare=False)
+    _saved_marks: dict[str, SavedMarks] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         warn_unless_skew_safe(self.spark)
@@ -233,23 +232,13 @@ class Warehouse:
         return self._partition_folders[path]
 
     def _marks(self, table: Table, version: str | None, column: str) -> IdMarks:
-        path = self._path(table, version)
-        if (path, column) not in self._id_marks:
+        if (path := self._path(table, version)) not in self._saved_marks:
             source = Location(self.spark, path)
-            if not version and not source.exists():
+            if not source.exists():
                 return IdMarks()
-            folder = path if version else f"{self.folder(table)}/_input-{source.signature()}"
-            if saved := saved_marks(Location(self.spark, f"{folder}/{_MARKS}{column}")):
-                self._id_marks[path, column] = saved
-            else:
-                rows = self._stored(table, [version]).select(*{*table.ids, column})
-                self._keep_marks(path, folder, observe_marks(rows, rows.columns, discard, lambda: rows))
-        return self._id_marks[path, column]
-
-    def _keep_marks(self, path: str, folder: str, found: Mapping[str, IdMarks]) -> None:
-        for column, marks in found.items():
-            save_marks(Location(self.spark, f"{folder}/{_MARKS}{column}"), marks)
-            self._id_marks[path, column] = marks
+            folder = source if version else Location(self.spark, f"{self.folder(table)}/_input-{source.signature()}")
+            self._saved_marks[path] = SavedMarks(folder, lambda: self._stored(table, [version]), table.ids)
+        return self._saved_marks[path].of(column)
 
     def _write_rows(self, table: Table, rows: DataFrame, mode: str, rewritten: Collection[str] = ()) -> DataFrame:
         """Every `rewritten` partition gets a folder, so that even one without rows hides its earlier copies."""
@@ -257,12 +246,11 @@ class Warehouse:
         laid_out, names = (partitioning.gathered(rows), [partitioning.name]) if partitioning else (rows, None)
 
         def write(path: str) -> None:
-            def save(watched: DataFrame) -> None:
-                watched.write.parquet(path, partitionBy=names)
-
-            self._keep_marks(path, path, observe_marks(laid_out, table.ids, save, lambda: self._scan(table, [path])))
+            folder = Location(self.spark, path)
+            marks = SavedMarks(folder, lambda: self._scan(table, [path]), table.ids)
+            marks.observe(laid_out, lambda watched: watched.write.parquet(path, partitionBy=names))
             for value in rewritten:
-                Location(self.spark, f"{path}/{partitioning.name}={value}").make_folder()
+                folder.child(f"{partitioning.name}={value}").make_folder()
 
         version = self._write(table, mode, write)
         self._written_schemas[table.name] = rows.schema
