@@ -34,48 +34,64 @@ COMMON_OPENERS = """
 
 _LETTER = r"[\p{L}\p{M}]"
 _SIGN = "[%$€£¥°]"
-_PLAIN_TOKEN = rf"{_LETTER}++|[0-9]++(?:[.,][0-9]++)*+|{_SIGN}"
+_PLAIN_TOKEN = rf" ?({_LETTER}++|[0-9]++(?:[.,][0-9]++)*+|{_SIGN})"
 
 
 def _any_of(words: list[str]) -> str:
-    return rf"(?i:{'|'.join(filter(str.isalpha, words))})(?!{_LETTER})"
+    """A pattern for the words in any case. A look at the first letters turns most others away at once."""
+    spelled = list(filter(str.isalpha, words))
+    beginning = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*spelled))
+    return rf"(?i:(?={beginning})(?:{'|'.join(spelled)}))(?!{_LETTER})"
 
 
-_FIGURE = "[0-9]++(?:[.,/][0-9]++)*+"
-_NUMBER_WORD = rf"(?=(?i:[{''.join(sorted({word[0] for word in NUMBER_WORDS}))}])){_any_of(NUMBER_WORDS)}"
-_CAPITALISED = rf"\p{{Lu}}{_LETTER}*+"
+_NUMBER_WORD = _any_of(NUMBER_WORDS)
 _NAME_WORD = rf"(?=\p{{Lu}}\p{{M}}*+\p{{Ll}})(?!{_any_of(COMMON_OPENERS + NUMBER_WORDS + UNITS)}){_LETTER}++"
-_NUMBER_RUN = rf"(?:{_FIGURE}|{_NUMBER_WORD})(?:(?:(?<=hundred|thousand) and |[ -]){_NUMBER_WORD})*+"
-_NAME_RUN = rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NAME_WORD}(?:[ -]{_NAME_WORD})++"
-_SLOT_TOKEN = rf"(?=[\p{{L}}\p{{M}}0-9])(?:{_NUMBER_RUN}|{_NAME_RUN}|{_LETTER}++)|{_SIGN}"
+# Group 1 is a token and group 2 its first word. The empty groups tell which kind of further words may follow.
+_SLOT_TOKEN = rf"""(?x) \x20? (
+    (   (?: {_NUMBER_WORD} | [0-9]++ (?:[.,/][0-9]++)*+ ) (?<number>)
+      | (?= \p{{Lu}} {_LETTER}*+ [\x20-] \p{{Lu}} ) {_NAME_WORD} (?<name>)
+      | {_LETTER}++
+      | {_SIGN} )
+    (?: \k<number> (?: (?: (?<=hundred|thousand) \x20and\x20 | [\x20-] ) {_NUMBER_WORD} )++
+      | \k<name> (?: [\x20-] {_NAME_WORD} )++ )?
+)"""
 
 
 def tokens_of(text: Column, form: Column) -> Column:
     """A text's tokens: its words in lower case for the `PLAIN` form, and as written for the `TEMPLATE`."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(_PLAIN_TOKEN), 0)
-    return F.when(form == PLAIN, words).otherwise(F.regexp_extract_all(text, F.lit(_SLOT_TOKEN), 0))
+    return F.when(form == PLAIN, _plain_words(text)).otherwise(F.regexp_extract_all(text, F.lit(_SLOT_TOKEN), 1))
 
 
-def canonical(tokens: Column, form: Column) -> Column:
-    """Tokens as they are hashed: in the `TEMPLATE`, with placeholders."""
-    return F.when(form == PLAIN, tokens).otherwise(F.transform(tokens, template_of))
+def canonical(text: Column, form: Column) -> Column:
+    """The same tokens as they are hashed: in the `TEMPLATE`, with placeholders."""
+    first_words = F.regexp_extract_all(text, F.lit(_SLOT_TOKEN), 2)
+    return F.when(form == PLAIN, _plain_words(text)).otherwise(F.transform(first_words, _placeholder))
 
 
 def template_of(token: Column) -> Column:
     """A token's typed placeholder, or else the token in lower case."""
-
-    def placeholder(word: Column) -> Column:
-        capitalised = (F.ascii(token) != F.ascii(word)) & (token != F.upper(token))
-        return (
-            F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(UNITS), UNIT)
-            .when(capitalised & ~word.isin(COMMON_OPENERS), NAME)
-            .otherwise(word)
-        )
-
-    return bind(F.lower(F.substring_index(F.substring_index(token, " ", 1), "-", 1)), placeholder)
+    return bind(F.substring_index(F.substring_index(token, " ", 1), "-", 1), _placeholder)
 
 
 def is_slot(template: Column) -> Column:
     """Whether a canonical token is a placeholder."""
     return template.startswith("<")
+
+
+def _plain_words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_PLAIN_TOKEN), 1)
+
+
+def _placeholder(word: Column) -> Column:
+    def by_kind(lowered: Column) -> Column:
+        capitalised = (F.ascii(word) != F.ascii(lowered)) & (word != F.upper(word))
+        return (
+            F.when((word >= "0") & (word < ":") | lowered.isin(NUMBER_WORDS), NUMBER)
+            .when(lowered.isin(UNITS), UNIT)
+            .when(capitalised & ~lowered.isin(COMMON_OPENERS), NAME)
+            .otherwise(lowered)
+        )
+
+    # Most words begin with a small letter and stand for themselves, which is quick to see.
+    is_literal = (word >= "a") & (word < "{") & ~word.isin(NUMBER_WORDS + UNITS)
+    return F.when(is_literal, word).otherwise(bind(F.lower(word), by_kind))

@@ -23,13 +23,15 @@ _HIT = ["key", "item_no", "form", "length", "start - item_start AS shift"]
 
 
 def in_both_forms(texts: DataFrame) -> DataFrame:
-    """Each row with its `text` once for either `form`, with the `tokens` of that form."""
-    forms = texts.withColumn("form", F.explode(F.lit([PLAIN, TEMPLATE])))
-    return forms.withColumn("tokens", tokens_of(F.col("text"), F.col("form"))).drop("text")
+    """Each row once for either `form`, with that form's `tokens` and `hashed` tokens in place of its `text`."""
+    forms, text, form = texts.withColumn("form", F.explode(F.lit([PLAIN, TEMPLATE]))), F.col("text"), F.col("form")
+    # As the output of a generator, the list is not computed again for the filters that Spark derives from later ones.
+    hashed = forms.withColumn("hashed", F.explode_outer(F.array(canonical(text, form))))
+    return hashed.withColumn("tokens", tokens_of(text, form)).drop("text")
 
 
 def window_hits(texts: DataFrame, items: DataFrame, width: int, needed: int) -> DataFrame:
-    """Where `texts` (`key`, `text`) may follow `items` (`item_no`, `form`, `tokens`, `length`) for `needed` tokens.
+    """Where `texts` (`key`, `text`) may follow `items` (`in_both_forms`, with `item_no` and `length`).
 
     A hit has the `key`, the item, its `shift` in the text, and how many `alike_items` it stands for. Texts are
     probed at every token, in each width that the items' windows have. A template that is nearly all slots would
@@ -62,8 +64,7 @@ def _windows(rows: DataFrame, widths: Column) -> DataFrame:
     # Windows are cut from exploded rows because Spark compiles that, whereas it interprets a `transform`.
     starts = F.sequence(F.lit(1), F.greatest(F.size("hashed") - F.col("width") + 1, F.lit(1)))
     return (
-        rows.withColumn("hashed", F.explode_outer(F.array(canonical(F.col("tokens"), F.col("form")))))
-        .withColumn("width", F.explode(widths))
+        rows.withColumn("width", F.explode(widths))
         .withColumn("start", F.explode(starts))
         .withColumn("window", F.slice("hashed", F.col("start"), F.col("width")))
         .withColumn("hash", F.xxhash64("form", "window"))
@@ -83,17 +84,17 @@ def _representatives(items: DataFrame, crowded_runs: DataFrame, needed: int) ->
     Slots count with the first place of their value, since that decides which rewrites are consistent. Wording that
     is too short to be a leak by itself needs no item to stand for it.
     """
-    covered = crowded_runs.selectExpr("item_no", "explode(sequence(item_start, item_start + width - 1))")
-    shared = items.join(covered.groupBy("item_no").agg(F.sort_array(F.collect_set("col")).alias("places")), "item_no")
+    covered = crowded_runs.selectExpr("item_no", "explode(sequence(item_start, item_start + width - 1)) AS at")
+    shared = items.join(covered.groupBy("item_no").agg(F.sort_array(F.collect_set("at")).alias("places")), "item_no")
     enough = shared.withColumn("needed", F.least("length", F.lit(needed))).filter("size(places) >= needed")
     kept = enough.withColumn("kept", F.expr("transform(places, place -> element_at(tokens, place))"))
 
-    def described(token: Column, at: Column) -> Column:
-        first_use = F.when(is_slot(token), F.array_position("kept", F.get("kept", at)))
-        return F.struct(F.get("places", at) - F.get("places", 0), token, first_use)
+    def described(place: Column) -> Column:
+        token = F.element_at("hashed", place)
+        first_use = F.when(is_slot(token), F.array_position("kept", F.element_at("tokens", place)))
+        return F.struct(place - F.get("places", 0), token, first_use)
 
-    wording = F.transform(canonical(F.col("kept"), F.col("form")), described)
-    classes = kept.groupBy("form", "needed", wording)
+    classes = kept.groupBy("form", "needed", F.transform("places", described))
     chosen = classes.agg(F.expr("min_by(item_no, tokens) AS item_no"), F.expr("int(count(*)) AS alike_items"))
     return chosen.select("item_no", "alike_items")
 
