@@ -100,7 +100,7 @@ class Outline(HTMLParser):
         self._pop_to(1)
 
     def handle_data(self, data: str) -> None:
-        self._pieces.append(data)
+        self._pieces.append(data.replace("\0", ""))
 
     def handle_comment(self, data: str) -> None:
         self._end_text(0)
@@ -118,13 +118,14 @@ class Outline(HTMLParser):
         self.handle_starttag(tag, attrs, self_closing=True)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag != "form":
+        if tag not in ("html", "head", "body", "form"):
             self._close(*_ENDED_BY_END_TAG.get(tag) or (_written(tag), "block scope"))
-        elif (depth := self._depths["form"][-1]) > self._depths["cell scope"][-1]:
+        elif tag == "form" and (depth := self._depths[tag][-1]) > self._depths["cell scope"][-1]:
             # The form ends as soon as the blocks that are still open in it have.
             while self._stack[-1]["tag"] in ("dd", "dt", "li", "option", "p"):
                 self._pop_to(len(self._stack) - 1)
-            self._stack[depth]["closing"] = True
+            if depth < len(self._stack):
+                self._stack[depth]["closing"] = True
             self._pop_to(len(self._stack))
 
     def parse_starttag(self, i: int) -> int:
@@ -179,6 +180,8 @@ class Outline(HTMLParser):
             self._pieces.clear()
 
     def _start(self, tag: str, attributes: dict, self_closing: bool, end: int) -> None:
+        if tag == "form" and (depth := self._depths[tag][-1]) and "closing" not in self._stack[depth]:
+            return
         if tag in _NEVER_FOREIGN:
             self._close("any foreign", "foreignobject")
         if tag in _BLOCKS:

@@ -34,6 +34,7 @@ def texts(html, tag):
         ("<script><!-- <script> --></script>a<script><!--><script></script>b<script><!--</script>c", ["a", "b", "c"]),
         ("<svg><text>a<![CDATA[<b>&lt;]]></text></svg><![CDATA[comment]]><svg><![CDATA[cut", ["a<b>&lt;", "cut"]),
         ("<xmp>&lt;</xmp><textarea>&lt;</textarea>", ["&lt;", "<"]),
+        ("a\0b<p>\0", ["ab"]),
         ("", []),
         pytest.param(f"a&#{'9' * 5000};&lt;", ["a�<"], id="endless entity"),
     ],
@@ -64,6 +65,8 @@ def test_text_nodes(html, nodes):
         ("<a><div>a</a>b</div>c", "a", ["a"]),
         ("<form><div>a</form>b</div>c", "form", ["a b"]),
         ("<form><p>a</form>b", "p", ["a"]),
+        ("<form><p>a<form>b", "p", ["a b"]),
+        ("<body><span>a</body></html>b", "span", ["a b"]),
         ("<h1>a<h2>b</h2>c", "h1", ["a"]),
     ],
 )
@@ -113,7 +116,8 @@ def test_time_grows_in_proportion_to_a_hostile_page(opening, stray):
     assert seconds(16_000) < 32 * seconds(2_000) + 0.1
 
 
-_PIECES = "< > </ = \" ' <!-- --> <p> </p> <table> </table> <tr> <td> <dl> <dd> <template> </template> <script>"
+_PIECES = """< > </ = " ' <!-- --> <p> </p> <table> </table> <tr> <td> <dl> <dd> <template> </template> <script>
+    <form> </form> <li> <h1> <svg> <![CDATA[ ]]> </a>"""
 
 
 @settings(database=None, deadline=None)
