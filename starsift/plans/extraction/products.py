@@ -1,5 +1,7 @@
 """Product records from product pages."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,13 @@ def with_product(pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     Brand and SKU come from JSON-LD, or else from the specifications. Failing both, the first word of the
     heading is taken as the brand.
     """
+    parts, fields = _product_columns(shop)
+    return pages.withColumns(parts).withColumns(fields).drop(*parts)
+
+
+@cache
+def _product_columns(shop: Shop) -> tuple[dict[str, Column], dict[str, Column]]:
+    """What is selected from a page, and the fields made of that. A stream builds these expressions only once."""
     page = F.col("page")
     parts = {
         "heading": empty_to_null(bind(F.get(tagged(page["elements"], "h1"), 0), lambda first: text_of(page, first))),
@@ -55,7 +64,6 @@ def with_product(pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
         "specs": spec_elements(page),
         "items": F.transform(page["items"], _describe_item),
     }
-    selected = pages.withColumns({name: F.when(F.col("kind") == "product", part) for name, part in parts.items()})
     heading, description, specs, items = map(F.col, parts)
     fields = {
         "title": F.coalesce(heading, F.lit(UNKNOWN_TITLE)),
@@ -71,8 +79,7 @@ def with_product(pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
         "specs_json": F.when(F.size(specs) > 0, F.to_json(spec_values(page, specs))),
         "spec_count": F.size(specs),
     }
-    # As columns of their own, the fields that a query does not use are never computed.
-    return selected.withColumns(fields).drop(*parts)
+    return {name: F.when(F.col("kind") == "product", part) for name, part in parts.items()}, fields
 
 
 def _product_pages(snapshots: DataFrame) -> DataFrame:

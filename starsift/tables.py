@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql.types import StructType
+
 from starsift.sources.partitions import Partitioning, by_hash
 
 
@@ -24,7 +26,7 @@ class Table:
     @property
     def columns(self) -> list[str]:
         """The names in the declared schema."""
-        return [field.split()[0] for field in self.schema.split(",")]
+        return StructType.fromDDL(self.schema).names
 
 
 CATEGORIES = Table("categories", "id BIGINT, name STRING, url STRING", ids=("id",))
