@@ -8,7 +8,7 @@ matrices, which are split in turn. A half that holds none of the wanted eigenval
 import numpy as np
 
 _EPSILON = np.finfo(float).eps
-# A block whose entries are this small, relative to the whole matrix, is rounding noise.
+# Differences this small, relative to the norm of their matrix, are rounding noise.
 _NOISE = 16 * _EPSILON
 _MAX_POLAR_STEPS = 12
 _MAX_SHIFTS = 64
@@ -19,11 +19,11 @@ def leading_eigenpairs(matrix: np.ndarray, wanted: int) -> tuple[np.ndarray, np.
 
     The largest entry of each vector is positive. Equal eigenvalues get some orthonormal basis of their space.
     """
-    noise = _NOISE * np.linalg.norm(matrix)
     found = [np.empty((len(matrix), 0))]
     pending, missing = [(np.eye(len(matrix)), matrix)], min(wanted, len(matrix))
     while missing > 0:
         basis, block = pending.pop()
+        noise = _NOISE * np.linalg.norm(block)
         if _spread(block) <= noise:
             found.append(basis[:, :missing])
             missing -= len(block)
