@@ -156,9 +156,12 @@ def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def _quantised(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and the whole-number `levels` of every embedding whose entries are all finite and in range."""
-    scaled = f"{QUANTUM_STEPS} * double(entry)"
-    usable = embeddings.select("vec_id", "embedding").filter(f"forall(embedding, entry -> abs({scaled}) < 9e18)")
-    return usable.selectExpr("vec_id", f"transform(embedding, entry -> floor({scaled}) + {QUANTUM_ZERO}) AS levels")
+    entries = embeddings.select("vec_id", F.col("embedding").cast("array<double>"))
+    # NaN counts as the greatest value, and a search that fails in an array with a null gives null.
+    limit, has_no_null = 9e18 / QUANTUM_STEPS, ~F.array_contains("embedding", float("inf"))
+    usable = entries.filter((F.array_max("embedding") < limit) & (F.array_min("embedding") > -limit) & has_no_null)
+    levels = F.transform("embedding", lambda entry: F.floor(QUANTUM_STEPS * entry) + QUANTUM_ZERO)
+    return usable.select("vec_id", levels.alias("levels"))
 
 
 def _deviation(fitted: DataFrame, count: int) -> Column:

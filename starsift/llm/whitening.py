@@ -67,7 +67,7 @@ class Whitening:
     def identity_error(self, rows: DataFrame, column: str = "embedding") -> float:
         """Whiten the rows, and measure by how much any entry of their covariance misses the identity matrix."""
         kept = len(self.variances)
-        measured = moments(rows.select(self.apply(rows.sparkSession, F.col(column))), kept)
+        measured = moments(rows.select(self.apply(rows.sparkSession, F.col(column))), np.zeros(kept))
         return float(np.abs(measured.covariance - np.eye(kept)).max(initial=0))
 
 
@@ -83,7 +83,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", components: int |
         raise ValueError("components must be positive")
     lengths = rows.groupBy(F.array_size(column).alias("length")).count().filter("length > 0")
     dimensions = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0] or 0
-    measured = moments(rows.select(column), dimensions)
+    measured = moments(rows.select(column), _mean(rows.select(column), dimensions))
     variances, vectors = leading_eigenpairs(measured.covariance, components or dimensions)
     varies = variances > LEAST_EXPLAINED * measured.covariance.trace()
     return Whitening(measured, vectors[:, varies], variances[varies])
@@ -95,29 +95,31 @@ def whiten(rows: DataFrame, column: str = "embedding", components: int | None =
     return rows.withColumn(column, whitening.apply(rows.sparkSession, F.col(column)))
 
 
-def moments(vectors: DataFrame, dimensions: int) -> Moments:
-    """The moments of the usable vectors of a one-column table, in two passes: they are centred before multiplying."""
-
-    def with_ones(block: np.ndarray) -> np.ndarray:
-        return np.column_stack([block, np.ones(len(block))])
-
-    totals = _summed(vectors, dimensions, lambda block: with_ones(block).sum(axis=0, keepdims=True))
-    if not totals.size:
-        return Moments(0, np.zeros(dimensions), np.zeros(dimensions), np.zeros((dimensions, dimensions)))
-    count = int(totals[0, -1])
-    origin = totals[0, :-1] / count
+def moments(vectors: DataFrame, origin: np.ndarray) -> Moments:
+    """The moments of the usable vectors of a one-column table, which are centred on `origin` before multiplying."""
 
     def products(block: np.ndarray) -> np.ndarray:
-        centred = with_ones(block - origin)
+        centred = _with_ones(block - origin)
         return centred.T @ centred
 
-    means = _summed(vectors, dimensions, products) / count
+    sums = _summed(vectors, len(origin), products)
+    count = int(sums[-1, -1])
+    means = sums / max(count, 1)
     offset, covariance = means[-1, :-1], (means + means.T)[:-1, :-1] / 2
     # Copies of one vector have no variance, whatever the rounding of their mean has left.
     varies = covariance.trace() > (1 + LEAST_EXPLAINED) * (offset @ offset)
     return Moments(count, origin, offset, (covariance - np.outer(offset, offset)) * varies)
 
 
+def _mean(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    (sums,) = _summed(vectors, dimensions, lambda block: _with_ones(block).sum(axis=0, keepdims=True))
+    return sums[:-1] / max(sums[-1], 1)
+
+
+def _with_ones(block: np.ndarray) -> np.ndarray:
+    return np.column_stack([block, np.ones(len(block))])
+
+
 def _usable_block(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """Which of the vectors are usable, and those as the rows of a matrix."""
     usable = vectors.value_lengths().fill_null(-1).to_numpy() == dimensions
@@ -128,7 +130,7 @@ def _usable_block(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.nd
 
 
 def _summed(vectors: DataFrame, dimensions: int, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of the matrices that `measure` makes of blocks of vectors; empty if there is no vector."""
+    """The sum of the matrices that `measure` makes of blocks of vectors."""
     ship_with_tasks()
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,4 +145,6 @@ def _summed(vectors: DataFrame, dimensions: int, measure: Callable[[np.ndarray],
 
     parts = vectors.toDF("vector").select(F.col("vector").cast("array<double>")).mapInArrow(sum_task, _MATRIX_ROWS)
     lines = parts.groupBy("line").applyInArrow(sum_line, _MATRIX_ROWS).toArrow().sort_by("line")
-    return lines["entries"].combine_chunks().flatten().to_numpy().reshape(len(lines), dimensions + 1)
+    if not len(lines):
+        return measure(np.empty((0, dimensions)))
+    return lines["entries"].combine_chunks().flatten().to_numpy().reshape(len(lines), -1)
