@@ -41,7 +41,9 @@ def release_reviews(warehouse: Warehouse, order: list[str] = FEED_ORDER, stored_
         return
     if stored_urls is None:
         awaited = materialize(waiting_reviews(warehouse).selectExpr("product_url AS url").distinct())
-        stored_urls = materialize(warehouse.matching(PRODUCTS, awaited).select("url"))
+        stored_urls, (found,) = observed(warehouse.matching(PRODUCTS, awaited).select("url"), materialize, F.count("*"))
+        if not found:
+            return
     held = reduce(DataFrame.union, (warehouse.matching(table, stored_urls.toDF("product_url")) for table in tables))
     due, (count,) = observed(held, materialize, F.count("*"))
     if not count:

@@ -41,6 +41,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # The default of 100 compiled classes is too few for a stream to reuse them from batch to batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan anew after every stage; the short form is much quicker to write.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

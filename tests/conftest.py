@@ -21,8 +21,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny jobs, whose time goes into describing plans and creating files.
-        "spark.sql.ui.explainMode": "simple",
+        # The tests run thousands of tiny jobs, so keep few of their plans and make creating files cheap.
         "spark.sql.ui.retainedExecutions": "200",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",

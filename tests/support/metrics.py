@@ -34,7 +34,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         listed = history.executionsList(max(history.executionsCount() - count, 0), count)
         return [execution.executionId() for execution in _each(listed)]
 
-    work, before, first_job = Work(), max(latest_executions(1), default=-1), context.dagScheduler().numTotalJobs()
+    work, before, first_job = Work(), max(latest_executions(50), default=-1), context.dagScheduler().numTotalJobs()
     yield work
     work.jobs = context.dagScheduler().numTotalJobs() - first_job
     for execution in (id for id in latest_executions(100) if id > before):
