@@ -85,8 +85,10 @@ def chunk_ends(hashes: Column, are_full: Column, chunking: Chunking) -> Column:
         forced = F.array_append(F.flatten(F.array_compact(around_full)), F.size(hashes))
         return F.array_union(F.transform(rolled, lowest_from).cast("array<int>"), forced)
 
-    at_gaps = F.transform(F.slice(hashes, 2, F.size(hashes)), lambda _, at: _rolled(hashes, at + 1, chunking.window))
-    return F.sort_array(F.filter(bind(at_gaps, ends), lambda end: end > 0))
+    def at_gaps(listed: Column) -> Column:
+        return F.transform(F.slice(listed, 2, F.size(listed)), lambda _, at: _rolled(listed, at + 1, chunking.window))
+
+    return F.sort_array(F.filter(bind(bind(hashes, at_gaps), ends), lambda end: end > 0))
 
 
 def _lines() -> Column:
