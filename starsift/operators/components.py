@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrow import ship_with_tasks
 from starsift.operators.keyed import lookup
+from starsift.operators.salting import salted_lookup
 from starsift.sources.scratch import materialize
 
 _BATCHES_PER_CONTRACTION = 200
@@ -56,13 +57,13 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link on from its root to that root's own lowest root."""
+    """Move every link on from its root to that root's own lowest root. A giant component's root is a hot key."""
     onward = _lowest_roots(links).withColumnRenamed("node", "root")
-    return lookup(links, onward, ["root"]).selectExpr("node", "coalesce(lowest, root) AS root")
+    return salted_lookup(links, onward, ["root"], "node").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and all its roots, to the lowest of them."""
+    """Link every node, and all its roots, to the lowest of them. Contraction has left it one root per chunk."""
     lowest = lookup(links, _lowest_roots(links), ["node"])
     return lowest.selectExpr("stack(2, node, lowest, root, lowest) AS (node, root)")
 

@@ -7,9 +7,11 @@ of one more pass over the key column.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.keyed import lookup
+
 # At most 100 keys can have this share of the rows, which bounds both the list and the copies made for it.
 HOT_SHARE = 0.01
 
@@ -32,9 +34,35 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: Sequence, row_
     """An inner join that scatters the rows of each `hot` key by `row_id` and copies their row of `table`."""
     if not hot:
         return rows.join(table, key)
+    scattered, repeated = _salted(rows, table, F.col(key).isin(list(hot)), row_id)
+    return scattered.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` that scatters the rows of hot keys, null included, by `row_id`, unless `table` is broadcast.
+
+    Hot keys are found in a pass over the key columns of `rows`. If those are costly to compute, pass a `census`: a
+    table in which the keys are about as frequent. It decides only how level the tasks are, never the result.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, key, how)
+    # A hash depends on the type, and both sides must agree on which keys are hot.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    hot = hot_keys((rows if census is None else census).select(key_hash.alias("hash")), "hash")
+    return lookup(*_salted(rows, table, key_hash.isin(hot), row_id), [*key, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, table: DataFrame, is_hot: Column, row_id: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_salt`. A hot key's rows get one of many, and its row of `table` gets each of them."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
-    copies = F.when(F.col(key).isin(list(hot)), salts).otherwise(1).cast("bigint")
+    copies = F.when(is_hot, salts).otherwise(1).cast("bigint")
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), copies))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return scattered.join(repeated, [key, "_salt"]).drop("_salt")
+    return scattered, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import has_content, squash, words
 from starsift.operators.components import connected_components
-from starsift.operators.keyed import lookup, vote
+from starsift.operators.keyed import vote
+from starsift.operators.salting import salted_lookup
 from starsift.operators.set_similarity import jaccard_join
 from starsift.plans.export.cleaning import usable_reviews
 from starsift.plans.ratings.smoothing import with_ratings
@@ -39,7 +40,7 @@ def grouped_listings(products: DataFrame, link_fillers: bool = True) -> DataFram
     codes = F.posexplode(F.array(squash("sku"), squash("source_product_id"))).alias("scheme", "code")
     coded = products.select("id", codes).filter(F.col("code") != "" if link_fillers else ~_is_filler(F.col("code")))
     firsts = coded.groupBy("scheme", "code").agg(F.min("id").alias("first_id"))
-    roots = connected_components(lookup(coded, firsts, ["scheme", "code"]).select("id", "first_id"))
+    roots = connected_components(salted_lookup(coded, firsts, ["scheme", "code"], "id").select("id", "first_id"))
     rooted = products.join(roots, F.expr("id = node"), "left")
     return rooted.selectExpr("id AS product_id", "coalesce(root, id) AS group_id", "category_id")
 
@@ -52,7 +53,7 @@ def identity_groups(products: DataFrame, reviews: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("reviews").alias("group_reviews")
     )
-    return lookup(members.drop("reviews"), groups, ["group_id"])
+    return salted_lookup(members.drop("reviews"), groups, ["group_id"], "product_id")
 
 
 def group_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:

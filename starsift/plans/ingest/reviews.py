@@ -14,6 +14,7 @@ from starsift.functions.text import has_content
 from starsift.functions.urls import canonical_url, comments_url
 from starsift.operators.ids import IdMarks, with_new_ids
 from starsift.operators.keyed import first_per_key, last_per_key, lookup
+from starsift.operators.salting import salted_lookup
 from starsift.plans.export.cleaning import combined_text
 from starsift.shop import DEFAULT_SHOP, Shop
 from starsift.sources.observed import observed
@@ -77,7 +78,7 @@ class AppendedReviews(NamedTuple):
     def outcomes(self) -> DataFrame:
         """Every attempt with its `outcome`."""
         winners = self.claims.selectExpr(*_CLAIM, "delivery AS claimed_by")
-        return lookup(self.attempts, winners, _CLAIM).withColumn("outcome", F.expr(_OUTCOME))
+        return salted_lookup(self.attempts, winners, _CLAIM, "delivery").withColumn("outcome", F.expr(_OUTCOME))
 
     def with_review_ids(self) -> DataFrame:
         """Every attempt with the `review_id` under which this append or an earlier one stored that very delivery."""
@@ -149,9 +150,14 @@ def product_ids(products: DataFrame) -> DataFrame:
     return products.groupBy(F.expr("url AS product_url")).agg(F.expr("min(id) AS product_id"))
 
 
-def review_attempts(shaped: DataFrame, known: DataFrame) -> Attempts:
-    """Give shaped reviews their identity, and the `product_id` that is `known` for their `product_url`."""
-    linked, unknown = _with_identity(lookup(shaped, known, ["product_url"])), F.isnull("product_id")
+def review_attempts(shaped: DataFrame, known: DataFrame, source: DataFrame) -> Attempts:
+    """Give shaped reviews their identity, and the `product_id` that is `known` for their `product_url`.
+
+    The URLs of their `source`, the feed or pages that they come from, tell which products have too many for one task.
+    """
+    urls = source.select(canonical_url("product_url").alias("product_url"))
+    linked = _with_identity(salted_lookup(shaped, known, ["product_url"], "delivery", census=urls))
+    unknown = F.isnull("product_id")
     months = F.collect_set(F.when(~unknown, REVIEW_IDENTITIES.partitioning.value()))
     rows, found = observed(linked, materialize, F.count_if(unknown), months)
     return Attempts(rows, *found)
@@ -180,7 +186,7 @@ def append_reviews(warehouse: Warehouse, attempts: Attempts, order: list[str]) -
 def feed_attempts(warehouse: Warehouse, feed: DataFrame, shop: Shop = DEFAULT_SHOP) -> Attempts:
     """The reviews of a feed, linked to the stored products."""
     products = warehouse.matching(PRODUCTS, feed.select(canonical_url("product_url").alias("url")))
-    return review_attempts(shape_feed(feed, shop), product_ids(products))
+    return review_attempts(shape_feed(feed, shop), product_ids(products), feed)
 
 
 def append_review_feed(
@@ -226,7 +232,7 @@ def compact_reviews(warehouse: Warehouse) -> DataFrame:
     survivors = warehouse.replace(COMPACTED_REVIEWS, earliest.drop("text_start"))
 
     repeated = survivors.filter("copies > 1").withColumn("text_start", text_start())
-    members = lookup(reviews, repeated.selectExpr(*key, "id AS surviving_id"), key, "inner")
+    members = salted_lookup(reviews, repeated.selectExpr(*key, "id AS surviving_id"), key, "id", "inner")
     removed = members.filter("id != surviving_id").selectExpr("id AS removed_id", "surviving_id")
     warehouse.replace(REMOVED_REVIEWS, removed)
     return survivors

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.pages import outline
 from starsift.operators.keyed import lookup
 from starsift.operators.parallelism import spread
+from starsift.operators.salting import salted_lookup
 from starsift.plans.crawl.visits import (
     PAGE_ORDER,
     VISIT,
@@ -104,7 +105,8 @@ def _accepted_products(pages: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _accepted_reviews(pages: DataFrame, visits: DataFrame, shop: Shop) -> DataFrame:
-    counted = lookup(pages.filter("kind = 'reviews'"), visits.select(*VISIT, "page_ids"), VISIT, "inner")
+    review_pages = pages.filter("kind = 'reviews'")
+    counted = salted_lookup(review_pages, visits.select(*VISIT, "page_ids"), VISIT, "snapshot_id", "inner")
     parsed = explode_reviews(counted.filter("array_contains(page_ids, snapshot_id)"), *VISIT, *PAGE_ORDER)
     return shape_reviews(parsed, "page", ["snapshot_id", "pos"], shop)
 
@@ -142,7 +144,7 @@ def ingest_snapshots(
     if streamed:
         # A late visit writes no product, but its reviews count.
         known = product_ids(warehouse.matching(PRODUCTS, visits.selectExpr("product_url AS url")))
-    attempts = review_attempts(_accepted_reviews(pages, visits, shop), known)
+    attempts = review_attempts(_accepted_reviews(pages, visits, shop), known, pages)
     reviews = append_reviews(warehouse, attempts, ["fetched_at", *PAGE_ORDER, "pos"])
     return Ingested(visits.drop("page_ids", "error"), reviews)
 

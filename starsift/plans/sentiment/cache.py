@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.keyed import lookup
+from starsift.operators.salting import salted_lookup
 from starsift.plans.sentiment.labelling import with_sentiment
 from starsift.plans.sentiment.scorer import Scorer
 from starsift.sources.scratch import materialize
@@ -31,4 +31,5 @@ def label_with_cache(warehouse: Warehouse, reviews: DataFrame, scorer: Scorer) -
     known = reused.withColumn("origin", F.lit("reused")).unionByName(
         fresh.withColumn("origin", F.lit("classified"))
     )
-    return lookup(reviews, known, ["digest"]).select("review_id", "sentiment", "sent_score", "origin")
+    labelled = salted_lookup(reviews, known, ["digest"], "review_id")
+    return labelled.select("review_id", "sentiment", "sent_score", "origin")

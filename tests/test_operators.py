@@ -15,6 +15,7 @@ from starsift.operators.heavy_hitters import heavy_hitters
 from starsift.operators.ids import IdMarks, with_new_ids
 from starsift.operators.keyed import first_per_key, last_per_key, lookup, vote
 from starsift.operators.ordering import median_by_position, with_position, with_ranks
+from starsift.operators.salting import salted_lookup
 from starsift.operators.sampling import exact_sample
 from starsift.operators.set_similarity import jaccard_join
 from starsift.operators.two_way_ridge import two_way_ridge
@@ -54,6 +55,23 @@ def test_lookup_matches_null_keys(table, members):
     assert_same_rows(found, [row | {"count": sizes[row["team"]]} for row in members])
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_lookup_whatever_the_key_types_or_the_census(table, how):
+    key = ["team", "score"]
+    sizes = table.filter("score > 2").groupBy("team", F.col("score").cast("bigint").alias("score")).count()
+    expected = rows_of(lookup(table, sizes, key, how))
+    assert_same_rows(salted_lookup(table, sizes, key, "id", how), expected)
+    assert_same_rows(salted_lookup(table, sizes, key, "id", how, census=table.limit(0)), expected)
+
+
+def test_a_salted_lookup_scatters_a_hot_null_key(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(7000).selectExpr("id", "if(id % 2 = 0, NULL, id) AS team")
+    joined = salted_lookup(rows, rows.groupBy("team").agg(F.count("*").alias("size")), ["team"], "id")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("size").alias("matched"))
+    assert sum(values(tasks, "matched")) == 7000 and max(values(tasks, "matched")) < 1750
+
+
 def test_vote(spark):
     rows = [("tie", "b", 9, 2), ("tie", "a", 8, 1), ("tie", "a", None, 1), ("none", None, None, 1)]
     rows += [("blank", "", None, 2), ("blank", "a", 1, 1), ("blank", None, None, 9)]
