@@ -1,7 +1,8 @@
 """Storing the reviews that arrived before their product, once it is there.
 
 A released review moves from its holding table to a log that no release ever reads. So a release costs what is
-waiting and what is due, however large the store and the history of releases have grown.
+waiting and what is due, however large the store and the history of releases have grown. Some products never come,
+so the waiting reviews pile up too. Only their keys are read, and only when there are new products to look for.
 """
 
 from functools import reduce
@@ -24,6 +25,8 @@ RELEASE_LOG = Table(
     key=UNKNOWN_PRODUCT_REVIEWS.key,
     partitioning=by_day("fetched_at"),
 )
+# The id marks of the products for which `release_for_new_products` has looked.
+CHECKED_PRODUCTS = Table("checked_products", "id BIGINT", ids=("id",))
 _HOLDING_TABLES = (UNKNOWN_PRODUCT_REVIEWS, WAITING_REVIEWS)
 
 _OUTCOME = "CASE WHEN product_id IS NULL THEN 'waiting' WHEN review_id IS NULL THEN 'duplicate' ELSE 'inserted' END"
@@ -44,17 +47,38 @@ def release_reviews(warehouse: Warehouse, order: list[str] = FEED_ORDER, stored_
         stored_urls, (found,) = observed(warehouse.matching(PRODUCTS, awaited).select("url"), materialize, F.count("*"))
         if not found:
             return
-    held = reduce(DataFrame.union, (warehouse.matching(table, stored_urls.toDF("product_url")) for table in tables))
-    due, (count,) = observed(held, materialize, F.count("*"))
-    if not count:
+    if not (due := _due_reviews(warehouse, tables, stored_urls.toDF("product_url"))):
         return
-    attempts = feed_attempts(warehouse, due)
+    attempts = feed_attempts(warehouse, materialize(reduce(DataFrame.union, due.values())))
     released = append_reviews(warehouse, attempts, order).with_review_ids().filter("product_id IS NOT NULL")
     logged = warehouse.append(RELEASE_LOG, released.select(RELEASE_LOG.columns))
-    for table in tables:
+    for table in due:
         warehouse.retire(table, logged)
 
 
+def release_for_new_products(warehouse: Warehouse) -> None:
+    """Release the reviews of the products stored since the last call. Without new products, no Spark job runs.
+
+    A job that stores products misses a review that is being held at that very moment, so a stream of reviews calls
+    this before each batch. The marks are taken first and saved last, which makes a stop in between harmless.
+    """
+    if not any(map(warehouse.current_folders, _HOLDING_TABLES)):
+        return
+    checked, stored = (warehouse.id_marks({table: "id"}) for table in (CHECKED_PRODUCTS, PRODUCTS))
+    if checked.cover(stored):
+        return
+    new_urls = warehouse.read(PRODUCTS).filter(checked.is_new("id")).select("url")
+    release_reviews(warehouse, stored_urls=materialize(new_urls) if checked.highest else None)
+    marks = F.explode(F.lit(list(stored.highest)).cast("array<bigint>")).alias("id")
+    warehouse.labelled("").replace(CHECKED_PRODUCTS, warehouse.spark.range(1, numPartitions=1).select(marks))
+
+
+def _due_reviews(warehouse: Warehouse, tables: list[Table], urls: DataFrame) -> dict[Table, DataFrame]:
+    """The rows for the URLs in each table that has any. Their days are found from the keys, before any text is read."""
+    days = {table: table.partitioning.touched_by(warehouse.matching(table, urls)) for table in tables}
+    return {table: warehouse.matching(table, urls, days[table]) for table in tables if days[table]}
+
+
 def waiting_reviews(warehouse: Warehouse) -> DataFrame:
     """The feed rows that are held at present. One that both a job and the stream hold appears twice."""
     return reduce(DataFrame.union, (warehouse.read(table, missing_ok=True) for table in _HOLDING_TABLES))

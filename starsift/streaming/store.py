@@ -6,7 +6,7 @@ Their state is the tables themselves, so they share every rule with the batch jo
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.plans.ingest.held import release_reviews
+from starsift.plans.ingest.held import release_for_new_products
 from starsift.plans.ingest.products import feed_records, upsert_products
 from starsift.plans.ingest.reviews import append_review_feed
 from starsift.plans.ingest.visits import ingest_snapshots
@@ -41,7 +41,7 @@ def follow_review_feed(warehouse: Warehouse, inbox: str, interval: str | None =
     """Append parsed reviews as they arrive, unless the store has them, and held ones whose product has come."""
 
     def append(batch: Warehouse, feed: DataFrame) -> None:
-        release_reviews(batch)
+        release_for_new_products(batch)
         append_review_feed(batch, feed)
 
     stream = read_inbox(warehouse.spark, REVIEW_FEED, inbox)
