@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.urls import canonical_url
-from starsift.operators.keyed import lookup
+from starsift.operators.salting import salted_lookup
 from starsift.plans.ingest.held import WAITING_REVIEWS
 from starsift.sources.partitions import by_day
 from starsift.sources.scratch import materialize
@@ -29,19 +29,22 @@ def _link(batch: Warehouse, arrivals: DataFrame) -> None:
     """Link the batch's reviews of products seen before, and all held reviews of those that it is the first to show.
 
     Every table is narrowed to the batch's URLs where it lies. The sightings are written last, so that a replay
-    still finds the same products new.
+    still finds the same products new. Only those earlier than any on record are kept, so their table grows with the
+    products and not with the feed.
     """
     arrivals = materialize(arrivals.distinct(), batch.spark)
     urls, reviews = arrivals.select("product_url"), arrivals.filter("product_seen_at IS NULL").drop("product_seen_at")
     stored = batch.matching(PRODUCTS, urls.toDF("url")).selectExpr("url AS product_url")
-    held = batch.append(WAITING_REVIEWS, lookup(reviews, stored, ["product_url"], "left_anti"))
+    held = batch.append(WAITING_REVIEWS, salted_lookup(reviews, stored, ["product_url"], "feed_id", "left_anti"))
 
     sightings = _first_sightings(arrivals.filter("product_seen_at IS NOT NULL"))
-    seen_before = batch.matching(PRODUCT_SIGHTINGS, urls).select("product_url").distinct()
-    first_seen = sightings.join(seen_before, "product_url", "left_anti").select("product_url")
-    at_once = lookup(held, seen_before, ["product_url"], "left_semi")
+    seen_before = _first_sightings(batch.matching(PRODUCT_SIGHTINGS, urls)).toDF("product_url", "on_record")
+    compared = sightings.join(seen_before, "product_url", "left")
+    first_seen = compared.filter("on_record IS NULL").select("product_url")
+    at_once = salted_lookup(held, seen_before.select("product_url"), ["product_url"], "feed_id", "left_semi")
     batch.append(LINKED_REVIEWS, at_once.unionByName(batch.matching(WAITING_REVIEWS, first_seen)))
-    batch.append(PRODUCT_SIGHTINGS, sightings)
+    earliest = compared.filter("on_record IS NULL OR product_seen_at < on_record")
+    batch.append(PRODUCT_SIGHTINGS, earliest.select(PRODUCT_SIGHTINGS.columns))
 
 
 def follow_pending_reviews(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
@@ -60,4 +63,4 @@ def held_reviews(warehouse: Warehouse) -> DataFrame:
     unlinked = warehouse.read(WAITING_REVIEWS, missing_ok=True).join(linked, "feed_id", "left_anti")
     reviews = linked.union(unlinked.selectExpr("feed_id", "product_url", "'waiting'"))
     sightings = warehouse.read(PRODUCT_SIGHTINGS, missing_ok=True)
-    return lookup(reviews, _first_sightings(sightings), ["product_url"])
+    return salted_lookup(reviews, _first_sightings(sightings), ["product_url"], "feed_id")

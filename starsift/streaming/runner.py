@@ -1,12 +1,12 @@
 """Reading inboxes and running a function on each micro-batch."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from starsift.sources.files import Location, escape_glob
@@ -17,6 +17,7 @@ from starsift.tables import Table
 BatchHandler = Callable[[Warehouse, DataFrame], object]
 
 MAX_BATCH_BYTES = 2**40
+MAX_BATCH_FILES = 100_000
 
 
 def read_inbox(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
@@ -88,13 +89,15 @@ def start_deliveries(
     """Like `start_stream` for an inbox whose deliveries, each a file or folder in it, must not be parted.
 
     Spark's own limit on a micro-batch could cut through a folder. So the stream only finds the new files, and
-    `handle` gets a backlog in portions of whole deliveries, oldest first, each under a label of its own.
+    `handle` gets a backlog in portions of whole deliveries, oldest first, each under a label of its own. Spark groups
+    and sorts the files, and their list is fetched one partition at a time.
     """
     spark = warehouse.spark
     root = Location(spark, f"{inbox}/{table.name}").qualified()
 
     def handle_portions(batch: Warehouse, files: DataFrame) -> None:
-        for number, paths in enumerate(_portions(files.distinct().collect(), root)):
+        deliveries = _deliveries(materialize(files.distinct(), spark), root)
+        for number, paths in enumerate(_portions(deliveries.toLocalIterator())):
             rows = spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
             with scratch_scope(spark):
                 handle(batch.labelled(f"{batch.label}.{number}"), rows)
@@ -104,23 +107,25 @@ def start_deliveries(
     return start_stream(warehouse, name, stream, handle_portions, interval)
 
 
-def _portions(files: Iterable[Row], root: str) -> Iterator[list[str]]:
-    """The paths of as many deliveries as fit into `MAX_BATCH_BYTES`, or of one that is larger."""
-    deliveries = defaultdict(dict)
-    for _, address, size in sorted(files):
-        path = unquote(address)
-        deliveries[_steps(path)[len(_steps(root))]][path] = size
-    portion, room = [], MAX_BATCH_BYTES
-    for sizes in deliveries.values():
-        needed = sum(sizes.values())
-        if portion and needed > room:
+def _deliveries(files: DataFrame, root: str) -> DataFrame:
+    """The `addresses` and total `size` of the files of each delivery, oldest first."""
+    steps = F.array_remove(F.split("file_path", "/"), "")
+    deliveries = files.groupBy(F.get(steps, len(list(filter(None, root.split("/"))))).alias("name")).agg(
+        F.min("file_modification_time").alias("arrived_at"),
+        F.sort_array(F.collect_list("file_path")).alias("addresses"),
+        F.sum("file_size").alias("size"),
+    )
+    return deliveries.orderBy("arrived_at", "name").select("addresses", "size")
+
+
+def _portions(deliveries: Iterable[Row]) -> Iterator[list[str]]:
+    """The paths of as many deliveries as fit into `MAX_BATCH_BYTES` and `MAX_BATCH_FILES`, or of one that is larger."""
+    portion, filled = [], 0
+    for addresses, size in deliveries:
+        if portion and (filled + size > MAX_BATCH_BYTES or len(portion) + len(addresses) > MAX_BATCH_FILES):
             yield portion
-            portion, room = [], MAX_BATCH_BYTES
-        portion += sizes
-        room -= needed
+            portion, filled = [], 0
+        portion += map(unquote, addresses)
+        filled += size
     if portion:
         yield portion
-
-
-def _steps(path: str) -> list[str]:
-    return list(filter(None, path.split("/")))

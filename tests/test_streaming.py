@@ -99,6 +99,9 @@ def test_reviews_wait_for_their_product(warehouse_with, deliver):
     deliver(pending.follow_pending_reviews, warehouse, failing_at=pending.WAITING_REVIEWS, **arrivals)
     assert held() == [(2, "linked", hour(5)), (3, "waiting", None), (4, "linked", hour(6))]
 
+    deliver(pending.follow_pending_reviews, warehouse, product_feed=[feed_product(4, 2, 5), feed_product(5, 4, 9)])
+    assert values(warehouse.read(pending.PRODUCT_SIGHTINGS), "product_seen_at") == [hour(5), hour(6), hour(7)]
+
     deliver(store.follow_product_feed, warehouse)
     release_reviews(warehouse)
     assert values(warehouse.read(REVIEWS), "text") == ["feed 2", "feed 4"]
@@ -176,13 +179,14 @@ def test_a_tie_between_new_categories_goes_by_url_not_by_arrival(warehouse_with,
     assert values(warehouse.read(SKU_SCORES), "reviews_count", "category_id") == [(2, categories[url(2)])]
 
 
-def test_a_backlog_is_parted_between_whole_deliveries(warehouse_with, tmp_path, monkeypatch):
+@pytest.mark.parametrize("bound", ["MAX_BATCH_BYTES", "MAX_BATCH_FILES"])
+def test_a_backlog_is_parted_between_whole_deliveries(warehouse_with, like_a_cluster, tmp_path, monkeypatch, bound):
     inbox, portions = tmp_path / "in box", {}
     for id, name in enumerate(["c/1", "b [1] 100%", "a", "c/deep/2", "c/3", "d"]):
         path = inbox / "snapshots" / f"{name}.parquet"
         write_table(path, "snapshots", [snapshot(id, "product", "")] * 2)
         os.utime(path, (hour(id).timestamp(),) * 2)
-    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 2.5 * path.stat().st_size)
+    monkeypatch.setattr(runner, bound, 2.5 * path.stat().st_size if bound == "MAX_BATCH_BYTES" else 2)
 
     def note(batch, rows):
         portions[batch.label] = values(rows.distinct(), "snapshot_id")
