@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.binding import bind
 from starsift.llm.corpus import WORD, join_groups, text_or_empty
+from starsift.operators.salting import salted_lookup
 from starsift.sources.scratch import materialize
 
 BITS = 64
@@ -81,7 +82,7 @@ def near_fingerprints(classes: DataFrame, radius: int = 3, key_blocks: int = 3)
     entries = classes.select("fingerprint", F.struct("*").alias("entry"), F.explode(masks).alias("mask"))
     entries = entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
     sizes = entries.groupBy("mask", "bucket").count().filter("count > 1")
-    shared = materialize(entries.join(sizes, ["mask", "bucket"]))
+    shared = materialize(salted_lookup(entries, sizes, ["mask", "bucket"], "fingerprint", "inner"))
 
     tile_count = F.ceil(F.col("count") / TILE_FINGERPRINTS)
     tile = F.pmod(F.xxhash64("fingerprint"), tile_count).alias("tile")
