@@ -67,6 +67,24 @@ def test_eigenpairs_are_exact_to_double_precision(name, rotated):
     assert np.abs(vectors.T @ vectors - np.eye(size)).max() < 1e-14
 
 
+@pytest.mark.parametrize("count", [2, 10, 256])
+@pytest.mark.parametrize("kind", ["one-hot", "outlier", "repeated dimensions", "fading dimensions"])
+def test_degenerate_covariances_are_split(kind, count):
+    chance = np.random.default_rng(count)
+    levels = np.floor(8 * chance.standard_normal((count, 64)))
+    vectors = {
+        "one-hot": 64 * np.eye(64)[chance.integers(64, size=count)],
+        "outlier": np.vstack([1e6 * levels[:1], levels[1:]]),
+        "repeated dimensions": np.tile(levels[:, :32], 2),
+        "fading dimensions": levels * np.geomspace(1, 1e-9, 64),
+    }
+    covariance = np.cov(vectors[kind].T, bias=True)
+    found, components = leading_eigenpairs(covariance, 16)
+    tolerance = 1e-14 * np.linalg.norm(covariance)
+    assert np.abs(found - np.linalg.eigvalsh(covariance)[::-1][:16]).max() < tolerance
+    assert np.abs(covariance @ components - components * found).max() < tolerance
+
+
 def test_the_polar_factor_is_that_of_the_singular_value_decomposition():
     left, _, right = np.linalg.svd(np.random.default_rng(6).standard_normal((20, 20)))
     assert np.abs(polar_factor(left * np.geomspace(1, 1e-4, 20) @ right) - left @ right).max() < 1e-11
