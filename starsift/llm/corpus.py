@@ -117,12 +117,19 @@ def fetch_rows(plan: DataFrame, docs: DataFrame, added: Sequence[str] = ()) -> D
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, members: str, spread: Column | str, how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    members: str,
+    spread: Column | str,
+    how: str = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Attach to each row the one row of `groups` with its `key`, salting the groups that would fill a task.
 
     The column `members` of `groups` counts the key's rows, and `spread` scatters them. Only groups larger
     than an even share of one partition are salted, so the broadcast list has at most one row per partition.
+    Without `may_broadcast`, rows and groups are shuffled however small their files are.
     """
     groups = materialize(groups)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -132,6 +139,8 @@ def join_groups(
     salt = F.pmod(F.xxhash64(spread), F.coalesce("_salts", F.lit(1)))
     scattered = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
     copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if not may_broadcast:
+        copied = copied.hint("merge")
     return scattered.join(copied, [key, "_salt"], how).drop("_salt", "_salts")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.binding import bind
 from starsift.llm.corpus import WORD, join_groups, text_or_empty
-from starsift.operators.salting import salted_lookup
+from starsift.operators.salting import shuffled_lookup
 from starsift.sources.scratch import materialize
 
 BITS = 64
@@ -62,8 +62,8 @@ def with_neighbours(rows: DataFrame, radius: int = 3, key_blocks: int = 3) -> Da
         F.sum(F.expr("aggregate(near, 0L, (total, other) -> total + other.copies)")).alias("others"),
         F.min(F.array_min("near.id")).alias("other_id"),
     )
-    described = classes.join(found, "fingerprint", "left")
-    return join_groups(packed, described, "fingerprint", "copies", "doc_id").selectExpr(
+    described = classes.join(found.hint("merge"), "fingerprint", "left")
+    return join_groups(packed, described, "fingerprint", "copies", "doc_id", may_broadcast=False).selectExpr(
         "row.*", "copies - 1 + coalesce(others, 0) AS n_near", "least(id, other_id) AS first_near_id"
     )
 
@@ -76,13 +76,14 @@ def near_fingerprints(classes: DataFrame, radius: int = 3, key_blocks: int = 3)
 
     The bits form `radius + key_blocks` blocks, so two near fingerprints agree in `key_blocks` of them. There is
     one table for each choice of that many blocks, keyed by them. A crowded bucket is cut into tiles, and each
-    of its fingerprints is sent to every tile.
+    of its fingerprints is sent to every tile. The tables are many times the size of the stored fingerprints, by
+    which Spark judges them, so they are never broadcast.
     """
     masks = F.lit(_table_masks(radius, key_blocks)).cast("array<bigint>")
     entries = classes.select("fingerprint", F.struct("*").alias("entry"), F.explode(masks).alias("mask"))
     entries = entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
     sizes = entries.groupBy("mask", "bucket").count().filter("count > 1")
-    shared = materialize(salted_lookup(entries, sizes, ["mask", "bucket"], "fingerprint", "inner"))
+    shared = materialize(shuffled_lookup(entries, sizes, ["mask", "bucket"], "fingerprint", "inner"))
 
     tile_count = F.ceil(F.col("count") / TILE_FINGERPRINTS)
     tile = F.pmod(F.xxhash64("fingerprint"), tile_count).alias("tile")
@@ -95,7 +96,7 @@ def near_fingerprints(classes: DataFrame, radius: int = 3, key_blocks: int = 3)
         first_table = F.get(F.filter(masks, lambda mask: mask.bitwiseAND(differing) == 0), 0)
         return F.bit_count(differing).between(1, radius) & (first_table == F.col("mask"))
 
-    met = probes.join(tiles, ["mask", "bucket", "tile"])
+    met = probes.join(tiles.hint("merge"), ["mask", "bucket", "tile"])
     return met.select("fingerprint", F.filter("entries", is_found_here).alias("near"))
 
 

@@ -8,6 +8,7 @@ from starsift.llm import simhash
 from starsift.llm.simhash import fingerprints, with_neighbours
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.compare import assert_same_rows, values
+from tests.support.metrics import measured
 
 ALL_BITS = 2**64 - 1
 
@@ -64,3 +65,15 @@ def test_the_search_equals_brute_force(spark, like_a_cluster, monkeypatch, radiu
         expected.append({"doc_id": doc_id, "n_near": len(near) - 1, "first_near_id": min(set(near) - {None})})
     table = spark.createDataFrame(rows, "doc_id BIGINT, fingerprint BIGINT, copies STRING")
     assert_same_rows(with_neighbours(table, radius, key_blocks).drop("fingerprint", "copies"), expected)
+
+
+def test_the_search_broadcasts_no_fingerprints(spark):
+    chance = random.Random(2)
+    prints = [centre ^ flip for centre in [chance.getrandbits(64) for _ in range(200)] for flip in (0, 1)]
+    table = spark.createDataFrame(list(enumerate(map(signed, prints))), "doc_id BIGINT, fingerprint BIGINT")
+
+    with measured(spark) as work:
+        found = values(with_neighbours(table), "doc_id", "n_near", "first_near_id")
+
+    assert found == [(number, 1, number - number % 2) for number in range(400)]
+    assert work.broadcast_rows == 0

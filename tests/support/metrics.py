@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Work:
     jobs: int = 0
     shuffled_rows: int = 0
+    broadcast_rows: int = 0
     scans: list[dict] = field(default_factory=list)
 
     def scans_of(self, table) -> list[dict]:
@@ -26,7 +27,7 @@ def _each(sequence) -> Iterator:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
-    """Count the jobs and shuffled rows of the block, and list its file scans with their metrics."""
+    """Count the jobs and the shuffled and broadcast rows of the block, and list its file scans with their metrics."""
     context, history = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
 
     def latest_executions(count: int) -> list[int]:
@@ -40,9 +41,11 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     for execution in (id for id in latest_executions(100) if id > before):
         totals = {pair._1(): pair._2() for pair in _each(history.executionMetrics(execution))}
         for node in _each(history.planGraph(execution).allNodes()):
-            if node.name().startswith(("Scan parquet", "Exchange")):
+            if node.name().startswith(("Scan parquet", "Exchange", "BroadcastExchange")):
                 sums = (metric for metric in _each(node.metrics()) if metric.metricType() == "sum")
                 found = {each.name(): int(totals.get(each.accumulatorId(), "0").replace(",", "")) for each in sums}
                 work.shuffled_rows += found.get("shuffle records written", 0)
+                if node.name().startswith("Broadcast"):
+                    work.broadcast_rows += found["number of output rows"]
                 if node.name().startswith("Scan"):
                     work.scans.append(found | {"description": node.desc()})
