@@ -68,7 +68,8 @@ _SCOPE_BREAK = Rule("break", "break", r"(\n)(?=[\x20\t\r]*+(?:\n|\[[^\]\n]++\][\
 def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 200) -> DataFrame:
     """One row per input row: `doc_id` and its `spans`, ordered by start and then as in `rules`.
 
-    A span has `start` and `end` (code points from 0, end exclusive), `rule_no`, `kind`, `role` and
+    A span has `start` and `end` (code points from 0, end exclusive), `rule_no`, `kind`, `role`,
+    `match_start`: where its rule's whole match starts, such as the name that a value is assigned to, and
     `partner_start`: where the nearest complementary part starts, or null. Parts are complementary if exactly
     one is a secret, they share a scope, they do not overlap, and at most `reach` characters lie between them.
 
@@ -79,7 +80,7 @@ def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
         raise ValueError("reach must be positive")
     parts = materialize(_parts(docs, [*rules, _SCOPE_BREAK]))
     linked = parts.join(_nearest_partners(parts, reach), ["key", "rule_no", "start"], "left")
-    span = F.struct("start", "rule_no", "end", "kind", "role", "partner_start")
+    span = F.struct("start", "rule_no", "end", "kind", "role", "match_start", "partner_start")
     reported = linked.filter("NOT weak OR partner_start IS NOT NULL")
     found = reported.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     everyone = docs.select(doc_key().alias("key")).join(found, "key", "left")
@@ -105,11 +106,12 @@ def _parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     end = F.sum(F.col("gap") + F.col("whole")).over(Window.partitionBy("key", "rule_no").orderBy("match_no"))
     fields = ("kind", "role", "weak", "shortest", "longest")
     described = {name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule_no")] for name in fields}
-    placed = matches.withColumns({"end": end, "start": end - F.col("value"), **described})
+    offsets = {"end": end, "start": end - F.col("value"), "match_start": end - F.col("whole")}
+    placed = matches.withColumns(offsets | described)
     is_break = F.col("role") == _SCOPE_BREAK.role
     scoped = placed.withColumn("scope", F.count_if(is_break).over(Window.partitionBy("key").orderBy("start")))
     wanted = scoped.filter(~is_break & F.expr("value BETWEEN shortest AND longest"))
-    return wanted.select("key", "scope", "rule_no", "kind", "role", "weak", "start", "end")
+    return wanted.select("key", "scope", "rule_no", "kind", "role", "weak", "match_start", "start", "end")
 
 
 def _occurs(text: Column, rule: Rule) -> Column:
