@@ -3,10 +3,12 @@
 from datetime import UTC, date, datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.functions import dates, numbers, strict_json, text, urls
+from starsift.functions.arrow import map_values
 from starsift.functions.dirichlet import rating_quantiles
 from starsift.shop import DEFAULT_SHOP
 from tests.support.rows import SHOP
@@ -148,3 +150,20 @@ def test_dirichlet_quantiles_match_sampling(apply):
         draws = random.gamma(alpha, size=(200_000, 5))
         sampled = np.quantile(draws @ np.arange(1, 6) / draws.sum(axis=1), [0.05, 0.95])
         assert bounds == pytest.approx(sampled, abs=0.01)
+
+
+def test_a_worker_holds_few_results_of_a_large_batch_and_keeps_their_order(spark):
+    def inflate(value):
+        return {"text": value * 10, "held": pa.total_allocated_bytes()}
+
+    size = "if(id = 5, 600000, 1000)"
+    rows = spark.range(8_000, numPartitions=1).selectExpr(f"if(id % 7 = 0, NULL, rpad(id DIV 2, {size}, 'x')) AS value")
+    result = pa.struct({"text": pa.string(), "held": pa.int64()})
+    mapped = rows.withColumn("found", map_values("value", inflate, result))
+
+    right, growth = mapped.selectExpr(
+        "count_if(found.text <=> repeat(value, 10))", "max(found.held) - min(found.held)"
+    ).first()
+
+    assert right == 8_000
+    assert growth < 16 << 20
