@@ -1,12 +1,15 @@
 """The HTML outline. The broken markup here is made up for the tests."""
 
+from html.parser import HTMLParser
 from time import process_time
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starsift.functions import markup
 from starsift.functions.markup import Outline
 from starsift.functions.pages import inside, markup_of, outline, tagged, text_of
 
@@ -130,3 +133,21 @@ def test_any_input_gives_trimmed_nodes(pieces):
         assert element["first_node"] <= element["end_node"] <= len(page.nodes)
         assert html[element["start"]] == "<" and element["start"] <= element["end"] <= len(html)
         assert all(f"{name}={value}".encode() for name, value in element["attributes"].items())
+
+
+def test_start_tags_are_not_parsed_again_on_later_pages_and_few_are_kept(monkeypatch):
+    monkeypatch.setattr(markup, "_known_tags", {}, raising=False)
+    Outline('<div class="card"><b>one</b></div>')
+
+    with patch.object(HTMLParser, "parse_starttag", side_effect=AssertionError("parsed again")):
+        page = Outline('<b>two</b><div class="card">three</div>')
+
+    assert [(each["tag"], each["attributes"]) for each in page.elements] == [("b", {}), ("div", {"class": "card"})]
+    Outline("".join(f'<br id="{number}">' for number in range(2 * markup.MAX_KNOWN_TAGS)))
+    assert len(markup._known_tags) <= markup.MAX_KNOWN_TAGS
+
+
+def test_an_unclosed_quote_does_not_change_how_a_later_page_reads():
+    Outline('<a title= "x>one')
+    (link,) = Outline('<a title= "x>y">two').elements
+    assert link["attributes"] == {"title": "x>y"}
