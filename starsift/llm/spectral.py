@@ -85,6 +85,8 @@ def _split(block: np.ndarray, noise: float) -> tuple[np.ndarray, np.ndarray]:
     chance, shift = np.random.default_rng(size), np.median(centred.diagonal())
     for _ in range(_MAX_SHIFTS):
         projector = (_symmetric(polar_factor(centred - shift * np.eye(size))) + np.eye(size)) / 2
+        # QR would take its signs from this noise, and later splits would then depend on the processor.
+        projector[abs(projector) <= _NOISE] = 0
         rank = round(projector.trace())
         if 0 < rank < size:
             sketch, _ = np.linalg.qr(projector @ chance.standard_normal((size, rank)))

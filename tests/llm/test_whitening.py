@@ -90,6 +90,11 @@ def test_the_polar_factor_is_that_of_the_singular_value_decomposition():
     assert np.abs(polar_factor(left * np.geomspace(1, 1e-4, 20) @ right) - left @ right).max() < 1e-11
 
 
+def test_rounding_noise_does_not_flip_the_basis_of_the_upper_subspace():
+    first, second = (spectral._split(np.diag(np.arange(16.0)) + noise, 1e-9)[0] for noise in (1e-15, -1e-15))
+    assert np.allclose(first, second)
+
+
 def test_subspaces_without_a_wanted_component_are_not_split(monkeypatch):
     splits, split = [], spectral._split
     monkeypatch.setattr(spectral, "_split", lambda block, noise: splits.append(len(block)) or split(block, noise))
