@@ -25,9 +25,15 @@ _PLAIN_TAG = re.compile(r"""(?a)<[A-Za-z][\w:-]*+(?:\s++[\w:-]++(?:="[^"]*+"|='[
 _known_tags: dict[str, tuple[str, dict, bool]] = {}
 MAX_KNOWN_TAGS = 4096
 _LONGEST_KNOWN_TAG = 512
+# Some text and then a tag. If only text lies between a start tag and the next end tag, those two are matched as well.
+_NEXT_TAG = re.compile(
+    r"(?P<text>[^<\0]*+)"
+    r"(?:</(?P<ended>[^>]++)>|(?P<written><[A-Za-z][^>]*+>)(?:(?P<content>[^<\0]*+)</(?P<ended_next>[^>]++)>)?)"
+)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes script style textarea title xmp".split())
+_NEVER_LEAF = VOID | {"template"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SECTIONS = frozenset("caption colgroup thead tbody tfoot".split())
 _TABLE_PARTS = _SECTIONS | {"tr", "td", "th"}
@@ -154,7 +160,7 @@ class Outline(HTMLParser):
             self._start(*parsed, end)
         element = self._stack[-1]
         if (tag := element["tag"]) not in _RAW_TEXT or element["start"] != i or self._is_foreign():
-            return end
+            return self._read_familiar(end) if parsed else end
         pattern = rf"(?ais)(?:[^<]++|{_SCRIPT_ESCAPE * (tag == 'script')}<(?!/{tag}[\s/>]))*+"
         content = re.compile(pattern).match(self._source, end)[0]
         is_data = tag == "script" and element["attributes"].get("type") == "application/ld+json"
@@ -169,7 +175,7 @@ class Outline(HTMLParser):
         if len(self._stack) == 1 or not self._source.startswith(expected, i):
             return super().parse_endtag(i)
         self._pop_to(len(self._stack) - 1)
-        return i + len(expected)
+        return self._read_familiar(i + len(expected))
 
     def parse_comment(self, i: int, report: bool = True) -> int:
         self._end_text(i)
@@ -185,22 +191,61 @@ class Outline(HTMLParser):
         """Line numbers are not needed, and counting them is slow."""
         return j
 
+    def _read_familiar(self, at: int) -> int:
+        """Read on after a tag for as long as the next one was parsed before or ends the innermost element.
+
+        Most tags are such, and the loop of `html.parser` takes several calls for each. Returns where that resumes.
+        """
+        while token := _NEXT_TAG.match(self._source, at):
+            text, ended, written, content, ended_next = token.groups()
+            if text:
+                self._add_node(text)
+            self._offset, at = at + len(text), token.end()
+            if ended == self._stack[-1]["tag"]:
+                self._pop_to(len(self._stack) - 1)
+                continue
+            parsed = _known_tags.get(written) or self._start_tags.get(written)
+            if not parsed or parsed[0] in _RAW_TEXT:
+                return self._offset
+            tag, attributes, self_closing = parsed
+            if ended_next != tag or self_closing or tag in _NEVER_LEAF or self._depths["template"][-1]:
+                at = token.end("written")
+                self._start(tag, attributes, self_closing, at)
+            elif self._make_room_for(tag):
+                self._add_leaf(tag, attributes, content, token.end("content"))
+            else:
+                at = token.end("written")
+        return at
+
     def _is_foreign(self) -> bool:
         return self._depths["any foreign"][-1] > self._depths["foreignobject"][-1]
 
     def _end_text(self, offset: int) -> None:
         self._offset = offset
         if self._pieces:
-            if not self._depths["any hidden"][-1] and (node := _decode(_written("".join(self._pieces))).strip()):
-                self.nodes.append(node)
+            self._add_node("".join(self._pieces))
             self._pieces.clear()
 
+    def _add_node(self, text: str) -> None:
+        if not self._depths["any hidden"][-1]:
+            is_encoded = _AMPERSAND in text or "&" in text or "\r" in text
+            if node := (_decode(_written(text)) if is_encoded else text).strip():
+                self.nodes.append(node)
+
     def _start(self, tag: str, attributes: dict, self_closing: bool, end: int) -> None:
+        if self._make_room_for(tag):
+            self._push(tag, attributes)
+            if tag in VOID or (self_closing and self._is_foreign()):
+                self._offset = end
+                self._pop_to(len(self._stack) - 1)
+
+    def _make_room_for(self, tag: str) -> bool:
+        """End the elements that a start tag ends. False if the tag is out of place, and so is ignored."""
         if tag == "form" and (depth := self._depths[tag][-1]) and "closing" not in self._stack[depth]:
-            return
-        if tag in _NEVER_FOREIGN:
+            return False
+        if tag in _NEVER_FOREIGN and self._depths["any foreign"][-1]:
             self._close("any foreign", "foreignobject")
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and self._depths["p"][-1]:
             self._close("p", "block scope")
         if tag in _ENDED_BY_START_TAG:
             self._close(*_ENDED_BY_START_TAG[tag])
@@ -208,12 +253,26 @@ class Outline(HTMLParser):
             self._pop_to(len(self._stack) - 1)
         if tag in _TABLE_PARTS:
             if self._depths["table"][-1] <= self._depths["template"][-1]:
-                return
+                return False
             self._return_to_holder_of(tag)
-        self._push(tag, attributes)
-        if tag in VOID or (self_closing and self._is_foreign()):
-            self._offset = end
-            self._pop_to(len(self._stack) - 1)
+        return True
+
+    def _add_leaf(self, tag: str, attributes: dict, text: str, end: int) -> None:
+        """Add an element that holds only text. No tag lies inside it, so it is never indexed as open."""
+        no, first_node = len(self.elements), len(self.nodes)
+        self._add_node(text)
+        element = {
+            "tag": tag,
+            "attributes": attributes,
+            "parent": self._stack[-1]["no"],
+            "no": no,
+            "first_node": first_node,
+            "start": self._offset,
+            "end_no": no + 1,
+            "end_node": len(self.nodes),
+            "end": end,
+        }
+        self.elements.append(element)
 
     def _push(self, tag: str, attributes: dict) -> None:
         element = {

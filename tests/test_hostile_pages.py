@@ -123,3 +123,28 @@ def test_a_page_that_raises_spoils_only_its_own_visit(warehouse_with, monkeypatc
     ]
     quarantined = warehouse.read(outcomes.UNPARSED_PAGES)
     assert values(quarantined, "snapshot_id", "error") == [(10, error), (11, None), (31, error)]
+
+
+def test_only_visits_whose_pages_can_all_be_read_store_their_product(warehouse_with, monkeypatch):
+    def fragile_outline(html):
+        if "poison" in html:
+            raise ValueError("cannot read this")
+        return Outline(html)
+
+    monkeypatch.setattr(pages, "Outline", fragile_outline)
+    warehouse = warehouse_with(
+        products=[product(1)],
+        snapshots=[
+            *visit(10, 1, 1, "Earlier", review_html("a")) * 2,
+            *visit(20, 1, 2, "Later", review_html("poison")),
+            *visit(30, 2, 1, "poison", review_html("b")),
+            *visit(40, 3, 1, "", review_html("c")),
+            snapshot(50, "product", None),
+            snapshot(51, "reviews", ""),
+            snapshot(52, "product", "<h1>No address</h1>", product_url=None),
+        ],
+    )
+
+    written = visits.ingest_products(warehouse)
+
+    assert values(written, "url", "title") == [(url(1), "Earlier"), (url(3), "Unknown title")]

@@ -151,3 +151,37 @@ def test_an_unclosed_quote_does_not_change_how_a_later_page_reads():
     Outline('<a title= "x>one')
     (link,) = Outline('<a title= "x>y">two').elements
     assert link["attributes"] == {"title": "x>y"}
+
+
+def test_familiar_tags_are_read_in_one_run():
+    html = "<ul>" + '<li class="card"><b>one</b> two<br></li>' * 100 + "</ul>"
+    Outline(html)
+
+    with (
+        patch.object(Outline, "parse_starttag", autospec=True, side_effect=Outline.parse_starttag) as started,
+        patch.object(Outline, "parse_endtag", autospec=True, side_effect=Outline.parse_endtag) as ended,
+    ):
+        page = Outline(html)
+
+    assert (page.nodes, len(page.elements)) == (["one", "two"] * 100, 301)
+    assert started.call_count + ended.call_count <= 4
+
+
+class TagByTag(Outline):
+    """Leaves every tag to the loop of `html.parser`."""
+
+    def _read_familiar(self, at):
+        return at
+
+
+_TAGS = "a b br dd div dl form h1 li p path script svg table td template title tr".split()
+_SHAPES = ["<{0}>", "</{0}>", "<{0}></{0}>", "<{0} id=1> a&lt;\r\n</{0}>", "<{0}/>b</{0}>", "<{0}>c\0</{0}>"]
+_ODD_PIECES = [*_PIECES.split(), "</>", "<a ", "<a\0", "</P>", '<a title="x>y">', "&amp", "\0", "\r", " ", "слово"]
+_SHAPED_TAGS = st.builds(str.format, st.sampled_from(_SHAPES), st.sampled_from(_TAGS))
+
+
+@settings(database=None, deadline=None, max_examples=1_000)
+@given(st.lists(_SHAPED_TAGS | st.sampled_from(_ODD_PIECES)))
+def test_reading_in_runs_gives_the_same_outline_as_tag_by_tag(pieces):
+    expected, page = TagByTag("".join(pieces)), Outline("".join(pieces))
+    assert (page.nodes, page.elements) == (expected.nodes, expected.elements)
