ingest_product_table: keep unused review outlines out of Spark

Symptom: Storing only the products of visits paid for handing the whole outline of every review page to Spark.
Fix: outline() can be told which rows want their outline. Review pages are still read in full, so one that raises still spoils its visit, but they return only their error.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 801 -> 724 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 61 -> 51 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 3830 -> 2595 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 164 -> 107 s, peak JVM execution memory of a task 281 -> 281 MB; with hot keys, at 1 GB of input CPU 919 -> 613 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 65 -> 41 s, peak JVM execution memory of a task 129 -> 129 MB.

@@ -6,6 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,23 +36,34 @@ def map_batches(
     return _as_column(column, apply, function.__name__, result)
 
 
-def map_values(column: Column | str, function: Callable[..., Any], result: pa.DataType, *args: Any) -> Column:
+def map_values(
+    column: Column | str, function: Callable[..., Any], result: pa.DataType, *args: Any, flag: Column | None = None
+) -> Column:
     """Apply `function(value, *args)` to every non-null value of a column.
 
+    With a `flag`, the function's last argument is whether that is true in the value's row.
     A worker holds the results of one small slice of a batch at a time. Equal values in a slice share one call.
     """
 
-    def map_slice(values: pa.Array) -> pa.Array:
+    def map_slice(values: pa.Array, *more: bool) -> pa.Array:
         distinct = values.dictionary_encode()
         steps = (distinct.dictionary[at : at + _STEP] for at in range(0, len(distinct.dictionary) + 1, _STEP))
-        mapped = [pa.array([function(value, *args) for value in step.to_pylist()], result) for step in steps]
+        mapped = [pa.array([function(value, *args, *more) for value in step.to_pylist()], result) for step in steps]
         return pa.concat_arrays(mapped).take(distinct.indices)
 
+    def map_flagged_slice(rows: pa.StructArray) -> pa.Array:
+        values, flags = rows.flatten()
+        by_flag = pa.concat_arrays([map_slice(values.filter(pc.equal(flags, each)), each) for each in (False, True)])
+        return by_flag.take(pc.subtract(pc.rank(flags, tiebreaker="first"), 1))
+
+    given = column if flag is None else F.struct(column, flag.eqNullSafe(True))
+    mapper = map_slice if flag is None else map_flagged_slice
+
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(map_slice, _slices(batch))
+            yield from map(mapper, _slices(batch))
 
-    return _as_column(column, apply, function.__name__, result)
+    return _as_column(given, apply, function.__name__, result)
 
 
 def _slices(values: pa.Array) -> Iterator[pa.Array]:

@@ -21,18 +21,22 @@ _ELEMENT = pa.struct({**_PLACES, "tag": pa.string(), "attributes": pa.map_(pa.st
 _LISTS = {"nodes": pa.list_(pa.string()), "elements": pa.list_(_ELEMENT), "items": pa.list_(LINKED_DATA_ITEM)}
 
 
-def outline(html: Column | str) -> Column:
-    """A struct of a page's `nodes`, `elements` and JSON-LD `items`. If reading it raises, it has only an `error`."""
+def outline(html: Column | str, wanted: Column | None = None) -> Column:
+    """A struct of a page's `nodes`, `elements` and JSON-LD `items`. If reading it raises, it has only an `error`.
 
-    def read_page(source: str) -> dict[str, Any]:
+    An outline is larger than its page and costly to hand to Spark. With `wanted`, only the rows for which that is
+    true get theirs. The other pages are read all the same, for their `error`.
+    """
+
+    def read_page(source: str, is_wanted: bool = True) -> dict[str, Any]:
         try:
             page = Outline(source)
             items = [item for block in page.linked_data for item in linked_data_items(block)]
-            return {"nodes": page.nodes, "elements": page.elements, "items": items}
+            return {"nodes": page.nodes, "elements": page.elements, "items": items} if is_wanted else {}
         except Exception as error:
             return {"error": ascii(error)}
 
-    return map_values(html, read_page, pa.struct({**_LISTS, "error": pa.string()}))
+    return map_values(html, read_page, pa.struct({**_LISTS, "error": pa.string()}), flag=wanted)
 
 
 def tagged(elements: Column, *tags: str) -> Column:

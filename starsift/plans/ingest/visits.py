@@ -51,23 +51,27 @@ class Ingested(NamedTuple):
     reviews: AppendedReviews
 
 
-def parse_pages(snapshots: DataFrame, shop: Shop = DEFAULT_SHOP, only: DataFrame | None = None) -> DataFrame:
+def parse_pages(
+    snapshots: DataFrame, shop: Shop = DEFAULT_SHOP, only: DataFrame | None = None, with_reviews: bool = True
+) -> DataFrame:
     """Replace the HTML of every visit page by its faults, product details and `reviews`, all in one pass.
 
     `only` restricts the work to the visits that it lists. A page whose parsing raises has an `error`, and counts
-    as one that failed to load.
+    as one that failed to load. Unless `with_reviews`, review pages are read for their faults alone.
     """
     pages = visit_pages(spread(snapshots))
     if only is not None:
         pages = lookup(pages, only, VISIT, "left_semi")
-    parsed = with_product(with_faults(pages, shop).withColumn("page", outline("html")), shop).withColumns(
+    page = outline("html", wanted=None if with_reviews else F.col("kind") == "product")
+    parsed = with_product(with_faults(pages, shop).withColumn("page", page), shop).withColumns(
         {
             "reviews": F.when(F.col("kind") == "reviews", page_reviews(F.col("page"), shop)),
             "no_html": F.expr("no_html OR page.error IS NOT NULL"),
             "error": F.col("page.error"),
         }
     )
-    return parsed.drop("html", "page", "brand_source", "sku_source", "spec_count")
+    parsed = parsed.drop("html", "page", "brand_source", "sku_source", "spec_count")
+    return parsed if with_reviews else parsed.drop("reviews")
 
 
 def assess_visits(pages: DataFrame) -> DataFrame:
@@ -151,5 +155,5 @@ def ingest_snapshots(
 
 def ingest_products(warehouse: Warehouse, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Store only the products of the ok visits, and return the written rows."""
-    pages = materialize(parse_pages(warehouse.read(SNAPSHOTS), shop).drop("reviews"))
+    pages = materialize(parse_pages(warehouse.read(SNAPSHOTS), shop, with_reviews=False))
     return upsert_products(warehouse, _accepted_products(pages, materialize(visit_status(pages))))

@@ -105,6 +105,18 @@ def test_elements_inside_nested_holders_are_selected_once(spark):
     assert selected(spark, html, elements, lambda each: text_of(F.col("page"), each)) == ["a b", "c", "d e", "f"]
 
 
+def test_only_wanted_rows_get_their_outline_even_among_equal_pages(spark):
+    cases = [("<p>a", True), ("<p>a", False), (None, True), ("<p>b", None), ("", True), (None, False), ("<p>c", True)]
+    rows = spark.createDataFrame(cases * 2, "html STRING, wanted BOOLEAN").coalesce(1)
+
+    def nodes(wanted):
+        return [found for (found,) in rows.select(outline("html", wanted)["nodes"]).collect()]
+
+    assert nodes(F.col("wanted")) == [["a"], None, None, None, [], None, ["c"]] * 2
+    assert nodes(F.lit(True)) == nodes(None)
+    assert nodes(F.lit(False)) == [None] * 14
+
+
 def test_deep_nesting_needs_no_recursion():
     assert texts("<h1>" + "<span>" * 20_000 + "deep", "h1") == ["deep"]
 

@@ -102,6 +102,13 @@ def test_a_page_is_parsed_once_where_it_lies(warehouse, extract):
     assert not re.search(r"Exchange.*\bhtml#", above)
 
 
+def test_pages_read_without_their_reviews_keep_their_faults_and_products(spark, data):
+    snapshots = Warehouse.over(spark, data.path).read(SNAPSHOTS)
+    pages = parse_pages(snapshots, with_reviews=False)
+    assert len(re.findall(r"ArrowEvalPython.*kind#\d+ = product", plan(pages))) == 1
+    assert_same_rows(pages, parse_pages(snapshots).drop("reviews"))
+
+
 def test_only_inputs_with_few_splits_are_spread(spark):
     assert "Exchange" in plan(spread(spark.range(0, 10**6, 1, 1)))
     assert "Exchange" not in plan(spread(spark.range(0, 10**6, 1, 4)))
