@@ -21,6 +21,7 @@ from starsift.operators.set_similarity import jaccard_join
 from starsift.operators.two_way_ridge import two_way_ridge
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, grouped, rows_of, values
+from tests.support.metrics import measured
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -83,6 +84,33 @@ def test_vote(spark):
     ]
 
 
+def test_vote_on_null_keys_repeated_rows_and_no_rows(spark):
+    rows = [("agreed", "a", 1, 2), ("agreed", "a", 1, 2), ("agreed", "a", 1, 9), ("unweighted", "a", None, None)]
+    rows += [("gaps", "a", None, 1), ("gaps", None, 1, 9)]
+    rows += [(None, "b", 1, 2), (None, "b", 1, 2), (None, "a", 2, 3), (None, "c", 2, 3), ("", None, None, 1)]
+    listings = spark.createDataFrame(rows, "key STRING, x STRING, y INT, n INT").withColumn("rows", F.lit(1))
+
+    found = vote(listings, "key", ["x", "y"], "n", ["rows"])
+
+    assert found.columns == ["key", "x", "y", "x_values", "y_values", "n", "rows"]
+    assert values(found, *found.columns) == [
+        (None, "b", 2, 3, 2, 10, 4),
+        ("", None, None, 0, 0, 1, 1),
+        ("agreed", "a", 1, 1, 1, 13, 3),
+        ("gaps", "a", 1, 1, 1, 10, 2),
+        ("unweighted", "a", None, 1, 0, None, 1),
+    ]
+    assert vote(listings.limit(0), "key", ["x", "y"], "n").isEmpty()
+
+
+def test_keys_whose_rows_agree_cast_no_ballots(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id AS key", "id % 7 AS x", "id % 5 AS y", "id % 3 AS z", "1 AS n")
+    with measured(spark) as work:
+        assert len(vote(rows, "key", ["x", "y", "z"], "n").collect()) == 1000
+    # Without broadcasts, looking for the rows of disputed keys moves each row once more.
+    assert work.shuffled_rows <= 2000
+
+
 def test_positions_and_medians(table, members):
     placed = with_position(table, ["score", "id"], ["team"])
     teams = grouped(sorted(members, key=lambda row: (row["score"], row["id"])), "team")

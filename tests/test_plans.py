@@ -1,10 +1,11 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from starsift.operators.keyed import lookup, top_per_group
+from starsift.operators.keyed import lookup, top_per_group, vote
 from starsift.operators.parallelism import spread
 from starsift.operators.salting import hot_keys, salted_join
 from starsift.operators.set_similarity import jaccard_join
@@ -62,6 +63,13 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(skewed):
     assert "skew=true" in plan(lookup(skewed, skewed.groupBy("product_id").count(), ["product_id"]), run=True)
 
 
+def test_a_vote_splits_the_rows_of_a_hot_disputed_key(skewed):
+    rows = skewed.selectExpr("product_id", "string(id) AS x", "id % 7 AS y", "1 AS n")
+    with patch("starsift.operators.keyed.materialize", side_effect=materialize) as written:
+        assert vote(rows, "product_id", ["x", "y"], "n").count() == 5000
+    assert any("skew=true" in plan(*call.args, run=True) for call in written.call_args_list)
+
+
 def test_a_salted_join_is_even_without_adaptive_execution(spark, skewed, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     products = spark.range(4000).selectExpr("id AS product_id", "-id AS detail")
